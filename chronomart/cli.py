@@ -1,0 +1,311 @@
+"""The command line: one subcommand for each job that a scheduler or an operator starts."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timedelta
+from functools import partial
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from chronomart.catalog import find_queries
+from chronomart.functions.dates import FISCAL_START_MONTH
+from chronomart.operators import calendar, scd2
+from chronomart.plans.customers import model, parties
+from chronomart.plans.customers.mart import PhoneMart
+from chronomart.plans.orders import changes, cycle, edits, feeds, history, ingest, reports
+from chronomart.plans.orders.model import ORDER_LOG, RUN_INTERVAL
+from chronomart.session import build_session
+from chronomart.sources import tables
+from chronomart.sources.database import Database
+from chronomart.sources.exports import lines_of_text_files
+from chronomart.sources.warehouse import Warehouse
+from chronomart.streaming import changes as change_streams
+from chronomart.streaming import contacts as contact_streams
+from chronomart.streaming import orders as order_streams
+from chronomart.streaming.runner import Merge, merge_stream
+
+LOG_STREAMS: dict[str, Merge] = {
+    "history": history.merge_changes,
+    "new-changes": change_streams.append_unseen,
+    "counts": change_streams.count_changes,
+    "replica": order_streams.replicate_orders,
+    "stall-alerts": order_streams.watch_for_stalls,
+}
+
+ARGUMENTS = {
+    "name": {"help": "the name of a query, as `queries` lists it"},
+    "table": {"help": "the name of a table"},
+    "action": {"choices": list(edits.STEPS)},
+    "job": {"choices": list(LOG_STREAMS)},
+    "--warehouse": {"required": True, "help": "the folder of the stored tables"},
+    "--data": {"required": True, "help": "a folder with one <table>.parquet for each input table"},
+    "--log": {"required": True, "help": "the change log, as Parquet"},
+    "--orders": {"required": True, "help": "rows of the order table, as Parquet"},
+    "--requests": {"required": True, "help": "the queued requests, as Parquet"},
+    "--contacts": {"required": True, "help": "one delivery of contacts, as Parquet; its path is its name"},
+    "--links": {"required": True, "help": "the master links, as Parquet"},
+    "--inbox": {"required": True, "help": "the folder in which files arrive"},
+    "--text": {"action": "store_true", "help": "the files are plain text, not Parquet tables of lines"},
+    "--output": {"help": "a new folder to write the rows to, instead of showing the first of them"},
+    "--rules": {"type": history.Rules, "choices": list(history.Rules), "default": history.Rules.GAPLESS},
+    "--rebuild": {"action": "store_true", "help": "start from an empty history"},
+    "--at": {"type": datetime.fromisoformat, "help": "an instant in UTC; now by default"},
+    "--load-date": {"type": date.fromisoformat, "help": "today by default"},
+    "--literal-codes": {"action": "store_true", "help": "rank only lower-case codes, and put the others first"},
+    "--days": {"type": date.fromisoformat, "nargs": "+", "help": "rewrite only these days"},
+    "--first": {"type": date.fromisoformat, "default": calendar.FIRST_DAY},
+    "--last": {"type": date.fromisoformat, "default": calendar.LAST_DAY},
+    "--fiscal-start-month": {"type": int, "default": FISCAL_START_MONTH},
+    "--url": {"required": True, "help": "a JDBC address"},
+    "--properties": {"type": Path, "help": "a file of name=value connection properties, such as the password"},
+    "--ranges": {"type": int, "default": ingest.EXTRACT_RANGES, "help": "the number of parallel connections"},
+    "--once": {"action": "store_true", "help": "take in what is waiting and stop, instead of every ten minutes"},
+    "--horizon-hours": {"type": float, "default": change_streams.HORIZON / timedelta(hours=1)},
+}
+
+Handler = Callable[[SparkSession, Namespace], object]
+_commands: dict[str, tuple[Handler, Sequence[str]]] = {}
+
+
+def command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
+    """Register a subcommand with some of `ARGUMENTS`. Its docstring is its help, and its result is shown."""
+
+    def register(handler: Handler) -> Handler:
+        _commands[name] = (handler, arguments)
+        return handler
+
+    return register
+
+
+@command("queries")
+def list_queries(spark: SparkSession, args: Namespace) -> str:
+    """List the queries and what each returns."""
+    return "\n".join(f"{name}: {query.__doc__}" for name, query in sorted(find_queries().items()))
+
+
+@command("query", "name", "--data", "--output")
+def run_query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a query over a folder of input tables."""
+    if (query := find_queries().get(args.name)) is None:
+        raise SystemExit(f"There is no query {args.name}; `queries` lists them")
+    return query(spark, args.data)
+
+
+@command("import-orders", "--warehouse", "--orders")
+def import_orders(spark: SparkSession, args: Namespace) -> None:
+    """Replace the stored order table with a Parquet extract."""
+    args.warehouse.publish(tables.ORDERS, tables.read_path(spark, args.orders, tables.ORDERS))
+
+
+@command("extract-orders", "table", "--warehouse", "--url", "--properties", "--ranges")
+def extract_orders(spark: SparkSession, args: Namespace) -> None:
+    """Replace the stored order table with a table of a relational database."""
+    lines = args.properties.read_text().splitlines() if args.properties else []
+    database = Database(args.url, dict(line.split("=", 1) for line in lines if "=" in line))
+    ingest.extract_orders(args.warehouse, database, args.table, args.ranges)
+
+
+@command("ingest-exports", "--warehouse", "--inbox", "--text")
+def ingest_exports(spark: SparkSession, args: Namespace) -> ingest.IngestReport:
+    """Load the change-log dumps that were not loaded before, and quarantine their bad lines."""
+    if args.text:
+        return ingest.ingest_exports(args.warehouse, lines_of_text_files(spark.read.text(args.inbox)))
+    return ingest.ingest_exports(args.warehouse, tables.read_path(spark, args.inbox, tables.EXPORT_LINES))
+
+
+@command("edit-orders", "action", "--warehouse", "--requests", "--at")
+def edit_orders(spark: SparkSession, args: Namespace) -> edits.StepReport:
+    """Apply all requests for one action to the stored order table, and log the rows written."""
+    requests = tables.read_path(spark, args.requests, tables.REQUESTS)
+    return edits.bulk_edit(args.warehouse, requests, args.action, args.at)[1]
+
+
+@command("apply-changes", "--warehouse", "--log")
+def apply_changes(spark: SparkSession, args: Namespace) -> str:
+    """Merge a change log into the stored order table."""
+    return f"{changes.merge_into_orders(args.warehouse, _log(spark, args))} order rows"
+
+
+@command("net-changes", "--warehouse", "--log", "--days")
+def net_changes(spark: SparkSession, args: Namespace) -> str:
+    """Compact a change log to one net change per order and day."""
+    return f"{changes.write_net_changes(args.warehouse, _log(spark, args), args.days)} net changes written"
+
+
+@command("cycle", "--warehouse", "--requests", "--rules")
+def run_cycle(spark: SparkSession, args: Namespace) -> cycle.CycleReport:
+    """Apply new requests, capture the writes, load the history and publish the report."""
+    return cycle.run_cycle(args.warehouse, tables.read_path(spark, args.requests, tables.REQUESTS), args.rules)
+
+
+@command("load-history", "--warehouse", "--log", "--rules", "--rebuild")
+def load_history(spark: SparkSession, args: Namespace) -> str:
+    """Stage the unseen changes of a log and merge them into the order history."""
+    return f"{history.load_history(args.warehouse, _log(spark, args), args.rules, args.rebuild)} versions added"
+
+
+@command("load-extract", "--warehouse", "--orders", "--at")
+def load_extract(spark: SparkSession, args: Namespace) -> str:
+    """Merge a full extract of the order table into the history that is kept from extracts."""
+    extract = tables.read_path(spark, args.orders, tables.ORDERS)
+    return f"{feeds.load_extract(args.warehouse, extract, args.at)} versions added"
+
+
+@command("backfill-history", "--warehouse", "--log")
+def backfill_history(spark: SparkSession, args: Namespace) -> str:
+    """Build the history that a literal load every ten minutes would have built."""
+    return f"{history.backfill_history(args.warehouse, _log(spark, args))} versions written"
+
+
+@command("audit-history", "--warehouse", "--output")
+def audit_history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the orders whose stored history has overlaps, gaps or broken periods."""
+    return scd2.audit_versions(args.warehouse.read(history.HISTORY), ORDER_LOG.keys).where("NOT is_sound")
+
+
+@command("repair-history", "--warehouse")
+def repair_history(spark: SparkSession, args: Namespace) -> str:
+    """Rewrite a literal history under the gapless rules."""
+    return f"{history.repair_history(args.warehouse)} versions corrected"
+
+
+@command("orders-as-of", "--warehouse", "--at", "--output")
+def orders_as_of(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read the live orders at an instant from the stored history."""
+    return history.orders_as_of(args.warehouse, args.at)
+
+
+@command("erase-orders", "--warehouse", "--orders")
+def erase_orders(spark: SparkSession, args: Namespace) -> history.Erasure:
+    """Erase orders from the history for good, and list the older copies that remain to be removed."""
+    return history.erase_orders(args.warehouse, tables.read_path(spark, args.orders, tables.ORDERS))
+
+
+@command("calendar", "--warehouse", "--first", "--last", "--fiscal-start-month")
+def build_calendar(spark: SparkSession, args: Namespace) -> None:
+    """Replace the calendar dimension."""
+    days = calendar.date_dimension(spark, args.first, args.last, args.fiscal_start_month)
+    args.warehouse.publish(reports.CALENDAR, days)
+
+
+@command("individuals", "--warehouse", "--data", "--load-date")
+def build_individuals(spark: SparkSession, args: Namespace) -> None:
+    """Replace the table of master parties that are individuals on the load date."""
+    inputs = tables.read_tables(spark, args.data, tables.PARTIES, tables.PARTY_TYPES)
+    parties.rebuild_individuals(args.warehouse, *inputs, args.load_date)
+
+
+@command("phone-mart", "--warehouse", "--data", "--load-date", "--literal-codes")
+def build_phone_mart(spark: SparkSession, args: Namespace) -> None:
+    """Replace the phone mart."""
+    _mart(spark, args).rebuild(args.warehouse, tables.read_table(spark, args.data, tables.CONTACTS))
+
+
+@command("refresh-phone-mart", "--warehouse", "--data", "--contacts", "--load-date", "--literal-codes", "--output")
+def refresh_phone_mart(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take a delivery of new contacts into the stored phone mart, and list the rows that changed."""
+    arrivals = tables.read_path(spark, args.contacts, tables.CONTACTS)
+    return _mart(spark, args).refresh(args.warehouse, arrivals, delivery=args.contacts.rstrip("/"))
+
+
+@command("stream-log", "job", "--warehouse", "--inbox", "--once")
+def stream_log(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table current from the change-log files that arrive in a folder."""
+    _follow(args, args.job, tables.read_arrivals(spark, args.inbox, tables.CHANGES), LOG_STREAMS[args.job])
+
+
+@command("stream-exports", "--warehouse", "--inbox", "--text", "--once")
+def stream_exports(spark: SparkSession, args: Namespace) -> None:
+    """Turn the dumps that arrive in a folder into a typed change log without repeats."""
+    if args.text:
+        lines = lines_of_text_files(spark.readStream.text(args.inbox))
+    else:
+        lines = tables.read_arrivals(spark, args.inbox, tables.EXPORT_LINES)
+    _follow(args, "exports", lines, change_streams.ingest_lines)
+
+
+@command("stream-contacts", "--warehouse", "--inbox", "--links", "--once")
+def stream_contacts(spark: SparkSession, args: Namespace) -> None:
+    """Keep each customer's main contact current from the contact files that arrive in a folder."""
+    elect = partial(contact_streams.elect_main_contacts, links=tables.read_path(spark, args.links, tables.LINKS))
+    _follow(args, "contacts", tables.read_arrivals(spark, args.inbox, tables.CONTACTS), elect)
+
+
+@command("stream-recent", "--warehouse", "--inbox", "--horizon-hours", "--once")
+def stream_recent(spark: SparkSession, args: Namespace) -> None:
+    """Append arriving changes to <warehouse>/recent_changes without repeats, dropping very late ones."""
+    root, arrivals = args.warehouse.root, tables.read_arrivals(spark, args.inbox, tables.CHANGES)
+    horizon = timedelta(hours=args.horizon_hours)
+    output, checkpoint = f"{root}/recent_changes", f"{root}/_streams/recent"
+    run = change_streams.deduplicate_recent(arrivals, output, checkpoint, horizon, _every(args))
+    change_streams.await_late_count(run)
+
+
+@command("read", "table", "--warehouse", "--output")
+def read_stored(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show a stored table, or export it as plain Parquet."""
+    return args.warehouse.read(args.table)
+
+
+@command("compact", "table", "--warehouse")
+def compact(spark: SparkSession, args: Namespace) -> str:
+    """Rewrite a stored table as one part, which is faster to read."""
+    with args.warehouse.transaction() as stored:
+        return f"{stored.compact(args.table)} rows rewritten"
+
+
+@command("superseded", "--warehouse")
+def list_superseded(spark: SparkSession, args: Namespace) -> str:
+    """List the folders that no table uses any more. They may be removed while no job is running."""
+    names = args.warehouse.snapshot().tables()
+    return "\n".join(folder for table in names for folder in args.warehouse.superseded(table))
+
+
+def _log(spark: SparkSession, args: Namespace) -> DataFrame:
+    return tables.read_path(spark, args.log, tables.CHANGES)
+
+
+def _mart(spark: SparkSession, args: Namespace) -> PhoneMart:
+    ranking = model.LITERAL if args.literal_codes else model.INTENDED
+    return PhoneMart.from_folder(spark, args.data, args.load_date, ranking)
+
+
+def _every(args: Namespace) -> timedelta | None:
+    return None if args.once else RUN_INTERVAL
+
+
+def _follow(args: Namespace, name: str, stream: DataFrame, merge: Merge) -> None:
+    merge_stream(args.warehouse, name, stream, merge, _every(args)).awaitTermination()
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="chronomart", description="Build and maintain the warehouse.")
+    subcommands = parser.add_subparsers(required=True, metavar="command")
+    for name, (handler, arguments) in _commands.items():
+        subcommand = subcommands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        subcommand.set_defaults(handler=handler)
+        for argument in arguments:
+            subcommand.add_argument(argument, **ARGUMENTS[argument])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("chronomart").setLevel(logging.INFO)
+    spark = build_session()
+    if "warehouse" in args:
+        args.warehouse = Warehouse(spark, args.warehouse)
+
+    result = args.handler(spark, args)
+    if not isinstance(result, DataFrame):
+        print(result or "")
+    elif args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()

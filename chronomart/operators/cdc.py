@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from chronomart.functions.columns import all_present, first_that_applies
 from chronomart.functions.fingerprint import row_fingerprint
 from chronomart.functions.times import instant
+from chronomart.operators.constraints import require_filled
 from chronomart.operators.groups import greatest_per_key
-from chronomart.operators.joins import lookup, missing_from
+from chronomart.operators.joins import missing_from
 from chronomart.operators.sequence import Sequenced, last_seen, sequence
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
@@ -84,9 +85,22 @@ def capture(rows: DataFrame, log: ChangeLog, operation: str | Column, at: dateti
     return rows.withColumns(stamp).select(*log.columns)
 
 
-def unseen(changes: DataFrame, known: DataFrame) -> DataFrame:
-    """The distinct changes that `known` does not hold. All their columns are compared, nulls as equal."""
-    return changes.subtract(known.select(*changes.columns))
+def unseen(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct rows that `known` does not hold. All their columns are compared, nulls as equal."""
+    return rows.subtract(known.select(*rows.columns))
+
+
+def unseen_changes(changes: DataFrame, known: DataFrame, log: ChangeLog) -> DataFrame:
+    """Like `unseen` for log rows, refusing a log in which an operation or a capture time is null.
+
+    Copies share their capture time, so only known rows within the span of `changes` are compared.
+    """
+    required = [log.operation, log.captured]
+    span = (F.min(log.captured), F.max(log.captured))
+    is_broken, first, last = changes.agg(F.bool_or(~all_present(required)), *span).first()
+    if is_broken:
+        require_filled(changes, required)
+    return unseen(changes, known.where(F.col(log.captured).between(instant(first), instant(last))))
 
 
 def fingerprinted(changes: DataFrame, log: ChangeLog) -> DataFrame:

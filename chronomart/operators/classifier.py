@@ -1,26 +1,30 @@
-"""Logistic regression over coded features, stored in a warehouse so that later runs only score."""
+"""Logistic regression over coded features. The stored model is a table of weights, and scoring is plain SQL."""
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from uuid import uuid4
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronomart.sources.scratch import materialize, short_lived_tables
 from chronomart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-HASHED_FEATURES = 4096
+# The commonest feature values get a weight, up to this many. A rarer one counts like one never seen.
+MAX_WEIGHTS = 4096
 # Scores are compared to this many decimals, which bounds the histogram behind `held_out_quality`.
 SCORE_DECIMALS = 4
 
+_INTERCEPT = "intercept"
+
 
 @dataclass(frozen=True)
 class Quality:
@@ -37,39 +41,46 @@ def held_out(key: str) -> Column:
 
 @dataclass(frozen=True)
 class Classifier:
-    """A named model. Each feature is a SQL expression with few distinct values; null is one of them.
+    """A model that is stored in the table `weights` and scores into the column `probability`.
 
-    Training and measuring expect the boolean columns `label` and `is_held_out`.
+    Each feature is a SQL expression with few distinct values, of which null is one. Training and measuring
+    expect the boolean columns `label` and `is_held_out`.
     """
 
-    name: str
+    weights: str
     features: Mapping[str, str]
     probability: str
 
     def train(self, warehouse: Warehouse, rows: DataFrame) -> None:
-        """Learn from the labelled rows that are not held out, and store the model."""
-        examples = (
-            self._coded(rows.where("label IS NOT NULL AND NOT is_held_out"))
-            .groupBy(*self._code_columns, F.col("label").cast("double").alias("label"))
-            .agg(F.count("*").cast("double").alias("weight"))
-        )
+        """Learn from the labelled rows that are not held out, and store the model.
+
+        Equal examples are counted first, so the solver's passes do not grow with the number of rows.
+        """
+        spark = warehouse.spark
         # Half an example of each label, without features, keeps the fit defined when a label is absent.
-        prior = warehouse.spark.range(2, numPartitions=1).selectExpr("double(id) AS label", "0.5D AS weight")
-        regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-3, standardization=False)
-        model = regression.fit(self._hashed(examples.unionByName(prior, allowMissingColumns=True)))
-        folder = f"_models/{self.name}-{uuid4().hex}"
-        with warehouse.transaction() as tables:
-            model.save(f"{warehouse.root}/{folder}")
-            tables.set_mark(f"model:{self.name}", folder)
+        prior = spark.range(2, numPartitions=1).selectExpr("array('') AS terms", "double(id) AS label", "0.5D AS n")
+        with short_lived_tables():
+            examples = materialize(
+                rows.where("label IS NOT NULL AND NOT is_held_out")
+                .groupBy(F.array(*map(self._term, self.features)).alias("terms"), F.expr("double(label) AS label"))
+                .agg(F.expr("double(count(*)) AS n"))
+            ).unionByName(prior)
+            counted = examples.select(F.explode("terms").alias("term"), "n").groupBy("term").sum("n")
+            terms = [term for term, _ in counted.orderBy(F.desc("sum(n)"), "term").take(MAX_WEIGHTS)]
+            vectors = CountVectorizerModel.from_vocabulary(terms, "terms", "features").transform(examples)
+            model = LogisticRegression(weightCol="n", regParam=0.01, tol=1e-4).fit(vectors)
+        weights = pa.table({"term": [*terms, _INTERCEPT], "weight": [*model.coefficients.toArray(), model.intercept]})
+        warehouse.publish(self.weights, spark.createDataFrame(weights).where("term != ''").coalesce(1))
 
     def score(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         """The rows with the probability that the stored model gives them."""
-        folder = warehouse.snapshot().mark(f"model:{self.name}")
-        if folder is None:
-            raise LookupError(f"No model {self.name} in {warehouse.root}; train it first")
-        model = LogisticRegressionModel.load(f"{warehouse.root}/{folder}")
-        scored = model.transform(self._hashed(self._coded(rows)))
-        return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(self.probability))
+        weights = dict(warehouse.read(self.weights).collect())
+        log_odds = F.lit(weights[_INTERCEPT])
+        for name in self.features:
+            own = {term: weight for term, weight in weights.items() if term.startswith(f"{name}=")}
+            by_term = F.from_json(F.lit(json.dumps(own)), "map<string, double>")
+            log_odds += F.coalesce(F.try_element_at(by_term, self._term(name)), F.lit(0.0))
+        return rows.withColumn(self.probability, 1 / (1 + F.exp(-log_odds)))
 
     def held_out_quality(self, scored: DataFrame) -> Quality:
         """Measure and log the area under the ROC curve on the labelled held-out rows."""
@@ -84,17 +95,9 @@ class Classifier:
             wins += true_count * (negatives + false_count / 2)
             positives, negatives = positives + true_count, negatives + false_count
         quality = Quality(positives + negatives, wins / (positives * negatives) if positives * negatives else None)
-        logger.info("%s on held-out rows: %s", self.name, quality)
+        logger.info("%s on held-out rows: %s", self.probability, quality)
         return quality
 
-    @property
-    def _code_columns(self) -> list[str]:
-        return [f"_feature_{name}" for name in self.features]
-
-    def _coded(self, rows: DataFrame) -> DataFrame:
-        codes = zip(self._code_columns, self.features.values())
-        return rows.selectExpr("*", *(f"coalesce(string({sql}), '?') AS {name}" for name, sql in codes))
-
-    def _hashed(self, coded: DataFrame) -> DataFrame:
-        hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=self._code_columns, outputCol="features")
-        return hasher.transform(coded)
+    def _term(self, name: str) -> Column:
+        """The text `name=value` for a feature."""
+        return F.expr(f"concat('{name}=', coalesce(string({self.features[name]}), '?'))")

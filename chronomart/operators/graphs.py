@@ -51,7 +51,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         candidates = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         lowest = F.min_by("neighbour", F.xxhash64(F.lit(len(merges)), "neighbour"))
-        merge = materialize(candidates.groupBy("node").agg(lowest.alias("component")))
+        merge = candidates.groupBy("node").agg(lowest.alias("component"))
         merges.append(merge)
         for end in ("a", "b"):
             edges = lookup(edges, merge.toDF(end, f"new_{end}"), [end], "inner")

@@ -14,9 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from chronomart.functions.columns import ColumnOrName, column
 from chronomart.operators.joins import lookup
@@ -144,14 +146,6 @@ def group_size() -> Step:
     return total_count(F.lit(True))
 
 
-def _tuple_of(expressions: Sequence[str]) -> Column:
-    return F.expr(f"struct({', '.join(f'{text} AS _{index}' for index, text in enumerate(expressions))})")
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
-
-
 @dataclass(frozen=True)
 class Sequenced:
     """Rows in order within each key. Further steps reuse the same slices and the same shuffle."""
@@ -216,23 +210,42 @@ def sequence(
     The input is read more than once: if that is costly, materialize it or name a cheaper `profile` in
     which the keys and the sort values are spread alike.
     """
-    ordered = Sequenced(rows, tuple(keys), tuple(order))
     cuts = _find_cuts(rows if profile is None else profile, keys, order)
-    if distinct and len({cut.point for cut in cuts}) < len(cuts):
+    if distinct and len(set(cuts)) < len(cuts):
         # Copies of one row fill a slice, so thin them out before they meet in one task.
         rows = rows.distinct()
+    ordered = Sequenced(rows, tuple(keys), tuple(order))
     if cuts:
-        is_hot = _key_hash(keys).isin(*{cut.key_hash for cut in cuts})
-        number = _slice_number(rows, _tuple_of([*keys, *order]), [cut.point for cut in cuts])
-        ordered = replace(ordered, sliced=rows.withColumn(_SLICE, F.when(is_hot, number)), is_hot=is_hot)
+        is_hot = F.expr(_key_hash(keys)).isin(*{cut.key_hash for cut in cuts})
+        ordered = replace(ordered, sliced=_with_slices(rows, is_hot, _point(keys, order), cuts), is_hot=is_hot)
     if distinct:
         gathered = ordered.sliced.repartition(*ordered.partition) if ordered.partition else ordered.sliced
         ordered = replace(ordered, sliced=gathered.distinct(), with_repeats=ordered.sliced)
     return ordered
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list:
-    """Every `SAMPLE_ROWS_PER_SLICE`-th sampled row of each hot key: its key's hash, and itself as JSON."""
+class _Cut(NamedTuple):
+    """Where a slice begins: the hash of its key, and the JSON of its `_point`."""
+
+    key_hash: int
+    point: str
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys) or 0})"
+
+
+def _tuple_of(expressions: Sequence[str]) -> Column:
+    return F.expr(f"struct({', '.join(f'{text} AS _{index}' for index, text in enumerate(expressions))})")
+
+
+def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
+    """A row's place on one line along which the rows of every key lie in order."""
+    return _tuple_of([_key_hash(keys), *order])
+
+
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[_Cut]:
+    """Evenly spaced rows from a sample of each hot key, in the order of their points."""
     settings = rows.sparkSession.conf
     slices = min(int(settings.get("spark.sql.shuffle.partitions")) * SLICES_PER_PARTITION, MAX_SLICES)
     least_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))) if keys else 1
@@ -241,26 +254,26 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> li
     if total < slice_rows * SLICES_PER_PARTITION:
         return []
     stride = min(SAMPLE_ROWS_PER_SLICE, slice_rows)
-    sample = rows.sample(stride / slice_rows, seed=0).select(
-        _key_hash(keys).alias("key_hash"), _tuple_of([*keys, *order]).alias("point")
-    )
-    in_order = Window.partitionBy("key_hash").orderBy("point")
-    exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    return (
-        sample.withColumns({"rank": F.row_number().over(in_order), "size": F.count("*").over(_whole(in_order))})
+    in_order = Window.partitionBy("point._0").orderBy("point")
+    chosen = (
+        rows.sample(stride / slice_rows, seed=0)
+        .select(_point(keys, order).alias("point"))
+        .withColumns({"rank": F.row_number().over(in_order), "size": F.count("*").over(_whole(in_order))})
         .where(f"rank % {stride} = 0 AND size >= {stride * SLICES_PER_PARTITION}")
-        .select("key_hash", F.to_json("point", exact_times).alias("point"))
-        .collect()
+        .select("point._0", "rank", F.to_json("point", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}))
     )
+    return [_Cut(key_hash, point) for key_hash, _, point in sorted(chosen.collect())]
 
 
-def _slice_number(rows: DataFrame, point: Column, cuts: list[str]) -> Column:
-    """The number of cuts at or before the row, by binary search in a constant array."""
-    point_type = rows.select(point).schema[0].dataType.simpleString()
-    sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{point_type}>"))
-    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+def _with_slices(rows: DataFrame, is_hot: Column, point: Column, cuts: list[_Cut]) -> DataFrame:
+    """Give each hot row the number of cuts at or before it.
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(sorted_cuts, passed + stride - 1) <= point, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    This is a binary search with one projection per level, which keeps it inside generated code.
+    """
+    rows = rows.withColumns({"_point": F.when(is_hot, point), _SLICE: F.when(is_hot, 0)})
+    level_type = ArrayType(rows.schema["_point"].dataType)
+    for bit in reversed(range(len(cuts).bit_length())):
+        middles = ",".join(cut.point for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        middle = F.get(F.from_json(F.lit(f"[{middles}]"), level_type), _SLICE)
+        rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + F.when(middle <= F.col("_point"), 1).otherwise(0))
+    return rows.drop("_point")

@@ -19,7 +19,7 @@ PAIR_SCORES = "master_link_scores"
 REVIEW_QUEUE = "master_link_review"
 
 SAME_PARTY = Classifier(
-    name="same_party",
+    weights="same_party_weights",
     features={
         "shared_values": "least(shared_count, 4)",
         "share_of_party": "floor(4 * shared_count / party_values)",

@@ -77,7 +77,8 @@ class PhoneMart:
             new = materialize(self._candidates(arrivals))
             tables.append(CANDIDATES, new)
             candidates = tables.read(CANDIDATES)
-            neighbours = found_in(mart.where("NOT duplication_flg"), new.selectExpr(f"{VALUE} phone_num"), ["phone_num"])
+            unshared = mart.where("NOT duplication_flg").withColumnRenamed("phone_num", VALUE)
+            neighbours = found_in(unshared, new, [VALUE])
             affected = materialize(new.select(CUSTOMER).union(neighbours.select(CUSTOMER)).dropna().distinct())
             theirs = materialize(found_in(candidates, affected, [CUSTOMER]))
             rebuilt = materialize(self._mart_rows(theirs, found_in(candidates, theirs, [VALUE])))
@@ -93,17 +94,24 @@ class PhoneMart:
         return f"{self.load_date} with {self.ranking}"
 
     def _candidates(self, contacts: DataFrame) -> DataFrame:
-        """The ranked contacts by customer, with equal rows folded into a count of `copies`."""
-        ranked = model.with_ranks(model.with_customers(contacts, self.links), self.ranking)
-        return ranked.groupBy(CUSTOMER, EFFECTIVE.start, *RANKS, *_TIE_BREAKS).agg(F.sum("link_count").alias("copies"))
+        """The ranked contacts by customer, with equal rows folded into a count of `copies`.
+
+        `version_count` is null unless the customer is an individual on the load date.
+        """
+        individuals = model.population(self.parties, self.types, self.load_date)
+        owned = lookup(model.with_customers(contacts, self.links), individuals, [CUSTOMER])
+        return (
+            model.with_ranks(owned, self.ranking)
+            .groupBy(CUSTOMER, "version_count", EFFECTIVE.start, *RANKS, *_TIE_BREAKS)
+            .agg(F.sum("link_count").alias("copies"))
+        )
 
     def _mart_rows(self, candidates: DataFrame, same_numbers: DataFrame) -> DataFrame:
         """The mart rows for all candidates of some customers, given all candidates that hold their numbers."""
-        individuals = model.population(self.parties, self.types, self.load_date)
-        kept = lookup(candidates, individuals, [CUSTOMER], "inner")
+        kept = candidates.where("version_count IS NOT NULL")
         flagged = flag_ends_within(kept, same_numbers, VALUE, EFFECTIVE, "copies", "duplication_flg")
         is_unshared = ~F.col("duplication_flg")
-        elected = sequence(flagged, [CUSTOMER], _BALLOT, profile=candidates).add(
+        elected = sequence(flagged, [CUSTOMER], _BALLOT, profile=kept).add(
             place=position(), unshared_place=running_count(is_unshared), unshared=total_count(is_unshared)
         )
         # The first of a winner's copies is the main one, and it appears once per version of the customer.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,16 +18,16 @@ from chronomart.sources.warehouse import Warehouse
 CONTACT_SCORES = "contact_quality_scores"
 
 # A value is reported as hot from this share of all rows on. A sketch that tracks this many values is off by
-# less than 0.03% of all rows.
+# less than 0.05% of its rows.
 HOT_SHARE = 0.0015
 TRACKED_VALUES = 10_000
-# The sketches of the scan tasks are merged in this many groups first, so that no task merges them all.
+# The sketches of the scan tasks are merged in this many groups, so that no task merges them all.
 MERGE_GROUPS = 256
 # 2**18 hashes per source: at most 4 MB, with a standard error of 0.2%.
 THETA_BITS = 18
 
 GOOD_CONTACT = Classifier(
-    name="good_contact",
+    weights="good_contact_weights",
     features={
         "source": "lower(trim(src_cd))",
         "type": "lower(trim(contact_type_cd))",
@@ -67,13 +66,14 @@ def quality_by_source(contacts: DataFrame, parties: DataFrame) -> DataFrame:
 
 def hot_values(contacts: DataFrame) -> DataFrame:
     """The contact values that fill `HOT_SHARE` of all rows. Only frequent-item sketches are shuffled."""
+    values = contacts.where(f"{VALUE} IS NOT NULL")
     return (
-        contacts.where(f"{VALUE} IS NOT NULL")
-        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
-        .agg(F.expr(f"approx_top_k_accumulate({VALUE}, {TRACKED_VALUES}) AS sketch"), F.count("*").alias("rows"))
-        .selectExpr(f"approx_top_k_combine(sketch, {TRACKED_VALUES}) AS sketch", "sum(rows) AS total_rows")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / HOT_SHARE)}))", "total_rows")
-        .toDF(VALUE, "estimated_rows", "total_rows")
+        values.groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .agg(F.expr(f"approx_top_k({VALUE}, {TRACKED_VALUES}, {TRACKED_VALUES}) AS commonest"))
+        .select(F.inline("commonest"))
+        .groupBy(F.col("item").alias(VALUE))
+        .agg(F.sum("count").alias("estimated_rows"))
+        .withColumn("total_rows", values.agg(F.count("*")).scalar())
         .where(f"estimated_rows >= {HOT_SHARE} * total_rows")
     )
 

@@ -37,7 +37,7 @@ MIN_TREND_DAYS = 56
 
 _HOURS_TO_FIRST_STEP = "bigint(first_step.update_dttm - create_dttm) / 3600"
 CANCELLATION = Classifier(
-    name="order_cancellation",
+    weights="order_cancellation_weights",
     features={
         "first_status": "first_step.status_nm",
         "hour_created": "hour(create_dttm)",
@@ -123,7 +123,8 @@ def forecast_volumes(volumes: DataFrame, first_day: date, first_ahead: date) ->
     """
     days = (
         date_series(volumes.sparkSession, min(first_day, first_ahead), first_ahead + timedelta(FORECAST_DAYS - 1))
-        .select(F.col("date_actual").alias("capture_date"), F.explode(F.lit(list(cdc.OPERATIONS))).alias("operation_cd"))
+        .toDF("capture_date")
+        .withColumn("operation_cd", F.explode(F.lit(list(cdc.OPERATIONS))))
         .join(volumes, ["capture_date", "operation_cd"], "left")
         .fillna(0)
         .withColumn("day", F.datediff("capture_date", F.lit(first_ahead)))

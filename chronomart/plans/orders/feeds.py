@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.functions.columns import all_present
-from chronomart.functions.times import instant
+from chronomart.functions.times import instant, load_stamp
 from chronomart.operators import cdc, scd2
 from chronomart.operators.mutations import IS_STORED
 from chronomart.operators.scd2 import OPEN_END, VALID_FROM, VALID_TO
@@ -58,21 +58,21 @@ def numbered_versions(history: DataFrame, keys: Sequence[str], tracked: Sequence
     )
 
 
-def load_extract(warehouse: Warehouse, extract: DataFrame, at: datetime) -> int:
+def load_extract(warehouse: Warehouse, extract: DataFrame, at: datetime | None = None) -> int:
     """Open a version at `at` for each order that is new, changed or gone in a full extract, and count them.
 
-    Extracts must come in time order; one that changes nothing is accepted at any time.
+    `at` is now by default. Extracts must come in time order; one that changes nothing is accepted at any time.
     """
-    keys, last_load = ORDER_LOG.keys, f"last_load:{EXTRACT_HISTORY}"
+    at, keys, last_load = load_stamp(at), ORDER_LOG.keys, f"last_load:{EXTRACT_HISTORY}"
     with warehouse.transaction() as tables, short_lived_tables():
         no_versions = extract.withColumns(_opened_at(at, F.lit(False)))
         current = tables.read(EXTRACT_HISTORY, like=no_versions).where(F.col(VALID_TO) == instant(OPEN_END))
         differences = cdc.diff_extracts(current.where("deleted_flg = '0'"), extract, ORDER_LOG, at)
         changes, counts = materialize_measured(differences, new=F.count("*"))
-        if counts["new"]:
-            if at.isoformat() <= (tables.mark(last_load) or ""):
-                raise ValueError(f"An extract of {at} cannot follow that of {tables.mark(last_load)}")
+        if at.isoformat() > (tables.mark(last_load) or ""):
             tables.set_mark(last_load, at.isoformat())
+        elif counts["new"]:
+            raise ValueError(f"An extract of {at} cannot follow that of {tables.mark(last_load)}")
         opened = changes.withColumns(_opened_at(at, F.expr(ORDER_LOG.is_delete))).select(*current.columns)
         closed = current.join(changes, list(keys), "left_semi").withColumn(VALID_TO, instant(at))
         versions = opened.unionByName(closed).withColumn(IS_STORED, F.col(VALID_FROM) < instant(at))

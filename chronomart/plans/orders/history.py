@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.functions.fingerprint import hex_text
-from chronomart.functions.times import instant, slot_number, timestamp_text
+from chronomart.functions.times import instant, load_stamp, slot_number, timestamp_text
 from chronomart.operators import cdc, scd2
 from chronomart.operators.constraints import require_filled
 from chronomart.operators.joins import found_in, missing_from
@@ -55,7 +55,7 @@ class Erasure:
 def stage_changes(tables: Transaction, changes: DataFrame) -> int:
     """Refill the stage table with the fingerprinted changes that the history lacks, and count them."""
     changes = _admitted(tables, changes)
-    staged = cdc.unseen(changes, tables.read(HISTORY, like=changes))
+    staged = cdc.unseen_changes(changes, tables.read(HISTORY, like=changes), ORDER_LOG)
     return tables.reload(STAGE, cdc.fingerprinted(staged, ORDER_LOG))
 
 
@@ -74,12 +74,15 @@ def merge_changes(tables: Transaction, changes: DataFrame, rules: Rules = Rules.
     return staged_count
 
 
-def load_history(warehouse: Warehouse, changes: DataFrame, rules: Rules = Rules.GAPLESS) -> int:
+def load_history(warehouse: Warehouse, changes: DataFrame, rules: Rules = Rules.GAPLESS, rebuild: bool = False) -> int:
     """Make one run of the history load, and return the number of new versions.
 
-    Staging, closing and appending are one commit, so a run that stops can simply be started again.
+    Staging, closing and appending are one commit, so a run that stops can simply be started again. With
+    `rebuild` the run starts from an empty history, and readers see the old one until it is done.
     """
     with warehouse.transaction() as tables:
+        if rebuild:
+            tables.drop(HISTORY)
         added = merge_changes(tables, changes, rules)
     logger.info("History load added %d versions", added)
     return added
@@ -91,6 +94,7 @@ def backfill_history(warehouse: Warehouse, changes: DataFrame, run: Column | Non
     By default there is a run for every ten-minute slot. Later literal loads continue from the result.
     """
     run = slot_number(ORDER_LOG.captured, RUN_INTERVAL) if run is None else run
+    require_filled(changes, [ORDER_LOG.operation, ORDER_LOG.captured])
     with warehouse.transaction() as tables:
         versions = cdc.fingerprinted(scd2.replay_literal(_admitted(tables, changes), ORDER_LOG, run), ORDER_LOG)
         versions = versions.select(*ORDER_LOG.columns, cdc.HASH, VALID_FROM, VALID_TO)
@@ -140,6 +144,12 @@ def erase_orders(warehouse: Warehouse, orders: DataFrame) -> Erasure:
     return erasure
 
 
+def orders_as_of(warehouse: Warehouse, at: datetime | None = None) -> DataFrame:
+    """The stored versions that were live at an instant, now by default."""
+    live = scd2.valid_at(warehouse.read(HISTORY), load_stamp(at)).where("deleted_flg = '0'")
+    return live.select(*ORDER_LOG.row_columns, VALID_FROM, VALID_TO)
+
+
 def presented(versions: DataFrame) -> DataFrame:
     """Stored versions as the queries return them: the fingerprint and every end of validity as text."""
     as_text = {name: timestamp_text(name) for name in versions.columns if name.endswith(VALID_TO)}
@@ -149,15 +159,14 @@ def presented(versions: DataFrame) -> DataFrame:
 
 
 def _admitted(tables: Snapshot, changes: DataFrame) -> DataFrame:
-    """The changes that may enter the history. A log that breaks its not-null constraints is refused."""
-    require_filled(changes, [ORDER_LOG.operation, ORDER_LOG.captured])
+    """The log columns of the changes that may enter the history: those of orders that were not erased."""
     changes = changes.select(*ORDER_LOG.columns)
     return missing_from(changes, tables.read(ERASED), ORDER_LOG.keys) if tables.has(ERASED) else changes
 
 
 def _declare_rules(tables: Transaction, rules: Rules) -> None:
-    stored_rules = tables.mark(_RULES_MARK) or rules
-    if stored_rules != rules:
+    stored_rules = tables.mark(_RULES_MARK)
+    if tables.has(HISTORY) and stored_rules not in (None, rules):
         raise ValueError(f"The history follows the {stored_rules} rules and cannot take a {rules} load")
     tables.set_mark(_RULES_MARK, Rules(rules))
 

@@ -11,7 +11,7 @@ VERSION_COLUMNS = f"""{LOG_COLUMNS}, {fingerprint()} AS hash, valid_from AS vali
 
 def literal_loads(logs: Sequence[str]) -> str:
     """Table expressions that end in `literal`: the history after one literal load of each log in turn."""
-    steps = [f"history_0 AS (SELECT *, update_dttm valid_from, update_dttm valid_to FROM order_data_changes LIMIT 0)"]
+    steps = ["history_0 AS (SELECT *, update_dttm valid_from, update_dttm valid_to FROM order_data_changes LIMIT 0)"]
     for run, log in enumerate(logs):
         steps.append(f"""
 stage_{run} AS MATERIALIZED (SELECT * FROM {log} EXCEPT SELECT {LOG_COLUMNS} FROM history_{run}),

@@ -42,9 +42,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         }
     )
     accepted = F.isnull("reject_reason")
+    # A filter on the reason cannot be pushed through `explode`. Otherwise the optimizer would copy the
+    # split into each of its conditions, and a line would be split dozens of times.
     return (
         lines.withColumn("_fields", F.split("line_txt", "\t"))
         .withColumns(typed)
-        .withColumn("reject_reason", reason)
+        .withColumn("reject_reason", F.explode(F.array(reason)))
         .select(*lines.columns, "reject_reason", *(F.when(accepted, F.col(name)).alias(name) for name in _FIELDS))
     )

@@ -18,6 +18,7 @@ import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -45,7 +46,10 @@ class Snapshot:
     def has(self, table: str) -> bool:
         return table in self.state["tables"]
 
-    def mark(self, name: str):
+    def tables(self) -> list[str]:
+        return sorted(self.state["tables"])
+
+    def mark(self, name: str) -> Any:
         """A progress note committed together with the tables, or None."""
         return self.state["marks"].get(name)
 
@@ -91,7 +95,8 @@ class Transaction(Snapshot):
 
     def __init__(self, base: Snapshot):
         super().__init__(base.spark, base.root, copy.deepcopy(base.state))
-        self.written: list[str] = []
+        self.written: set[str] = set()
+        self.left_empty: set[str] = set()
         self._last_parts: dict[str, dict] = {}
 
     def set_mark(self, name: str, value: object) -> None:
@@ -132,6 +137,10 @@ class Transaction(Snapshot):
         others = {name: F.lit(None) for name in self.state["tables"][table]["columns"].keys() - keys.columns}
         return self._write(table, keys.distinct().withColumns(others), REMOVE, keys.columns)
 
+    def drop(self, table: str) -> None:
+        """Forget the table, if it exists."""
+        self.state["tables"].pop(table, None)
+
     def compact(self, table: str) -> int:
         """Rewrite the table as a single part, which reads without a join."""
         return self.reload(table, self.read(table))
@@ -146,7 +155,7 @@ class Transaction(Snapshot):
             self.compact(table)
         part = f"{len(entry['parts']):06d}-{uuid4().hex}"
         folder = self._folder(table, part)
-        self.written.append(folder)
+        self.written.add(folder)
 
         row_counts = Observation()
         rows = (
@@ -163,6 +172,8 @@ class Transaction(Snapshot):
         self._last_parts[table] = {part: counts}
         if any(counts.values()):
             entry["parts"][part] = counts
+        else:
+            self.left_empty.add(folder)
         if counts[REPLACE] or counts[REMOVE]:
             entry["key"] = list(key)
         return sum(counts.values())
@@ -216,8 +227,11 @@ class Warehouse:
         tables.state["lease"] = self._lease
         try:
             yield tables
-        finally:
-            self._written.update(tables.written)
+        except BaseException:
+            self._remove(tables.written)
+            raise
+        self._remove(tables.left_empty)
+        self._written |= tables.written - tables.left_empty
         if tables.state != base.state:
             self._commit(tables.state)
 
@@ -251,10 +265,13 @@ class Warehouse:
         Files of other runs are never removed here; that is left to the site's retention process.
         """
         superseded = set(self.superseded(table))
-        for folder in self._written & superseded:
-            self._files.remove(folder)
+        self._remove(self._written & superseded)
         return sorted(superseded - self._written)
 
+    def _remove(self, own_folders: set[str]) -> None:
+        for folder in own_folders:
+            self._files.remove(folder)
+
     def _state_file(self, number: int) -> str:
         return f"{self.root}/_commits/{number:010d}/state.json"
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +15,9 @@ from chronomart.plans.orders.ingest import quarantine_rejects
 from chronomart.plans.orders.model import ORDER_LOG, RUN_INTERVAL, read_log
 from chronomart.sources.exports import parse_lines
 from chronomart.sources.scratch import scratch_folder
-from chronomart.sources.tables import CHANGES, EXPORT_LINES, read_arrivals, read_path, read_table
+from chronomart.sources.tables import CHANGES, EXPORT_LINES, read_path, read_table
 from chronomart.sources.warehouse import Transaction
-from chronomart.streaming.replay import deliveries_by_hash, deliveries_by_time, replay, replay_log, replay_merges
+from chronomart.streaming.replay import arriving, deliveries_by_hash, deliveries_by_time, replay_log, replay_merges
 from chronomart.streaming.runner import stream_writer
 
 logger = logging.getLogger(__name__)
@@ -31,17 +30,12 @@ HOURLY_COUNTS = "hourly_change_counts"
 HORIZON = timedelta(hours=24)
 COUNT_WINDOW = timedelta(hours=1)
 
+_REPORT_EVERY_SECONDS = 10
 
-def append_unseen(tables: Transaction, changes: DataFrame, table: str = NEW_CHANGES) -> DataFrame:
-    """Append the changes that a table does not hold yet, once each and however late, and return them.
 
-    Copies share their capture time, so only stored changes within the delivery's span are compared.
-    """
-    known = tables.read(table, like=changes)
-    if tables.has(table):
-        first, last = changes.agg(F.min(ORDER_LOG.captured), F.max(ORDER_LOG.captured)).first()
-        known = known.where(F.col(ORDER_LOG.captured).between(instant(first), instant(last)))
-    tables.append(table, cdc.unseen(changes, known))
+def append_unseen(tables: Transaction, changes: DataFrame, table: str = NEW_CHANGES) -> DataFrame:
+    """Append the changes that a table does not hold yet, once each and however late, and return them."""
+    tables.append(table, cdc.unseen_changes(changes, tables.read(table, like=changes), ORDER_LOG))
     return tables.last_written(table)
 
 
@@ -85,15 +79,16 @@ def deduplicate_recent(
     return stream_writer(first_sightings, checkpoint, every).format("parquet").start(output)
 
 
-def dropped_as_late(runs: Iterable[StreamingQuery]) -> int:
-    """Count and log the rows that recent deliveries of `deduplicate_recent` dropped as late."""
-    dropped = sum(
-        state.numRowsDroppedByWatermark
-        for run in runs
-        for progress in run.recentProgress
-        for state in progress.stateOperators
-    )
-    logger.info("%d rows dropped as late", dropped)
+def await_late_count(run: StreamingQuery) -> int:
+    """Wait for a run of `deduplicate_recent` to end, logging the rows it drops as late, and count them."""
+    dropped, last_delivery, ended = 0, -1, False
+    while not ended:
+        ended = run.awaitTermination(_REPORT_EVERY_SECONDS)
+        for progress in run.recentProgress:
+            if progress.numInputRows and progress.batchId > last_delivery:
+                late, last_delivery = progress.stateOperators[0].numRowsDroppedByWatermark, progress.batchId
+                logger.info("Delivery %d: %d rows dropped as late", last_delivery, late)
+                dropped += late
     return dropped
 
 
@@ -106,12 +101,8 @@ def stream_new_changes_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed log without repeats, from a stream that remembers one day and drops what is later."""
     folder = scratch_folder(spark, "recent")
     output, checkpoint = f"{folder}/changes", f"{folder}/checkpoint"
-    runs = replay(
-        spark,
-        deliveries_by_time(read_log(spark, data_dir), ORDER_LOG.captured),
-        lambda inbox: deduplicate_recent(read_arrivals(spark, inbox, CHANGES), output, checkpoint),
-    )
-    dropped_as_late(runs)
+    for stream in arriving(spark, deliveries_by_time(read_log(spark, data_dir), ORDER_LOG.captured), CHANGES):
+        await_late_count(deduplicate_recent(stream, output, checkpoint))
     return read_path(spark, output, CHANGES)
 
 

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from chronomart.operators.calendar import date_span
 from chronomart.plans.orders.model import ORDER_LOG, read_log
@@ -31,22 +30,19 @@ def deliveries_by_hash(rows: DataFrame, *columns: str, count: int = DELIVERIES)
     return _cut(rows, F.pmod(F.xxhash64(*columns), F.lit(count)), count)
 
 
-def replay(
-    spark: SparkSession, deliveries: Iterable[DataFrame], start: Callable[[str], StreamingQuery]
-) -> list[StreamingQuery]:
-    """Land the deliveries in an inbox folder one by one, each time running the stream that `start` opens."""
-    inbox, runs = scratch_folder(spark, "inbox"), []
+def arriving(spark: SparkSession, deliveries: Iterable[DataFrame], table: str) -> Iterator[DataFrame]:
+    """Land the deliveries in an inbox folder one by one, and after each yield the stream of that folder."""
+    inbox = scratch_folder(spark, "inbox")
     for delivery in deliveries:
         delivery.write.mode("append").parquet(inbox)
-        runs.append(start(inbox))
-        runs[-1].awaitTermination()
-    return runs
+        yield read_arrivals(spark, inbox, table)
 
 
 def replay_merges(spark: SparkSession, deliveries: Iterable[DataFrame], table: str, merge: Merge) -> Warehouse:
-    """The scratch warehouse that `merge` fills from a stream of deliveries with the schema of `table`."""
+    """The scratch warehouse that `merge` fills from a stream that stops and resumes around each delivery."""
     warehouse = Warehouse.scratch(spark)
-    replay(spark, deliveries, lambda inbox: merge_stream(warehouse, table, read_arrivals(spark, inbox, table), merge))
+    for stream in arriving(spark, deliveries, table):
+        merge_stream(warehouse, table, stream, merge).awaitTermination()
     return warehouse
 
 

@@ -6,6 +6,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -84,3 +85,12 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(owner: type, method: str):
+    """Within the block, a job stops when it reaches the method."""
+    return mock.patch.object(owner, method, side_effect=Stopped)
