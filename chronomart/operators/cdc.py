@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from chronomart.functions.columns import all_present, first_that_applies
 from chronomart.functions.fingerprint import row_fingerprint
 from chronomart.functions.times import instant
-from chronomart.operators.constraints import require_filled
 from chronomart.operators.groups import greatest_per_key
 from chronomart.operators.joins import missing_from
 from chronomart.operators.sequence import Sequenced, last_seen, sequence
@@ -47,6 +46,11 @@ class ChangeLog:
     def columns(self) -> tuple[str, ...]:
         return (*self.row_columns, self.operation, self.captured)
 
+    @property
+    def required(self) -> tuple[str, ...]:
+        """The columns that are never null in a sound log."""
+        return (self.operation, self.captured)
+
     @property
     def is_delete(self) -> str:
         return f"{self.operation} = '{DELETE}'"
@@ -86,21 +90,13 @@ def capture(rows: DataFrame, log: ChangeLog, operation: str | Column, at: dateti
 
 
 def unseen(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The distinct rows that `known` does not hold. All their columns are compared, nulls as equal."""
-    return rows.subtract(known.select(*rows.columns))
-
-
-def unseen_changes(changes: DataFrame, known: DataFrame, log: ChangeLog) -> DataFrame:
-    """Like `unseen` for log rows, refusing a log in which an operation or a capture time is null.
+    """The distinct rows that `known` does not hold. All their columns are compared, nulls as equal.
 
-    Copies share their capture time, so only known rows within the span of `changes` are compared.
+    This equals `subtract`, but takes one shuffle instead of two and thins out copies before it.
     """
-    required = [log.operation, log.captured]
-    span = (F.min(log.captured), F.max(log.captured))
-    is_broken, first, last = changes.agg(F.bool_or(~all_present(required)), *span).first()
-    if is_broken:
-        require_filled(changes, required)
-    return unseen(changes, known.where(F.col(log.captured).between(instant(first), instant(last))))
+    both = rows.select("*", F.lit(False).alias("_is_known")).union(known.select(*rows.columns, F.lit(True)))
+    distinct = both.groupBy(*rows.columns).agg(F.bool_or("_is_known").alias("_is_known"))
+    return distinct.where("NOT _is_known").drop("_is_known")
 
 
 def fingerprinted(changes: DataFrame, log: ChangeLog) -> DataFrame:

@@ -72,6 +72,9 @@ class Classifier:
         weights = pa.table({"term": [*terms, _INTERCEPT], "weight": [*model.coefficients.toArray(), model.intercept]})
         warehouse.publish(self.weights, spark.createDataFrame(weights).where("term != ''").coalesce(1))
 
+    def is_trained(self, warehouse: Warehouse) -> bool:
+        return warehouse.snapshot().has(self.weights)
+
     def score(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         """The rows with the probability that the stored model gives them."""
         weights = dict(warehouse.read(self.weights).collect())

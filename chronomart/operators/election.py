@@ -4,31 +4,51 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronomart.functions.columns import first_that_applies
 from chronomart.operators.periods import RESULT, Period
+from chronomart.operators.sequence import position, running_count, sequence, total_count
 
 # Added to day numbers, so that those before 1970 are positive too.
 _DAY_OFFSET = 2**31
 
 
-def deciding_rule(rows: DataFrame, keys: Sequence[str], rules: Mapping[str, str]) -> DataFrame:
+def elect_main(
+    rows: DataFrame, keys: Sequence[str], ballot: Sequence[str], preferred: Column, profile: DataFrame | None = None
+) -> DataFrame:
+    """Keep all rows, and add their `place` by `ballot` and the outcome of two elections per key.
+
+    `wins` marks the first row. `wins_preferred` marks the first of the `preferred` rows, or the first of
+    all if there is none. One sort serves both; `ballot` and `profile` are as for `sequence`.
+    """
+    ranked = sequence(rows, keys, ballot, profile=profile).add(
+        place=position(), _preferred_place=running_count(preferred), _preferred_count=total_count(preferred)
+    )
+    wins = F.col("place") == 1
+    wins_preferred = F.when(preferred, F.col("_preferred_place") == 1).otherwise(wins & F.expr("_preferred_count = 0"))
+    elected = ranked.rows.withColumns({"wins": wins, "wins_preferred": wins_preferred})
+    return elected.drop("_preferred_place", "_preferred_count")
+
+
+def deciding_rule(rows: DataFrame, keys: Sequence[str], rules: Mapping[str, str], copies: str) -> DataFrame:
     """Per key, its `candidate_count` and as `rule_cd` the label of the first rule to part its best two rows.
 
-    The label is 'tie' if no rule does, and 'only' for a single row. Rules must not be null. Spark applies
-    a limit on `row_number` before the shuffle too, so each task passes on at most two rows per key.
+    Each row stands for `copies` equal ones. The label is 'tie' if no rule parts them, and 'only' for a
+    single row. Rules must not be null. Spark applies a limit on `row_number` before the shuffle too, so
+    each task passes on at most two rows per key.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*rules.values()))
     cases = {"only": F.count("*") == 1, **{label: F.min(rule) != F.max(rule) for label, rule in rules.items()}}
     decided = (
-        rows.withColumn("_rank", rank)
+        rows.withColumn("_copy", F.expr(f"explode(sequence(1, least({copies}, 2)))"))
+        .withColumn("_rank", rank)
         .where("_rank <= 2")
         .groupBy(*keys)
         .agg(first_that_applies(cases, "tie").alias("rule_cd"))
     )
-    return rows.groupBy(*keys).agg(F.count("*").alias("candidate_count")).join(decided, list(keys))
+    return rows.groupBy(*keys).agg(F.sum(copies).alias("candidate_count")).join(decided, list(keys))
 
 
 def elect_over_time(

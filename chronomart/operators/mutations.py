@@ -46,7 +46,7 @@ def improvements(
 ) -> DataFrame:
     """The challengers whose key is new or that beat its stored row by `order`. Both have one row per key."""
     rank = F.struct(*order)
-    paired = challengers.join(stored.select(*keys, rank.alias("_holder")), list(keys), "left")
+    paired = lookup(challengers, stored.select(*keys, rank.alias("_holder")), keys)
     holder = F.col("_holder")
     wins = holder.isNull() | (rank > holder if greater_wins else rank < holder)
     return paired.where(wins).select(*challengers.columns, holder.isNotNull().alias(IS_STORED))

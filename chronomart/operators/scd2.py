@@ -31,10 +31,15 @@ OPEN_END = datetime(2999, 12, 31, 23, 59, 59)
 
 @dataclass(frozen=True)
 class Feed:
-    """How rows become versions. `columns` identify a version; `start` and `tie_breaks` are SQL."""
+    """How rows become versions.
+
+    `columns` identify a version, and `recorded` is the one of them that says when its row was written
+    down, which is never null. A key's versions sort by `start`, then by `tie_breaks`; these are SQL.
+    """
 
     keys: tuple[str, ...]
     columns: tuple[str, ...]
+    recorded: str
     start: str
     tie_breaks: tuple[str, ...] = ()
     open_end: datetime | None = OPEN_END
@@ -42,12 +47,13 @@ class Feed:
     @classmethod
     def of_log(cls, log: ChangeLog) -> Feed:
         """The versions of a change log, in the order of `ChangeLog.order`."""
-        return cls(log.keys, log.columns, log.start, (log.captured, log.is_delete, log.operation, *log.values))
+        tie_breaks = (log.captured, log.is_delete, log.operation, *log.values)
+        return cls(log.keys, log.columns, recorded=log.captured, start=log.start, tie_breaks=tie_breaks)
 
     @classmethod
     def of_events(cls, keys: Sequence[str], time: str, tracked: Sequence[str]) -> Feed:
         """The versions of rows that each state the `tracked` columns of a key from `time` on."""
-        return cls(tuple(keys), (*keys, time, *tracked), time, tuple(tracked))
+        return cls(tuple(keys), (*keys, time, *tracked), recorded=time, start=time, tie_breaks=tuple(tracked))
 
 
 def mark_deletes(versions: DataFrame, log: ChangeLog) -> DataFrame:
@@ -74,20 +80,22 @@ def chain_versions(rows: DataFrame, feed: Feed) -> DataFrame:
     return chained.rows.withColumn(VALID_TO, end).drop("_next")
 
 
+def reached_versions(history: DataFrame, staged: DataFrame, feed: Feed) -> DataFrame:
+    """The versions that staged rows may shorten or lead up to: each key's, from its earliest staged start on."""
+    reach = F.least(F.min(F.expr(feed.start)), instant(feed.open_end)).alias("_reach")
+    touched = lookup(history, staged.groupBy(*feed.keys).agg(reach), feed.keys, "inner")
+    return touched.where(f"{VALID_TO} IS NULL OR {VALID_TO} >= _reach").drop("_reach")
+
+
 def merge_gapless(history: DataFrame | None, staged: DataFrame, feed: Feed) -> DataFrame:
     """The versions to upsert so that a gapless history takes in `staged`: distinct rows that it lacks.
 
-    Only the tail of a touched key is sorted again, from its earliest staged change on.
+    These are the new versions and the stored ones whose end moves, told apart by `is_stored`. Of the
+    history, only its `reached_versions` are needed.
     """
     rows = staged.withColumns({IS_STORED: F.lit(False), "_old_end": instant(None)})
     if history is not None:
-        reach = F.least(F.min(F.expr(feed.start)), instant(feed.open_end)).alias("_reach")
-        tails = (
-            lookup(history, staged.groupBy(*feed.keys).agg(reach), feed.keys, "inner")
-            .where(f"{VALID_TO} IS NULL OR {VALID_TO} >= _reach")
-            .selectExpr(*staged.columns, f"true AS {IS_STORED}", f"{VALID_TO} AS _old_end")
-        )
-        rows = rows.unionByName(materialize(tails))
+        rows = rows.unionByName(history.selectExpr(*staged.columns, f"true AS {IS_STORED}", f"{VALID_TO} AS _old_end"))
     changed = f"NOT {IS_STORED} OR {VALID_TO} IS DISTINCT FROM _old_end"
     return chain_versions(rows, feed).where(changed).drop("_old_end")
 
@@ -104,7 +112,8 @@ def _closes(log: ChangeLog) -> Column:
 def merge_literal(history: DataFrame | None, staged: DataFrame, log: ChangeLog) -> DataFrame:
     """The versions to upsert so that a history takes in `staged` under the literal rules.
 
-    All stored versions that share a key's latest start end at its earliest staged update or delete.
+    All stored versions that share a key's latest start end at its earliest staged update or delete,
+    whatever their end was before.
     """
     opened = open_versions(staged, log).withColumn(IS_STORED, F.lit(False))
     if history is None:

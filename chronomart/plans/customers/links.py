@@ -110,10 +110,16 @@ def label_pairs(pairs: DataFrame, links: DataFrame) -> DataFrame:
     return flagged.select(*pairs.columns, F.expr("if(is_linked, is_named, NULL) AS label"), held_out(PARTY))
 
 
-def suggest_links(warehouse: Warehouse, contacts: DataFrame, parties: DataFrame, links: DataFrame) -> DataFrame:
-    """Learn from the links, score every candidate pair, and queue each unlinked party's best one for review."""
+def suggest_links(
+    warehouse: Warehouse, contacts: DataFrame, parties: DataFrame, links: DataFrame, retrain: bool = False
+) -> DataFrame:
+    """Score every candidate pair, and queue each unlinked party's best one for review. Returns the scores.
+
+    The model is learnt from the links if none is stored, or on `retrain`.
+    """
     pairs = materialize(label_pairs(candidate_pairs(contacts, parties), links))
-    SAME_PARTY.train(warehouse, pairs)
+    if retrain or not SAME_PARTY.is_trained(warehouse):
+        SAME_PARTY.train(warehouse, pairs)
     scored = SAME_PARTY.score(warehouse, pairs)
     with warehouse.transaction() as tables:
         tables.replace(PAIR_SCORES, scored.select(PARTY, "master_rk", "shared_count", "label", "is_held_out", "p_same"))

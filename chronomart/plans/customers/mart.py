@@ -1,4 +1,14 @@
-"""The phone mart: every contact of every current individual, with shared numbers and main phones flagged."""
+"""The phone mart: every contact of every current individual, with shared numbers and main phones flagged.
+
+A row is one contact version, of any type and period, under its master customer key. Its flags are:
+
+- `notification_flg`, `atm_flg` and `trust_system_flg`: the contact's kind, and whether its system is trusted.
+- `duplication_flg`: another row with the same number, of any party, ends within this row's period.
+- `main_phone_flg`: the customer's best row by `model.RULES`.
+- `main_dup_flg`: the customer's best row when those without `duplication_flg` go first.
+
+Repeated links and overlapping party versions multiply rows; `row_balance` shows by how much.
+"""
 
 from __future__ import annotations
 
@@ -10,10 +20,10 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.codes import is_true, matches
 from chronomart.functions.columns import first_that_applies
+from chronomart.operators.election import elect_main
 from chronomart.operators.groups import bag_difference, sorted_copies
 from chronomart.operators.joins import found_in, lookup
 from chronomart.operators.periods import flag_ends_within
-from chronomart.operators.sequence import position, running_count, sequence, total_count
 from chronomart.plans.customers import model
 from chronomart.plans.customers.model import CUSTOMER, EFFECTIVE, LOAD_DATE, PARTY, RANKS, VALUE, Ranking
 from chronomart.sources.scratch import materialize, short_lived_tables
@@ -110,14 +120,10 @@ class PhoneMart:
         """The mart rows for all candidates of some customers, given all candidates that hold their numbers."""
         kept = candidates.where("version_count IS NOT NULL")
         flagged = flag_ends_within(kept, same_numbers, VALUE, EFFECTIVE, "copies", "duplication_flg")
-        is_unshared = ~F.col("duplication_flg")
-        elected = sequence(flagged, [CUSTOMER], _BALLOT, profile=kept).add(
-            place=position(), unshared_place=running_count(is_unshared), unshared=total_count(is_unshared)
-        )
+        elected = elect_main(flagged, [CUSTOMER], _BALLOT, preferred=~F.col("duplication_flg"), profile=kept)
         # The first of a winner's copies is the main one, and it appears once per version of the customer.
-        counted = elected.rows.withColumn("copies", F.expr("copies * version_count"))
+        counted = elected.withColumn("copies", F.expr("copies * version_count"))
         is_main_copy = F.expr("copy_no <= version_count")
-        wins_unshared_first = F.expr("if(duplication_flg, unshared = 0 AND place = 1, unshared_place = 1)")
         heed_case = self.ranking.case_sensitive_patterns
         return sorted_copies(counted, "copies", [CUSTOMER, EFFECTIVE.start, "place"], "copy_no").select(
             CUSTOMER,
@@ -129,8 +135,8 @@ class PhoneMart:
             matches("contact_type_cd", model.ATM_TYPES, heed_case).alias("atm_flg"),
             "trust_system_flg",
             "duplication_flg",
-            (is_main_copy & wins_unshared_first).alias("main_dup_flg"),
-            (is_main_copy & (F.col("place") == 1)).alias("main_phone_flg"),
+            (is_main_copy & F.col("wins_preferred")).alias("main_dup_flg"),
+            (is_main_copy & F.col("wins")).alias("main_phone_flg"),
         )
 
 
@@ -165,6 +171,46 @@ def row_balance(contacts: DataFrame, links: DataFrame, parties: DataFrame, types
     return contacts.groupBy(model.source_code()).agg(F.count("*").alias("contact_rows")).join(outcome, "source_cd")
 
 
+def main_contacts(contacts: DataFrame, links: DataFrame, ranking: Ranking = model.INTENDED) -> DataFrame:
+    """The contact that the mart flags as each customer's main phone, found without building the mart."""
+    ranked = model.with_ranks(model.customer_contacts(contacts, links), ranking)
+    shown = (VALUE, "contact_type_cd", EFFECTIVE.start, EFFECTIVE.end)
+    best = F.expr(f"min(struct({', '.join(_BALLOT)}, {EFFECTIVE.start})) AS best")
+    return ranked.groupBy(CUSTOMER).agg(best).select(CUSTOMER, *(f"best.{name}" for name in shown))
+
+
+def ranking_changes(contacts: DataFrame, links: DataFrame, individuals: DataFrame) -> DataFrame:
+    """The individuals whose main number is another under the literal ranking than under the intended one."""
+    literal, intended = (
+        main_contacts(contacts, links, ranking).select(CUSTOMER, F.col(VALUE).alias(name))
+        for name, ranking in (("literal_phone_num", model.LITERAL), ("intended_phone_num", model.INTENDED))
+    )
+    differing = literal.join(intended, CUSTOMER).where("literal_phone_num IS DISTINCT FROM intended_phone_num")
+    return differing.join(individuals, CUSTOMER, "left_semi")
+
+
+def uncallable_winners(contacts: DataFrame, links: DataFrame, individuals: DataFrame, day: date) -> DataFrame:
+    """The individuals whose main contact in the mart cannot be called on a day, each with a `reason_cd`.
+
+    The mart elects among contacts of every type and period, so an address or an old number can win.
+    """
+    reason = first_that_applies(
+        {
+            "not_a_phone": ~is_true(model.is_phone()),
+            "broken_period": ~is_true(EFFECTIVE.has_days),
+            "expired": F.col(EFFECTIVE.end) < day,
+            "not_yet_valid": F.col(EFFECTIVE.start) > day,
+        }
+    )
+    return (
+        main_contacts(contacts, links)
+        .withColumn("reason_cd", reason)
+        .where("reason_cd IS NOT NULL")
+        .join(individuals, CUSTOMER, "left_semi")
+        .selectExpr(CUSTOMER, f"{VALUE} AS phone_num", "contact_type_cd AS phone_type_cd", "reason_cd")
+    )
+
+
 def phone_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored phone mart, with main phones elected by the code priorities whatever their case."""
     mart = PhoneMart.from_folder(spark, data_dir, LOAD_DATE)
@@ -194,3 +240,15 @@ def phone_mart_load_date_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 def phone_mart_row_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals by source: how many contact rows the mart's joins multiply or drop."""
     return row_balance(*read_tables(spark, data_dir, CONTACTS, LINKS, PARTIES, PARTY_TYPES), LOAD_DATE)
+
+
+def phone_mart_ranking_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whose main number changes when the mart moves from the literal ranking of codes to the intended one."""
+    contacts, links, parties, types = read_tables(spark, data_dir, CONTACTS, LINKS, PARTIES, PARTY_TYPES)
+    return ranking_changes(contacts, links, model.population(parties, types, LOAD_DATE))
+
+
+def phone_mart_uncallable_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whose main contact in the mart is no phone, or is not valid on the load date."""
+    contacts, links, parties, types = read_tables(spark, data_dir, CONTACTS, LINKS, PARTIES, PARTY_TYPES)
+    return uncallable_winners(contacts, links, model.population(parties, types, LOAD_DATE), LOAD_DATE)

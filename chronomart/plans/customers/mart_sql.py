@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of `mart`."""
 
-from chronomart.plans.customers.model_sql import SOURCE_CODE, individuals, ranks, resolved
+from chronomart.plans.customers.model_sql import LOAD_DATE, PHONE_TYPES, SOURCE_CODE, individuals, ranks, resolved
 
 
 def mart(contacts: str = "counterparty_contact", rank_list: str = ranks()) -> str:
@@ -59,3 +59,19 @@ FROM (SELECT *, row_number() OVER () AS resolved_no
 LEFT JOIN {individuals()} i ON i.mdm_customer_rk = r.mdm_customer_rk
 GROUP BY source_cd
 """
+
+PHONE_MART_RANKING_CHANGES_SQL = f"""
+SELECT DISTINCT mdm_customer_rk, l.phone_num AS literal_phone_num, i.phone_num AS intended_phone_num
+FROM (FROM ({PHONE_MART_LITERAL_BUILD_SQL}) WHERE main_phone_flg) l
+JOIN (FROM ({PHONE_MART_BUILD_SQL}) WHERE main_phone_flg) i USING (mdm_customer_rk)
+WHERE l.phone_num IS DISTINCT FROM i.phone_num
+"""
+
+PHONE_MART_UNCALLABLE_WINNERS_SQL = f"""
+SELECT DISTINCT mdm_customer_rk, phone_num, phone_type_cd,
+       CASE WHEN phone_num IS NULL OR list_contains({PHONE_TYPES}, lower(phone_type_cd)) IS NOT TRUE THEN 'not_a_phone'
+            WHEN (business_start_dt <= business_end_dt) IS NOT TRUE THEN 'broken_period'
+            WHEN business_end_dt < {LOAD_DATE} THEN 'expired'
+            WHEN business_start_dt > {LOAD_DATE} THEN 'not_yet_valid' END AS reason_cd
+FROM ({PHONE_MART_BUILD_SQL}) WHERE main_phone_flg AND reason_cd IS NOT NULL
+"""

@@ -84,8 +84,8 @@ def main_phone_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_phone_deciding_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rule decides each customer's election, or whether the rules leave a tie."""
-    resolved = model.with_master_keys(*read_tables(spark, data_dir, CONTACTS, LINKS))
-    return deciding_rule(model.with_ranks(resolved.where(f"{CUSTOMER} IS NOT NULL")), [CUSTOMER], model.RULES)
+    candidates = model.with_ranks(model.customer_contacts(*read_tables(spark, data_dir, CONTACTS, LINKS)))
+    return deciding_rule(candidates, [CUSTOMER], model.RULES, copies="link_count")
 
 
 def customer_phone_profile(spark: SparkSession, data_dir: str) -> DataFrame:

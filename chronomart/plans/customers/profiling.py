@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.functions.codes import is_true, matches
-from chronomart.operators.classifier import Classifier, held_out
+from chronomart.operators.classifier import Classifier, Quality, held_out
 from chronomart.operators.joins import flag_found
 from chronomart.plans.customers import model
 from chronomart.plans.customers.model import EFFECTIVE, PARTY, VALUE
@@ -102,6 +102,14 @@ def label_contacts(contacts: DataFrame) -> DataFrame:
     return contacts.select("*", matches("contact_quality_code", model.GOOD_QUALITY).alias("label"), held_out(PARTY))
 
 
+def score_contacts(warehouse: Warehouse, contacts: DataFrame, retrain: bool = False) -> Quality:
+    """Store each contact's chance of being good. The stored model is used, unless there is none or `retrain`."""
+    labelled = label_contacts(contacts)
+    if retrain or not GOOD_CONTACT.is_trained(warehouse):
+        GOOD_CONTACT.train(warehouse, labelled)
+    return GOOD_CONTACT.held_out_quality(warehouse.publish(CONTACT_SCORES, GOOD_CONTACT.score(warehouse, labelled)))
+
+
 def contact_quality_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score card of each source's contact data, to check the source priorities used in elections."""
     return quality_by_source(*read_tables(spark, data_dir, CONTACTS, PARTIES))
@@ -119,8 +127,6 @@ def approx_source_number_overlap(spark: SparkSession, data_dir: str) -> DataFram
 
 def contact_quality_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each contact is to be good, learnt from the checked ones."""
-    contacts, warehouse = label_contacts(read_table(spark, data_dir, CONTACTS)), Warehouse.scratch(spark)
-    GOOD_CONTACT.train(warehouse, contacts)
-    scored = warehouse.publish(CONTACT_SCORES, GOOD_CONTACT.score(warehouse, contacts))
-    GOOD_CONTACT.held_out_quality(scored)
-    return scored
+    warehouse = Warehouse.scratch(spark)
+    score_contacts(warehouse, read_table(spark, data_dir, CONTACTS))
+    return warehouse.read(CONTACT_SCORES)

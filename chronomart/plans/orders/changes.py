@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.functions.fingerprint import is_drawn
+from chronomart.functions.times import instant
 from chronomart.operators import cdc
 from chronomart.operators.groups import latest_with_ties
 from chronomart.operators.joins import found_in
 from chronomart.operators.mutations import WAS_UPDATED, update_from
 from chronomart.plans.orders.edits import warehouse_with_orders
-from chronomart.plans.orders.model import EXTRACT_TIME, ORDER_LOG, read_log
+from chronomart.plans.orders.model import EXTRACT_TIME, LIFE, ORDER_LOG, read_log
 from chronomart.sources.scratch import materialize
 from chronomart.sources.tables import CHANGES, INITIAL_ORDERS, ORDERS, REQUESTS, read_table, read_tables
 from chronomart.sources.warehouse import Warehouse
@@ -30,7 +31,9 @@ def log_extract_differences(warehouse: Warehouse, before: DataFrame, after: Data
     """Append the changes between two extracts to the change log, unless they are in it, and count them."""
     with warehouse.transaction() as tables:
         changes = cdc.diff_extracts(before, after, ORDER_LOG, at)
-        return tables.append(CHANGES, cdc.unseen(changes, tables.read(CHANGES, like=changes)))
+        if tables.has(CHANGES):
+            changes = cdc.unseen(changes, tables.read(CHANGES).where(F.col(ORDER_LOG.captured) == instant(at)))
+        return tables.append(CHANGES, changes)
 
 
 def merge_into_orders(warehouse: Warehouse, changes: DataFrame) -> int:
@@ -45,16 +48,15 @@ def refresh_orders(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     Id and creation time must both match, which keeps the lives of a reused id apart. Returns the table
     with `was_updated`.
     """
-    life = ["order_id", "create_dttm"]
     newest = (
         changes.where(F.col("operation_cd") == cdc.UPDATE)
-        .groupBy(*life)
+        .groupBy(*LIFE)
         .agg(F.max(F.struct("update_dttm", "updated_dttm", "status_nm")).alias("newest"))
     )
     assignments = {name: F.col(f"newest.{name}") for name in ("status_nm", "update_dttm")}
     with warehouse.transaction() as tables:
         is_newer = F.expr("newest.update_dttm > update_dttm")
-        refreshed = materialize(update_from(tables.read(ORDERS), newest, life, is_newer, assignments))
+        refreshed = materialize(update_from(tables.read(ORDERS), newest, LIFE, is_newer, assignments))
         tables.reload(ORDERS, refreshed.drop(WAS_UPDATED))
     return refreshed
 

@@ -63,7 +63,7 @@ def run_cycle(
 
 def publish_report(warehouse: Warehouse) -> DataFrame:
     """Replace the report table from the stored history."""
-    return warehouse.publish(REPORT, state_report(warehouse.read(HISTORY)))
+    return warehouse.publish(REPORT, state_report(warehouse.snapshot().as_added(HISTORY)))
 
 
 def state_report(history: DataFrame) -> DataFrame:

@@ -41,3 +41,21 @@ UNION ALL
 SELECT * EXCLUDE (was_updated), 'D', TIMESTAMP '2023-04-01 00:12:00'
 FROM updated SEMI JOIN {DELETE_REQUESTS} USING (order_id)
 """
+
+ORDER_REQUEST_OUTCOMES_SQL = f"""
+WITH orders AS ({ORDERS_APPEND_WITH_KEYS_SQL}),
+judged AS (
+    SELECT *, request_id = max(request_id) OVER (PARTITION BY order_id, action_cd) AS is_last,
+           (SELECT count(*) FROM orders o WHERE o.order_id = r.order_id) AS named,
+           (SELECT count(*) FROM orders o
+            WHERE o.order_id = r.order_id AND status_nm NOT IN ('delivered', 'cancellation')) AS unfinished
+    FROM order_requests r)
+SELECT request_id, action_cd, order_id,
+       CASE WHEN action_cd = 'create' THEN 'applied'
+            WHEN action_cd IS NULL OR action_cd NOT IN ('update', 'delete') THEN 'unknown_action'
+            WHEN named = 0 THEN 'unknown_order' WHEN NOT is_last THEN 'superseded'
+            WHEN action_cd = 'update' AND unfinished = 0 THEN 'refused' ELSE 'applied' END AS outcome_cd,
+       if(outcome_cd = 'applied', CASE action_cd WHEN 'create' THEN 1 WHEN 'update' THEN unfinished ELSE named END, 0)
+           AS row_count
+FROM judged
+"""

@@ -13,11 +13,10 @@ from chronomart.functions import dates
 from chronomart.functions.columns import all_present
 from chronomart.operators import cdc
 from chronomart.operators.calendar import date_series, date_span
-from chronomart.operators.classifier import Classifier, held_out
-from chronomart.plans.orders.model import DELETED, ORDER_LOG, read_log
-from chronomart.plans.orders.reports import LIFE
+from chronomart.operators.classifier import Classifier, Quality, held_out
+from chronomart.plans.orders.model import DELETED, LIFE, ORDER_LOG, read_log
 from chronomart.plans.orders.states import moves
-from chronomart.sources.scratch import materialize
+from chronomart.sources.scratch import materialize, short_lived_tables
 from chronomart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -25,6 +24,7 @@ logger = logging.getLogger(__name__)
 DAILY_SKETCHES = "daily_order_sketches"
 CANCELLATION_SCORES = "order_cancellation_scores"
 FORECAST = "daily_change_forecast"
+BACKTEST = "daily_change_backtest"
 
 # 2**14 registers: at most 16 kB a day, with a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -65,6 +65,12 @@ def daily_sketches(changes: DataFrame) -> DataFrame:
     )
 
 
+def update_sketches(warehouse: Warehouse, changes: DataFrame) -> int:
+    """Store the sketches of some whole days of the log, and count them. Other days keep theirs."""
+    with warehouse.transaction() as tables:
+        return tables.upsert(DAILY_SKETCHES, daily_sketches(changes), ["capture_date"])
+
+
 def active_orders(sketches: DataFrame) -> DataFrame:
     """Distinct orders per day, trailing 30 days and fiscal year to date, from the daily sketches alone."""
     trailing = (
@@ -109,6 +115,16 @@ def cancellation_cases(changes: DataFrame) -> DataFrame:
     )
 
 
+def score_cancellations(warehouse: Warehouse, changes: DataFrame, retrain: bool = False) -> Quality:
+    """Store each case's chance of cancellation. The stored model is used, unless there is none or `retrain`."""
+    with short_lived_tables():
+        cases = materialize(cancellation_cases(changes))
+        if retrain or not CANCELLATION.is_trained(warehouse):
+            CANCELLATION.train(warehouse, cases)
+        scored = warehouse.publish(CANCELLATION_SCORES, CANCELLATION.score(warehouse, cases).drop("first_step"))
+    return CANCELLATION.held_out_quality(scored)
+
+
 def daily_volumes(changes: DataFrame) -> DataFrame:
     """The number of distinct changes per day of capture and operation."""
     day = F.col(ORDER_LOG.captured).cast("date").alias("capture_date")
@@ -153,12 +169,20 @@ def forecast_volumes(volumes: DataFrame, first_day: date, first_ahead: date) ->
     )
 
 
+def publish_forecast(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """Store a forecast of the four weeks after the log's last day, and return it."""
+    volumes = materialize(daily_volumes(changes))
+    first_day, last_day = date_span(volumes, "capture_date")
+    forecast = forecast_volumes(volumes, first_day, last_day + timedelta(1)).where(F.lit(first_day <= last_day))
+    return warehouse.publish(FORECAST, forecast.drop("actual_count", "baseline_count"))
+
+
 def backtest_forecast(warehouse: Warehouse, changes: DataFrame) -> ForecastError:
     """Store a forecast of the log's last four weeks made from the days before them, and report its error."""
     volumes = materialize(daily_volumes(changes))
     first_day, last_day = date_span(volumes, "capture_date")
     forecast = forecast_volumes(volumes, first_day, last_day - timedelta(FORECAST_DAYS - 1))
-    stored = warehouse.publish(FORECAST, forecast.where(F.lit(first_day <= last_day)))
+    stored = warehouse.publish(BACKTEST, forecast.where(F.lit(first_day <= last_day)))
     errors = (f"sum(abs({model}_count - actual_count))" for model in ("forecast", "baseline"))
     error = ForecastError(*stored.selectExpr(*errors).first())
     logger.info("%s", error)
@@ -167,8 +191,9 @@ def backtest_forecast(warehouse: Warehouse, changes: DataFrame) -> ForecastError
 
 def approx_active_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct changed orders over three horizons, answered from one stored sketch per day."""
-    sketches = Warehouse.scratch(spark).publish(DAILY_SKETCHES, daily_sketches(read_log(spark, data_dir)))
-    return active_orders(sketches)
+    warehouse = Warehouse.scratch(spark)
+    update_sketches(warehouse, read_log(spark, data_dir))
+    return active_orders(warehouse.read(DAILY_SKETCHES))
 
 
 def approx_status_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,15 +203,13 @@ def approx_status_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def order_cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each order was to be cancelled, judged at its first status change."""
-    cases, warehouse = materialize(cancellation_cases(read_log(spark, data_dir))), Warehouse.scratch(spark)
-    CANCELLATION.train(warehouse, cases)
-    scored = warehouse.publish(CANCELLATION_SCORES, CANCELLATION.score(warehouse, cases).drop("first_step"))
-    CANCELLATION.held_out_quality(scored)
-    return scored
+    warehouse = Warehouse.scratch(spark)
+    score_cancellations(warehouse, read_log(spark, data_dir))
+    return warehouse.read(CANCELLATION_SCORES)
 
 
 def daily_change_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast and actual daily volumes of each operation over the log's last four weeks."""
     warehouse = Warehouse.scratch(spark)
     backtest_forecast(warehouse, read_log(spark, data_dir))
-    return warehouse.read(FORECAST).drop("baseline_count")
+    return warehouse.read(BACKTEST).drop("baseline_count")

@@ -14,11 +14,12 @@ from chronomart.operators import cdc, scd2
 from chronomart.operators.mutations import IS_STORED
 from chronomart.operators.scd2 import OPEN_END, VALID_FROM, VALID_TO
 from chronomart.operators.sequence import group_size, position, sequence
+from chronomart.plans.loading import merge_feed
 from chronomart.plans.orders.history import presented
 from chronomart.plans.orders.model import EXTRACT_TIME, INITIAL_EXTRACT_TIME, ORDER_LOG
 from chronomart.sources.scratch import materialize_measured, short_lived_tables
 from chronomart.sources.tables import EVENTS, INITIAL_ORDERS, ORDERS, read_table
-from chronomart.sources.warehouse import Transaction, Warehouse
+from chronomart.sources.warehouse import Warehouse
 
 EXTRACT_HISTORY = "order_extract_history"
 EVENT_HISTORY = "event_history"
@@ -27,17 +28,6 @@ EVENT_HISTORY = "event_history"
 EVENT_CUT = datetime(2024, 1, 16)
 
 
-def merge_feed(tables: Transaction, table: str, rows: DataFrame, feed: scd2.Feed) -> int:
-    """Merge the rows that a gapless history table lacks into it, and count them."""
-    rows = rows.select(*feed.columns)
-    history = tables.read(table) if tables.has(table) else None
-    with short_lived_tables():
-        staged, counts = materialize_measured(cdc.unseen(rows, tables.read(table, like=rows)), new=F.count("*"))
-        if counts["new"] or history is None:
-            tables.upsert(table, scd2.merge_gapless(history, staged, feed), feed.columns, IS_STORED)
-    return counts["new"]
-
-
 def load_events(
     warehouse: Warehouse, table: str, events: DataFrame, keys: Sequence[str], time: str, tracked: Sequence[str]
 ) -> int:

@@ -17,6 +17,7 @@ from chronomart.operators.constraints import require_filled
 from chronomart.operators.joins import found_in, missing_from
 from chronomart.operators.mutations import IS_STORED
 from chronomart.operators.scd2 import VALID_FROM, VALID_TO
+from chronomart.plans.loading import gapless_upserts, note_days, take_unseen
 from chronomart.plans.orders.model import ORDER_LOG, RUN_INTERVAL, captured_before, read_log
 from chronomart.sources.scratch import short_lived_tables
 from chronomart.sources.tables import REQUESTS, read_table
@@ -52,23 +53,29 @@ class Erasure:
     folders_to_remove: list[str]
 
 
-def stage_changes(tables: Transaction, changes: DataFrame) -> int:
-    """Refill the stage table with the fingerprinted changes that the history lacks, and count them."""
-    changes = _admitted(tables, changes)
-    staged = cdc.unseen_changes(changes, tables.read(HISTORY, like=changes), ORDER_LOG)
-    return tables.reload(STAGE, cdc.fingerprinted(staged, ORDER_LOG))
+def stage_changes(warehouse: Warehouse, changes: DataFrame) -> int:
+    """Refill the stage table with the fingerprinted changes that the history lacks, and count them.
+
+    Unlike a load, this compares every row of the log with every row of the history, and leaves the
+    history alone. After a load it should find nothing.
+    """
+    require_filled(changes, ORDER_LOG.required)
+    with warehouse.transaction() as tables:
+        changes = _admitted(tables, changes.select(*ORDER_LOG.columns))
+        return _refill_stage(tables, cdc.unseen(changes, tables.as_added(HISTORY, like=changes)))
 
 
 def merge_changes(tables: Transaction, changes: DataFrame, rules: Rules = Rules.GAPLESS) -> int:
-    """Stage the changes and merge them into the history. Returns the number of new versions."""
+    """Stage the changes that the history lacks and merge them into it. Returns the number of new versions."""
     _declare_rules(tables, rules)
-    staged_count = stage_changes(tables, changes)
+    unseen = take_unseen(tables, HISTORY, changes.select(*ORDER_LOG.columns), ORDER_LOG.captured, ORDER_LOG.required)
+    staged_count = _refill_stage(tables, _admitted(tables, unseen))
     if staged_count or not tables.has(HISTORY):
-        history = tables.read(HISTORY) if tables.has(HISTORY) else None
         with short_lived_tables():
             if rules == Rules.GAPLESS:
-                versions = scd2.merge_gapless(history, tables.read(STAGE), ORDER_FEED)
+                versions = gapless_upserts(tables, HISTORY, tables.read(STAGE), ORDER_FEED)
             else:
+                history = tables.as_added(HISTORY) if tables.has(HISTORY) else None
                 versions = scd2.merge_literal(history, tables.read(STAGE), ORDER_LOG)
             tables.upsert(HISTORY, scd2.mark_deletes(versions, ORDER_LOG), ORDER_LOG.columns, IS_STORED)
     return staged_count
@@ -94,11 +101,13 @@ def backfill_history(warehouse: Warehouse, changes: DataFrame, run: Column | Non
     By default there is a run for every ten-minute slot. Later literal loads continue from the result.
     """
     run = slot_number(ORDER_LOG.captured, RUN_INTERVAL) if run is None else run
-    require_filled(changes, [ORDER_LOG.operation, ORDER_LOG.captured])
+    changes = changes.select(*ORDER_LOG.columns)
     with warehouse.transaction() as tables:
+        tables.drop(HISTORY)
+        _declare_rules(tables, Rules.LITERAL)
+        note_days(tables, HISTORY, changes, ORDER_LOG.captured, ORDER_LOG.required)
         versions = cdc.fingerprinted(scd2.replay_literal(_admitted(tables, changes), ORDER_LOG, run), ORDER_LOG)
         versions = versions.select(*ORDER_LOG.columns, cdc.HASH, VALID_FROM, VALID_TO)
-        tables.set_mark(_RULES_MARK, Rules.LITERAL)
         return tables.replace(HISTORY, scd2.mark_deletes(versions, ORDER_LOG))
 
 
@@ -126,21 +135,23 @@ def repair_history(warehouse: Warehouse) -> int:
 def erase_orders(warehouse: Warehouse, orders: DataFrame) -> Erasure:
     """Remove every version of the given `order_id` values, and keep them out of all later loads.
 
-    Older copies that were written through this `warehouse` object are removed with them. Those of earlier
-    runs are reported instead, and the erasure is complete once they have been removed too.
+    The stage is emptied too, while the log itself is left alone. Older copies that were written through
+    this `warehouse` object are removed. Those of earlier runs are reported instead, and the erasure is
+    complete once they have been removed too.
     """
     keys = ORDER_LOG.keys
     orders = orders.select(*keys).dropna()
     with warehouse.transaction() as tables:
         tables.append(ERASED, cdc.unseen(orders, tables.read(ERASED, like=orders)))
         erased = tables.read(ERASED)
-        doomed = found_in(tables.read(HISTORY), erased, keys)
+        doomed = found_in(tables.as_added(HISTORY), erased, keys)
         order_count, version_count = doomed.agg(F.count_distinct(*keys), F.count("*")).first()
-        holders = [table for table in (HISTORY, STAGE, CORRECTIONS) if tables.has(table)]
-        for table in holders:
+        for table in filter(tables.has, (HISTORY, CORRECTIONS)):
             tables.reload(table, missing_from(tables.read(table), erased, keys))
-    erasure = Erasure(order_count, version_count, [kept for table in holders for kept in warehouse.purge(table)])
-    logger.log(logging.WARNING if erasure.folders_to_remove else logging.INFO, "%s", erasure)
+        tables.truncate(STAGE)
+    remaining = [folder for table in (HISTORY, STAGE, CORRECTIONS) for folder in warehouse.purge(table)]
+    erasure = Erasure(order_count, version_count, remaining)
+    logger.log(logging.WARNING if remaining else logging.INFO, "%s", erasure)
     return erasure
 
 
@@ -159,11 +170,14 @@ def presented(versions: DataFrame) -> DataFrame:
 
 
 def _admitted(tables: Snapshot, changes: DataFrame) -> DataFrame:
-    """The log columns of the changes that may enter the history: those of orders that were not erased."""
-    changes = changes.select(*ORDER_LOG.columns)
+    """The changes that may enter the history: those of orders that were not erased."""
     return missing_from(changes, tables.read(ERASED), ORDER_LOG.keys) if tables.has(ERASED) else changes
 
 
+def _refill_stage(tables: Transaction, unseen: DataFrame) -> int:
+    return tables.reload(STAGE, cdc.fingerprinted(unseen, ORDER_LOG))
+
+
 def _declare_rules(tables: Transaction, rules: Rules) -> None:
     stored_rules = tables.mark(_RULES_MARK)
     if tables.has(HISTORY) and stored_rules not in (None, rules):
@@ -198,8 +212,7 @@ def order_change_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage table after the whole log is staged against the history of an earlier load."""
     changes, warehouse = read_log(spark, data_dir), Warehouse.scratch(spark)
     load_history(warehouse, captured_before(changes, LOAD_CUTS[-1]), Rules.LITERAL)
-    with warehouse.transaction() as tables:
-        stage_changes(tables, changes)
+    stage_changes(warehouse, changes)
     return presented(warehouse.read(STAGE))
 
 

@@ -15,15 +15,13 @@ from chronomart.operators import cdc
 from chronomart.operators.calendar import date_dimension, date_span
 from chronomart.operators.groups import exact_median
 from chronomart.operators.sequence import following
-from chronomart.plans.orders.model import ORDER_LOG, OTHER, RUN_INTERVAL, STATUSES, order_state, read_log
+from chronomart.plans.orders.model import LIFE, ORDER_LOG, OTHER, RUN_INTERVAL, STATUSES, order_state, read_log
 from chronomart.sources.scratch import materialize
 from chronomart.sources.tables import ORDERS, read_table
 from chronomart.sources.warehouse import Warehouse
 
 CALENDAR = "dim_date"
-
-# An id may be given out again, so one life of an order is known by its id and its creation time.
-LIFE = ("order_id", "create_dttm")
+BACKLOG = "order_daily_backlog"
 
 
 def counts_per_run(changes: DataFrame) -> DataFrame:
@@ -164,7 +162,7 @@ def change_counts_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily snapshot of how many orders stand in each state."""
-    return Warehouse.scratch(spark).publish("order_daily_backlog", daily_backlog(read_log(spark, data_dir)))
+    return Warehouse.scratch(spark).publish(BACKLOG, daily_backlog(read_log(spark, data_dir)))
 
 
 def order_fiscal_summary(spark: SparkSession, data_dir: str) -> DataFrame:

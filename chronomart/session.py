@@ -13,6 +13,7 @@ SETTINGS = {
     # Joins on a hot key are split at run time; see `operators.joins`.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load runs more than the default hundred pieces of generated code, and runs them again next time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes plans slow to build.

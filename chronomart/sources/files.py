@@ -44,3 +44,4 @@ class Files:
     def remove(self, own_folder: str) -> None:
         """Remove a folder that the caller itself named and wrote in this run."""
         self._system.delete(self._path(own_folder), True)
+        self._system.cancelDeleteOnExit(self._path(own_folder))

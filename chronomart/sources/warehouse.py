@@ -1,22 +1,19 @@
 """A folder of Parquet tables whose changes become visible together or not at all.
 
 Parquet cannot be updated in place, and overwriting a folder that a job is reading loses it. So every
-write goes to a new folder, a *part*, and a numbered commit lists the parts that make up each table:
+write goes to a new folder, a *part*, and takes effect when a commit lists it:
 
-    <root>/_commits/0000000007/state.json
     <root>/<table>/_part=000002-<id>/_effect=add|replace|remove/*.parquet
 
-An upsert or delete writes only the rows concerned; reading hides their older copies with an anti-join.
-A commit is one rename, so the file system must rename folders atomically.
+A run that changes a few rows writes only those; reading hides their older copies with an anti-join.
 """
 
 from __future__ import annotations
 
 import copy
-import json
-import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import timedelta
 from typing import Any
 from uuid import uuid4
@@ -24,6 +21,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from chronomart.sources.commits import Claim, Commit, Commits, Table, WarehouseBusy
 from chronomart.sources.files import Files
 from chronomart.sources.scratch import scratch_folder
 
@@ -33,47 +31,63 @@ ADD, REPLACE, REMOVE = "add", "replace", "remove"
 MAX_PARTS = 1008
 
 
-class WarehouseBusy(RuntimeError):
-    """Another job holds the warehouse, or committed first. Nothing was changed."""
-
-
 class Snapshot:
     """The tables as of one commit. Later commits do not affect DataFrames read from it."""
 
-    def __init__(self, spark: SparkSession, root: str, state: dict):
+    def __init__(self, spark: SparkSession, root: str, state: Commit):
         self.spark, self.root, self.state = spark, root, state
 
     def has(self, table: str) -> bool:
-        return table in self.state["tables"]
+        return table in self.state.tables
 
     def tables(self) -> list[str]:
-        return sorted(self.state["tables"])
+        return sorted(self.state.tables)
 
     def mark(self, name: str) -> Any:
         """A progress note committed together with the tables, or None."""
-        return self.state["marks"].get(name)
+        return self.state.marks.get(name)
 
     def folders(self, table: str) -> list[str]:
         """The parts that the table consists of, oldest first."""
-        parts = self.state["tables"][table]["parts"] if self.has(table) else {}
-        return [self._folder(table, part) for part in parts]
+        return [self._folder(table, part) for part in self._entry(table).parts] if self.has(table) else []
 
-    def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
-        """The table's rows. A table that was never written is empty, with the columns of `like`."""
-        if not self.has(table):
-            if like is None:
-                raise LookupError(f"No table {table} in {self.root}")
+    def read(
+        self, table: str, like: DataFrame | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The table's rows. A table that was never written is empty, with the columns of `like`.
+
+        `narrow` may pick the rows of interest with a join. Spark would run that after the anti-join; here
+        it runs first, so the other rows are not shuffled for it.
+        """
+        if like is not None and not self.has(table):
             return like.limit(0)
-        entry = self.state["tables"][table]
-        rows = self._scan(table, entry["parts"], (ADD, REPLACE))
-        if entry["key"]:
-            same_key = " AND ".join(f"old.`{name}` <=> new.`{name}`" for name in entry["key"])
-            newer = self._scan(table, entry["parts"], (REPLACE, REMOVE)).alias("new")
+        entry = self._entry(table)
+        rows = self._scan(table, entry.parts, (ADD, REPLACE))
+        if narrow:
+            rows = narrow(rows)
+        if entry.key:
+            same_key = " AND ".join(f"old.`{name}` <=> new.`{name}`" for name in entry.key)
+            newer = self._scan(table, entry.parts, (REPLACE, REMOVE)).alias("new")
             rows = rows.alias("old").join(newer, F.expr(f"{same_key} AND old._part < new._part"), "left_anti")
-        return rows.selectExpr(*(f"`{name}`" for name in entry["columns"]))
+        return rows.selectExpr(*(f"`{name}`" for name in entry.columns))
+
+    def as_added(self, table: str, like: DataFrame | None = None) -> DataFrame:
+        """The rows as they were added, which reads without a join.
+
+        Where nothing is deleted and every upsert tells its new rows, as in a history, these are the
+        table's rows in all columns that upserts leave alone.
+        """
+        if like is not None and not self.has(table):
+            return like.limit(0)
+        return self._scan(table, self._entry(table).parts, (ADD,)).drop("_part", "_effect")
+
+    def _entry(self, table: str) -> Table:
+        if not self.has(table):
+            raise LookupError(f"No table {table} in {self.root}")
+        return self.state.tables[table]
 
-    def _scan(self, table: str, parts: dict, effects: Sequence[str]) -> DataFrame:
-        columns = {**self.state["tables"][table]["columns"], "_part": "string", "_effect": "string"}.items()
+    def _scan(self, table: str, parts: dict[str, dict[str, int]], effects: Sequence[str]) -> DataFrame:
+        columns = {**self._entry(table).columns, "_part": "string", "_effect": "string"}.items()
         paths = [
             f"{self._folder(table, part)}/_effect={effect}"
             for part, row_counts in parts.items()
@@ -101,23 +115,28 @@ class Transaction(Snapshot):
 
     def set_mark(self, name: str, value: object) -> None:
         """Note a small JSON value, such as how far a job has come."""
-        self.state["marks"][name] = value
+        self.state.marks[name] = value
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Create the table anew from `rows`, taking their schema."""
-        self.state["tables"][table] = {"columns": dict(rows.dtypes), "partition_by": list(partition_by)}
-        return self.reload(table, rows)
+        self.state.tables[table] = Table(dict(rows.dtypes), list(partition_by))
+        return self._write(table, rows, ADD)
+
+    def truncate(self, table: str) -> None:
+        """Empty the table, if it exists."""
+        if self.has(table):
+            self.state.tables[table] = replace(self._entry(table), parts={}, key=[])
 
     def reload(self, table: str, rows: DataFrame) -> int:
         """Replace all rows and keep the table's schema."""
-        if not self.has(table):
-            return self.replace(table, rows)
-        self.state["tables"][table].update(parts={}, key=[])
+        self.truncate(table)
         return self.append(table, rows)
 
-    def append(self, table: str, rows: DataFrame) -> int:
-        """Add rows, matching columns by name."""
-        return self._write(table, rows, ADD) if self.has(table) else self.replace(table, rows)
+    def append(self, table: str, rows: DataFrame, by_position: bool = False) -> int:
+        """Add rows, matching their columns to the table's by name or by position."""
+        if not self.has(table):
+            return self.replace(table, rows)
+        return self._write(table, rows.toDF(*self._entry(table).columns) if by_position else rows, ADD)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str], is_stored: str | None = None) -> int:
         """Put each row, one per key, in the place of the stored rows with that key; nulls are equal.
@@ -134,12 +153,12 @@ class Transaction(Snapshot):
         """Remove the rows that equal a row of `keys` on its columns; nulls are equal."""
         if not self.has(table):
             return 0
-        others = {name: F.lit(None) for name in self.state["tables"][table]["columns"].keys() - keys.columns}
+        others = {name: F.lit(None) for name in self._entry(table).columns.keys() - keys.columns}
         return self._write(table, keys.distinct().withColumns(others), REMOVE, keys.columns)
 
     def drop(self, table: str) -> None:
         """Forget the table, if it exists."""
-        self.state["tables"].pop(table, None)
+        self.state.tables.pop(table, None)
 
     def compact(self, table: str) -> int:
         """Rewrite the table as a single part, which reads without a join."""
@@ -150,32 +169,33 @@ class Transaction(Snapshot):
         return self._scan(table, self._last_parts.get(table, {}), (ADD, REPLACE)).drop("_part", "_effect")
 
     def _write(self, table: str, rows: DataFrame, effect: str | Column, key: Sequence[str] = ()) -> int:
-        entry = self.state["tables"][table]
-        if len(entry["parts"]) >= MAX_PARTS or (key and entry["key"] and list(key) != entry["key"]):
+        entry = self._entry(table)
+        if len(entry.parts) >= MAX_PARTS or (key and entry.key and list(key) != entry.key):
             self.compact(table)
-        part = f"{len(entry['parts']):06d}-{uuid4().hex}"
+            entry = self._entry(table)
+        part = f"{len(entry.parts):06d}-{uuid4().hex}"
         folder = self._folder(table, part)
         self.written.add(folder)
 
         row_counts = Observation()
         rows = (
             rows.withColumn("_effect", F.lit(effect))
-            .selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in entry["columns"].items()), "_effect")
+            .selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in entry.columns.items()), "_effect")
             .observe(row_counts, *(F.expr(f"count_if(_effect = '{e}') AS `{e}`") for e in (ADD, REPLACE, REMOVE)))
         )
         if isinstance(effect, str):
-            rows.drop("_effect").write.parquet(f"{folder}/_effect={effect}", partitionBy=entry["partition_by"])
+            rows.drop("_effect").write.parquet(f"{folder}/_effect={effect}", partitionBy=entry.partition_by)
         else:
-            rows.write.parquet(folder, partitionBy=["_effect", *entry["partition_by"]])
+            rows.write.parquet(folder, partitionBy=["_effect", *entry.partition_by])
 
         counts = row_counts.get
         self._last_parts[table] = {part: counts}
         if any(counts.values()):
-            entry["parts"][part] = counts
+            entry.parts[part] = counts
         else:
             self.left_empty.add(folder)
         if counts[REPLACE] or counts[REMOVE]:
-            entry["key"] = list(key)
+            entry.key = list(key)
         return sum(counts.values())
 
 
@@ -185,9 +205,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
         self._files = Files(spark, self.root)
-        self._lease: dict | None = None
+        self._commits = Commits(self._files, self.root)
+        self._claim: Claim | None = None
         self._written: set[str] = set()
-        self._state = {"number": 0, "tables": {}, "marks": {}, "lease": None}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -195,16 +215,8 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def snapshot(self) -> Snapshot:
-        """The newest commit. Numbers are consecutive, so it is found without listing them all."""
-        number, stride = self._state["number"], 1
-        while stride:
-            if self._files.exists(self._state_file(number + stride)):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        if number != self._state["number"]:
-            self._state = json.loads(self._files.read_text(self._state_file(number)))
-        return Snapshot(self.spark, self.root, self._state)
+        """The tables as of the newest commit."""
+        return Snapshot(self.spark, self.root, self._commits.newest())
 
     def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
         """The table's rows as of the newest commit."""
@@ -220,11 +232,10 @@ class Warehouse:
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's writes together when it ends. If it fails, none of them takes effect."""
         base = self.snapshot()
-        lease = base.state["lease"]
-        if lease != self._lease and (self._lease or time.time() < base.state["time"] + lease["seconds"]):
+        if not base.state.admits(self._claim):
             raise WarehouseBusy(f"Another job is working on {self.root}")
         tables = Transaction(base)
-        tables.state["lease"] = self._lease
+        tables.state.claim = self._claim
         try:
             yield tables
         except BaseException:
@@ -233,7 +244,7 @@ class Warehouse:
         self._remove(tables.left_empty)
         self._written |= tables.written - tables.left_empty
         if tables.state != base.state:
-            self._commit(tables.state)
+            self._commits.add(tables.state)
 
     @contextmanager
     def exclusive(self, patience: timedelta = timedelta(hours=1)) -> Iterator[None]:
@@ -241,18 +252,18 @@ class Warehouse:
 
         The claim of a job that died lapses once it has committed nothing for `patience`.
         """
-        lease = {"holder": uuid4().hex, "seconds": patience.total_seconds()}
+        if self._claim:
+            raise WarehouseBusy(f"This job is already working on {self.root}")
+        claim = Claim(uuid4().hex, patience.total_seconds())
         with self.transaction() as tables:
-            if tables.state["lease"]:
-                raise WarehouseBusy(f"This job is already working on {self.root}")
-            tables.state["lease"] = lease
-        self._lease = lease
+            tables.state.claim = claim
+        self._claim = claim
         try:
             yield
         finally:
-            self._lease, state = None, self.snapshot().state
-            if state["lease"] == lease:
-                self._commit({**state, "lease": None})
+            self._claim, newest = None, self._commits.newest()
+            if newest.claim == claim:
+                self._commits.add(replace(newest, claim=None))
 
     def superseded(self, table: str) -> list[str]:
         """The table's folders that the newest commit does not use: older copies and abandoned writes."""
@@ -268,20 +279,6 @@ class Warehouse:
         self._remove(self._written & superseded)
         return sorted(superseded - self._written)
 
-    def _remove(self, own_folders: set[str]) -> None:
+    def _remove(self, own_folders: Iterable[str]) -> None:
         for folder in own_folders:
             self._files.remove(folder)
-
-    def _state_file(self, number: int) -> str:
-        return f"{self.root}/_commits/{number:010d}/state.json"
-
-    def _commit(self, state: dict) -> None:
-        state = {**state, "number": state["number"] + 1, "time": time.time(), "id": uuid4().hex}
-        text, target = json.dumps(state), self._state_file(state["number"])
-        draft = f"{self.root}/_commits/draft-{state['id']}"
-        self._files.write_text(f"{draft}/state.json", text)
-        # A folder renamed onto an existing one never displaces its content, so the first writer wins.
-        self._files.rename(draft, target.removesuffix("/state.json"))
-        if self._files.read_text(target) != text:
-            raise WarehouseBusy(f"Another job changed {self.root} first; run again")
-        self._state = state

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chronomart.functions.times import instant, micros, micros_between, slot_number, slot_start
 from chronomart.operators import cdc
+from chronomart.plans.loading import take_unseen
 from chronomart.plans.orders.ingest import quarantine_rejects
 from chronomart.plans.orders.model import ORDER_LOG, RUN_INTERVAL, read_log
 from chronomart.sources.exports import parse_lines
@@ -35,7 +36,7 @@ _REPORT_EVERY_SECONDS = 10
 
 def append_unseen(tables: Transaction, changes: DataFrame, table: str = NEW_CHANGES) -> DataFrame:
     """Append the changes that a table does not hold yet, once each and however late, and return them."""
-    tables.append(table, cdc.unseen_changes(changes, tables.read(table, like=changes), ORDER_LOG))
+    tables.append(table, take_unseen(tables, table, changes, ORDER_LOG.captured, ORDER_LOG.required))
     return tables.last_written(table)
 
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from chronomart.functions.codes import is_true
 from chronomart.functions.times import instant
 from chronomart.operators import cdc
+from chronomart.operators.joins import found_in
 from chronomart.operators.mutations import IS_STORED, improvements
 from chronomart.operators.scd2 import VALID_FROM, VALID_TO
-from chronomart.plans.orders.feeds import merge_feed
+from chronomart.plans.loading import merge_feed
 from chronomart.plans.orders.history import HISTORY, ORDER_FEED, merge_changes, presented
 from chronomart.plans.orders.model import ORDER_LOG, STALL_AFTER, UNFINISHED_STATUSES, order_state
 from chronomart.sources.warehouse import Transaction, Warehouse
@@ -25,6 +26,8 @@ STALL_ALERTS = "stall_alerts"
 
 _ALERT_KEY = ["order_id", "due_dttm"]
 _CLOCK_MARK = "stall_clock"
+# The clock before the first delivery, at which nothing is due.
+_BEFORE_ALL = datetime.min + STALL_AFTER
 
 
 def replicate_orders(tables: Transaction, changes: DataFrame) -> None:
@@ -46,19 +49,19 @@ def watch_for_stalls(tables: Transaction, changes: DataFrame) -> None:
     The clock is the latest capture seen. Only two kinds of version are judged: overdue ones that the
     delivery adds or shortens, and those that fall due as the clock moves on, whichever order they are of.
     """
-    previous = datetime.fromisoformat(tables.mark(_CLOCK_MARK) or datetime.min.isoformat())
+    previous = datetime.fromisoformat(tables.mark(_CLOCK_MARK) or _BEFORE_ALL.isoformat())
     clock = max(previous, changes.agg(F.max(ORDER_LOG.captured)).first()[0] or previous)
     tables.set_mark(_CLOCK_MARK, clock.isoformat())
     merge_feed(tables, WATCHED_VERSIONS, changes.where("order_id IS NOT NULL"), replace(ORDER_FEED, open_end=None))
 
-    was_due, is_due = F.col("due_dttm") < instant(previous), F.col("due_dttm") < instant(clock)
-    revised = _verdicts(tables.last_written(WATCHED_VERSIONS)).where(was_due)
-    fallen_due = _verdicts(tables.read(WATCHED_VERSIONS)).where(is_due & ~was_due)
+    was_due, is_due = (F.col(VALID_FROM) < instant(time - STALL_AFTER) for time in (previous, clock))
+    revised = _verdicts(tables.last_written(WATCHED_VERSIONS).where(was_due))
+    fallen_due = _verdicts(tables.read(WATCHED_VERSIONS).where(is_due & ~was_due))
     if tables.has(STALL_ALERTS):
-        disproved = tables.read(STALL_ALERTS).join(revised.where("NOT is_stalled"), _ALERT_KEY, "left_semi")
+        disproved = found_in(tables.read(STALL_ALERTS), revised.where("NOT is_stalled"), _ALERT_KEY)
         tables.delete(STALL_ALERTS, disproved.select(*_ALERT_KEY))
-    alerts = revised.unionByName(fallen_due).where("is_stalled").drop("is_stalled")
-    tables.upsert(STALL_ALERTS, alerts.withColumn(IS_STORED, was_due), _ALERT_KEY, IS_STORED)
+    alerts = revised.withColumn(IS_STORED, F.lit(True)).unionByName(fallen_due.withColumn(IS_STORED, F.lit(False)))
+    tables.upsert(STALL_ALERTS, alerts.where("is_stalled").drop("is_stalled"), _ALERT_KEY, IS_STORED)
 
 
 def _verdicts(versions: DataFrame) -> DataFrame:

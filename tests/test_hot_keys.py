@@ -14,7 +14,7 @@ from chronomart.operators import sequence as steps
 from chronomart.operators.joins import flag_found, found_in, lookup, missing_from
 from chronomart.operators.mutations import assign_keys
 from chronomart.operators.sequence import sequence
-from tests.support import bag, frame, settings
+from tests.support import bag, frame, plan_of, settings
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -76,7 +76,7 @@ def test_no_task_sorts_a_hot_key_alone(spark, key, time):
 def test_copies_of_one_row_are_thinned_out_before_the_shuffle(spark):
     rows = spark.range(200_000).selectExpr("if(id % 2 = 0, 0, id) AS key", "0 AS time")
     numbered = sequence(rows, ["key"], ["time"], distinct=True).add(n=steps.position()).rows
-    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(numbered)
     assert plan.rindex("HashAggregate") > plan.rindex("Exchange")
     assert numbered.count() == 100_001
 
@@ -100,7 +100,7 @@ def test_a_lookup_between_two_aggregations_is_split_on_its_hot_key(spark):
         joined = lookup(rows, rows.groupBy("key").agg(F.max("value").alias("top")), ["key"])
         counted = joined.groupBy("key").agg(F.count_if(F.col("value") < F.col("top")))
         assert len(counted.collect()) == 500
-        assert "skew=true" in counted._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true" in plan_of(counted)
 
 
 def test_null_keys_match_nothing_unless_asked(spark):

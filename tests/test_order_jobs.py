@@ -12,8 +12,9 @@ from chronomart.operators import cdc
 from chronomart.plans.orders import changes, cycle, edits
 from chronomart.plans.orders.history import HISTORY
 from chronomart.plans.orders.model import ORDER_LOG, STEP_TIMES
+from chronomart.sources.commits import WarehouseBusy
 from chronomart.sources.tables import CHANGES, INITIAL_ORDERS, ORDERS, REQUESTS, read_tables
-from chronomart.sources.warehouse import Transaction, Warehouse, WarehouseBusy
+from chronomart.sources.warehouse import Transaction, Warehouse
 from tests.support import Stopped, bag, frame, stop
 
 EARLY = datetime(2023, 3, 1)

@@ -1,14 +1,18 @@
-"""Every query that has DuckDB SQL beside it returns exactly what that SQL returns."""
+"""Every query runs as distributed plans, and returns exactly what the DuckDB SQL beside it returns."""
 
 from __future__ import annotations
 
+import re
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from chronomart.catalog import find_queries
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, plan_of, settings, written_plans
+
+# Joins of all pairs, Python workers, and a sort in one task of anything but the summaries of slices.
+UNSCALABLE = re.compile(r"Cartesian|NestedLoop|Python|Pandas|Sort \[(?!_slice).*\n.*Exchange SinglePartition")
 
 
 def sql_of(query) -> str | None:
@@ -16,17 +20,36 @@ def sql_of(query) -> str | None:
     return getattr(import_module(module), f"{query.__name__.upper()}_SQL", None) if find_spec(module) else None
 
 
+each_query = pytest.mark.parametrize("query", find_queries().values(), ids=find_queries())
 each_exact_query = pytest.mark.parametrize(
     "query", [pytest.param(query, id=name) for name, query in find_queries().items() if sql_of(query)]
 )
 
 
-@each_exact_query
+@each_query
 def test_on_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), sql_of(query), sample_dir)
+    with written_plans() as plans:
+        result = query(spark, sample_dir)
+    assert UNSCALABLE.findall("\n".join([*plans, plan_of(result)])) == []
+    if sql := sql_of(query):
+        assert_matches_sql(result, sql, sample_dir)
 
 
 @each_exact_query
 def test_on_awkward_tables_with_hot_keys_split_in_another_time_zone(spark, awkward_dir, small_slices, query):
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         assert_matches_sql(query(spark, awkward_dir), sql_of(query), awkward_dir)
+
+
+@each_query
+def test_on_empty_tables(spark, empty_dir, query):
+    result = query(spark, empty_dir)
+    if sql := sql_of(query):
+        assert_matches_sql(result, sql, empty_dir)
+    else:
+        assert None not in {value for row in result.collect() for value in row}
+
+
+@pytest.mark.parametrize("sql", ["SELECT rank() OVER (ORDER BY id) FROM range(9)", "SELECT * FROM range(9), range(9)"])
+def test_the_plan_check_notices_what_would_not_scale(spark, sql):
+    assert UNSCALABLE.search(plan_of(spark.sql(sql)))

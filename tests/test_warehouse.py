@@ -12,7 +12,8 @@ from pyspark.errors import AnalysisException
 
 from chronomart.sources import scratch
 from chronomart.sources import warehouse as storage
-from chronomart.sources.warehouse import Warehouse, WarehouseBusy
+from chronomart.sources.commits import WarehouseBusy
+from chronomart.sources.warehouse import Warehouse
 from tests.support import bag, frame
 
 
@@ -44,6 +45,23 @@ def test_writes_match_columns_by_name_and_only_replace_changes_the_schema(spark,
     assert warehouse.publish("t", other).columns == ["v", "extra", "k"]
 
 
+def test_rows_can_be_appended_by_position_and_a_truncated_table_keeps_its_columns(spark, warehouse, rows):
+    warehouse.publish("t", rows((1, "a")))
+    with warehouse.transaction() as tables:
+        tables.truncate("t")
+        assert tables.read("t").isEmpty()
+        tables.append("t", frame(spark, "v int, k string", [(2, "b")]), by_position=True)
+    assert [row.asDict() for row in warehouse.read("t").collect()] == [{"k": 2, "v": "b"}]
+
+
+def test_narrowing_never_brings_a_replaced_row_back(warehouse, rows):
+    warehouse.publish("t", rows((1, "open"), (2, "open")))
+    with warehouse.transaction() as tables:
+        tables.upsert("t", rows((1, "closed"), (3, "open")).selectExpr("*", "k = 1 AS known"), ["k"], "known")
+    assert bag(tables.read("t", narrow=lambda stored: stored.where("v = 'open'"))) == bag([(2, "open"), (3, "open")])
+    assert bag(tables.as_added("t")) == bag([(1, "open"), (2, "open"), (3, "open")])
+
+
 def test_a_failed_transaction_changes_no_table_and_leaves_no_files(warehouse, rows):
     warehouse.publish("t", rows((1, "a")))
     with pytest.raises(ZeroDivisionError), warehouse.transaction() as tables:
