@@ -175,3 +175,9 @@ def score_orders(run: Run) -> Quality:
 def forecast(run: Run) -> DataFrame:
     """Forecast the daily inserts, updates and deletes of the four weeks after a log ends."""
     return estimates.publish_forecast(run.warehouse, run.changes)
+
+
+@command("backtest-forecast", "--warehouse", "--log")
+def backtest_forecast(run: Run) -> estimates.ForecastError:
+    """Forecast a log's last four weeks from the days before, and report the error beside that of the mean."""
+    return estimates.backtest_forecast(run.warehouse, run.changes)

@@ -32,6 +32,12 @@ def stream_replica(run: Run) -> None:
     _follow(run, "replica", _arrivals(run, CHANGES), orders.replicate_orders)
 
 
+@command("current-orders", "--warehouse", "--output")
+def current_orders(run: Run) -> DataFrame:
+    """Read the live orders from the streamed replica."""
+    return orders.current_orders(run.warehouse)
+
+
 @command("stream-alerts", *_FOLLOWING)
 def stream_alerts(run: Run) -> None:
     """Raise and withdraw alerts for orders that go two weeks without a change."""
@@ -52,10 +58,9 @@ def stream_new(run: Run) -> None:
 
 @command("stream-recent", *_FOLLOWING, "--horizon-hours")
 def stream_recent(run: Run) -> str:
-    """Append arriving changes to <warehouse>/recent_changes without repeats, dropping very late ones."""
-    output, checkpoint = f"{run.warehouse.root}/recent_changes", f"{run.warehouse.root}/_streams/recent"
+    """Append arriving changes to a table without repeats, remembering only a horizon and dropping later ones."""
     horizon = timedelta(hours=run.horizon_hours)
-    stream = changes.deduplicate_recent(_arrivals(run, CHANGES), output, checkpoint, horizon, _every(run))
+    stream = changes.deduplicate_recent(run.warehouse, _arrivals(run, CHANGES), horizon, _every(run))
     return f"{changes.await_late_count(stream)} rows dropped as late"
 
 

@@ -1,4 +1,9 @@
-"""Change data capture: deriving, staging, ordering and applying row changes."""
+"""Change data capture: deriving, staging, ordering and applying row changes.
+
+A log may repeat rows and hold them in any order. A *change* is a distinct log row, where nulls are equal
+and text is compared exactly. `ChangeLog.start` says when it takes effect, and `ChangeLog.order` how the
+changes of one key follow one another.
+"""
 
 from __future__ import annotations
 

@@ -82,8 +82,9 @@ def _contending_stretches(
     """Reduce periods to stretches `[_from, _until)` of which few cover any one day, keeping every winner.
 
     Each period is split at its pivot: the day number within it that is divisible by the highest power of
-    two. Halves that reach out from one pivot in one direction are nested, so a running minimum from the
-    outside in leaves one contender per day. A day lies within reach of one pivot per power of two.
+    two. So [5, 11) becomes [5, 8) and [8, 11), and [7, 14) becomes [7, 8) and [8, 14). Halves that reach out
+    from one pivot in one direction are nested, so a running minimum from the outside in leaves one contender
+    per day. A day lies within reach of one pivot per power of two.
     """
     arms = (
         rows.selectExpr(

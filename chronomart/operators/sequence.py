@@ -4,8 +4,9 @@
 into consecutive slices, which are sorted in parallel. What a row needs from other slices, such as the
 next value or a running total, comes from a summary of one row per slice.
 
-A sample chooses the hot keys and their cuts. It decides only how the work is spread: any cuts give the
-same result. Without a hot key the plan is an ordinary window.
+A count of the keys shows whether any can be hot; if none can, the plan is an ordinary window. Otherwise a
+sample chooses the hot keys and their cuts. It decides only how the work is spread: any cuts give the
+same result.
 
     sequence(changes, ["order_id"], ["start"]).add(end=following("start"), n=position()).rows
 """
@@ -244,14 +245,20 @@ def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
     return _tuple_of([_key_hash(keys), *order])
 
 
+def _measure(rows: DataFrame, keys: Sequence[str], buckets: int) -> tuple[int, int]:
+    """The number of rows in all and in the fullest bucket of keys, which no key exceeds. Reads only the keys."""
+    counts = rows.groupBy(F.expr(f"pmod({_key_hash(keys)}, {buckets})")).count().collect()
+    return sum(count for _, count in counts), max((count for _, count in counts), default=0)
+
+
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[_Cut]:
     """Evenly spaced rows from a sample of each hot key, in the order of their points."""
     settings = rows.sparkSession.conf
     slices = min(int(settings.get("spark.sql.shuffle.partitions")) * SLICES_PER_PARTITION, MAX_SLICES)
     least_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))) if keys else 1
-    total = rows.count()
+    total, fullest = _measure(rows, keys, buckets=slices)
     slice_rows = max(total // slices, least_rows)
-    if total < slice_rows * SLICES_PER_PARTITION:
+    if fullest < slice_rows * SLICES_PER_PARTITION:
         return []
     stride = min(SAMPLE_ROWS_PER_SLICE, slice_rows)
     in_order = Window.partitionBy("point._0").orderBy("point")

@@ -36,7 +36,11 @@ SAME_PARTY = Classifier(
 
 
 def link_audit(links: DataFrame, contacts: DataFrame, parties: DataFrame) -> DataFrame:
-    """The parties with two or more master links, and the surplus contact rows that these create."""
+    """The parties with two or more master links, and the surplus contact rows that these create.
+
+    A `master_count` above 1 means that the links conflict, rather than just repeat. An unknown master is
+    one that the party table lacks.
+    """
     claims = model.master_links(links).groupBy(PARTY, MASTER).agg(F.count("*").alias("links"))
     contact_counts = contacts.groupBy(PARTY).agg(F.count("*").alias("contact_count"))
     return (
@@ -55,7 +59,11 @@ def link_audit(links: DataFrame, contacts: DataFrame, parties: DataFrame) -> Dat
 
 
 def final_masters(links: DataFrame) -> DataFrame:
-    """Each linked party's master after any number of merges. Of several masters the smallest is followed."""
+    """Each linked party's master after any number of merges, and the number of links that lead there.
+
+    Of several masters the smallest is followed, and a link to itself is ignored. Where the links never end,
+    `is_looping` is true and the other two are null.
+    """
     pointers = model.master_links(links).where(f"{PARTY} != {MASTER}").groupBy(PARTY).agg(F.min(MASTER))
     return follow_pointers(pointers.toDF("node", "target")).selectExpr(
         f"node AS {PARTY}", "root AS root_rk", "hops AS hop_count", "root IS NULL AS is_looping"
@@ -63,7 +71,10 @@ def final_masters(links: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(contacts: DataFrame, parties: DataFrame) -> DataFrame:
-    """Each non-master party and master that share a personal contact value, with the evidence for a link."""
+    """Each non-master party and master that share a personal contact value, with the evidence for a link.
+
+    Holders are counted before they are gathered, so a placeholder is never expanded into pairs.
+    """
     held = materialize(
         contacts.dropna(subset=[PARTY, VALUE])
         .groupBy(PARTY, VALUE)

@@ -160,7 +160,11 @@ def load_date_delta(
 
 
 def row_balance(contacts: DataFrame, links: DataFrame, parties: DataFrame, types: DataFrame, day: date) -> DataFrame:
-    """Per source, its contact rows as they come, after linking, dropped as no individual's, and in the mart."""
+    """Per source, its contact rows as they come, after linking, dropped as no individual's, and in the mart.
+
+    `resolved_rows` exceeds `contact_rows` where a party has several links. `mart_rows` exceeds what is left
+    after `dropped_rows` where several versions make a customer an individual.
+    """
     supplied = contacts.groupBy(model.source_code(), PARTY).agg(F.count("*").alias("rows"))
     resolved = lookup(model.with_customers(supplied, links), model.population(parties, types, day), [CUSTOMER])
     outcome = resolved.groupBy("source_cd").agg(

@@ -54,7 +54,11 @@ LITERAL = Ranking(fold_case=False, unlisted_first=True)
 
 
 def with_ranks(contacts: DataFrame, ranking: Ranking = INTENDED) -> DataFrame:
-    """Add the columns of `RULES`. Lower is better, and none is null."""
+    """Add the columns of `RULES`. Lower is better, and none is null.
+
+    The better contact is, in turn: from a trusted system, of a quality that mentions 'good', from an
+    earlier one of `SOURCES`, of an earlier one of `PHONE_TYPES`, and the later to start.
+    """
     code = F.lower if ranking.fold_case else F.col
     ranks = {
         "trust": ~is_true("trust_system_flg"),

@@ -28,7 +28,10 @@ def ranked_phones(contacts: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def main_phones(contacts: DataFrame, links: DataFrame, parties: DataFrame, types: DataFrame, day: date) -> DataFrame:
-    """The best phone valid on a day of each customer who is an individual then."""
+    """The best phone valid on a day of each customer who is an individual then.
+
+    Unlike the mart's election, this leaves out expired numbers and contacts that are no phones.
+    """
     phones = ranked_phones(contacts.where(EFFECTIVE.covers(day)), links)
     phone_type = F.element_at(F.lit(list(model.PHONE_TYPES)), F.col("type_rank"))
     return (
@@ -52,7 +55,11 @@ def phone_profiles(contacts: DataFrame, links: DataFrame, day: date) -> DataFram
 def unreachable_individuals(
     contacts: DataFrame, links: DataFrame, parties: DataFrame, types: DataFrame, day: date
 ) -> DataFrame:
-    """The individuals without a phone valid on a day, each with a `reason_cd`."""
+    """The individuals without a phone valid on a day.
+
+    `reason_cd` is 'no_contact' for those without any contact, 'no_phone' for those with only other kinds,
+    and 'none_valid' for those whose phones do not cover the day.
+    """
     is_phone = is_true(model.is_phone())
     by_party = contacts.groupBy(PARTY).agg(
         F.bool_or(is_phone).alias("has_phone"), F.bool_or(is_phone & EFFECTIVE.covers(day)).alias("has_valid")

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from chronomart.functions.columns import all_present
 from chronomart.operators import cdc, scd2
 from chronomart.operators.constraints import require_filled
-from chronomart.operators.mutations import IS_STORED
+from chronomart.operators.groups import greatest_per_key, least_per_key
+from chronomart.operators.joins import found_in
+from chronomart.operators.mutations import IS_STORED, improvements
 from chronomart.sources.scratch import materialize, materialize_measured, short_lived_tables
 from chronomart.sources.warehouse import Snapshot, Transaction
 
@@ -67,6 +69,15 @@ def merge_feed(tables: Transaction, table: str, rows: DataFrame, feed: scd2.Feed
     return counts["new"]
 
 
+def keep_best(
+    tables: Transaction, table: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], greater_wins: bool
+) -> int:
+    """Keep in a table the `order` columns of each key's best row so far. Returns the number of new winners."""
+    best = (greatest_per_key if greater_wins else least_per_key)(rows, keys, order)
+    holders = tables.read(table, like=best, narrow=lambda stored: found_in(stored, best, keys))
+    return tables.upsert(table, improvements(holders, best, keys, order, greater_wins), keys, IS_STORED)
+
+
 def _falls_on(time: str, days: Sequence[date]) -> Column:
     """Whether a time is on one of the days. The bounds add nothing, but let Parquet skip row groups."""
     if not days:

@@ -17,7 +17,11 @@ from chronomart.sources.tables import CHANGES, INITIAL_ORDERS, ORDERS, read_tabl
 
 
 def sequence_faults(changes: DataFrame, initial: DataFrame) -> DataFrame:
-    """The changes that cannot follow the one before them, each with its `fault_cd`.
+    """The changes that cannot follow the one before them, each with the first `fault_cd` that applies.
+
+    - 'insert_on_live' and 'write_on_missing': a delete or an insert before it was lost.
+    - 'update_after_final': the order was already delivered or cancelled.
+    - 'delete_image_differs': the deleted row is not the one last written, so an update was lost.
 
     An order of the `initial` extract enters its sequence as a row without a start, which sorts first.
     """
@@ -40,7 +44,11 @@ def sequence_faults(changes: DataFrame, initial: DataFrame) -> DataFrame:
 
 
 def lateness_by_day(changes: DataFrame) -> DataFrame:
-    """Per day of capture, how many changes came late or after a change of their order that started later."""
+    """Per day of capture, how many changes came over a day or a week late, or out of order, and the worst lag.
+
+    The lag runs from a change's start to its capture. A change is out of order if its order has one that
+    was captured before it but starts after it.
+    """
     in_capture_order = [ORDER_LOG.captured, cdc.START, ORDER_LOG.operation, *ORDER_LOG.values]
     ordered = sequence(cdc.timed(changes, ORDER_LOG), ORDER_LOG.keys, in_capture_order, distinct=True)
     lag = F.col("lag")
@@ -59,7 +67,11 @@ def lateness_by_day(changes: DataFrame) -> DataFrame:
 
 
 def reconcile(initial: DataFrame, changes: DataFrame, source: DataFrame) -> DataFrame:
-    """The orders on which `source` differs from `initial` with the changes replayed over it."""
+    """The orders on which `source` differs from `initial` with the changes replayed over it.
+
+    Had capture missed nothing, there would be none. `finding_cd` tells whether one side lacks the order or
+    both have it with different values.
+    """
     finding = first_that_applies(
         {"only_in_source": F.isnull("before"), "only_in_replay": F.isnull("after")}, "different"
     )

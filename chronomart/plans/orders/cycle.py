@@ -69,7 +69,9 @@ def publish_report(warehouse: Warehouse) -> DataFrame:
 def state_report(history: DataFrame) -> DataFrame:
     """Where the orders stand as of the latest capture: one row per state that any order is in.
 
-    An order's state is that of its last change, so the report holds under either set of history rules.
+    It counts the orders, those changed within the last day and the stalled ones, and gives their mean time
+    without a change and the oldest creation time. An order's state is that of its last change, so the
+    report holds under either set of history rules.
     """
     as_of = instant(history.agg(F.max(ORDER_LOG.captured)).first()[0])
     since = F.col(cdc.START)

@@ -101,7 +101,11 @@ def dwell_quantiles(changes: DataFrame) -> DataFrame:
 
 
 def cancellation_cases(changes: DataFrame) -> DataFrame:
-    """Each order that got under way, with its `first_step` and, once it has ended, whether it was cancelled."""
+    """Each life of an order that got under way, with its `first_step` and as `label` whether it was cancelled.
+
+    The label is null while the order is neither cancelled nor delivered. The model sees nothing that
+    happened after the first step.
+    """
     is_step = "operation_cd = 'U' AND update_dttm IS NOT NULL AND status_nm IN ('formed', 'sent', 'delay')"
     return (
         changes.where(all_present(LIFE))

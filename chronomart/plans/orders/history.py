@@ -1,4 +1,9 @@
-"""The order history: staging unseen changes, loading them, and backfilling, repairing and erasing."""
+"""The order history: staging unseen changes, loading them, and backfilling, repairing and erasing.
+
+The history has one version per distinct log row. Besides the log's six columns, which identify it, a
+version has their fingerprint `hash`, its period from `valid_from_dttm` to `valid_to_dttm`, and for a
+delete `deleted_flg` '1' and `deleted_dttm`. Loads only add versions and move their ends.
+"""
 
 from __future__ import annotations
 
@@ -112,7 +117,11 @@ def backfill_history(warehouse: Warehouse, changes: DataFrame, run: Column | Non
 
 
 def repair_history(warehouse: Warehouse) -> int:
-    """Rewrite the stored history under the gapless rules, and list the corrected versions in a table."""
+    """Rewrite the stored history under the gapless rules, and count the versions whose period changes.
+
+    These are listed in a table with their old and new bounds. The log is not needed, as the history holds
+    all its columns. From then on the history takes gapless loads only.
+    """
     with warehouse.transaction() as tables:
         stored = tables.read(HISTORY).withColumnsRenamed({name: f"old_{name}" for name in (VALID_FROM, VALID_TO)})
         repaired = scd2.mark_deletes(scd2.chain_versions(stored, ORDER_FEED), ORDER_LOG)

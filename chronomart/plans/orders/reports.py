@@ -65,7 +65,11 @@ def daily_backlog(changes: DataFrame) -> DataFrame:
 
 
 def fiscal_summary(changes: DataFrame) -> DataFrame:
-    """Distinct changes and the orders they touch, by month, by fiscal year and in all."""
+    """Distinct changes by kind and on weekends, and the orders they touch, for three levels of `period_cd`.
+
+    These are the month of capture ('2023-01'), its fiscal year ('FY2023') and 'all'. An order counts once
+    in each period, so `order_count` does not add up across them.
+    """
     day = F.col(ORDER_LOG.captured).cast("date")
     counts = ["change_count", *cdc.COUNT_COLUMNS.values(), "weekend_count"]
     monthly = (
@@ -92,7 +96,11 @@ def fiscal_summary(changes: DataFrame) -> DataFrame:
 
 
 def weekly_cohorts(changes: DataFrame) -> DataFrame:
-    """By ISO week of creation: how many orders were delivered or cancelled, and the median delivery time."""
+    """By ISO week of creation: how many orders were delivered or cancelled, and the median hours to delivery.
+
+    Each life of an order is one case. It counts as delivered from its first 'delivered' row, and may count
+    as cancelled as well. The median is exact.
+    """
     week = ["iso_year", "iso_week"]
     created = F.col("create_dttm").cast("date")
     cases = materialize(
@@ -120,7 +128,10 @@ def weekly_cohorts(changes: DataFrame) -> DataFrame:
 
 
 def delivery_lead_times(changes: DataFrame) -> DataFrame:
-    """Each delivered order's days, and working days, from creation to its first delivery."""
+    """Each delivered order's days, and working days, from creation to its first delivery.
+
+    The day of creation does not count. Both figures are null for a delivery dated before it.
+    """
     created, delivered = F.col("create_dttm").cast("date"), F.col("delivered_dttm").cast("date")
     return (
         changes.where((F.col("status_nm") == "delivered") & all_present([*LIFE, "update_dttm"]))

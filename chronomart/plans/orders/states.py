@@ -64,7 +64,10 @@ def restatements(changes: DataFrame, cuts: Sequence[date]) -> DataFrame:
 
 
 def status_spells(changes: DataFrame) -> DataFrame:
-    """One row per unbroken run of an order's changes with the same status."""
+    """One row per unbroken run of an order's changes with the same status, numbered by `spell_no`.
+
+    Deletes form spells of their own. A spell ends where the next starts, and the last has a null end.
+    """
     state = F.struct("status_nm", IS_DELETE)
     firsts = (
         cdc.in_sequence(changes, ORDER_LOG)
@@ -84,7 +87,11 @@ def status_spells(changes: DataFrame) -> DataFrame:
 
 
 def lifecycle_facts(changes: DataFrame) -> DataFrame:
-    """One row of milestones per life of an order. A life begins with its first change and each later insert."""
+    """One row per life of an order, with the time it first reached each milestone, or null if it never did.
+
+    A life begins with the order's first change and with each later insert, since the id of a deleted
+    order may be given out again. `life_no` counts them from 1.
+    """
     is_insert, is_delete, start = F.col("operation_cd") == cdc.INSERT, F.col(IS_DELETE), F.col(START)
     ordered = cdc.in_sequence(changes, ORDER_LOG).add(
         change_no=position(), inserts=running_count(is_insert), opens_with_insert=opening(is_insert)
@@ -111,7 +118,10 @@ def moves(changes: DataFrame) -> DataFrame:
 
 
 def transitions(changes: DataFrame) -> DataFrame:
-    """How often, by how many orders and how fast each move between two states is made."""
+    """How often, by how many orders and how fast each move between two states is made.
+
+    `share` is the move's part of all moves out of its `from_state`. Staying in a state counts as a move.
+    """
     counted = (
         moves(changes)
         .groupBy("from_state", "to_state")
@@ -172,7 +182,10 @@ def order_state_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_status_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request with the version of its order that was in force when it was made."""
+    """Each request with the version of its order that was in force when it was made.
+
+    `state_cd` is 'live', 'deleted', or 'unknown' if the log holds no change of the order up to then.
+    """
     requests, changes = read_tables(spark, data_dir, REQUESTS, CHANGES)
     state = first_that_applies({"unknown": F.isnull("change"), "deleted": F.col("change.is_delete")}, "live")
     return cdc.join_change_in_force(requests, changes, ORDER_LOG, "requested_dttm", "request_id").select(

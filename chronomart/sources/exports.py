@@ -23,7 +23,12 @@ def lines_of_text_files(text: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add `reject_reason` and the six typed log columns to export lines. A rejected line gets six nulls."""
+    """Add `reject_reason` and the six typed log columns to export lines. A rejected line gets six nulls.
+
+    Nothing is trimmed, quoted or escaped, and only `NULL_FIELD` is null. An id is a whole number of 64 bits.
+    A time looks like `2023-01-09 08:15:02`, with up to six decimals. A line needs a capture time and one of
+    the three operations.
+    """
     fields, null_field = F.col("_fields"), F.lit(NULL_FIELD)
     text = {name: F.nullif(F.get(fields, index), null_field) for index, name in enumerate(_FIELDS)}
     typed = dict(text)

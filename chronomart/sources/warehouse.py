@@ -66,9 +66,7 @@ class Snapshot:
         if narrow:
             rows = narrow(rows)
         if entry.key:
-            same_key = " AND ".join(f"old.`{name}` <=> new.`{name}`" for name in entry.key)
-            newer = self._scan(table, entry.parts, (REPLACE, REMOVE)).alias("new")
-            rows = rows.alias("old").join(newer, F.expr(f"{same_key} AND old._part < new._part"), "left_anti")
+            rows = _standing(rows, self._scan(table, entry.parts, (REPLACE, REMOVE)), entry.key)
         return rows.selectExpr(*(f"`{name}`" for name in entry.columns))
 
     def as_added(self, table: str, like: DataFrame | None = None) -> DataFrame:
@@ -96,7 +94,7 @@ class Snapshot:
         ]
         if not paths:
             nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns)
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
         schema = ", ".join(f"`{name}` {kind}" for name, kind in columns)
         return self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*paths)
 
@@ -282,3 +280,16 @@ class Warehouse:
     def _remove(self, own_folders: Iterable[str]) -> None:
         for folder in own_folders:
             self._files.remove(folder)
+
+
+def _standing(rows: DataFrame, overrides: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key no later part replaces or removes.
+
+    Also joining on the key's hash gives this join partitions that the caller's next join on the key cannot
+    reuse. If it did, Spark could split neither of them on a hot key.
+    """
+    old, new = ([f"{side}.`{name}`" for name in key] for side in ("old", "new"))
+    same_hash = f"xxhash64({', '.join(old)}) = xxhash64({', '.join(new)})"
+    same_key = " AND ".join(f"{a} <=> {b}" for a, b in zip(old, new))
+    is_overridden = F.expr(f"{same_hash} AND {same_key} AND old._part < new._part")
+    return rows.alias("old").join(overrides.alias("new"), is_overridden, "left_anti")

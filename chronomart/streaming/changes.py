@@ -15,15 +15,15 @@ from chronomart.plans.loading import take_unseen
 from chronomart.plans.orders.ingest import quarantine_rejects
 from chronomart.plans.orders.model import ORDER_LOG, RUN_INTERVAL, read_log
 from chronomart.sources.exports import parse_lines
-from chronomart.sources.scratch import scratch_folder
-from chronomart.sources.tables import CHANGES, EXPORT_LINES, read_path, read_table
-from chronomart.sources.warehouse import Transaction
+from chronomart.sources.tables import CHANGES, EXPORT_LINES, read_table
+from chronomart.sources.warehouse import Transaction, Warehouse
 from chronomart.streaming.replay import arriving, deliveries_by_hash, deliveries_by_time, replay_log, replay_merges
-from chronomart.streaming.runner import stream_writer
+from chronomart.streaming.runner import merge_stream
 
 logger = logging.getLogger(__name__)
 
 NEW_CHANGES = "new_changes"
+RECENT_CHANGES = "recent_changes"
 STREAMED_EXPORTS = "streamed_export_changes"
 COUNTED_CHANGES = "counted_changes"
 HOURLY_COUNTS = "hourly_change_counts"
@@ -61,27 +61,39 @@ def count_changes(tables: Transaction, changes: DataFrame) -> None:
     tables.reload(HOURLY_COUNTS, windows.agg(*(F.sum(name).alias(name) for name in counts)))
 
 
-def deduplicate_recent(
-    changes: DataFrame, output: str, checkpoint: str, horizon: timedelta = HORIZON, every: timedelta | None = None
-) -> StreamingQuery:
-    """Start a stream that appends each distinct change to a folder while remembering only `horizon`.
+def first_sightings(changes: DataFrame, horizon: timedelta) -> DataFrame:
+    """A stream of each distinct change in the delivery that first brings it, remembering only `horizon`.
 
-    A change that took effect more than `horizon` before the newest one seen is dropped as late.
+    A change that took effect more than `horizon` before the newest one seen is dropped as late. This is an
+    aggregation because a stream's `dropDuplicates` sends all copies of a row to one task.
     """
     event_time = F.least(F.expr(ORDER_LOG.start), F.col(ORDER_LOG.captured))
     # A watermark needs a zoned timestamp and starts at 1970. Counting from year 1 puts every time after that.
     clock = F.timestamp_micros(micros_between(instant(datetime.min), event_time))
-    first_sightings = (
-        changes.withColumn("_clock", clock)
+    # In a stream the current time is the same for a whole delivery, and stays so when that is replayed.
+    return (
+        changes.withColumns({"_clock": clock, "_delivered": F.current_timestamp()})
         .withWatermark("_clock", f"{micros(horizon)} microseconds")
-        .dropDuplicates()
-        .drop("_clock")
+        .groupBy(*changes.columns, "_clock")
+        .agg((F.min("_delivered") == F.max("_delivered")).alias("_is_first"))
+        .where("_is_first")
+        .select(*changes.columns)
     )
-    return stream_writer(first_sightings, checkpoint, every).format("parquet").start(output)
+
+
+def deduplicate_recent(
+    warehouse: Warehouse, changes: DataFrame, horizon: timedelta = HORIZON, every: timedelta | None = None
+) -> StreamingQuery:
+    """Start a stream that appends the `first_sightings` of changes to a table."""
+
+    def append(tables: Transaction, sighted: DataFrame) -> None:
+        tables.append(RECENT_CHANGES, sighted)
+
+    return merge_stream(warehouse, "recent", first_sightings(changes, horizon), append, every)
 
 
 def await_late_count(run: StreamingQuery) -> int:
-    """Wait for a run of `deduplicate_recent` to end, logging the rows it drops as late, and count them."""
+    """Wait for a run of `deduplicate_recent` to end, logging the distinct rows it drops as late, and count them."""
     dropped, last_delivery, ended = 0, -1, False
     while not ended:
         ended = run.awaitTermination(_REPORT_EVERY_SECONDS)
@@ -100,11 +112,10 @@ def stream_new_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_changes_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed log without repeats, from a stream that remembers one day and drops what is later."""
-    folder = scratch_folder(spark, "recent")
-    output, checkpoint = f"{folder}/changes", f"{folder}/checkpoint"
+    warehouse = Warehouse.scratch(spark)
     for stream in arriving(spark, deliveries_by_time(read_log(spark, data_dir), ORDER_LOG.captured), CHANGES):
-        await_late_count(deduplicate_recent(stream, output, checkpoint))
-    return read_path(spark, output, CHANGES)
+        await_late_count(deduplicate_recent(warehouse, stream))
+    return warehouse.read(RECENT_CHANGES)
 
 
 def stream_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronomart.operators.groups import least_per_key
-from chronomart.operators.mutations import IS_STORED, improvements
 from chronomart.plans.customers.model import CUSTOMER, EFFECTIVE, RANKS, VALUE, customer_contacts, with_ranks
+from chronomart.plans.loading import keep_best
 from chronomart.sources.tables import CONTACTS, LINKS, read_tables
 from chronomart.sources.warehouse import Transaction, Warehouse
 from chronomart.streaming.replay import deliveries_by_time, replay_merges
@@ -22,9 +21,7 @@ _BALLOT = (*RANKS, "lacks_value", VALUE, EFFECTIVE.start)
 def elect_main_contacts(tables: Transaction, contacts: DataFrame, links: DataFrame) -> None:
     """Keep each customer's best contact so far, with the ranks that a later one has to beat."""
     ranked = with_ranks(customer_contacts(contacts, links)).withColumn("lacks_value", F.isnull(VALUE))
-    best = least_per_key(ranked, [CUSTOMER], _BALLOT)
-    winners = improvements(tables.read(MAIN_CONTACTS, like=best), best, [CUSTOMER], _BALLOT, greater_wins=False)
-    tables.upsert(MAIN_CONTACTS, winners, [CUSTOMER], IS_STORED)
+    keep_best(tables, MAIN_CONTACTS, ranked, [CUSTOMER], _BALLOT, greater_wins=False)
 
 
 def main_contacts(warehouse: Warehouse) -> DataFrame:

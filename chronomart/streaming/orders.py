@@ -12,9 +12,9 @@ from chronomart.functions.codes import is_true
 from chronomart.functions.times import instant
 from chronomart.operators import cdc
 from chronomart.operators.joins import found_in
-from chronomart.operators.mutations import IS_STORED, improvements
+from chronomart.operators.mutations import IS_STORED
 from chronomart.operators.scd2 import VALID_FROM, VALID_TO
-from chronomart.plans.loading import merge_feed
+from chronomart.plans.loading import keep_best, merge_feed
 from chronomart.plans.orders.history import HISTORY, ORDER_FEED, merge_changes, presented
 from chronomart.plans.orders.model import ORDER_LOG, STALL_AFTER, UNFINISHED_STATUSES, order_state
 from chronomart.sources.warehouse import Transaction, Warehouse
@@ -32,9 +32,7 @@ _BEFORE_ALL = datetime.min + STALL_AFTER
 
 def replicate_orders(tables: Transaction, changes: DataFrame) -> None:
     """Keep each order's last change. A delete stays as a tombstone, so that no late change revives its order."""
-    last = cdc.last_changes(changes, ORDER_LOG)
-    newer = improvements(tables.read(REPLICA, like=last), last, ORDER_LOG.keys, ORDER_LOG.order, greater_wins=True)
-    tables.upsert(REPLICA, newer, ORDER_LOG.keys, IS_STORED)
+    keep_best(tables, REPLICA, cdc.timed(changes, ORDER_LOG), ORDER_LOG.keys, ORDER_LOG.order, greater_wins=True)
 
 
 def current_orders(warehouse: Warehouse) -> DataFrame:

@@ -1,7 +1,7 @@
 """Running a stream into a warehouse.
 
-The stored tables are such a stream's only state. They may grow as large as any other table and need no
-watermark, so nothing is dropped as late.
+Most streams here have the stored tables as their only state. These may grow as large as any other table
+and need no watermark, so nothing is dropped as late.
 """
 
 from __future__ import annotations
@@ -18,28 +18,30 @@ from chronomart.sources.warehouse import Transaction, Warehouse
 Merge = Callable[[Transaction, DataFrame], object]
 
 
-def stream_writer(stream: DataFrame, checkpoint: str, every: timedelta | None) -> DataStreamWriter:
-    """A writer that resumes from `checkpoint`, and runs `every` so often or else once over what is waiting."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    if every is None:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
-
-
 def merge_stream(
     warehouse: Warehouse, name: str, stream: DataFrame, merge: Merge, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Start a stream that hands each delivery to `merge`, in one commit per delivery.
+    """Start a stream that hands each delivery to `merge`, `every` so often or else once over what is waiting.
 
-    The delivery's number is part of that commit, so one that Spark replays after a stop is skipped. The
-    checkpoint lies in the warehouse under `name`, and so stays with the tables that it describes.
+    Each delivery is one commit, which includes its number, so one that Spark replays after a stop is not
+    merged again. The checkpoint lies in the warehouse under `name`, with the tables that it describes.
     """
     progress = f"stream:{name}"
 
     def commit(delivery: DataFrame, number: int) -> None:
         with warehouse.transaction() as tables, short_lived_tables():
-            if tables.mark(progress) != number:
+            if tables.mark(progress) == number:
+                # Spark saves the state of a stateful stream only while the delivery is computed.
+                delivery.write.format("noop").mode("append").save()
+            else:
                 merge(tables, delivery)
                 tables.set_mark(progress, number)
 
-    return stream_writer(stream, f"{warehouse.root}/_streams/{name}", every).foreachBatch(commit).start()
+    trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
+    return (
+        stream.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .trigger(**trigger)
+        .foreachBatch(commit)
+        .start()
+    )

@@ -12,11 +12,13 @@ from chronomart.sources.warehouse import Warehouse
 from tests.awkward_tables import AwkwardTables, write_tables
 from tests.support import settings
 
-# The tests run very many tiny plans, for which compiling costs more than it saves.
+# The tests run very many tiny plans, for which compiling and large buffers cost more than they save.
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+UseParallelGC -Xmn700m",
+    "spark.buffer.pageSize": "1m",
 }
 
 

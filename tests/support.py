@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from unittest import mock
@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from chronomart.sources.tables import SCHEMAS
 
+# A local property of Spark, which streams inherit from the thread that starts them.
+QUERY_NAME = "chronomart.test.query"
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -55,9 +58,10 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """Require the same columns, types and rows, with doubles equal to nine digits."""
-    actual, expected = result.toArrow(), duckdb_over(data_dir).sql(sql).to_arrow_table()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = duckdb_over(data_dir).sql(sql).to_arrow_table()
     assert [(field.name, field.type) for field in actual.schema] == [
         (field.name, field.type) for field in expected.schema
     ]
@@ -92,12 +96,12 @@ def plan_of(rows: DataFrame) -> str:
 
 
 @contextmanager
-def written_plans() -> Iterator[list[str]]:
-    """Gather the plan of every DataFrame that the block writes as Parquet."""
-    plans, write = [], DataFrameWriter.parquet
+def written_plans() -> Iterator[dict[str, list[str]]]:
+    """Gather the plan of every DataFrame that the block writes as Parquet, by the `QUERY_NAME` of its thread."""
+    plans, write = defaultdict(list), DataFrameWriter.parquet
 
     def noting(writer: DataFrameWriter, *args, **options) -> None:
-        plans.append(plan_of(writer._df))
+        plans[writer._spark.sparkContext.getLocalProperty(QUERY_NAME)].append(plan_of(writer._df))
         write(writer, *args, **options)
 
     with mock.patch.object(DataFrameWriter, "parquet", noting):

@@ -17,6 +17,12 @@ from chronomart.operators.sequence import sequence
 from tests.support import bag, frame, plan_of, settings
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
 
 
 def skewed_rows(seed: int) -> list[tuple]:
@@ -91,18 +97,24 @@ def test_keys_are_assigned_in_parallel_without_gaps(spark):
 
 def test_a_lookup_between_two_aggregations_is_split_on_its_hot_key(spark):
     rows = spark.range(0, 200_000, 1, 16).selectExpr("if(id % 2 = 0, 1, id % 1000) AS key", "xxhash64(id) AS value")
-    small_thresholds = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with settings(spark, small_thresholds):
+    with settings(spark, AS_IF_LARGE):
         joined = lookup(rows, rows.groupBy("key").agg(F.max("value").alias("top")), ["key"])
         counted = joined.groupBy("key").agg(F.count_if(F.col("value") < F.col("top")))
         assert len(counted.collect()) == 500
         assert "skew=true" in plan_of(counted)
 
 
+def test_reading_a_patched_table_and_joining_it_are_both_split_on_a_hot_key(spark, warehouse):
+    rows = spark.range(0, 200_000, 1, 16).selectExpr("if(id % 2 = 0, 1, id % 1000) AS key", "xxhash64(id) AS value")
+    with warehouse.transaction() as tables:
+        tables.append("t", rows)
+        tables.delete("t", spark.range(2, 500).toDF("key"))
+    with settings(spark, AS_IF_LARGE):
+        joined = found_in(warehouse.read("t"), spark.range(600).toDF("key"), ["key"])
+        assert joined.toArrow().num_rows == 100_000 + 51 * 200
+        assert plan_of(joined).count("skew=true") == 2
+
+
 def test_null_keys_match_nothing_unless_asked(spark):
     rows, keys = frame(spark, "k int", [(1,), (1,), (2,), (None,)]), frame(spark, "k int", [(1,), (1,), (None,)])
     assert bag(found_in(rows, keys, ["k"])) == bag([(1,), (1,)])

@@ -3,53 +3,83 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 
 from chronomart.catalog import find_queries
-from tests.support import assert_matches_sql, plan_of, settings, written_plans
+from chronomart.operators.sequence import MIN_SLICE_ROWS_SETTING
+from chronomart.sources.tables import SCHEMAS
+from tests.support import QUERY_NAME, assert_matches_sql, plan_of, settings, written_plans
 
-# Joins of all pairs, Python workers, and a sort in one task of anything but the summaries of slices.
-UNSCALABLE = re.compile(r"Cartesian|NestedLoop|Python|Pandas|Sort \[(?!_slice).*\n.*Exchange SinglePartition")
+QUERIES = find_queries()
+SIDE_BY_SIDE = 6
 
+# The fixture of each folder of input tables, and the settings under which the queries run on it.
+INPUTS = {
+    "sample_dir": {},
+    "awkward_dir": {MIN_SLICE_ROWS_SETTING: "1", "spark.sql.session.timeZone": "America/New_York"},
+    "empty_dir": {},
+}
 
-def sql_of(query) -> str | None:
-    module = f"{query.__module__}_sql"
-    return getattr(import_module(module), f"{query.__name__.upper()}_SQL", None) if find_spec(module) else None
+ALL_PAIRS_OR_PYTHON = re.compile("Cartesian|NestedLoop|Python|Pandas")
+# The summaries of slices are few, and may be sorted together.
+SORT_IN_ONE_TASK = re.compile(r"Sort \[(?!_slice).*\n.*Exchange SinglePartition")
 
 
-each_query = pytest.mark.parametrize("query", find_queries().values(), ids=find_queries())
-each_exact_query = pytest.mark.parametrize(
-    "query", [pytest.param(query, id=name) for name, query in find_queries().items() if sql_of(query)]
-)
+class Runs(NamedTuple):
+    data_dir: str
+    is_empty: bool
+    results: dict[str, Future[pa.Table]]
+    plans: dict[str, list[str]]
 
 
-@each_query
-def test_on_sample_tables(spark, sample_dir, query):
-    with written_plans() as plans:
-        result = query(spark, sample_dir)
-    assert UNSCALABLE.findall("\n".join([*plans, plan_of(result)])) == []
-    if sql := sql_of(query):
-        assert_matches_sql(result, sql, sample_dir)
+def sql_of(name: str) -> str | None:
+    module = f"{QUERIES[name].__module__}_sql"
+    return getattr(import_module(module), f"{name.upper()}_SQL", None) if find_spec(module) else None
 
 
-@each_exact_query
-def test_on_awkward_tables_with_hot_keys_split_in_another_time_zone(spark, awkward_dir, small_slices, query):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_sql(query(spark, awkward_dir), sql_of(query), awkward_dir)
+@pytest.fixture(scope="module", params=INPUTS)
+def runs(request, spark) -> Runs:
+    """The selected queries, run on one folder. On so few rows they mostly wait, so several run at once."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = (item.callspec.params for item in request.session.items if "runs" in item.fixturenames)
+    names = sorted({case["name"] for case in cases if case["runs"] == request.param})
 
+    def run(name: str) -> pa.Table:
+        spark.sparkContext.setLocalProperty(QUERY_NAME, name)
+        result = QUERIES[name](spark, data_dir)
+        plans[name].append(plan_of(result))
+        return result.toArrow()
 
-@each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    result = query(spark, empty_dir)
-    if sql := sql_of(query):
-        assert_matches_sql(result, sql, empty_dir)
-    else:
-        assert None not in {value for row in result.collect() for value in row}
+    with settings(spark, INPUTS[request.param]), written_plans() as plans, ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        return Runs(data_dir, request.param == "empty_dir", {name: pool.submit(run, name) for name in names}, plans)
 
 
-@pytest.mark.parametrize("sql", ["SELECT rank() OVER (ORDER BY id) FROM range(9)", "SELECT * FROM range(9), range(9)"])
-def test_the_plan_check_notices_what_would_not_scale(spark, sql):
-    assert UNSCALABLE.search(plan_of(spark.sql(sql)))
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+def test_the_result_equals_that_of_the_sql(runs, name):
+    assert_matches_sql(runs.results[name].result(), sql_of(name), runs.data_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if not sql_of(name)])
+def test_only_labels_and_input_columns_hold_nulls_beside_an_estimate(runs, name):
+    result = runs.results[name].result()
+    nullable = {"label", *(declaration.split()[0] for schema in SCHEMAS.values() for declaration in schema.split(","))}
+    assert {column for column in result.column_names if result[column].null_count} <= nullable
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_every_plan_is_distributed(runs, name):
+    runs.results[name].result()
+    plans = "\n".join(runs.plans[name])
+    assert ALL_PAIRS_OR_PYTHON.findall(plans) == []
+    assert runs.is_empty or SORT_IN_ONE_TASK.findall(plans) == []
+
+
+def test_the_plan_checks_notice_what_would_not_scale(spark):
+    assert ALL_PAIRS_OR_PYTHON.search(plan_of(spark.sql("SELECT * FROM range(9), range(9)")))
+    assert SORT_IN_ONE_TASK.search(plan_of(spark.sql("SELECT rank() OVER (ORDER BY id) FROM range(9)")))

@@ -10,12 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from chronomart.plans.orders.ingest import QUARANTINE
 from chronomart.plans.orders.model import read_log
-from chronomart.sources.tables import CHANGES, EXPORT_LINES, read_path
+from chronomart.sources.tables import CHANGES, EXPORT_LINES
 from chronomart.sources.warehouse import Transaction
 from chronomart.streaming import changes, changes_sql, orders, orders_sql
 from chronomart.streaming.replay import arriving, deliveries_by_hash, replay_merges
 from chronomart.streaming.runner import merge_stream
-from tests.support import assert_matches_sql, bag, frame, stop
+from tests.support import assert_matches_sql, bag, frame, settings, stop
 
 
 def day(number: float) -> datetime:
@@ -77,18 +77,31 @@ def test_a_running_stream_raises_resolves_and_withdraws_alerts(spark, warehouse)
     assert standing == [[], [(1, day(14), "sent", None)], [(1, day(14), "sent", day(16))], []]
 
 
-def test_the_horizon_bounds_the_state_and_late_rows_are_counted(spark, tmp_path):
+def test_the_horizon_bounds_the_state_and_late_rows_are_counted(spark, warehouse):
     kept = [update(1, 0, 0), update(2, 5, 5), update(3, 3.5, 5.5)]
     deliveries = [kept[:2], [kept[0], kept[1], kept[2], update(4, 2, 6)]]
     late = []
     for stream in arriving(spark, [frame(spark, CHANGES, rows) for rows in deliveries], CHANGES):
-        run = changes.deduplicate_recent(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint", timedelta(days=2))
+        run = changes.deduplicate_recent(warehouse, stream, timedelta(days=2))
         late.append(changes.await_late_count(run))
-    assert bag(read_path(spark, f"{tmp_path}/out", CHANGES)) == bag(kept)
+    assert bag(warehouse.read(changes.RECENT_CHANGES)) == bag(kept)
     assert late == [0, 2]
     assert run.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+def test_a_replayed_delivery_is_neither_emitted_twice_nor_forgotten_within_the_horizon(spark, warehouse):
+    first, second = update(1, 0, 0), update(2, 0.5, 0.5)
+    deliveries = [frame(spark, CHANGES, rows) for rows in ([first] * 3, [first, second], [second, first])]
+    with settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        for number, stream in enumerate(arriving(spark, deliveries, CHANGES)):
+            changes.deduplicate_recent(warehouse, stream).awaitTermination()
+            # As if the job had died after the table was committed but before Spark noted it.
+            for note in (f"{number}", f".{number}.crc"):
+                Path(warehouse.root, "_streams/recent/commits", note).unlink()
+            changes.deduplicate_recent(warehouse, stream).awaitTermination()
+    assert bag(warehouse.read(changes.RECENT_CHANGES)) == bag([first, second])
+
+
 def test_every_change_within_the_horizon_is_emitted_exactly_once(spark, awkward_dir):
     log, emitted = bag(read_log(spark, awkward_dir)), bag(changes.stream_new_changes_horizon(spark, awkward_dir))
     timely = {row for row in log if row[4] == "D" or row[3] is None or row[5] - row[3] < timedelta(hours=24)}
