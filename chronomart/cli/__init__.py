@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from chronomart.cli import customers, orders, streams, tables
 from chronomart.cli.commands import OPTIONS, Run
+from chronomart.operators.constraints import ConstraintViolation
+from chronomart.sources.commits import WarehouseBusy
 
 
 def build_parser() -> ArgumentParser:
@@ -29,7 +31,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("chronomart").setLevel(logging.INFO)
 
-    result = run.handler(run)
+    try:
+        result = run.handler(run)
+    except (ConstraintViolation, WarehouseBusy) as refusal:
+        raise SystemExit(str(refusal)) from None
     if isinstance(result, DataFrame) and run.output:
         result.write.parquet(run.output)
     elif isinstance(result, DataFrame):

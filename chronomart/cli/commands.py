@@ -21,6 +21,7 @@ from chronomart.streaming.changes import HORIZON
 OPTIONS = {
     "name": {"help": "the name of a query, as `queries` lists it"},
     "table": {"help": "the name of a table"},
+    "statement": {"help": "a SELECT statement"},
     "action": {"choices": list(edits.STEPS)},
     # Where things are.
     "--warehouse": {"required": True, "dest": "root", "help": "the folder of the stored tables"},

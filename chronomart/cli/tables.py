@@ -44,6 +44,13 @@ def read_stored(run: Run) -> DataFrame:
     return run.warehouse.read(run.table)
 
 
+@command("sql", "statement", "--warehouse", "--output")
+def run_sql(run: Run) -> DataFrame:
+    """Run a Spark SQL query over the stored tables."""
+    run.warehouse.snapshot().create_views()
+    return run.spark.sql(run.statement)
+
+
 @command("compact", "table", "--warehouse")
 def compact(run: Run) -> str:
     """Rewrite a stored table as one part, which is faster to read."""
@@ -56,3 +63,9 @@ def list_superseded(run: Run) -> str:
     """List the folders that no table uses any more. They may be removed while no job is running."""
     names = run.warehouse.snapshot().tables()
     return "\n".join(folder for table in names for folder in run.warehouse.superseded(table))
+
+
+@command("unlock", "--warehouse")
+def unlock(run: Run) -> None:
+    """Free a warehouse whose cycle was killed, instead of waiting an hour for its claim to lapse."""
+    run.warehouse.unlock()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,6 +45,12 @@ def month_start(day: ColumnOrName) -> Column:
     return F.make_date(F.year(day), F.month(day), F.lit(1))
 
 
+def falls_on(time: str, days: Sequence[date]) -> Column:
+    """Whether the date or timestamp in a column is on one of the days."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"date(`{time}`) IN ({listed})") if days else F.lit(False)
+
+
 def working_days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The days from Monday to Friday after `start`, up to and including `end`; null if `end` is earlier."""
     weeks = ((F.datediff(end, start) - F.weekday(end) + F.weekday(start)) / 7).cast("int")

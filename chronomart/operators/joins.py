@@ -1,4 +1,4 @@
-"""Equi-joins that survive a hot key."""
+"""Equi-joins that survive a hot key, and that spare a large table from being shuffled for a few keys."""
 
 from __future__ import annotations
 
@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.columns import all_present
 
+# The most rows that `screen` broadcasts, each of two numbers. With 10 million keys about 0.3% of the other
+# rows get through, and with 50 million about 9%.
+SCREEN_WORDS = 2**22
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", nulls_match: bool = False
@@ -41,3 +45,23 @@ def flag_found(rows: DataFrame, keys: DataFrame, on: Sequence[str], flag: str) -
     """All rows, with a boolean column that tells whether their key occurs in `keys`."""
     known = keys.select(*on).distinct().withColumn(flag, F.lit(True))
     return lookup(rows, known, on).fillna({flag: False})
+
+
+def screen(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows that `found_in` would keep, and a few others, without shuffling `rows`.
+
+    Put this before an exact join of a stored table with one delivery, whose keys may be too many to
+    broadcast. They are folded into a Bloom filter instead: each sets three bits in one of `SCREEN_WORDS`.
+    """
+    types = dict(rows.dtypes)
+    digest = f"xxhash64({', '.join(f'CAST(`{name}` AS {types[name]})' for name in on)})"
+    word = F.expr(f"pmod({digest}, {SCREEN_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (46, 52, 58)))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_occur = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.where(all_present(on)).join(F.broadcast(words), may_occur, "left_semi")
+
+
+def fetch(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Like `found_in`, for keys that pick a small part of a large table: little else of it is shuffled."""
+    return found_in(screen(rows, keys, on), keys, on)

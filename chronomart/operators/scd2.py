@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chronomart.functions.columns import all_present
 from chronomart.functions.times import instant
 from chronomart.operators.cdc import DELETE, UPDATE, ChangeLog
-from chronomart.operators.joins import lookup
+from chronomart.operators.joins import lookup, screen
 from chronomart.operators.mutations import IS_STORED
 from chronomart.operators.sequence import following, sequence
 from chronomart.sources.scratch import materialize
@@ -83,7 +83,7 @@ def chain_versions(rows: DataFrame, feed: Feed) -> DataFrame:
 def reached_versions(history: DataFrame, staged: DataFrame, feed: Feed) -> DataFrame:
     """The versions that staged rows may shorten or lead up to: each key's, from its earliest staged start on."""
     reach = F.least(F.min(F.expr(feed.start)), instant(feed.open_end)).alias("_reach")
-    touched = lookup(history, staged.groupBy(*feed.keys).agg(reach), feed.keys, "inner")
+    touched = lookup(screen(history, staged, feed.keys), staged.groupBy(*feed.keys).agg(reach), feed.keys, "inner")
     return touched.where(f"{VALID_TO} IS NULL OR {VALID_TO} >= _reach").drop("_reach")
 
 
@@ -118,7 +118,9 @@ def merge_literal(history: DataFrame | None, staged: DataFrame, log: ChangeLog)
     opened = open_versions(staged, log).withColumn(IS_STORED, F.lit(False))
     if history is None:
         return opened
-    ends = staged.where(_closes(log)).groupBy(*log.keys).agg(F.min(log.modified).alias(VALID_TO))
+    closing = staged.where(_closes(log))
+    history = screen(history, closing, log.keys)
+    ends = closing.groupBy(*log.keys).agg(F.min(log.modified).alias(VALID_TO))
     latest = history.groupBy(*log.keys).agg(F.max(VALID_FROM).alias(VALID_FROM))
     closed = lookup(
         history.select(*staged.columns, VALID_FROM),

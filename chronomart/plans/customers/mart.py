@@ -22,7 +22,7 @@ from chronomart.functions.codes import is_true, matches
 from chronomart.functions.columns import first_that_applies
 from chronomart.operators.election import elect_main
 from chronomart.operators.groups import bag_difference, sorted_copies
-from chronomart.operators.joins import found_in, lookup
+from chronomart.operators.joins import fetch, lookup, screen
 from chronomart.operators.periods import flag_ends_within
 from chronomart.plans.customers import model
 from chronomart.plans.customers.model import CUSTOMER, EFFECTIVE, LOAD_DATE, PARTY, RANKS, VALUE, Ranking
@@ -87,13 +87,15 @@ class PhoneMart:
             new = materialize(self._candidates(arrivals))
             tables.append(CANDIDATES, new)
             candidates = tables.read(CANDIDATES)
-            unshared = mart.where("NOT duplication_flg").withColumnRenamed("phone_num", VALUE)
-            neighbours = found_in(unshared, new, [VALUE])
+            numbers = new.select(F.col(VALUE).alias("phone_num"))
+            holders = tables.read(MART, narrow=lambda rows: fetch(rows, numbers, ["phone_num"]))
+            neighbours = holders.where("NOT duplication_flg")
             affected = materialize(new.select(CUSTOMER).union(neighbours.select(CUSTOMER)).dropna().distinct())
-            theirs = materialize(found_in(candidates, affected, [CUSTOMER]))
-            rebuilt = materialize(self._mart_rows(theirs, found_in(candidates, theirs, [VALUE])))
+            theirs = materialize(fetch(candidates, affected, [CUSTOMER]))
+            rebuilt = materialize(self._mart_rows(theirs, screen(candidates, theirs, [VALUE])))
 
-            tables.replace(MART_CHANGES, bag_difference(found_in(mart, affected, [CUSTOMER]), rebuilt))
+            outdated = tables.read(MART, narrow=lambda rows: fetch(rows, affected, [CUSTOMER]))
+            tables.replace(MART_CHANGES, bag_difference(outdated, rebuilt))
             tables.delete(MART, affected)
             tables.append(MART, rebuilt)
             tables.set_mark(MART, {**progress, "deliveries": [*progress["deliveries"], delivery]})
@@ -117,7 +119,7 @@ class PhoneMart:
         )
 
     def _mart_rows(self, candidates: DataFrame, same_numbers: DataFrame) -> DataFrame:
-        """The mart rows for all candidates of some customers, given all candidates that hold their numbers."""
+        """The mart rows for all candidates of some customers, given at least all that hold their numbers."""
         kept = candidates.where("version_count IS NOT NULL")
         flagged = flag_ends_within(kept, same_numbers, VALUE, EFFECTIVE, "copies", "duplication_flg")
         elected = elect_main(flagged, [CUSTOMER], _BALLOT, preferred=~F.col("duplication_flg"), profile=kept)

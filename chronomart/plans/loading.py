@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.columns import all_present
+from chronomart.functions.dates import falls_on
 from chronomart.operators import cdc, scd2
 from chronomart.operators.constraints import require_filled
 from chronomart.operators.groups import greatest_per_key, least_per_key
-from chronomart.operators.joins import found_in
+from chronomart.operators.joins import screen
 from chronomart.operators.mutations import IS_STORED, improvements
 from chronomart.sources.scratch import materialize, materialize_measured, short_lived_tables
 from chronomart.sources.warehouse import Snapshot, Transaction
@@ -35,6 +36,7 @@ def note_days(tables: Transaction, table: str, rows: DataFrame, time: str, requi
     if not all(day.is_filled for day in days):
         require_filled(rows, required)
 
+    tables.date_by(table, time)
     mark = f"loaded_days:{table}"
     loaded = (tables.has(table) and tables.mark(mark)) or {}
     tables.set_mark(mark, loaded | {day.isoformat(): figures for day, figures, _ in days})
@@ -47,8 +49,8 @@ def take_unseen(tables: Transaction, table: str, rows: DataFrame, time: str, req
     Copies of a row fall on the same day, so only the days with news are shuffled and compared, however
     long the input and the table have grown and however old those days are.
     """
-    has_news = _falls_on(time, note_days(tables, table, rows, time, required))
-    return cdc.unseen(rows.where(has_news), tables.as_added(table, like=rows).where(has_news))
+    days = note_days(tables, table, rows, time, required)
+    return cdc.unseen(rows.where(falls_on(time, days)), tables.as_added(table, like=rows, days=days))
 
 
 def gapless_upserts(tables: Snapshot, table: str, staged: DataFrame, feed: scd2.Feed) -> DataFrame:
@@ -74,13 +76,5 @@ def keep_best(
 ) -> int:
     """Keep in a table the `order` columns of each key's best row so far. Returns the number of new winners."""
     best = (greatest_per_key if greater_wins else least_per_key)(rows, keys, order)
-    holders = tables.read(table, like=best, narrow=lambda stored: found_in(stored, best, keys))
+    holders = tables.read(table, like=best, narrow=lambda stored: screen(stored, rows, keys))
     return tables.upsert(table, improvements(holders, best, keys, order, greater_wins), keys, IS_STORED)
-
-
-def _falls_on(time: str, days: Sequence[date]) -> Column:
-    """Whether a time is on one of the days. The bounds add nothing, but let Parquet skip row groups."""
-    if not days:
-        return F.lit(False)
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    return F.expr(f"date({time}) IN ({listed}) AND {time} >= DATE '{min(days)}' AND {time} < DATE '{max(days)}' + 1")

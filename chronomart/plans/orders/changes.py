@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronomart.functions.dates import falls_on
 from chronomart.functions.fingerprint import is_drawn
 from chronomart.functions.times import instant
 from chronomart.operators import cdc
@@ -65,7 +66,7 @@ def write_net_changes(warehouse: Warehouse, changes: DataFrame, days: Sequence[d
     """Write one net change per order and day, in folders by day. With `days`, other days are left alone."""
     day = F.col(ORDER_LOG.captured).cast("date")
     if days is not None:
-        changes = changes.where(day.isin(*days))
+        changes = changes.where(falls_on(ORDER_LOG.captured, days))
     net = cdc.net_changes(changes, ORDER_LOG, day.alias("capture_date")).hint("rebalance", "capture_date")
     with warehouse.transaction() as tables:
         if days is None or not tables.has(NET_CHANGES):

@@ -184,7 +184,8 @@ def _admitted(tables: Snapshot, changes: DataFrame) -> DataFrame:
 
 
 def _refill_stage(tables: Transaction, unseen: DataFrame) -> int:
-    return tables.reload(STAGE, cdc.fingerprinted(unseen, ORDER_LOG))
+    tables.truncate(STAGE, discard=True)
+    return tables.append(STAGE, cdc.fingerprinted(unseen, ORDER_LOG))
 
 
 def _declare_rules(tables: Transaction, rules: Rules) -> None:

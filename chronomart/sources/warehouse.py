@@ -14,13 +14,14 @@ import copy
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from chronomart.functions.dates import falls_on
 from chronomart.sources.commits import Claim, Commit, Commits, Table, WarehouseBusy
 from chronomart.sources.files import Files
 from chronomart.sources.scratch import scratch_folder
@@ -30,6 +31,8 @@ ADD, REPLACE, REMOVE = "add", "replace", "remove"
 # A table is rewritten as one part when it has this many: once a week on a ten-minute schedule.
 MAX_PARTS = 1008
 
+_OWN_COLUMNS = {"_day": "date", "_part": "string", "_effect": "string"}
+
 
 class Snapshot:
     """The tables as of one commit. Later commits do not affect DataFrames read from it."""
@@ -69,15 +72,25 @@ class Snapshot:
             rows = _standing(rows, self._scan(table, entry.parts, (REPLACE, REMOVE)), entry.key)
         return rows.selectExpr(*(f"`{name}`" for name in entry.columns))
 
-    def as_added(self, table: str, like: DataFrame | None = None) -> DataFrame:
-        """The rows as they were added, which reads without a join.
+    def as_added(self, table: str, like: DataFrame | None = None, days: Sequence[date] | None = None) -> DataFrame:
+        """The rows as they were added, which reads without a join. `days` selects from a dated table.
 
         Where nothing is deleted and every upsert tells its new rows, as in a history, these are the
         table's rows in all columns that upserts leave alone.
         """
         if like is not None and not self.has(table):
             return like.limit(0)
-        return self._scan(table, self._entry(table).parts, (ADD,)).drop("_part", "_effect")
+        rows = self._scan(table, self._entry(table).parts, (ADD,))
+        if days is not None:
+            # Parts written before the table was dated have no `_day`.
+            may_match = F.isnull("_day") | falls_on("_day", days)
+            rows = rows.where(may_match & falls_on(self.state.dated_by[table], days))
+        return rows.drop(*_OWN_COLUMNS)
+
+    def create_views(self) -> None:
+        """Let Spark SQL read every table under its own name, as of this commit."""
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(table)
 
     def _entry(self, table: str) -> Table:
         if not self.has(table):
@@ -85,7 +98,7 @@ class Snapshot:
         return self.state.tables[table]
 
     def _scan(self, table: str, parts: dict[str, dict[str, int]], effects: Sequence[str]) -> DataFrame:
-        columns = {**self._entry(table).columns, "_part": "string", "_effect": "string"}.items()
+        columns = (self._entry(table).columns | _OWN_COLUMNS).items()
         paths = [
             f"{self._folder(table, part)}/_effect={effect}"
             for part, row_counts in parts.items()
@@ -108,20 +121,33 @@ class Transaction(Snapshot):
     def __init__(self, base: Snapshot):
         super().__init__(base.spark, base.root, copy.deepcopy(base.state))
         self.written: set[str] = set()
-        self.left_empty: set[str] = set()
+        self.discarded: set[str] = set()
         self._last_parts: dict[str, dict] = {}
 
     def set_mark(self, name: str, value: object) -> None:
         """Note a small JSON value, such as how far a job has come."""
         self.state.marks[name] = value
 
+    def date_by(self, table: str, time: str) -> None:
+        """From now on store the date of a timestamp column with the table's rows, so that days can be read alone.
+
+        Spark skips Parquet row groups by dates, but not by timestamps without a zone.
+        """
+        self.state.dated_by[table] = time
+
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Create the table anew from `rows`, taking their schema."""
         self.state.tables[table] = Table(dict(rows.dtypes), list(partition_by))
         return self._write(table, rows, ADD)
 
-    def truncate(self, table: str) -> None:
-        """Empty the table, if it exists."""
+    def truncate(self, table: str, discard: bool = False) -> None:
+        """Empty the table, if it exists.
+
+        Its files stay for the readers of earlier commits. For a table that has no such readers, `discard`
+        removes those that this run wrote once the transaction has committed.
+        """
+        if discard:
+            self.discarded.update(self.folders(table))
         if self.has(table):
             self.state.tables[table] = replace(self._entry(table), parts={}, key=[])
 
@@ -164,7 +190,7 @@ class Transaction(Snapshot):
 
     def last_written(self, table: str) -> DataFrame:
         """The rows that this transaction's latest write added to the table or replaced in it."""
-        return self._scan(table, self._last_parts.get(table, {}), (ADD, REPLACE)).drop("_part", "_effect")
+        return self._scan(table, self._last_parts.get(table, {}), (ADD, REPLACE)).drop(*_OWN_COLUMNS)
 
     def _write(self, table: str, rows: DataFrame, effect: str | Column, key: Sequence[str] = ()) -> int:
         entry = self._entry(table)
@@ -181,6 +207,8 @@ class Transaction(Snapshot):
             .selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in entry.columns.items()), "_effect")
             .observe(row_counts, *(F.expr(f"count_if(_effect = '{e}') AS `{e}`") for e in (ADD, REPLACE, REMOVE)))
         )
+        if (time := self.state.dated_by.get(table)) in entry.columns:
+            rows = rows.withColumn("_day", F.col(time).cast("date"))
         if isinstance(effect, str):
             rows.drop("_effect").write.parquet(f"{folder}/_effect={effect}", partitionBy=entry.partition_by)
         else:
@@ -191,7 +219,7 @@ class Transaction(Snapshot):
         if any(counts.values()):
             entry.parts[part] = counts
         else:
-            self.left_empty.add(folder)
+            self.discarded.add(folder)
         if counts[REPLACE] or counts[REMOVE]:
             entry.key = list(key)
         return sum(counts.values())
@@ -239,10 +267,10 @@ class Warehouse:
         except BaseException:
             self._remove(tables.written)
             raise
-        self._remove(tables.left_empty)
-        self._written |= tables.written - tables.left_empty
+        self._written |= tables.written
         if tables.state != base.state:
             self._commits.add(tables.state)
+        self._remove(self._written & tables.discarded)
 
     @contextmanager
     def exclusive(self, patience: timedelta = timedelta(hours=1)) -> Iterator[None]:
@@ -259,10 +287,15 @@ class Warehouse:
         try:
             yield
         finally:
-            self._claim, newest = None, self._commits.newest()
-            if newest.claim == claim:
+            self._claim = None
+            if (newest := self._commits.newest()).claim == claim:
                 self._commits.add(replace(newest, claim=None))
 
+    def unlock(self) -> None:
+        """End a dead job's claim without waiting for it to lapse. If the job lives, it can commit no more."""
+        if (newest := self._commits.newest()).claim:
+            self._commits.add(replace(newest, claim=None))
+
     def superseded(self, table: str) -> list[str]:
         """The table's folders that the newest commit does not use: older copies and abandoned writes."""
         found = (f"{self.root}/{table}/{name}" for name in self._files.names_in(f"{self.root}/{table}"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -11,10 +12,11 @@ import pytest
 
 from chronomart.operators import scd2
 from chronomart.operators.constraints import ConstraintViolation
+from chronomart.plans.loading import merge_feed
 from chronomart.plans.orders import feeds, history, history_sql
 from chronomart.plans.orders.history import HISTORY, STAGE, Rules, load_history
 from chronomart.plans.orders.model import ORDER_LOG, read_log
-from chronomart.sources.tables import CHANGES, ORDERS
+from chronomart.sources.tables import CHANGES, ORDERS, SCHEMAS
 from chronomart.sources.warehouse import Transaction, Warehouse
 from tests.support import Stopped, assert_matches_sql, bag, frame, stop
 
@@ -67,6 +69,14 @@ def test_runs_build_the_worked_history_and_one_without_news_alters_nothing(spark
     assert warehouse.read(STAGE).isEmpty()
 
 
+@pytest.mark.parametrize("rules", list(Rules))
+def test_versions_that_slip_through_the_screen_stay_as_they_are(spark, warehouse, monkeypatch, rules):
+    monkeypatch.setattr(scd2, "screen", lambda rows, keys, on: rows)
+    for minute in (10, 20, 30):
+        load_history(warehouse, log_before(spark, minute), rules)
+    assert stored_history(warehouse) == expected_history(rules)
+
+
 def test_gapless_history_does_not_depend_on_arrival_order(spark, warehouse, awkward_dir):
     changes = sorted(bag(read_log(spark, awkward_dir)).elements(), key=repr)
     random.Random(6).shuffle(changes)
@@ -163,3 +173,12 @@ def test_any_event_table_can_feed_a_history(spark, warehouse):
     assert [load((1, "tea", at(0), 3), (1, "tea", at(9), 5), (1, None, at(0), 1)), load(late), load(late)] == [2, 1, 0]
     periods = warehouse.read("prices").select("price", "valid_from_dttm", "valid_to_dttm")
     assert bag(periods) == bag([(3, at(0), at(5)), (4, at(5), at(9)), (5, at(9), at(None))])
+
+
+def test_a_sequence_number_can_put_a_delete_before_an_insert_of_the_same_instant(spark, warehouse):
+    rows = [(1, None, None, at(0), "D", at(5), 1), (1, None, None, at(5), "I", at(5), 2)]
+    numbered = frame(spark, f"{SCHEMAS[CHANGES]}, serial bigint", rows)
+    feed = replace(history.ORDER_FEED, columns=tuple(numbered.columns), tie_breaks=("serial",))
+    with warehouse.transaction() as tables:
+        merge_feed(tables, "numbered", numbered, feed)
+    assert bag(scd2.valid_at(warehouse.read("numbered"), at(5)).select("operation_cd")) == bag([("I",)])

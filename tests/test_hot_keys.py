@@ -9,9 +9,9 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from chronomart.operators import groups
+from chronomart.operators import groups, joins
 from chronomart.operators import sequence as steps
-from chronomart.operators.joins import flag_found, found_in, lookup, missing_from
+from chronomart.operators.joins import flag_found, found_in, lookup, missing_from, screen
 from chronomart.operators.mutations import assign_keys
 from chronomart.operators.sequence import sequence
 from tests.support import bag, frame, plan_of, settings
@@ -123,6 +123,15 @@ def test_null_keys_match_nothing_unless_asked(spark):
     assert bag(lookup(rows, keys, ["k"], "left_anti", nulls_match=True)) == bag([(2,)])
 
 
+@pytest.mark.parametrize("words, most_others", [(1, 95_000), (420, 10_000), (2100, 400), (joins.SCREEN_WORDS, 0)])
+def test_a_screen_keeps_every_match_however_full_it_is(spark, monkeypatch, words, most_others):
+    monkeypatch.setattr(joins, "SCREEN_WORDS", words)
+    rows, keys = spark.range(100_000), spark.range(0, 100_000, 20).selectExpr("int(id) AS id")
+    kept = dict(screen(rows, keys, ["id"]).groupBy(F.expr("id % 20 = 0")).count().collect())
+    assert kept[True] == 5000
+    assert kept.get(False, 0) <= most_others
+
+
 def test_median_is_exact_across_slices(spark, small_slices):
     rows = [(key, time, None if time % 11 == 0 else time % 97) for key, time, _ in skewed_rows(2)]
     medians = groups.exact_median(frame(spark, "key int, time int, value int", rows), ["key"], "value", ["time"])

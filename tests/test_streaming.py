@@ -15,7 +15,7 @@ from chronomart.sources.warehouse import Transaction
 from chronomart.streaming import changes, changes_sql, orders, orders_sql
 from chronomart.streaming.replay import arriving, deliveries_by_hash, replay_merges
 from chronomart.streaming.runner import merge_stream
-from tests.support import assert_matches_sql, bag, frame, settings, stop
+from tests.support import assert_matches_sql, bag, frame, plan_of, settings, stop
 
 
 def day(number: float) -> datetime:
@@ -64,6 +64,14 @@ def test_a_stream_neither_loses_nor_doubles_a_delivery_around_a_stop(spark, ware
     assert warehouse.read(QUARANTINE).count() == 1
 
 
+def test_deliveries_are_merged_with_adaptive_execution_so_that_hot_keys_are_split(spark):
+    def note_setting(tables: Transaction, delivery) -> None:
+        tables.set_mark("plan", plan_of(delivery.distinct()))
+
+    warehouse = replay_merges(spark, [frame(spark, CHANGES, [update(1, 0, 0)])], CHANGES, note_setting)
+    assert "AdaptiveSparkPlan" in warehouse.snapshot().mark("plan")
+
+
 def test_a_running_stream_raises_resolves_and_withdraws_alerts(spark, warehouse):
     deliveries = [[update(1, 0, 0)], [update(2, 15, 15)], [update(1, 16, 16)], [update(1, 8, 17)]]
     standing, query = [], None

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -62,6 +62,18 @@ def test_narrowing_never_brings_a_replaced_row_back(warehouse, rows):
     assert bag(tables.as_added("t")) == bag([(1, "open"), (2, "open"), (3, "open")])
 
 
+def test_reading_a_day_skips_the_files_of_others_and_finds_rows_from_before_the_dating(spark, warehouse):
+    hours = spark.range(0, 240, 1, 10).selectExpr("TIMESTAMP_NTZ '2023-05-01 00:00:00' + INTERVAL 1 HOUR * id AS seen")
+    with warehouse.transaction() as tables:
+        tables.append("t", hours.where("hour(seen) = 0"))
+        tables.date_by("t", "seen")
+        tables.append("t", hours)
+    day = tables.as_added("t", days=[date(2023, 5, 3)])
+    assert day.columns == ["seen"] and len(day.collect()) == 1 + 24
+    scan = day._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 10 + 24
+
+
 def test_a_failed_transaction_changes_no_table_and_leaves_no_files(warehouse, rows):
     warehouse.publish("t", rows((1, "a")))
     with pytest.raises(ZeroDivisionError), warehouse.transaction() as tables:
@@ -100,6 +112,15 @@ def test_a_lapsed_claim_can_be_taken_over_and_its_holder_cannot_write(spark, war
     assert bag(warehouse.read("t")) == bag([(1, "successor")])
 
 
+def test_unlocking_admits_others_at_once_and_shuts_the_holder_out(spark, warehouse, rows):
+    operator = Warehouse(spark, warehouse.root)
+    with warehouse.exclusive():
+        operator.unlock()
+        with pytest.raises(WarehouseBusy):
+            warehouse.publish("t", rows((1, "too late")))
+        assert bag(operator.publish("t", rows((1, "successor")))) == bag([(1, "successor")])
+
+
 def test_a_new_reader_finds_the_last_of_many_commits(spark, warehouse):
     for number in range(1, 14):
         with warehouse.transaction() as tables:
@@ -129,6 +150,21 @@ def test_purge_removes_only_what_the_same_run_wrote(spark, warehouse, rows):
     assert bag(warehouse.read("t")) == bag([(1, "current")])
 
 
+def test_discarded_files_go_only_with_a_commit_and_only_if_the_same_run_wrote_them(spark, warehouse, rows):
+    Warehouse(spark, warehouse.root).publish("t", rows((1, "earlier run")))
+    with warehouse.transaction() as tables:
+        tables.append("t", rows((2, "this run")))
+    foreign, own = map(Path, tables.folders("t"))
+
+    with pytest.raises(ZeroDivisionError), warehouse.transaction() as tables:
+        tables.truncate("t", discard=True)
+        raise ZeroDivisionError
+    assert warehouse.read("t").count() == 2
+    with warehouse.transaction() as tables:
+        tables.truncate("t", discard=True)
+    assert foreign.exists() and not own.exists()
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_for_as_long_as_their_block(spark, rows):
     with scratch.short_lived_tables():
         file = Path(urlparse(scratch.materialize(rows((1, "a"))).inputFiles()[0]).path)
