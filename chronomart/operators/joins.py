@@ -4,28 +4,45 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.columns import all_present
 
+# A job counts as large, and worth a pass over the keys of each join, from this many shuffle partitions on.
+SALT_FROM_PARTITIONS_SETTING = "spark.chronomart.saltFromPartitions"
+SALT_FROM_PARTITIONS = 500
+# Keys are counted in this many buckets per partition, so salting adds at most a quarter to the other side.
+BUCKETS_PER_PARTITION = 4
+
 # The most rows that `screen` broadcasts, each of two numbers. With 10 million keys about 0.3% of the other
 # rows get through, and with 50 million about 9%.
 SCREEN_WORDS = 2**22
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", nulls_match: bool = False
-) -> DataFrame:
-    """Join `rows` to `table` on equally named columns, keeping the key columns of `rows`.
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join `rows` to `table` on equally named columns, keeping the key columns of `rows`. A null matches nothing.
+
+    `how` is 'left', 'inner', 'left_semi' or 'left_anti'. Spark broadcasts `table` if it measures it as
+    small, and else splits the partitions of hot keys. It finds those by their compressed size, though,
+    which hides copies of one row. So a large job first counts the keys of `rows`, and salts the hot ones.
+    """
+    table = table.where(all_present(on))
+    ways = _ways_to_split(rows, on)
+    if ways is None:
+        return null_safe_join(rows, table, on, how)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % ways)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return null_safe_join(salted, copied, [*on, "_salt"], how).drop("_salt")
+
+
+def null_safe_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join on equally named columns, with nulls as equal, keeping the key columns of `rows`.
 
-    Spark broadcasts `table` if it measures it as small. Otherwise adaptive execution splits the partitions
-    of hot keys, but only where both sides come straight from a shuffle and no later step relies on the
-    join's partitioning. A plain join next to a `groupBy` on the same key meets neither condition.
+    Adaptive execution splits a join only where both sides come straight from a shuffle and no later step
+    relies on its partitioning. A plain join next to a `groupBy` on the same key meets neither condition.
     Null-safe keys are partitioned differently from the plain columns, so this join meets both.
     """
-    if not nulls_match:
-        table = table.where(all_present(on))
     renamed = {name: f"_lookup_{name}" for name in on}
     same_key = " AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items())
     return rows.join(table.withColumnsRenamed(renamed), F.expr(same_key), how).drop(*renamed.values())
@@ -53,8 +70,7 @@ def screen(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     Put this before an exact join of a stored table with one delivery, whose keys may be too many to
     broadcast. They are folded into a Bloom filter instead: each sets three bits in one of `SCREEN_WORDS`.
     """
-    types = dict(rows.dtypes)
-    digest = f"xxhash64({', '.join(f'CAST(`{name}` AS {types[name]})' for name in on)})"
+    digest = _key_hash(rows, on)
     word = F.expr(f"pmod({digest}, {SCREEN_WORDS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (46, 52, 58)))
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
@@ -65,3 +81,22 @@ def screen(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
 def fetch(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Like `found_in`, for keys that pick a small part of a large table: little else of it is shuffled."""
     return found_in(screen(rows, keys, on), keys, on)
+
+
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> str:
+    """SQL for a hash of the key in the types that it has in `rows`, so that both sides of a join agree."""
+    types = dict(rows.dtypes)
+    return f"xxhash64({', '.join(f'CAST(`{name}` AS {types[name]})' for name in on)})"
+
+
+def _ways_to_split(rows: DataFrame, on: Sequence[str]) -> Column | None:
+    """For a key, the number of partitions that its bucket of `rows` would fill; None if nothing needs salt."""
+    settings = rows.sparkSession.conf
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    if partitions < int(settings.get(SALT_FROM_PARTITIONS_SETTING, str(SALT_FROM_PARTITIONS))):
+        return None
+    bucket = f"pmod({_key_hash(rows, on)}, {partitions * BUCKETS_PER_PARTITION})"
+    sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
+    total = sum(sizes.values())
+    hot = [f"{number}L, {ways}" for number, size in sizes.items() if (ways := size * partitions // total) > 1]
+    return F.expr(f"coalesce(try_element_at(map({', '.join(hot)}), {bucket}), 1)") if hot else None

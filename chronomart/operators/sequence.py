@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from chronomart.functions.columns import ColumnOrName, column
-from chronomart.operators.joins import lookup
+from chronomart.operators.joins import null_safe_join
 
 MIN_SLICE_ROWS_SETTING = "spark.chronomart.minSliceRows"
 MIN_SLICE_ROWS = 10_000
@@ -177,7 +177,7 @@ class Sequenced:
             far = {name: F.lit(None) for name in steps}
         else:
             far = {name: F.col(f"_far_{name}") for name in steps}
-            rows = lookup(rows, F.broadcast(self._carried(steps)), self.partition, nulls_match=True)
+            rows = null_safe_join(rows, F.broadcast(self._carried(steps)), self.partition, "left")
         merged = {name: step.merge(F.col(f"_near_{name}"), far[name]) for name, step in steps.items()}
         helpers = (f"_{side}_{name}" for name in steps for side in ("near", "far"))
         return replace(self, sliced=rows.withColumns(merged).drop(*helpers), with_repeats=None)

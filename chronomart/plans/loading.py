@@ -37,12 +37,16 @@ def note_days(tables: Transaction, table: str, rows: DataFrame, time: str, requi
         require_filled(rows, required)
 
     tables.date_by(table, time)
-    mark = f"loaded_days:{table}"
-    loaded = (tables.has(table) and tables.mark(mark)) or {}
-    tables.set_mark(mark, loaded | {day.isoformat(): figures for day, figures, _ in days})
+    loaded = (tables.has(table) and tables.mark(_days_mark(table))) or {}
+    tables.set_mark(_days_mark(table), loaded | {day.isoformat(): figures for day, figures, _ in days})
     return [day for day, figures, _ in days if loaded.get(day.isoformat()) != figures]
 
 
+def forget_days(tables: Transaction, table: str) -> None:
+    """Make the next load of a table compare all its days again."""
+    tables.set_mark(_days_mark(table), {})
+
+
 def take_unseen(tables: Transaction, table: str, rows: DataFrame, time: str, required: Sequence[str] = ()) -> DataFrame:
     """The distinct rows that a table lacks. The caller must add them to it in the same transaction.
 
@@ -78,3 +82,7 @@ def keep_best(
     best = (greatest_per_key if greater_wins else least_per_key)(rows, keys, order)
     holders = tables.read(table, like=best, narrow=lambda stored: screen(stored, rows, keys))
     return tables.upsert(table, improvements(holders, best, keys, order, greater_wins), keys, IS_STORED)
+
+
+def _days_mark(table: str) -> str:
+    return f"loaded_days:{table}"

@@ -22,7 +22,7 @@ from chronomart.operators.constraints import require_filled
 from chronomart.operators.joins import found_in, missing_from
 from chronomart.operators.mutations import IS_STORED
 from chronomart.operators.scd2 import VALID_FROM, VALID_TO
-from chronomart.plans.loading import gapless_upserts, note_days, take_unseen
+from chronomart.plans.loading import forget_days, gapless_upserts, note_days, take_unseen
 from chronomart.plans.orders.model import ORDER_LOG, RUN_INTERVAL, captured_before, read_log
 from chronomart.sources.scratch import short_lived_tables
 from chronomart.sources.tables import REQUESTS, read_table
@@ -62,12 +62,14 @@ def stage_changes(warehouse: Warehouse, changes: DataFrame) -> int:
     """Refill the stage table with the fingerprinted changes that the history lacks, and count them.
 
     Unlike a load, this compares every row of the log with every row of the history, and leaves the
-    history alone. After a load it should find nothing.
+    history alone. After a load it should find nothing. If it does, the next load compares every day too.
     """
     require_filled(changes, ORDER_LOG.required)
     with warehouse.transaction() as tables:
         changes = _admitted(tables, changes.select(*ORDER_LOG.columns))
-        return _refill_stage(tables, cdc.unseen(changes, tables.as_added(HISTORY, like=changes)))
+        if staged_count := _refill_stage(tables, cdc.unseen(changes, tables.as_added(HISTORY, like=changes))):
+            forget_days(tables, HISTORY)
+    return staged_count
 
 
 def merge_changes(tables: Transaction, changes: DataFrame, rules: Rules = Rules.GAPLESS) -> int:

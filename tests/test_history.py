@@ -124,12 +124,15 @@ def test_a_log_with_a_null_in_a_required_column_is_refused(spark, warehouse, job
     assert warehouse.snapshot().tables() == []
 
 
-def test_staging_finds_versions_that_went_missing_from_the_history(spark, warehouse):
+def test_staging_finds_versions_that_went_missing_and_the_next_load_restores_them(spark, warehouse):
     load_history(warehouse, log_before(spark, 30))
     warehouse.publish(HISTORY, warehouse.read(HISTORY).where("order_id != 2"))
     assert [history.stage_changes(warehouse, log_before(spark, 30)) for _ in range(2)] == [3, 3]
     assert bag(warehouse.read(STAGE).drop("hash")) == bag(change for change in LOG if change[0] == 2)
 
+    assert load_history(warehouse, log_before(spark, 30)) == 3
+    assert stored_history(warehouse) == expected_history(Rules.GAPLESS)
+
 
 def test_erased_orders_leave_every_file_and_stay_out(spark, warehouse):
     load_history(warehouse, log_before(spark, 10))

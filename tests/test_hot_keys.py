@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chronomart.operators import groups, joins
 from chronomart.operators import sequence as steps
-from chronomart.operators.joins import flag_found, found_in, lookup, missing_from, screen
+from chronomart.operators.joins import flag_found, found_in, lookup, missing_from, null_safe_join, screen
 from chronomart.operators.mutations import assign_keys
 from chronomart.operators.sequence import sequence
 from tests.support import bag, frame, plan_of, settings
@@ -115,12 +115,30 @@ def test_reading_a_patched_table_and_joining_it_are_both_split_on_a_hot_key(spar
         assert plan_of(joined).count("skew=true") == 2
 
 
+@pytest.mark.parametrize("hot_key", ["1", "NULL"])
+def test_a_large_job_salts_copies_of_one_row_without_help_from_adaptive_execution(spark, hot_key):
+    rows = spark.range(0, 200_000, 1, 32).selectExpr(f"if(id % 2 = 0, {hot_key}, id) AS key", "0 AS n")
+    large = {joins.SALT_FROM_PARTITIONS_SETTING: "64", "spark.sql.shuffle.partitions": "64"}
+    with settings(spark, {**AS_IF_LARGE, **large, "spark.sql.adaptive.enabled": "false"}):
+        assert largest_task(lookup(rows, spark.range(1000).toDF("key"), ["key"])) < 20_000
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, how):
+    rows = frame(spark, "key int, time int, value int", skewed_rows(3)).repartition(8, "time")
+    table = frame(spark, "key bigint, name string", [(1, "a"), (1, "b"), (7, "c"), (None, "d")])
+    with settings(spark, {joins.SALT_FROM_PARTITIONS_SETTING: "1"}):
+        joined = lookup(rows, table, ["key"], how)
+    assert "_salt" in plan_of(joined)
+    assert bag(joined) == bag(rows.join(table, "key", how))
+
+
 def test_null_keys_match_nothing_unless_asked(spark):
     rows, keys = frame(spark, "k int", [(1,), (1,), (2,), (None,)]), frame(spark, "k int", [(1,), (1,), (None,)])
     assert bag(found_in(rows, keys, ["k"])) == bag([(1,), (1,)])
     assert bag(missing_from(rows, keys, ["k"])) == bag([(2,), (None,)])
     assert bag(flag_found(rows, keys, ["k"], "found")) == bag([(1, True), (1, True), (2, False), (None, False)])
-    assert bag(lookup(rows, keys, ["k"], "left_anti", nulls_match=True)) == bag([(2,)])
+    assert bag(null_safe_join(rows, keys, ["k"], "left_anti")) == bag([(2,)])
 
 
 @pytest.mark.parametrize("words, most_others", [(1, 95_000), (420, 10_000), (2100, 400), (joins.SCREEN_WORDS, 0)])

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 
 from chronomart.catalog import find_queries
+from chronomart.operators.joins import SALT_FROM_PARTITIONS_SETTING
 from chronomart.operators.sequence import MIN_SLICE_ROWS_SETTING
 from chronomart.sources.tables import SCHEMAS
 from tests.support import QUERY_NAME, assert_matches_sql, plan_of, settings, written_plans
@@ -22,7 +23,11 @@ SIDE_BY_SIDE = 6
 # The fixture of each folder of input tables, and the settings under which the queries run on it.
 INPUTS = {
     "sample_dir": {},
-    "awkward_dir": {MIN_SLICE_ROWS_SETTING: "1", "spark.sql.session.timeZone": "America/New_York"},
+    "awkward_dir": {
+        MIN_SLICE_ROWS_SETTING: "1",
+        SALT_FROM_PARTITIONS_SETTING: "1",
+        "spark.sql.session.timeZone": "America/New_York",
+    },
     "empty_dir": {},
 }
 
