@@ -11,7 +11,6 @@ with one page. So lists of links, and elements that the page itself names as fur
 from __future__ import annotations
 
 import pickle
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chronomart.llm.tables import SCHEMAS
 from chronomart.llm.texts import arrow_schema, batch_of
+from tests.support import tuples
 
 TEXTS = "doc_id bigint, text string"
 
@@ -51,7 +52,7 @@ def prose(seed: int, n_words: int, vocabulary: int = 5000) -> str:
 
 
 def read_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pylist()]
+    return tuples(pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)))
 
 
 def sql_rows(sql: str, **tables: DataFrame) -> list[tuple]:

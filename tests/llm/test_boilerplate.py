@@ -110,7 +110,7 @@ def test_copies_of_an_article_are_no_template(spark):
 
 def test_odd_rows_and_a_very_long_page(spark):
     long = [prose(number, 30) for number in range(10_000)]
-    repeated = (3, "https://example.org/3", "<p>the very same row is there twice over", "the very same row is there twice over")
+    repeated = (3, "https://example.org/3", f"<p>{NOTICE}", NOTICE)
     pages = [
         (1, "https://example.org/1", None, ""),
         (2, "https://empty.example.org", "", ""),

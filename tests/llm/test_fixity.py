@@ -57,7 +57,8 @@ def findings(trees, replicas):
 def test_empty_very_long_and_nested_blocks_are_read(pack):
     blocks = [b"", random.Random(1).randbytes(3_000_000), bytes(5_000_000), RECORDS[9], b"\r\n\r\n"]
     found = stretches(b"".join(pack(record(number, block)) for number, block in enumerate(blocks)))
-    assert [(one.is_intact, one.target_uri) for one in found] == [(True, f"https://example.org/00{n}") for n in range(5)]
+    assert all(one.is_intact for one in found)
+    assert [one.target_uri for one in found] == [f"https://example.org/00{number}" for number in range(5)]
 
 
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
@@ -92,7 +93,8 @@ def test_each_kind_of_fault_is_located_and_a_right_version_named(spark):
 
 
 def test_the_descent_reaches_only_the_range_that_differs(spark):
-    trees = trees_of(spark, [("a", "f", WHOLE), ("b", "f", flip(WHOLE, 78 * SIZE - 10)), ("a", "g", WHOLE), ("b", "g", WHOLE)])
+    damaged = flip(WHOLE, 78 * SIZE - 10)
+    trees = trees_of(spark, [("a", "f", WHOLE), ("b", "f", damaged), ("a", "g", WHOLE), ("b", "g", WHOLE)])
     reached = fixity.differing_records(trees, ["a", "b"]).select("file", "offset")
     assert len(trees.levels) == 3
     assert bag(reached) == bag([("f", number * SIZE) for number in range(76, 80)] * 2)

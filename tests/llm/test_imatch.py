@@ -22,7 +22,7 @@ def lexicon(spark):
 
 
 def sign(spark, lexicon, texts):
-    return [row.fingerprint for row in imatch.fingerprints(table(spark, enumerate(texts)), lexicon).sort("doc_id").collect()]
+    return [value for _, value in sorted(imatch.fingerprints(table(spark, enumerate(texts)), lexicon).collect())]
 
 
 def alike(spark, pairs):

@@ -27,7 +27,12 @@ def test_a_line_stays_only_in_its_first_document(spark):
         (None, "shared line here\nonly without an id"),
     ]
     assert bag(lines.drop_repeated_lines(table(spark, rows))) == bag(
-        [(1, rows[1][1], 5, 0), (2, "short\nÉÉÉÉÉÉÉÉÉÉ\nééééééééé", 4, 1), (3, "", 2, 2), (None, "only without an id", 2, 1)]
+        [
+            (1, rows[1][1], 5, 0),
+            (2, "short\nÉÉÉÉÉÉÉÉÉÉ\nééééééééé", 4, 1),
+            (3, "", 2, 2),
+            (None, "only without an id", 2, 1),
+        ]
     )
 
 

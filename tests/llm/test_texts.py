@@ -55,6 +55,6 @@ def test_terms_are_those_of_a_plain_split_wherever_a_text_lies_in_its_chunk():
 def test_task_functions_run_where_the_package_is_not_installed(tmp_path):
     script = "import pickle, sys, pyarrow; print(*pickle.load(sys.stdin.buffer)(pyarrow.array(['a b a'])).counts)"
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
-    task = cloudpickle.dumps(distinct_terms)
-    done = subprocess.run([sys.executable, "-c", script], input=task, cwd=tmp_path, env=environment, capture_output=True)
+    command, task = [sys.executable, "-c", script], cloudpickle.dumps(distinct_terms)
+    done = subprocess.run(command, input=task, cwd=tmp_path, env=environment, capture_output=True)
     assert sorted(done.stdout.split()) == [b"1", b"2"], done.stderr

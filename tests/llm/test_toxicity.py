@@ -39,7 +39,8 @@ def test_the_linear_time_form_equals_the_sum_over_pairs():
     logits = []
     for row in ([(0, 1.0), (2, 1.5), (3, 1.0)], [], [(1, 2.0), (2, 1.0)]):
         pairs = sum(machine.factors[:, i] @ machine.factors[:, j] * x * y for (i, x), (j, y) in combinations(row, 2))
-        logits.append(machine.bias + sum(machine.weights[i] * x for i, x in row) + pairs / (sum(x * x for _, x in row) or 1))
+        linear = sum(machine.weights[i] * x for i, x in row)
+        logits.append(machine.bias + linear + pairs / (sum(x * x for _, x in row) or 1))
     assert machine.probabilities(ROWS) == pytest.approx(1 / (1 + np.exp(-np.array(logits))))
 
 
