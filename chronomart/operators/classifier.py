@@ -13,15 +13,14 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronomart.operators.sequence import running_sum, sequence
 from chronomart.sources.scratch import materialize, short_lived_tables
 from chronomart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# The commonest feature values get a weight, up to this many. A rarer one counts like one never seen.
-MAX_WEIGHTS = 4096
-# Scores are compared to this many decimals, which bounds the histogram behind `held_out_quality`.
-SCORE_DECIMALS = 4
+# Each feature's values are hashed into this many buckets. That bounds the model, and every value has a weight.
+VALUE_BUCKETS = 2**18
 
 _INTERCEPT = "intercept"
 
@@ -65,8 +64,7 @@ class Classifier:
                 .groupBy(F.array(*map(self._term, self.features)).alias("terms"), F.expr("double(label) AS label"))
                 .agg(F.expr("double(count(*)) AS n"))
             ).unionByName(prior)
-            counted = examples.select(F.explode("terms").alias("term"), "n").groupBy("term").sum("n")
-            terms = [term for term, _ in counted.orderBy(F.desc("sum(n)"), "term").take(MAX_WEIGHTS)]
+            terms = sorted(term for (term,) in examples.select(F.explode("terms")).distinct().collect())
             vectors = CountVectorizerModel.from_vocabulary(terms, "terms", "features").transform(examples)
             model = LogisticRegression(weightCol="n", regParam=0.01, tol=1e-4).fit(vectors)
         weights = pa.table({"term": [*terms, _INTERCEPT], "weight": [*model.coefficients.toArray(), model.intercept]})
@@ -86,21 +84,20 @@ class Classifier:
         return rows.withColumn(self.probability, 1 / (1 + F.exp(-log_odds)))
 
     def held_out_quality(self, scored: DataFrame) -> Quality:
-        """Measure and log the area under the ROC curve on the labelled held-out rows."""
-        histogram = (
-            scored.where("is_held_out AND label IS NOT NULL")
-            .groupBy(F.round(self.probability, SCORE_DECIMALS))
-            .agg(F.count_if("label"), F.count_if(~F.col("label")))
-            .collect()
-        )
-        positives = negatives = wins = 0
-        for _, true_count, false_count in sorted(histogram):
-            wins += true_count * (negatives + false_count / 2)
-            positives, negatives = positives + true_count, negatives + false_count
+        """Measure and log the exact area under the ROC curve on the labelled held-out rows."""
+        with short_lived_tables():
+            by_score = materialize(
+                scored.where("is_held_out AND label IS NOT NULL")
+                .groupBy(self.probability)
+                .agg(F.expr("count_if(label) AS positives"), F.expr("count_if(NOT label) AS negatives"))
+            )
+            ranked = sequence(by_score, [], [self.probability]).add(no_higher=running_sum("negatives")).rows
+            sums = ("positives", "negatives", "positives * (no_higher - negatives / 2)")
+            positives, negatives, wins = ranked.selectExpr(*(f"coalesce(sum({value}), 0)" for value in sums)).first()
         quality = Quality(positives + negatives, wins / (positives * negatives) if positives * negatives else None)
         logger.info("%s on held-out rows: %s", self.probability, quality)
         return quality
 
     def _term(self, name: str) -> Column:
-        """The text `name=value` for a feature."""
-        return F.expr(f"concat('{name}=', coalesce(string({self.features[name]}), '?'))")
+        """The text `name=bucket` for a feature."""
+        return F.expr(f"concat('{name}=', pmod(xxhash64(string({self.features[name]})), {VALUE_BUCKETS}))")

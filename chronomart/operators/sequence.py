@@ -115,17 +115,22 @@ def running_max(value: ColumnOrName) -> Step:
     )
 
 
-def running_count(condition: Column) -> Step:
-    """The number of rows that meet the condition, up to and including this one."""
+def running_sum(value: ColumnOrName) -> Step:
+    """The sum of a value that is never null, up to and including this row."""
     return Step(
-        within=lambda window: F.count_if(condition).over(_so_far(window)),
-        summary=lambda place: F.count_if(condition),
+        within=lambda window: F.sum(value).over(_so_far(window)),
+        summary=lambda place: F.sum(value),
         carry=lambda summary, window: F.sum(summary).over(_before(window)),
         merge=lambda near, far: near + F.coalesce(far, F.lit(0)),
         counts_rows=True,
     )
 
 
+def running_count(condition: Column) -> Step:
+    """The number of rows that meet the condition, up to and including this one."""
+    return running_sum(F.when(condition, 1).otherwise(0))
+
+
 def total_count(condition: Column) -> Step:
     """The number of the key's rows that meet the condition."""
     return Step(
