@@ -17,7 +17,7 @@ from chronomart.functions.columns import all_present, first_that_applies
 from chronomart.functions.fingerprint import row_fingerprint
 from chronomart.functions.times import instant
 from chronomart.operators.groups import greatest_per_key
-from chronomart.operators.joins import missing_from
+from chronomart.operators.joins import hot_keys, missing_from
 from chronomart.operators.sequence import Sequenced, last_seen, sequence
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
@@ -117,7 +117,7 @@ def operation_counts(log: ChangeLog) -> list[Column]:
 def apply_changes(table: DataFrame, changes: DataFrame, log: ChangeLog) -> DataFrame:
     """The table after the changes: a key's last change replaces all its rows, or removes them."""
     live = last_changes(changes, log).where(~F.col(IS_DELETE)).select(*log.row_columns)
-    return missing_from(table, changes, log.keys).unionByName(live)
+    return missing_from(table, changes, log.keys, *hot_keys(table, log.keys)).unionByName(live)
 
 
 def compare_extracts(before: DataFrame, after: DataFrame, log: ChangeLog) -> DataFrame:

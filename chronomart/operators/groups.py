@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.operators.joins import lookup
+from chronomart.operators.joins import hot_keys, lookup
 from chronomart.operators.sequence import group_size, position, sequence
 
 # The most copies of one row that `sorted_copies` writes out from a single input row.
@@ -27,7 +27,7 @@ def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def latest_with_ties(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Every row whose `time` is its key's greatest. Rows with a null key or time never qualify."""
     latest = rows.groupBy(*keys).agg(F.max(time).alias(time))
-    return lookup(rows, latest, [*keys, time], "left_semi")
+    return lookup(rows, latest, [*keys, time], "left_semi", *hot_keys(rows, [*keys, time]))
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], count: str, at_least: int = 2) -> DataFrame:

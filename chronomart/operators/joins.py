@@ -2,36 +2,74 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.columns import all_present
 
-# A job counts as large, and worth a pass over the keys of each join, from this many shuffle partitions on.
-SALT_FROM_PARTITIONS_SETTING = "spark.chronomart.saltFromPartitions"
-SALT_FROM_PARTITIONS = 500
 # Keys are counted in this many buckets per partition, so salting adds at most a quarter to the other side.
 BUCKETS_PER_PARTITION = 4
 
-# The most rows that `screen` broadcasts, each of two numbers. With 10 million keys about 0.3% of the other
-# rows get through, and with 50 million about 9%.
-SCREEN_WORDS = 2**22
+# The most rows that `screen` broadcasts, each of two numbers. With a million keys about 0.1% of the other
+# rows get through, and with 10 million about 6%.
+SCREEN_WORDS = 2**20
 
+_CHEAP_TYPES = ("int", "bigint", "date", "timestamp_ntz")
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+
+@dataclass(frozen=True)
+class HotKeys:
+    """Of so many `rows`, the buckets of keys that would fill several shuffle partitions, and the `ways` of each."""
+
+    rows: int
+    types: tuple[str, ...]
+    buckets: int
+    ways: Mapping[int, int]
+
+    def ways_for(self, on: Sequence[str]) -> str:
+        """SQL for the ways to split a key that stands in these columns."""
+        listed = ", ".join(f"{bucket}L, {ways}" for bucket, ways in self.ways.items())
+        return f"coalesce(try_element_at(map({listed}), pmod({_hash_as(on, self.types)}, {self.buckets})), 1)"
+
+
+def hot_keys(base: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
+    """Profile a stored table for each of the keys that a job will join on, in one pass over their columns.
+
+    Give it the table itself and not a join's input, whose earlier shuffles would run twice.
+    """
+    partitions = int(base.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = partitions * BUCKETS_PER_PARTITION
+    types = [_types(base, on) for on in keys]
+    numbers = F.array(*(F.expr(f"pmod({_hash_as(on, kinds)}, {buckets})") for on, kinds in zip(keys, types)))
+    sizes = base.select(F.posexplode(numbers)).groupBy("pos", "col").count().collect()
+    rows = sum(size for _, _, size in sizes) // len(keys)
+    share = rows / partitions
+    hot = [(number, bucket, round(size / share)) for number, bucket, size in sizes if size >= 1.5 * share]
+    return [
+        HotKeys(rows, kinds, buckets, {bucket: ways for of, bucket, ways in hot if of == number})
+        for number, kinds in enumerate(types)
+    ]
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", hot: HotKeys | None = None
+) -> DataFrame:
     """Join `rows` to `table` on equally named columns, keeping the key columns of `rows`. A null matches nothing.
 
     `how` is 'left', 'inner', 'left_semi' or 'left_anti'. Spark broadcasts `table` if it measures it as
     small, and else splits the partitions of hot keys. It finds those by their compressed size, though,
-    which hides copies of one row. So a large job first counts the keys of `rows`, and salts the hot ones.
+    which hides copies of one row. So the keys that `hot` names are salted, in jobs of every size.
     """
     table = table.where(all_present(on))
-    ways = _ways_to_split(rows, on)
-    if ways is None:
+    if not (hot and hot.ways):
         return null_safe_join(rows, table, on, how)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % ways)
+    ways = F.expr(hot.ways_for(on))
+    # Tasks and values spread the rows. Their order does not, as it may differ when a lost task runs again.
+    varying = [name for name, kind in rows.dtypes if kind in _CHEAP_TYPES]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *varying), ways))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return null_safe_join(salted, copied, [*on, "_salt"], how).drop("_salt")
 
@@ -48,20 +86,20 @@ def null_safe_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: st
     return rows.join(table.withColumnsRenamed(renamed), F.expr(same_key), how).drop(*renamed.values())
 
 
-def found_in(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+def found_in(rows: DataFrame, keys: DataFrame, on: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
     """The rows whose key occurs in `keys`, as often as they occur. A null matches nothing."""
-    return lookup(rows, keys.select(*on).distinct(), on, "left_semi")
+    return lookup(rows, keys.select(*on).distinct(), on, "left_semi", hot)
 
 
-def missing_from(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+def missing_from(rows: DataFrame, keys: DataFrame, on: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
     """The rows whose key does not occur in `keys`, which includes those with a null key."""
-    return lookup(rows, keys.select(*on).distinct(), on, "left_anti")
+    return lookup(rows, keys.select(*on).distinct(), on, "left_anti", hot)
 
 
-def flag_found(rows: DataFrame, keys: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
+def flag_found(rows: DataFrame, keys: DataFrame, on: Sequence[str], flag: str, hot: HotKeys | None = None) -> DataFrame:
     """All rows, with a boolean column that tells whether their key occurs in `keys`."""
     known = keys.select(*on).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, known, on).fillna({flag: False})
+    return lookup(rows, known, on, hot=hot).fillna({flag: False})
 
 
 def screen(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -70,7 +108,7 @@ def screen(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     Put this before an exact join of a stored table with one delivery, whose keys may be too many to
     broadcast. They are folded into a Bloom filter instead: each sets three bits in one of `SCREEN_WORDS`.
     """
-    digest = _key_hash(rows, on)
+    digest = _hash_as(on, _types(rows, on))
     word = F.expr(f"pmod({digest}, {SCREEN_WORDS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (46, 52, 58)))
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
@@ -79,24 +117,14 @@ def screen(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
 
 
 def fetch(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Like `found_in`, for keys that pick a small part of a large table: little else of it is shuffled."""
-    return found_in(screen(rows, keys, on), keys, on)
-
-
-def _key_hash(rows: DataFrame, on: Sequence[str]) -> str:
-    """SQL for a hash of the key in the types that it has in `rows`, so that both sides of a join agree."""
-    types = dict(rows.dtypes)
-    return f"xxhash64({', '.join(f'CAST(`{name}` AS {types[name]})' for name in on)})"
-
-
-def _ways_to_split(rows: DataFrame, on: Sequence[str]) -> Column | None:
-    """For a key, the number of partitions that its bucket of `rows` would fill; None if nothing needs salt."""
-    settings = rows.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    if partitions < int(settings.get(SALT_FROM_PARTITIONS_SETTING, str(SALT_FROM_PARTITIONS))):
-        return None
-    bucket = f"pmod({_key_hash(rows, on)}, {partitions * BUCKETS_PER_PARTITION})"
-    sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
-    total = sum(sizes.values())
-    hot = [f"{number}L, {ways}" for number, size in sizes.items() if (ways := size * partitions // total) > 1]
-    return F.expr(f"coalesce(try_element_at(map({', '.join(hot)}), {bucket}), 1)") if hot else None
+    """Like `found_in`, for keys that pick a small part of a stored table: little else of it is shuffled."""
+    return found_in(screen(rows, keys, on), keys, on, *hot_keys(rows, on))
+
+
+def _types(rows: DataFrame, on: Sequence[str]) -> tuple[str, ...]:
+    return tuple(map(dict(rows.dtypes).get, on))
+
+
+def _hash_as(on: Sequence[str], types: Sequence[str]) -> str:
+    """SQL for a hash of a key in given types, so that both sides of a join agree."""
+    return f"xxhash64({', '.join(f'CAST(`{name}` AS {kind})' for name, kind in zip(on, types))})"

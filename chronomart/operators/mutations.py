@@ -8,12 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.codes import is_true
-from chronomart.operators.joins import lookup
+from chronomart.operators.joins import hot_keys, lookup
 from chronomart.operators.sequence import position, sequence
 
 WAS_UPDATED = "was_updated"
-# On rows to be upserted: true where the row takes the place of a stored one, false where it is new.
-IS_STORED = "is_stored"
 
 
 def next_key(table: DataFrame, key: str) -> int:
@@ -30,23 +28,12 @@ def assign_keys(rows: DataFrame, key: str, first: int, order: Sequence[str]) ->
 def update_from(
     table: DataFrame, source: DataFrame, on: Sequence[str], guard: Column, assignments: Mapping[str, Column]
 ) -> DataFrame:
-    """Set columns on the rows that match `source` and pass `guard`, and flag them in `was_updated`.
+    """Set columns on the rows of a stored table that match `source` and pass `guard`; flag them in `was_updated`.
 
     `source` has one row per key, so the row count never changes. Its other columns must be named unlike
     the table's; the guard and the assignments may use both.
     """
-    matched = lookup(table, source.withColumn("_matched", F.lit(True)), on)
+    matched = lookup(table, source.withColumn("_matched", F.lit(True)), on, "left", *hot_keys(table, on))
     hit = is_true(F.col("_matched") & guard)
     updates = {name: F.when(hit, value).otherwise(F.col(name)) for name, value in assignments.items()}
     return matched.withColumns({**updates, WAS_UPDATED: hit}).select(*table.columns, WAS_UPDATED)
-
-
-def improvements(
-    stored: DataFrame, challengers: DataFrame, keys: Sequence[str], order: Sequence[str], greater_wins: bool
-) -> DataFrame:
-    """The challengers whose key is new or that beat its stored row by `order`. Both have one row per key."""
-    rank = F.struct(*order)
-    paired = lookup(challengers, stored.select(*keys, rank.alias("_holder")), keys)
-    holder = F.col("_holder")
-    wins = holder.isNull() | (rank > holder if greater_wins else rank < holder)
-    return paired.where(wins).select(*challengers.columns, holder.isNotNull().alias(IS_STORED))

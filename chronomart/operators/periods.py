@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronomart.functions.columns import all_present
-from chronomart.operators.joins import lookup
+from chronomart.operators.joins import HotKeys, lookup
 from chronomart.operators.sequence import running_count, sequence
 
 
@@ -107,10 +107,18 @@ def _ends(rows: DataFrame, value: str, period: Period, weight: Column) -> DataFr
     return dated.groupBy(value, period.end).agg(F.sum(weight).alias("_ends"))
 
 
-def count_ends_within(rows: DataFrame, value: str, period: Period, count: str) -> DataFrame:
+def count_ends_within(
+    rows: DataFrame,
+    value: str,
+    period: Period,
+    count: str,
+    by_start: HotKeys | None = None,
+    by_end: HotKeys | None = None,
+) -> DataFrame:
     """Count for each row the rows of its value that end within its period, itself included.
 
     The count is null below 2. It is the ends up to the period's last day less those before its first.
+    `by_start` and `by_end` profile the rows by their value and that date.
     """
     borders = F.expr(f"array(struct({period.start} AS day, 0 AS ends), struct({period.end} AS day, 1 AS ends))")
     days = (
@@ -126,20 +134,22 @@ def count_ends_within(rows: DataFrame, value: str, period: Period, count: str) -
     before = tally.where("so_far > ends").selectExpr(value, f"day AS {period.start}", "so_far - ends AS _before")
     through = tally.where("ends > 0").selectExpr(value, f"day AS {period.end}", "so_far AS _through")
     within = F.expr("_through - coalesce(_before, 0)")
+    started = lookup(rows, before, [value, period.start], hot=by_start)
     return (
-        lookup(lookup(rows, before, [value, period.start]), through, [value, period.end])
+        lookup(started, through, [value, period.end], hot=by_end)
         .withColumn(count, F.when(period.has_days & (within > 1), within))
         .drop("_before", "_through")
     )
 
 
 def flag_ends_within(
-    rows: DataFrame, among: DataFrame, value: str, period: Period, copies: str, flag: str
+    rows: DataFrame, among: DataFrame, value: str, period: Period, copies: str, flag: str, hot: HotKeys | None = None
 ) -> DataFrame:
     """Flag the rows for which `count_ends_within` over `among` would give a count.
 
     `among` must include `rows`, and each of its rows stands for `copies` equal ones. A period holds its own
     end, so only that date and the nearest earlier end need a look, which takes one join instead of two.
+    `hot` profiles the rows by their value and end.
     """
     earlier = F.lag(period.end).over(Window.partitionBy(value).orderBy(period.end))
     rivals = (
@@ -148,7 +158,7 @@ def flag_ends_within(
         .where("_rival IS NOT NULL")
     )
     is_shared = F.expr(f"coalesce(_rival >= {period.start}, false)")
-    return lookup(rows, rivals, [value, period.end]).withColumn(flag, is_shared).drop("_rival")
+    return lookup(rows, rivals, [value, period.end], hot=hot).withColumn(flag, is_shared).drop("_rival")
 
 
 def count_overlaps(holdings: DataFrame, value: str, owner: str, period: Period, count: str) -> DataFrame:

@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from chronomart.functions.columns import all_present
 from chronomart.functions.times import instant
 from chronomart.operators.cdc import DELETE, UPDATE, ChangeLog
-from chronomart.operators.joins import lookup, screen
-from chronomart.operators.mutations import IS_STORED
+from chronomart.operators.joins import HotKeys, hot_keys, lookup
 from chronomart.operators.sequence import following, sequence
 from chronomart.sources.scratch import materialize
 
 VALID_FROM = "valid_from_dttm"
 VALID_TO = "valid_to_dttm"
+# On a changed version: a struct with the end that it has in the stored history, or null if it is new.
+OLD_END = "old_end"
+# Under the literal rules: whether a later load may still close the version, or it is its key's last change.
+IS_LATEST = "is_latest"
 
 # The end of a version that is still in force.
 OPEN_END = datetime(2999, 12, 31, 23, 59, 59)
@@ -80,24 +83,17 @@ def chain_versions(rows: DataFrame, feed: Feed) -> DataFrame:
     return chained.rows.withColumn(VALID_TO, end).drop("_next")
 
 
-def reached_versions(history: DataFrame, staged: DataFrame, feed: Feed) -> DataFrame:
-    """The versions that staged rows may shorten or lead up to: each key's, from its earliest staged start on."""
-    reach = F.least(F.min(F.expr(feed.start)), instant(feed.open_end)).alias("_reach")
-    touched = lookup(screen(history, staged, feed.keys), staged.groupBy(*feed.keys).agg(reach), feed.keys, "inner")
-    return touched.where(f"{VALID_TO} IS NULL OR {VALID_TO} >= _reach").drop("_reach")
+def merge_gapless(neighbours: DataFrame, staged: DataFrame, feed: Feed) -> DataFrame:
+    """The versions that are new, or whose end moves, when a gapless history takes in distinct rows that it lacks.
 
-
-def merge_gapless(history: DataFrame | None, staged: DataFrame, feed: Feed) -> DataFrame:
-    """The versions to upsert so that a gapless history takes in `staged`: distinct rows that it lacks.
-
-    These are the new versions and the stored ones whose end moves, told apart by `is_stored`. Of the
-    history, only its `reached_versions` are needed.
+    `neighbours` are stored versions that have a key. They must include, for each staged row, those of its
+    key that do not end before it starts. Any others are harmless, since an end only ever moves earlier.
     """
-    rows = staged.withColumns({IS_STORED: F.lit(False), "_old_end": instant(None)})
-    if history is not None:
-        rows = rows.unionByName(history.selectExpr(*staged.columns, f"true AS {IS_STORED}", f"{VALID_TO} AS _old_end"))
-    changed = f"NOT {IS_STORED} OR {VALID_TO} IS DISTINCT FROM _old_end"
-    return chain_versions(rows, feed).where(changed).drop("_old_end")
+    stored = neighbours.select(*staged.columns, F.struct(VALID_TO).alias(OLD_END))
+    old_end = F.col(OLD_END)[VALID_TO]
+    was_open = old_end.eqNullSafe(instant(feed.open_end))
+    moves = (F.col(VALID_TO) < old_end) | (was_open & ~F.col(VALID_TO).eqNullSafe(old_end))
+    return chain_versions(staged.unionByName(stored, allowMissingColumns=True), feed).where(F.isnull(OLD_END) | moves)
 
 
 def open_versions(changes: DataFrame, log: ChangeLog) -> DataFrame:
@@ -109,33 +105,51 @@ def _closes(log: ChangeLog) -> Column:
     return F.col(log.operation).isin(UPDATE, DELETE)
 
 
-def merge_literal(history: DataFrame | None, staged: DataFrame, log: ChangeLog) -> DataFrame:
-    """The versions to upsert so that a history takes in `staged` under the literal rules.
+def merge_literal(latest: DataFrame | None, staged: DataFrame, log: ChangeLog) -> DataFrame:
+    """The `latest` stored versions and the staged ones after a load under the literal rules, with `IS_LATEST`.
 
     All stored versions that share a key's latest start end at its earliest staged update or delete,
     whatever their end was before.
     """
-    opened = open_versions(staged, log).withColumn(IS_STORED, F.lit(False))
-    if history is None:
-        return opened
-    closing = staged.where(_closes(log))
-    history = screen(history, closing, log.keys)
-    ends = closing.groupBy(*log.keys).agg(F.min(log.modified).alias(VALID_TO))
-    latest = history.groupBy(*log.keys).agg(F.max(VALID_FROM).alias(VALID_FROM))
-    closed = lookup(
-        history.select(*staged.columns, VALID_FROM),
-        latest.join(ends, list(log.keys)),
-        [*log.keys, VALID_FROM],
-        "inner",
+    versions = open_versions(staged, log).withColumn("_is_stored", F.lit(False))
+    if latest is not None:
+        versions = versions.union(latest.withColumn("_is_stored", F.lit(True)).select(*versions.columns))
+    is_closing = ~F.col("_is_stored") & _closes(log)
+    by_key = versions.groupBy(*log.keys).agg(
+        F.max(F.when(F.col("_is_stored"), F.col(VALID_FROM))).alias("_closed_start"),
+        F.bool_or(is_closing).alias("_closes"),
+        F.min(F.when(is_closing, F.col(log.modified))).alias("_end"),
+        *_latest_times(log),
+    )
+    is_closed = F.expr(f"_is_stored AND _closes AND {VALID_FROM} = _closed_start")
+    return lookup(versions, by_key, log.keys, "left", *hot_keys(versions, log.keys)).select(
+        *staged.columns,
+        VALID_FROM,
+        F.when(is_closed, F.col("_end")).otherwise(F.col(VALID_TO)).alias(VALID_TO),
+        _is_latest(log),
     )
-    return opened.unionByName(closed.withColumn(IS_STORED, F.lit(True)))
 
 
-def replay_literal(changes: DataFrame, log: ChangeLog, run: Column) -> DataFrame:
+def flag_latest(versions: DataFrame, changes: DataFrame, log: ChangeLog, hot: HotKeys) -> DataFrame:
+    """Add `IS_LATEST` to the literal versions of some changes."""
+    by_key = changes.groupBy(*log.keys).agg(*_latest_times(log))
+    return lookup(versions, by_key, log.keys, hot=hot).select(*versions.columns, _is_latest(log))
+
+
+def _latest_times(log: ChangeLog) -> list[Column]:
+    return [F.max(log.modified).alias("_last_modified"), F.max(F.expr(log.start)).alias("_last_start")]
+
+
+def _is_latest(log: ChangeLog) -> Column:
+    return F.expr(f"coalesce({log.modified} = _last_modified OR {log.start} = _last_start, false) AS {IS_LATEST}")
+
+
+def replay_literal(changes: DataFrame, log: ChangeLog, run: Column, hot: HotKeys | None = None) -> DataFrame:
     """The history that one `merge_literal` per value of `run` would build, computed in a single pass.
 
     A run closes the versions at the latest start among the key's earlier runs, and a later run that finds
     the same latest start overwrites that end. The window holds one row per run, however hot the key.
+    `hot` profiles the changes by key and modified time.
     """
     closes = _closes(log)
     runs = changes.groupBy(*log.keys, run.alias("_run")).agg(
@@ -150,7 +164,7 @@ def replay_literal(changes: DataFrame, log: ChangeLog, run: Column) -> DataFrame
         .groupBy(*log.keys, VALID_FROM)
         .agg(F.max("_run").alias("_run"), F.max_by("_end", "_run").alias("_end"))
     )
-    versions = lookup(open_versions(changes.distinct(), log), closings, [*log.keys, VALID_FROM])
+    versions = lookup(open_versions(changes.distinct(), log), closings, [*log.keys, VALID_FROM], hot=hot)
     end = F.when(run < F.col("_run"), F.col("_end")).otherwise(F.col(VALID_TO))
     return versions.withColumn(VALID_TO, end).drop("_run", "_end")
 

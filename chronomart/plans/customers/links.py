@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chronomart.operators.classifier import Classifier, held_out
 from chronomart.operators.graphs import follow_pointers
 from chronomart.operators.groups import greatest_per_key, repeated_keys
-from chronomart.operators.joins import flag_found, lookup
+from chronomart.operators.joins import flag_found, hot_keys, lookup
 from chronomart.plans.customers import model
 from chronomart.plans.customers.model import EFFECTIVE, MASTER, PARTY, VALUE
 from chronomart.sources.scratch import materialize
@@ -88,8 +88,9 @@ def candidate_pairs(contacts: DataFrame, parties: DataFrame) -> DataFrame:
     owners = held.groupBy(PARTY).agg(F.count("*").alias("value_count"))
     owners = flag_found(owners, model.master_parties(parties), [PARTY], "is_master")
     holder = F.struct(PARTY, "type", "since", "until", "value_count")
+    hot_values, hot_parties = hot_keys(held, [VALUE], [PARTY])
     by_value = (
-        lookup(lookup(held, personal, [VALUE], "inner"), owners, [PARTY], "inner")
+        lookup(lookup(held, personal, [VALUE], "inner", hot_values), owners, [PARTY], "inner", hot_parties)
         .groupBy(VALUE, "holders")
         .agg(
             F.collect_list(F.when(~F.col("is_master"), holder)).alias("parties"),
@@ -143,7 +144,8 @@ def suggest_links(
 
 def contact_master_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contact with its master customer key; an unlinked contact keeps its own."""
-    return model.with_master_keys(*read_tables(spark, data_dir, CONTACTS, LINKS))
+    contacts, links = read_tables(spark, data_dir, CONTACTS, LINKS)
+    return model.with_master_keys(contacts, links, *hot_keys(contacts, [PARTY]))
 
 
 def master_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:

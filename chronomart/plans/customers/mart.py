@@ -22,17 +22,22 @@ from chronomart.functions.codes import is_true, matches
 from chronomart.functions.columns import first_that_applies
 from chronomart.operators.election import elect_main
 from chronomart.operators.groups import bag_difference, sorted_copies
-from chronomart.operators.joins import fetch, lookup, screen
+from chronomart.operators.joins import HotKeys, fetch, found_in, hot_keys, lookup, missing_from, screen
 from chronomart.operators.periods import flag_ends_within
 from chronomart.plans.customers import model
 from chronomart.plans.customers.model import CUSTOMER, EFFECTIVE, LOAD_DATE, PARTY, RANKS, VALUE, Ranking
+from chronomart.plans.loading import hashed_range, key_range
 from chronomart.sources.scratch import materialize, short_lived_tables
-from chronomart.sources.tables import CONTACTS, LINKS, PARTIES, PARTY_TYPES, read_table, read_tables
-from chronomart.sources.warehouse import Warehouse
+from chronomart.sources.tables import CONTACTS, LINKS, PARTIES, PARTY_TYPES, read_table, read_tables, version_of
+from chronomart.sources.warehouse import Snapshot, Warehouse
 
 MART = "dfct_phone"
-# The ranked contacts of all parties, kept because companies' numbers count as duplicates too.
+# A refresh looks up whose a party's contacts are, the individuals' ranked contacts by customer, and all
+# parties' contacts by number, because companies' numbers count as duplicates too.
+OWNERS = "phone_owners"
 CANDIDATES = "phone_candidates"
+HOLDINGS = "phone_holdings"
+DELIVERIES = "phone_mart_deliveries"
 MART_CHANGES = "dfct_phone_changes"
 
 # The refresh query builds its first mart from the contacts that start before this date.
@@ -42,6 +47,15 @@ EARLIER_LOAD_DATE = date(2022, 5, 5)
 # The rules leave ties, which these columns settle, ascending with nulls last.
 _TIE_BREAKS = (VALUE, EFFECTIVE.end, "contact_type_cd", "trust_system_flg")
 _BALLOT = (*RANKS, *(term for name in _TIE_BREAKS for term in (f"{name} IS NULL", name)))
+_MART_ORDER = (CUSTOMER, "business_start_dt")
+
+# A rebuild deals the holdings into partitions of about this many contacts, but into no more than so many.
+_CONTACTS_PER_PARTITION = 2**15
+_MOST_HOLDING_PARTITIONS = 4096
+
+
+class StaleMart(ValueError):
+    """The stored mart was built from other master data or settings, so it must be rebuilt instead of refreshed."""
 
 
 @dataclass(frozen=True)
@@ -63,66 +77,81 @@ class PhoneMart:
 
     def rebuild(self, warehouse: Warehouse, contacts: DataFrame) -> DataFrame:
         """Replace the stored mart, sorted by customer and start date, and return it."""
-        with warehouse.transaction() as tables:
-            tables.replace(CANDIDATES, self._candidates(contacts))
-            candidates = tables.read(CANDIDATES)
-            tables.replace(MART, self._mart_rows(candidates, candidates))
-            tables.set_mark(MART, {"settings": self._settings, "deliveries": []})
+        by_party, by_end = hot_keys(contacts, [PARTY], [VALUE, EFFECTIVE.end])
+        by_number = hashed_range(VALUE, min(by_party.rows // _CONTACTS_PER_PARTITION + 1, _MOST_HOLDING_PARTITIONS))
+        with warehouse.transaction() as tables, short_lived_tables():
+            owners = model.owners(self.links, model.population(self.parties, self.types, self.load_date))
+            tables.replace(OWNERS, owners, key_range(owners, PARTY))
+            candidates, holdings = self._ranked(contacts, tables.read(OWNERS), by_party)
+            by_customer = key_range(candidates, CUSTOMER)
+            tables.replace(CANDIDATES, candidates, by_customer)
+            tables.replace(HOLDINGS, holdings, by_number)
+            tables.replace(MART, self._mart_rows(candidates, holdings, by_end), by_customer, _MART_ORDER)
+            tables.truncate(DELIVERIES)
+            tables.set_mark(MART, self._basis())
         return tables.read(MART)
 
     def refresh(self, warehouse: Warehouse, arrivals: DataFrame, delivery: str) -> DataFrame:
         """Take new contacts into the stored mart, and return the rows whose number of copies changed.
 
         Only two kinds of customer are rebuilt: those with a new contact, and those with a so far unshared
-        row on a number that arrives. Contacts have no id and their repeats count, so it is the name of the
-        `delivery` that keeps it from being taken in twice.
+        row on a number that arrives. Only the partitions of these customers and of their numbers are read.
+        Contacts have no id and their repeats count, so it is the name of the `delivery` that keeps it from
+        being taken in twice. Changed master data or settings are refused.
         """
         with warehouse.transaction() as tables, short_lived_tables():
-            mart, progress = tables.read(MART), tables.mark(MART)
-            if progress["settings"] != self._settings:
-                raise ValueError(f"The stored mart was built for {progress['settings']}; rebuild it instead")
-            if delivery in progress["deliveries"]:
-                return bag_difference(mart.limit(0), mart.limit(0))
-
-            new = materialize(self._candidates(arrivals))
-            tables.append(CANDIDATES, new)
-            candidates = tables.read(CANDIDATES)
-            numbers = new.select(F.col(VALUE).alias("phone_num"))
-            holders = tables.read(MART, narrow=lambda rows: fetch(rows, numbers, ["phone_num"]))
-            neighbours = holders.where("NOT duplication_flg")
-            affected = materialize(new.select(CUSTOMER).union(neighbours.select(CUSTOMER)).dropna().distinct())
-            theirs = materialize(fetch(candidates, affected, [CUSTOMER]))
-            rebuilt = materialize(self._mart_rows(theirs, screen(candidates, theirs, [VALUE])))
-
-            outdated = tables.read(MART, narrow=lambda rows: fetch(rows, affected, [CUSTOMER]))
-            tables.replace(MART_CHANGES, bag_difference(outdated, rebuilt))
-            tables.delete(MART, affected)
-            tables.append(MART, rebuilt)
-            tables.set_mark(MART, {**progress, "deliveries": [*progress["deliveries"], delivery]})
+            no_rows, built_from = tables.read(MART, partitions=()), tables.mark(MART)
+            if changed := [name for name, value in self._basis().items() if built_from[name] != value]:
+                raise StaleMart(f"The stored mart was built from other {' and '.join(changed)}; rebuild it instead")
+            name = warehouse.spark.range(1).select(F.lit(delivery).alias("delivery"))
+            if not tables.append(DELIVERIES, name.subtract(tables.read(DELIVERIES, like=name))):
+                return bag_difference(no_rows, no_rows)
+
+            owners = tables.read(OWNERS, partitions=tables.partitions_for(OWNERS, arrivals))
+            candidates, holdings = self._ranked(arrivals, owners, *hot_keys(arrivals, [PARTY]))
+            held = materialize(_stored_for(tables, HOLDINGS, holdings.select(VALUE)))
+            [by_end] = hot_keys(held, [VALUE, EFFECTIVE.end])
+            alone = flag_ends_within(held, held, VALUE, EFFECTIVE, "copies", "is_shared", by_end).where("NOT is_shared")
+            affected = materialize(candidates.select(CUSTOMER).union(alone.select(CUSTOMER)).dropna().distinct())
+            tables.append(CANDIDATES, candidates)
+            tables.append(HOLDINGS, holdings)
+
+            theirs = materialize(_stored_for(tables, CANDIDATES, affected))
+            same_numbers = tables.read(HOLDINGS, partitions=tables.partitions_for(HOLDINGS, theirs))
+            [by_end] = hot_keys(theirs, [VALUE, EFFECTIVE.end])
+            rebuilt = materialize(self._mart_rows(theirs, screen(same_numbers, theirs, [VALUE]), by_end))
+
+            touched = tables.partitions_for(MART, affected)
+            stored = tables.read(MART, partitions=touched)
+            [hot] = hot_keys(stored, [CUSTOMER])
+            tables.replace(MART_CHANGES, bag_difference(found_in(stored, affected, [CUSTOMER], hot), rebuilt))
+            refreshed = missing_from(stored, affected, [CUSTOMER], hot).unionByName(rebuilt)
+            tables.rewrite(MART, touched, refreshed.orderBy(*_MART_ORDER), _MART_ORDER)
         return tables.read(MART_CHANGES)
 
-    @property
-    def _settings(self) -> str:
-        return f"{self.load_date} with {self.ranking}"
+    def _basis(self) -> dict[str, str]:
+        master_data = {"links": self.links, "parties": self.parties, "party types": self.types}
+        versions = {name: version_of(rows) for name, rows in master_data.items()}
+        return {**versions, "settings": f"{self.load_date} with {self.ranking}"}
 
-    def _candidates(self, contacts: DataFrame) -> DataFrame:
-        """The ranked contacts by customer, with equal rows folded into a count of `copies`.
+    def _ranked(self, contacts: DataFrame, owners: DataFrame, by_party: HotKeys) -> tuple[DataFrame, DataFrame]:
+        """The `CANDIDATES` and the `HOLDINGS` among some contacts, with equal rows folded into `copies`.
 
-        `version_count` is null unless the customer is an individual on the load date.
+        A holding names its customer only if that is an individual on the load date.
         """
-        individuals = model.population(self.parties, self.types, self.load_date)
-        owned = lookup(model.with_customers(contacts, self.links), individuals, [CUSTOMER])
-        return (
-            model.with_ranks(owned, self.ranking)
+        ranked = materialize(
+            model.with_ranks(lookup(contacts, owners, [PARTY], hot=by_party), self.ranking)
             .groupBy(CUSTOMER, "version_count", EFFECTIVE.start, *RANKS, *_TIE_BREAKS)
-            .agg(F.sum("link_count").alias("copies"))
+            .agg(F.expr("sum(coalesce(link_count, 1)) AS copies"))
         )
-
-    def _mart_rows(self, candidates: DataFrame, same_numbers: DataFrame) -> DataFrame:
-        """The mart rows for all candidates of some customers, given at least all that hold their numbers."""
-        kept = candidates.where("version_count IS NOT NULL")
-        flagged = flag_ends_within(kept, same_numbers, VALUE, EFFECTIVE, "copies", "duplication_flg")
-        elected = elect_main(flagged, [CUSTOMER], _BALLOT, preferred=~F.col("duplication_flg"), profile=kept)
+        is_individual = F.isnotnull("version_count")
+        holder = F.when(is_individual, F.col(CUSTOMER)).alias(CUSTOMER)
+        return ranked.where(is_individual), ranked.select(VALUE, EFFECTIVE.start, EFFECTIVE.end, "copies", holder)
+
+    def _mart_rows(self, candidates: DataFrame, holdings: DataFrame, by_end: HotKeys) -> DataFrame:
+        """The mart rows for all candidates of some customers, given at least all holdings of their numbers."""
+        flagged = flag_ends_within(candidates, holdings, VALUE, EFFECTIVE, "copies", "duplication_flg", by_end)
+        elected = elect_main(flagged, [CUSTOMER], _BALLOT, preferred=~F.col("duplication_flg"), profile=candidates)
         # The first of a winner's copies is the main one, and it appears once per version of the customer.
         counted = elected.withColumn("copies", F.expr("copies * version_count"))
         is_main_copy = F.expr("copy_no <= version_count")
@@ -142,6 +171,11 @@ class PhoneMart:
         )
 
 
+def _stored_for(tables: Snapshot, table: str, keys: DataFrame) -> DataFrame:
+    """The rows of a table with these values of the column by which it is partitioned."""
+    return fetch(tables.read(table, partitions=tables.partitions_for(table, keys)), keys, keys.columns)
+
+
 def load_date_delta(
     contacts: DataFrame, links: DataFrame, parties: DataFrame, types: DataFrame, before: date, after: date
 ) -> DataFrame:

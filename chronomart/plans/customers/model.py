@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.codes import is_true, listed_or, matches, priority
-from chronomart.operators.joins import lookup
+from chronomart.operators.joins import HotKeys, hot_keys, lookup, missing_from
 from chronomart.operators.periods import Period, join_as_of
 
 PARTY = "counterparty_rk"
@@ -85,25 +85,25 @@ def master_links(links: DataFrame) -> DataFrame:
     return links.where(f"src_cd = '{MASTER_SOURCE}' AND {PARTY} IS NOT NULL").select(PARTY, MASTER)
 
 
-def with_master_keys(rows: DataFrame, links: DataFrame) -> DataFrame:
+def with_master_keys(rows: DataFrame, links: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """One row per master link of a row's party, or one if it has none, with its customer and `is_linked`."""
-    linked = lookup(rows, master_links(links).withColumn("is_linked", F.lit(True)), [PARTY])
+    linked = lookup(rows, master_links(links).withColumn("is_linked", F.lit(True)), [PARTY], hot=hot)
     return linked.selectExpr(
         f"coalesce({MASTER}, {PARTY}) AS {CUSTOMER}", "is_linked IS NOT NULL AS is_linked", *rows.columns
     )
 
 
-def with_customers(rows: DataFrame, links: DataFrame) -> DataFrame:
+def with_customers(rows: DataFrame, links: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Like `with_master_keys`, but repeated links are counted in `link_count` instead of repeating the row."""
     counted = master_links(links).groupBy(PARTY, MASTER).agg(F.count("*").alias("link_count"))
-    return lookup(rows, counted, [PARTY]).selectExpr(
+    return lookup(rows, counted, [PARTY], hot=hot).selectExpr(
         f"coalesce({MASTER}, {PARTY}) AS {CUSTOMER}", "coalesce(link_count, 1) AS link_count", *rows.columns
     )
 
 
 def customer_contacts(contacts: DataFrame, links: DataFrame) -> DataFrame:
-    """The contacts that have a customer, once for each of their customers."""
-    return with_customers(contacts, links).where(f"{CUSTOMER} IS NOT NULL")
+    """The stored contacts that have a customer, once for each of their customers."""
+    return with_customers(contacts, links, *hot_keys(contacts, [PARTY])).where(f"{CUSTOMER} IS NOT NULL")
 
 
 def master_parties(parties: DataFrame) -> DataFrame:
@@ -125,3 +125,11 @@ def population(parties: DataFrame, types: DataFrame, day: date) -> DataFrame:
     """One row per customer who is an individual on a day, with the `version_count` that makes them one."""
     individuals = active_individuals(parties, types, day).where(f"{PARTY} IS NOT NULL")
     return individuals.groupBy(F.col(PARTY).alias(CUSTOMER)).agg(F.count("*").alias("version_count"))
+
+
+def owners(links: DataFrame, individuals: DataFrame) -> DataFrame:
+    """For each party that is linked or in a `population`, its customers, with `link_count` and `version_count`."""
+    customer = F.coalesce(MASTER, PARTY).alias(CUSTOMER)
+    linked = master_links(links).groupBy(PARTY, customer).agg(F.count("*").alias("link_count"))
+    own_masters = individuals.selectExpr(f"{CUSTOMER} AS {PARTY}", "1L AS link_count", "*")
+    return lookup(linked, individuals, [CUSTOMER]).unionByName(missing_from(own_masters, linked, [PARTY]))

@@ -35,10 +35,10 @@ def resolved(contacts: str = "counterparty_contact") -> str:
                ON party = c.counterparty_rk)"""
 
 
-def ranks(code: str = "lower", unlisted: int = 9) -> str:
+def ranks(code: str = "lower", unlisted: int = 9, quality: str = "lower") -> str:
     """The five ranks of the election as a list, in which lower is better."""
     return f"""[
-        if(trust_system_flg, 0, 1), if(contains(lower(contact_quality_code), 'good'), 0, 1),
+        if(trust_system_flg, 0, 1), if(contains({quality}(contact_quality_code), 'good'), 0, 1),
         coalesce(list_position({SOURCES}, {code}(src_cd)), {unlisted}),
         coalesce(list_position({PHONE_TYPES}, {code}(contact_type_cd)), {unlisted}),
         coalesce(DATE '9999-12-31' - effective_from_date, 99999999)]"""

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronomart.operators.graphs import connected_components
-from chronomart.operators.joins import lookup
+from chronomart.operators.joins import hot_keys, lookup
 from chronomart.operators.periods import count_ends_within, count_overlaps, merge_periods
 from chronomart.plans.customers import model
-from chronomart.plans.customers.model import CUSTOMER, EFFECTIVE, LOAD_DATE, VALUE
+from chronomart.plans.customers.model import CUSTOMER, EFFECTIVE, LOAD_DATE, PARTY, VALUE
 from chronomart.sources.scratch import materialize
 from chronomart.sources.tables import CONTACTS, LINKS, read_tables
 
@@ -76,7 +76,8 @@ def clusters(contacts: DataFrame, links: DataFrame, max_holders: int = model.MAX
         .agg(F.count("*").alias("holders"), F.min(CUSTOMER).alias("first_holder"))
         .where(F.col("holders").between(2, max_holders))
     )
-    edges = lookup(held, personal, [VALUE], "inner").selectExpr(f"{CUSTOMER} AS a", "first_holder AS b")
+    shared = lookup(held, personal, [VALUE], "inner", *hot_keys(held, [VALUE]))
+    edges = shared.selectExpr(f"{CUSTOMER} AS a", "first_holder AS b")
     members = materialize(connected_components(edges.where("a != b")).toDF(CUSTOMER, "component"))
     totals = members.groupBy("component").agg(F.min(CUSTOMER).alias("smallest"), F.count("*").alias("size"))
     return (
@@ -89,9 +90,11 @@ def clusters(contacts: DataFrame, links: DataFrame, max_holders: int = model.MAX
 
 def contact_duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every contact, how many contacts with its number end within its period; null below two."""
-    resolved = model.with_master_keys(*read_tables(spark, data_dir, CONTACTS, LINKS))
-    rows = resolved.select(CUSTOMER, VALUE, EFFECTIVE.start, EFFECTIVE.end)
-    return count_ends_within(rows, VALUE, EFFECTIVE, "duplicate_count")
+    contacts, links = read_tables(spark, data_dir, CONTACTS, LINKS)
+    by_party, *by_date = hot_keys(contacts, [PARTY], [VALUE, EFFECTIVE.start], [VALUE, EFFECTIVE.end])
+    resolved = model.with_master_keys(contacts, links, by_party)
+    rows = materialize(resolved.select(CUSTOMER, VALUE, EFFECTIVE.start, EFFECTIVE.end))
+    return count_ends_within(rows, VALUE, EFFECTIVE, "duplicate_count", *by_date)
 
 
 def contact_overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,88 +1,81 @@
-"""The steps that all incremental loads share: finding the rows that a table lacks, and merging them in."""
+"""What incremental jobs share: how their tables are partitioned, and writing only the partitions that change."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.functions.columns import all_present
-from chronomart.functions.dates import falls_on
-from chronomart.operators import cdc, scd2
-from chronomart.operators.constraints import require_filled
+from chronomart.operators import cdc
 from chronomart.operators.groups import greatest_per_key, least_per_key
-from chronomart.operators.joins import screen
-from chronomart.operators.mutations import IS_STORED, improvements
-from chronomart.sources.scratch import materialize, materialize_measured, short_lived_tables
-from chronomart.sources.warehouse import Snapshot, Transaction
+from chronomart.operators.joins import null_safe_join
+from chronomart.sources.warehouse import Transaction
 
+KEYS_PER_RANGE_SETTING = "spark.chronomart.keysPerRange"
+KEYS_PER_RANGE = 2**15
+# Ranges are numbered round and round, which bounds the partitions of a table whatever its keys are.
+RANGES = 1024
+# Keys that are not whole numbers have no useful order, and are hashed into this many partitions.
+HASHED_RANGES_SETTING = "spark.chronomart.hashedRanges"
+HASHED_RANGES = 16
 
-def note_days(tables: Transaction, table: str, rows: DataFrame, time: str, required: Sequence[str] = ()) -> list[date]:
-    """Note that this transaction loads `rows` into a table, and return the days on which they may hold news.
 
-    Each day of `time` is noted with its number of rows and their checksum. A day that an earlier load
-    noted with the same two figures is in the table already. A null in `time` or `required` is refused.
-    """
-    required = sorted({time, *required})
-    # The hash function skips nulls, so it is also told where they are.
-    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(19,0)")
-    by_day = rows.groupBy(F.col(time).cast("date").alias("day")).agg(
-        F.concat_ws(":", F.count("*"), F.sum(row_hash)).alias("figures"),
-        F.bool_and(all_present(required)).alias("is_filled"),
-    )
-    days = by_day.collect()
-    if not all(day.is_filled for day in days):
-        require_filled(rows, required)
+def key_range(rows: DataFrame, key: str) -> str:
+    """SQL for the range of keys that a row lies in. Ids are given out in order, so new ones share few ranges."""
+    settings = rows.sparkSession.conf
+    if dict(rows.dtypes)[key] in ("tinyint", "smallint", "int", "bigint"):
+        return f"pmod(`{key}` div {int(settings.get(KEYS_PER_RANGE_SETTING, str(KEYS_PER_RANGE)))}, {RANGES})"
+    return hashed_range(key, int(settings.get(HASHED_RANGES_SETTING, str(HASHED_RANGES))))
 
-    tables.date_by(table, time)
-    loaded = (tables.has(table) and tables.mark(_days_mark(table))) or {}
-    tables.set_mark(_days_mark(table), loaded | {day.isoformat(): figures for day, figures, _ in days})
-    return [day for day, figures, _ in days if loaded.get(day.isoformat()) != figures]
 
+def hashed_range(key: str, ranges: int) -> str:
+    return f"pmod(xxhash64(`{key}`), {ranges})"
 
-def forget_days(tables: Transaction, table: str) -> None:
-    """Make the next load of a table compare all its days again."""
-    tables.set_mark(_days_mark(table), {})
 
+def month_number(time: str) -> str:
+    """SQL for the month of a time as the number yyyymm, or 0 for null."""
+    return f"coalesce(year({time}) * 100 + month({time}), 0)"
 
-def take_unseen(tables: Transaction, table: str, rows: DataFrame, time: str, required: Sequence[str] = ()) -> DataFrame:
-    """The distinct rows that a table lacks. The caller must add them to it in the same transaction.
 
-    Copies of a row fall on the same day, so only the days with news are shuffled and compared, however
-    long the input and the table have grown and however old those days are.
-    """
-    days = note_days(tables, table, rows, time, required)
-    return cdc.unseen(rows.where(falls_on(time, days)), tables.as_added(table, like=rows, days=days))
+def append_new(tables: Transaction, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Append rows to a table, and return them as stored."""
+    before = tables.state.writes
+    tables.append(table, rows, partition_by)
+    return tables.read_since(table, before)
 
 
-def gapless_upserts(tables: Snapshot, table: str, staged: DataFrame, feed: scd2.Feed) -> DataFrame:
-    """The versions to upsert so that a stored gapless history takes in rows that it lacks."""
-    if not tables.has(table):
-        return scd2.merge_gapless(None, staged, feed)
-    tails = tables.read(table, narrow=lambda history: scd2.reached_versions(history, staged, feed))
-    return scd2.merge_gapless(materialize(tails.select(*staged.columns, scd2.VALID_TO)), staged, feed)
+def append_unseen_rows(tables: Transaction, table: str, rows: DataFrame, partition_by: str) -> DataFrame:
+    """Append the distinct rows that a table lacks, and return them. Only their own partitions are compared."""
+    known = tables.read(table, like=rows, partitions=tables.partitions_for(table, rows))
+    return append_new(tables, table, cdc.unseen(rows, known), partition_by)
 
 
-def merge_feed(tables: Transaction, table: str, rows: DataFrame, feed: scd2.Feed) -> int:
-    """Merge the rows that a gapless history table lacks into it, and count them."""
-    with short_lived_tables():
-        unseen = take_unseen(tables, table, rows.select(*feed.columns), feed.recorded)
-        staged, counts = materialize_measured(unseen, new=F.count("*"))
-        if counts["new"] or not tables.has(table):
-            tables.upsert(table, gapless_upserts(tables, table, staged, feed), feed.columns, IS_STORED)
-    return counts["new"]
+def replace_keys(tables: Transaction, table: str, keys: DataFrame, rows: DataFrame, partition_by: str) -> None:
+    """Put `rows` in the place of those that equal a row of `keys` on its columns; nulls are equal."""
+    if partitions := tables.partitions_for(table, keys):
+        others = null_safe_join(tables.read(table, partitions=partitions), keys, keys.columns, "left_anti")
+        tables.rewrite(table, partitions, others.unionByName(rows))
+    else:
+        tables.append(table, rows, partition_by)
 
 
 def keep_best(
     tables: Transaction, table: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], greater_wins: bool
-) -> int:
-    """Keep in a table the `order` columns of each key's best row so far. Returns the number of new winners."""
-    best = (greatest_per_key if greater_wins else least_per_key)(rows, keys, order)
-    holders = tables.read(table, like=best, narrow=lambda stored: screen(stored, rows, keys))
-    return tables.upsert(table, improvements(holders, best, keys, order, greater_wins), keys, IS_STORED)
-
-
-def _days_mark(table: str) -> str:
-    return f"loaded_days:{table}"
+) -> None:
+    """Keep in a table the `order` columns of each key's best row so far."""
+    rows, best = rows.select(*keys, *order), greatest_per_key if greater_wins else least_per_key
+    if partitions := tables.partitions_for(table, rows):
+        tables.rewrite(table, partitions, best(rows.union(tables.read(table, partitions=partitions)), keys, order))
+    else:
+        tables.append(table, best(rows, keys, order), key_range(rows, keys[0]))
+
+
+def add_up(tables: Transaction, table: str, rows: DataFrame, key: str, partition_by: str) -> None:
+    """Add the other columns of `rows` to the totals that a table keeps for each `key`."""
+    totals = [F.sum(name).alias(name) for name in rows.columns if name != key]
+    if partitions := tables.partitions_for(table, rows):
+        both = rows.unionByName(tables.read(table, partitions=partitions))
+        tables.rewrite(table, partitions, both.groupBy(key).agg(*totals))
+    else:
+        tables.append(table, rows.groupBy(key).agg(*totals), partition_by)

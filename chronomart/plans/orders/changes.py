@@ -13,7 +13,7 @@ from chronomart.functions.fingerprint import is_drawn
 from chronomart.functions.times import instant
 from chronomart.operators import cdc
 from chronomart.operators.groups import latest_with_ties
-from chronomart.operators.joins import found_in
+from chronomart.operators.joins import found_in, hot_keys
 from chronomart.operators.mutations import WAS_UPDATED, update_from
 from chronomart.plans.orders.edits import warehouse_with_orders
 from chronomart.plans.orders.model import EXTRACT_TIME, LIFE, ORDER_LOG, read_log
@@ -64,16 +64,14 @@ def refresh_orders(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
 
 def write_net_changes(warehouse: Warehouse, changes: DataFrame, days: Sequence[date] | None = None) -> int:
     """Write one net change per order and day, in folders by day. With `days`, other days are left alone."""
-    day = F.col(ORDER_LOG.captured).cast("date")
+    capture_date = F.col(ORDER_LOG.captured).cast("date").alias("capture_date")
     if days is not None:
         changes = changes.where(falls_on(ORDER_LOG.captured, days))
-    net = cdc.net_changes(changes, ORDER_LOG, day.alias("capture_date")).hint("rebalance", "capture_date")
+    net = cdc.net_changes(changes, ORDER_LOG, capture_date)
     with warehouse.transaction() as tables:
         if days is None or not tables.has(NET_CHANGES):
-            return tables.replace(NET_CHANGES, net, partition_by=["capture_date"])
-        listed = F.explode(F.lit(list(days)).cast("array<date>")).alias("capture_date")
-        tables.delete(NET_CHANGES, warehouse.spark.range(1).select(listed))
-        return tables.append(NET_CHANGES, net)
+            return tables.replace(NET_CHANGES, net, partition_by="capture_date")
+        return tables.rewrite(NET_CHANGES, {day.isoformat() for day in days}, net)
 
 
 def write_sample(
@@ -125,7 +123,8 @@ def order_key_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """All log rows of the orders that a queued update or delete would touch."""
     pending = read_table(spark, data_dir, REQUESTS).where("action_cd IN ('update', 'delete')")
-    return found_in(read_log(spark, data_dir), pending, ORDER_LOG.keys)
+    changes = read_log(spark, data_dir)
+    return found_in(changes, pending, ORDER_LOG.keys, *hot_keys(changes, ORDER_LOG.keys))
 
 
 def order_latest_changes(spark: SparkSession, data_dir: str) -> DataFrame:

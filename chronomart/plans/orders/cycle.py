@@ -6,14 +6,15 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronomart.functions.times import instant, seconds_between
+from chronomart.functions.times import seconds_between
 from chronomart.operators import cdc
 from chronomart.plans.orders.edits import apply_requests, warehouse_with_orders
-from chronomart.plans.orders.history import HISTORY, Rules, load_history, presented
+from chronomart.plans.orders.history import HISTORY, Rules, latest_capture, load_history, load_stored_log, presented
 from chronomart.plans.orders.model import (
     EXTRACT_TIME,
     ORDER_LOG,
@@ -24,6 +25,7 @@ from chronomart.plans.orders.model import (
     order_state,
     read_log,
 )
+from chronomart.plans.versions import latest_versions
 from chronomart.sources.tables import CHANGES, REQUESTS, read_table
 from chronomart.sources.warehouse import Warehouse
 
@@ -51,10 +53,11 @@ def run_cycle(
     """Insert, update, delete, stage, load and report, in that order, while other writers are kept out.
 
     A failed step stops those after it. Running the cycle again finishes the work and repeats none of it.
+    A cycle reads the log's new folders and the partitions that these reach; one without news reads neither.
     """
     with warehouse.exclusive():
         inserted, updated, deleted = (step.rows for step in apply_requests(warehouse, requests, times))
-        versions = load_history(warehouse, warehouse.read(CHANGES), rules)
+        versions = load_stored_log(warehouse, CHANGES, rules)
         publish_report(warehouse)
     report = CycleReport(inserted, updated, deleted, versions)
     logger.info("%s", report)
@@ -62,18 +65,23 @@ def run_cycle(
 
 
 def publish_report(warehouse: Warehouse) -> DataFrame:
-    """Replace the report table from the stored history."""
-    return warehouse.publish(REPORT, state_report(warehouse.snapshot().as_added(HISTORY)))
+    """Replace the report table from the history's latest versions, unless it was made from the same folders."""
+    with warehouse.transaction() as tables:
+        source = {"history": sha256(" ".join(tables.folders(HISTORY)).encode()).hexdigest()}
+        if tables.notes(REPORT) != source:
+            as_of = F.lit(latest_capture(tables)).cast("timestamp_ntz")
+            tables.replace(REPORT, state_report(latest_versions(tables, HISTORY), as_of))
+            tables.note(REPORT, source)
+    return tables.read(REPORT)
 
 
-def state_report(history: DataFrame) -> DataFrame:
-    """Where the orders stand as of the latest capture: one row per state that any order is in.
+def state_report(history: DataFrame, as_of: Column) -> DataFrame:
+    """Where the orders stand `as_of` the latest capture: one row per state that any order is in.
 
     It counts the orders, those changed within the last day and the stalled ones, and gives their mean time
     without a change and the oldest creation time. An order's state is that of its last change, so the
     report holds under either set of history rules.
     """
-    as_of = instant(history.agg(F.max(ORDER_LOG.captured)).first()[0])
     since = F.col(cdc.START)
     is_stalled = F.col("state").isin(*UNFINISHED_STATUSES) & (since + F.lit(STALL_AFTER) < as_of)
     is_fresh = F.col(ORDER_LOG.captured) + F.lit(timedelta(days=1)) > as_of

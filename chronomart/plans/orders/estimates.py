@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chronomart.functions import dates
@@ -14,9 +14,10 @@ from chronomart.functions.columns import all_present
 from chronomart.operators import cdc
 from chronomart.operators.calendar import date_series, date_span
 from chronomart.operators.classifier import Classifier, Quality, held_out
+from chronomart.plans.loading import replace_keys
 from chronomart.plans.orders.model import DELETED, LIFE, ORDER_LOG, read_log
 from chronomart.plans.orders.states import moves
-from chronomart.sources.scratch import materialize, short_lived_tables
+from chronomart.sources.scratch import materialize, materialize_measured, short_lived_tables
 from chronomart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -31,9 +32,10 @@ SKETCH_BITS = 14
 TRAILING_DAYS = 30
 
 FORECAST_DAYS = 28
-# The trend is fitted to this many recent days; a shorter past gives a level only.
-TREND_DAYS = 112
-MIN_TREND_DAYS = 56
+# Every past day counts, half as much for each eight weeks of its age.
+HALF_LIFE_DAYS = 56
+# The slope is drawn towards zero as if this many more days had shown none, which tames that of a short past.
+FLAT_DAYS = 28
 
 _HOURS_TO_FIRST_STEP = "bigint(first_step.update_dttm - create_dttm) / 3600"
 CANCELLATION = Classifier(
@@ -67,8 +69,10 @@ def daily_sketches(changes: DataFrame) -> DataFrame:
 
 def update_sketches(warehouse: Warehouse, changes: DataFrame) -> int:
     """Store the sketches of some whole days of the log, and count them. Other days keep theirs."""
-    with warehouse.transaction() as tables:
-        return tables.upsert(DAILY_SKETCHES, daily_sketches(changes), ["capture_date"])
+    with warehouse.transaction() as tables, short_lived_tables():
+        sketches, counts = materialize_measured(daily_sketches(changes), days=F.count("*"))
+        replace_keys(tables, DAILY_SKETCHES, sketches.select("capture_date"), sketches, "year(capture_date)")
+    return counts["days"]
 
 
 def active_orders(sketches: DataFrame) -> DataFrame:
@@ -138,8 +142,8 @@ def daily_volumes(changes: DataFrame) -> DataFrame:
 def forecast_volumes(volumes: DataFrame, first_day: date, first_ahead: date) -> DataFrame:
     """Forecast four weeks of daily volumes from `first_ahead` on, using only the days before it.
 
-    The model is a straight line through the recent past, times a factor for the day of the week. Each row
-    also has its `actual_count`, 0 if none is known, and as `baseline_count` the operation's past mean.
+    The model is a straight line through all those days, weighted by age, times a factor for the day of the
+    week. Each row also has its `actual_count`, 0 if none is known, and as `baseline_count` the past mean.
     """
     days = (
         date_series(volumes.sparkSession, min(first_day, first_ahead), first_ahead + timedelta(FORECAST_DAYS - 1))
@@ -150,17 +154,21 @@ def forecast_volumes(volumes: DataFrame, first_day: date, first_ahead: date) ->
         .withColumn("day", F.datediff("capture_date", F.lit(first_ahead)))
     )
     day, count = F.col("day"), F.col("actual_count")
-    is_recent = day.between(-TREND_DAYS, -1)
-    recent = F.when(is_recent, count)
     operation = Window.partitionBy("operation_cd")
     weekday = Window.partitionBy("operation_cd", F.weekday("capture_date"))
-    level = F.avg(recent).over(operation)
-    days = days.withColumns({"level": level, "factor": F.try_divide(F.avg(recent).over(weekday), level)})
 
-    slope = F.lit(0)
-    if (first_ahead - first_day).days >= MIN_TREND_DAYS:
-        slope = F.coalesce(F.regr_slope(F.try_divide(recent, "factor"), day).over(operation), slope)
-    trend = F.col("level") + slope * (day - F.avg(F.when(is_recent, day)).over(operation))
+    def total(value: Column, over: WindowSpec = operation) -> Column:
+        return F.sum(F.when(day < 0, value * 0.5 ** (-day / HALF_LIFE_DAYS))).over(over)
+
+    def mean(value: Column, over: WindowSpec = operation) -> Column:
+        return total(value, over) / total(F.lit(1), over)
+
+    days = days.withColumns(
+        {"level": mean(count), "factor": F.try_divide(mean(count, weekday), mean(count)), "ahead": day - mean(day)}
+    )
+    ahead, surplus = F.col("ahead"), F.try_divide(count, "factor") - F.col("level")
+    slope = total(ahead * surplus) / (total(ahead * ahead) + FLAT_DAYS**3 / 12)
+    trend = F.col("level") + slope * ahead
     return (
         days.withColumns(
             {

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from chronomart.functions.columns import all_present
 from chronomart.functions.times import instant, load_stamp
 from chronomart.operators import cdc, scd2
-from chronomart.operators.mutations import IS_STORED
+from chronomart.operators.joins import flag_found
 from chronomart.operators.scd2 import OPEN_END, VALID_FROM, VALID_TO
 from chronomart.operators.sequence import group_size, position, sequence
-from chronomart.plans.loading import merge_feed
 from chronomart.plans.orders.history import presented
 from chronomart.plans.orders.model import EXTRACT_TIME, INITIAL_EXTRACT_TIME, ORDER_LOG
+from chronomart.plans.versions import GaplessHistory
 from chronomart.sources.scratch import materialize_measured, short_lived_tables
 from chronomart.sources.tables import EVENTS, INITIAL_ORDERS, ORDERS, read_table
 from chronomart.sources.warehouse import Warehouse
@@ -27,14 +27,17 @@ EVENT_HISTORY = "event_history"
 # The event query loads the events before this time first, and then all of them.
 EVENT_CUT = datetime(2024, 1, 16)
 
+_IS_OPEN = f"{VALID_TO} = TIMESTAMP_NTZ '{OPEN_END}'"
+
 
 def load_events(
     warehouse: Warehouse, table: str, events: DataFrame, keys: Sequence[str], time: str, tracked: Sequence[str]
 ) -> int:
     """Add a version for each new event that has a key and a time. Returns their number."""
-    with warehouse.transaction() as tables:
-        feed = scd2.Feed.of_events(keys, time, tracked)
-        return merge_feed(tables, table, events.where(all_present([*keys, time])), feed)
+    with warehouse.transaction() as tables, short_lived_tables():
+        history = GaplessHistory(tables, table, scd2.Feed.of_events(keys, time, tracked))
+        added, _ = history.load(events.where(all_present([*keys, time])))
+    return added
 
 
 def numbered_versions(history: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
@@ -56,17 +59,21 @@ def load_extract(warehouse: Warehouse, extract: DataFrame, at: datetime | None =
     at, keys, last_load = load_stamp(at), ORDER_LOG.keys, f"last_load:{EXTRACT_HISTORY}"
     with warehouse.transaction() as tables, short_lived_tables():
         no_versions = extract.withColumns(_opened_at(at, F.lit(False)))
-        current = tables.read(EXTRACT_HISTORY, like=no_versions).where(F.col(VALID_TO) == instant(OPEN_END))
-        differences = cdc.diff_extracts(current.where("deleted_flg = '0'"), extract, ORDER_LOG, at)
+        if not tables.has(EXTRACT_HISTORY):
+            tables.replace(EXTRACT_HISTORY, no_versions.limit(0), partition_by=f"if({_IS_OPEN}, 'open', 'closed')")
+        unsettled = tables.partitions(EXTRACT_HISTORY) - {"closed"}
+        stored = tables.read(EXTRACT_HISTORY, partitions=unsettled)
+        differences = cdc.diff_extracts(stored.where(f"{_IS_OPEN} AND deleted_flg = '0'"), extract, ORDER_LOG, at)
         changes, counts = materialize_measured(differences, new=F.count("*"))
         if at.isoformat() > (tables.mark(last_load) or ""):
             tables.set_mark(last_load, at.isoformat())
         elif counts["new"]:
             raise ValueError(f"An extract of {at} cannot follow that of {tables.mark(last_load)}")
-        opened = changes.withColumns(_opened_at(at, F.expr(ORDER_LOG.is_delete))).select(*current.columns)
-        closed = current.join(changes, list(keys), "left_semi").withColumn(VALID_TO, instant(at))
-        versions = opened.unionByName(closed).withColumn(IS_STORED, F.col(VALID_FROM) < instant(at))
-        tables.upsert(EXTRACT_HISTORY, versions, [*keys, VALID_FROM], IS_STORED)
+        if counts["new"]:
+            opened = changes.withColumns(_opened_at(at, F.expr(ORDER_LOG.is_delete))).select(*stored.columns)
+            end = F.when(F.expr(f"_changed AND {_IS_OPEN}"), instant(at)).otherwise(F.col(VALID_TO))
+            closed = flag_found(stored, changes, keys, "_changed").withColumn(VALID_TO, end).drop("_changed")
+            tables.rewrite(EXTRACT_HISTORY, unsettled, opened.unionByName(closed))
     return counts["new"]
 
 

@@ -8,38 +8,55 @@ delete `deleted_flg` '1' and `deleted_dttm`. Loads only add versions and move th
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from enum import StrEnum
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.functions.fingerprint import hex_text
 from chronomart.functions.times import instant, load_stamp, slot_number, timestamp_text
 from chronomart.operators import cdc, scd2
 from chronomart.operators.constraints import require_filled
-from chronomart.operators.joins import found_in, missing_from
-from chronomart.operators.mutations import IS_STORED
+from chronomart.operators.joins import found_in, hot_keys, missing_from
 from chronomart.operators.scd2 import VALID_FROM, VALID_TO
-from chronomart.plans.loading import forget_days, gapless_upserts, note_days, take_unseen
 from chronomart.plans.orders.model import ORDER_LOG, RUN_INTERVAL, captured_before, read_log
-from chronomart.sources.scratch import short_lived_tables
-from chronomart.sources.tables import REQUESTS, read_table
-from chronomart.sources.warehouse import Snapshot, Transaction, Warehouse
+from chronomart.plans.versions import GaplessHistory, LiteralHistory
+from chronomart.sources.scratch import materialize, short_lived_tables
+from chronomart.sources.tables import CHANGES, REQUESTS, read_table
+from chronomart.sources.warehouse import PARTITION, Snapshot, Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
 STAGE = "order_stage"
 HISTORY = "order_history"
 CORRECTIONS = "order_history_corrections"
+WITHDRAWALS = "order_history_withdrawals"
 ERASED = "erased_orders"
 
+# A history has this column once it was reconciled with an extract; see `amendments`.
+IS_CORRECTION = "is_correction"
+# The mark that lists the periods of capture, as pairs of times, whose changes were taken out of the history.
+WITHDRAWN_PERIODS = "withdrawn_periods"
+
 ORDER_FEED = scd2.Feed.of_log(ORDER_LOG)
+# A correction starts when its extract was taken, ahead of the changes that start then.
+CORRECTED_FEED = replace(
+    ORDER_FEED,
+    columns=(*ORDER_FEED.columns, IS_CORRECTION),
+    start=f"if({IS_CORRECTION}, {ORDER_LOG.captured}, {ORDER_FEED.start})",
+    tie_breaks=(f"NOT {IS_CORRECTION}", *ORDER_FEED.tie_breaks),
+)
+_LITERAL_FEED = replace(ORDER_FEED, start=ORDER_LOG.modified)
+
 # The queries load the log as it stood at each of these times, and then as a whole.
 LOAD_CUTS = (datetime(2023, 1, 1), datetime(2023, 3, 1))
 
 _RULES_MARK = "history_rules"
+_LATEST_CAPTURE = "latest_capture"
+_mark_deletes = partial(scd2.mark_deletes, log=ORDER_LOG)
 
 
 class Rules(StrEnum):
@@ -51,40 +68,45 @@ class Rules(StrEnum):
 
 @dataclass(frozen=True)
 class Erasure:
-    """What an erasure removed, and the superseded folders of earlier runs that may still hold its orders."""
+    """What an erasure removed from the history, and the folders of earlier runs that still hold erased orders."""
 
     orders: int
     versions: int
     folders_to_remove: list[str]
 
+    @property
+    def is_complete(self) -> bool:
+        return not self.folders_to_remove
 
-def stage_changes(warehouse: Warehouse, changes: DataFrame) -> int:
-    """Refill the stage table with the fingerprinted changes that the history lacks, and count them.
 
-    Unlike a load, this compares every row of the log with every row of the history, and leaves the
-    history alone. After a load it should find nothing. If it does, the next load compares every day too.
-    """
-    require_filled(changes, ORDER_LOG.required)
+def gapless_history(tables: Transaction) -> GaplessHistory:
+    """The stored order history, which must not follow the literal rules."""
+    _declare_rules(tables, Rules.GAPLESS)
+    feed = CORRECTED_FEED if IS_CORRECTION in tables.columns(HISTORY) else ORDER_FEED
+    return GaplessHistory(tables, HISTORY, feed, _mark_deletes)
+
+
+def stage_changes(warehouse: Warehouse, changes: DataFrame) -> int:
+    """Refill the stage table with the fingerprinted changes that the history lacks, and count them."""
     with warehouse.transaction() as tables:
-        changes = _admitted(tables, changes.select(*ORDER_LOG.columns))
-        if staged_count := _refill_stage(tables, cdc.unseen(changes, tables.as_added(HISTORY, like=changes))):
-            forget_days(tables, HISTORY)
-    return staged_count
+        history = _history(tables, tables.mark(_RULES_MARK) or Rules.GAPLESS)
+        unseen, _ = history.unseen(_as_fed(changes, history.feed), ORDER_LOG.required)
+        return _refill_stage(tables, _admitted(tables, unseen))
 
 
 def merge_changes(tables: Transaction, changes: DataFrame, rules: Rules = Rules.GAPLESS) -> int:
-    """Stage the changes that the history lacks and merge them into it. Returns the number of new versions."""
-    _declare_rules(tables, rules)
-    unseen = take_unseen(tables, HISTORY, changes.select(*ORDER_LOG.columns), ORDER_LOG.captured, ORDER_LOG.required)
-    staged_count = _refill_stage(tables, _admitted(tables, unseen))
+    """Stage the changes that the history lacks and merge them into it. Returns the number of new versions.
+
+    Every change is compared exactly, with the partitions of the history that could hold it.
+    """
+    history, seen = _history(tables, rules), Observation()
+    unseen, reached = history.unseen(_as_fed(changes, history.feed), ORDER_LOG.required)
+    staged_count = _refill_stage(tables, _admitted(tables, unseen).observe(seen, _last_capture()))
     if staged_count or not tables.has(HISTORY):
+        captures = (seen.get[_LATEST_CAPTURE] if staged_count else None, latest_capture(tables))
         with short_lived_tables():
-            if rules == Rules.GAPLESS:
-                versions = gapless_upserts(tables, HISTORY, tables.read(STAGE), ORDER_FEED)
-            else:
-                history = tables.as_added(HISTORY) if tables.has(HISTORY) else None
-                versions = scd2.merge_literal(history, tables.read(STAGE), ORDER_LOG)
-            tables.upsert(HISTORY, scd2.mark_deletes(versions, ORDER_LOG), ORDER_LOG.columns, IS_STORED)
+            history.merge(_as_fed(tables.read(STAGE), history.feed, cdc.HASH), reached)
+        tables.note(HISTORY, {_LATEST_CAPTURE: max(filter(None, captures), default=None)})
     return staged_count
 
 
@@ -102,20 +124,56 @@ def load_history(warehouse: Warehouse, changes: DataFrame, rules: Rules = Rules.
     return added
 
 
+def load_stored_log(
+    warehouse: Warehouse, log: str = CHANGES, rules: Rules = Rules.GAPLESS, rebuild: bool = False
+) -> int:
+    """Like `load_history`, for a log in the warehouse, of which only the folders not loaded yet are read.
+
+    How far the log is loaded is noted with the history's rows, so whatever else changes those makes the
+    next run read all of it again.
+    """
+    progress = f"loaded:{log}"
+    with warehouse.transaction() as tables:
+        if rebuild:
+            tables.drop(HISTORY)
+        loaded = tables.notes(HISTORY).get(progress, -1)
+        if loaded < tables.last_write(log):
+            added = merge_changes(tables, tables.read_since(log, loaded), rules)
+            tables.note(HISTORY, {progress: tables.last_write(log)})
+        else:
+            added = 0
+            tables.truncate(STAGE, discard=True)
+    logger.info("History load added %d versions from %s", added, log)
+    return added
+
+
+def latest_capture(tables: Snapshot) -> str | None:
+    """The latest capture time in the history, as text. Loads note it, so that it is seldom looked for."""
+    if not tables.folders(HISTORY):
+        return None
+    return tables.notes(HISTORY).get(_LATEST_CAPTURE) or tables.read(HISTORY).agg(_last_capture()).first()[0]
+
+
+def forget_latest_capture(tables: Transaction) -> None:
+    """To be called by a job that adds or removes versions other than by a load."""
+    tables.note(HISTORY, {_LATEST_CAPTURE: None})
+
+
 def backfill_history(warehouse: Warehouse, changes: DataFrame, run: Column | None = None) -> int:
     """Replace the history with the one that literal loads would have built, one per value of `run`.
 
     By default there is a run for every ten-minute slot. Later literal loads continue from the result.
     """
     run = slot_number(ORDER_LOG.captured, RUN_INTERVAL) if run is None else run
-    changes = changes.select(*ORDER_LOG.columns)
+    require_filled(changes, ORDER_LOG.required)
+    by_order, by_start = hot_keys(changes, ORDER_LOG.keys, [*ORDER_LOG.keys, ORDER_LOG.modified])
     with warehouse.transaction() as tables:
         tables.drop(HISTORY)
-        _declare_rules(tables, Rules.LITERAL)
-        note_days(tables, HISTORY, changes, ORDER_LOG.captured, ORDER_LOG.required)
-        versions = cdc.fingerprinted(scd2.replay_literal(_admitted(tables, changes), ORDER_LOG, run), ORDER_LOG)
-        versions = versions.select(*ORDER_LOG.columns, cdc.HASH, VALID_FROM, VALID_TO)
-        return tables.replace(HISTORY, scd2.mark_deletes(versions, ORDER_LOG))
+        changes = _admitted(tables, changes.select(*ORDER_LOG.columns))
+        versions = scd2.replay_literal(changes, ORDER_LOG, run, by_start)
+        versions = scd2.flag_latest(versions, changes, ORDER_LOG, by_order)
+        columns = (*ORDER_LOG.columns, cdc.HASH, VALID_FROM, VALID_TO, scd2.IS_LATEST)
+        return _history(tables, Rules.LITERAL).store(cdc.fingerprinted(versions, ORDER_LOG).select(*columns))
 
 
 def repair_history(warehouse: Warehouse) -> int:
@@ -124,21 +182,16 @@ def repair_history(warehouse: Warehouse) -> int:
     These are listed in a table with their old and new bounds. The log is not needed, as the history holds
     all its columns. From then on the history takes gapless loads only.
     """
-    with warehouse.transaction() as tables:
-        stored = tables.read(HISTORY).withColumnsRenamed({name: f"old_{name}" for name in (VALID_FROM, VALID_TO)})
-        repaired = scd2.mark_deletes(scd2.chain_versions(stored, ORDER_FEED), ORDER_LOG)
-        corrections = repaired.where(
-            f"old_{VALID_FROM} IS DISTINCT FROM {VALID_FROM} OR old_{VALID_TO} IS DISTINCT FROM {VALID_TO}"
-        ).selectExpr(
-            *ORDER_LOG.columns,
-            f"old_{VALID_FROM}",
-            f"old_{VALID_TO}",
-            f"{VALID_FROM} AS new_{VALID_FROM}",
-            f"{VALID_TO} AS new_{VALID_TO}",
-        )
-        tables.reload(HISTORY, repaired)
+    old = {name: f"old_{name}" for name in (VALID_FROM, VALID_TO)}
+    with warehouse.transaction() as tables, short_lived_tables():
         tables.set_mark(_RULES_MARK, Rules.GAPLESS)
-        corrected = tables.replace(CORRECTIONS, corrections)
+        history = gapless_history(tables)
+        stored = tables.read(HISTORY).drop("deleted_flg", "deleted_dttm").withColumnsRenamed(old)
+        repaired = materialize(scd2.chain_versions(stored, history.feed))
+        corrections = repaired.where(" OR ".join(f"{was} IS DISTINCT FROM {name}" for name, was in old.items()))
+        history.store(repaired.drop(*old.values()))
+        new = (f"{name} AS new_{name}" for name in old)
+        corrected = tables.replace(CORRECTIONS, corrections.selectExpr(*ORDER_LOG.columns, *old.values(), *new))
     logger.info("History repair corrected %d versions", corrected)
     return corrected
 
@@ -147,22 +200,21 @@ def erase_orders(warehouse: Warehouse, orders: DataFrame) -> Erasure:
     """Remove every version of the given `order_id` values, and keep them out of all later loads.
 
     The stage is emptied too, while the log itself is left alone. Older copies that were written through
-    this `warehouse` object are removed. Those of earlier runs are reported instead, and the erasure is
-    complete once they have been removed too.
+    this `warehouse` object are removed. Those of earlier runs are reported instead, as often as the job is
+    run, and the erasure is not complete until they are gone.
     """
-    keys = ORDER_LOG.keys
-    orders = orders.select(*keys).dropna()
+    orders = orders.select(*ORDER_LOG.keys).dropna()
     with warehouse.transaction() as tables:
         tables.append(ERASED, cdc.unseen(orders, tables.read(ERASED, like=orders)))
-        erased = tables.read(ERASED)
-        doomed = found_in(tables.as_added(HISTORY), erased, keys)
-        order_count, version_count = doomed.agg(F.count_distinct(*keys), F.count("*")).first()
-        for table in filter(tables.has, (HISTORY, CORRECTIONS)):
-            tables.reload(table, missing_from(tables.read(table), erased, keys))
+        order_count, version_count = _erase_from(tables, HISTORY)
+        if version_count:
+            forget_latest_capture(tables)
+        for table in filter(tables.has, (CORRECTIONS, WITHDRAWALS)):
+            _erase_from(tables, table)
         tables.truncate(STAGE)
-    remaining = [folder for table in (HISTORY, STAGE, CORRECTIONS) for folder in warehouse.purge(table)]
-    erasure = Erasure(order_count, version_count, remaining)
-    logger.log(logging.WARNING if remaining else logging.INFO, "%s", erasure)
+    older = [folder for table in (HISTORY, STAGE, CORRECTIONS, WITHDRAWALS) for folder in warehouse.purge(table)]
+    erasure = Erasure(order_count, version_count, _holding_erased(tables, older))
+    logger.log(logging.INFO if erasure.is_complete else logging.WARNING, "%s", erasure)
     return erasure
 
 
@@ -180,14 +232,64 @@ def presented(versions: DataFrame) -> DataFrame:
     return versions.withColumns(as_text)
 
 
+def captured_within(begin: datetime, end: datetime) -> Column:
+    """True for changes captured from `begin`, included, to `end`, excluded."""
+    return (F.col(ORDER_LOG.captured) >= instant(begin)) & (F.col(ORDER_LOG.captured) < instant(end))
+
+
+def without_erased(tables: Snapshot, rows: DataFrame) -> DataFrame:
+    return missing_from(rows, tables.read(ERASED), ORDER_LOG.keys) if tables.has(ERASED) else rows
+
+
+def _history(tables: Transaction, rules: Rules) -> GaplessHistory | LiteralHistory:
+    if rules == Rules.GAPLESS:
+        return gapless_history(tables)
+    _declare_rules(tables, rules)
+    return LiteralHistory(tables, HISTORY, _LITERAL_FEED, _mark_deletes, log=ORDER_LOG)
+
+
+def _as_fed(changes: DataFrame, feed: scd2.Feed, *more: str) -> DataFrame:
+    return changes.withColumn(IS_CORRECTION, F.lit(False)).select(*feed.columns, *more)
+
+
+def _last_capture() -> Column:
+    return timestamp_text(F.max(ORDER_LOG.captured)).alias(_LATEST_CAPTURE)
+
+
 def _admitted(tables: Snapshot, changes: DataFrame) -> DataFrame:
-    """The changes that may enter the history: those of orders that were not erased."""
-    return missing_from(changes, tables.read(ERASED), ORDER_LOG.keys) if tables.has(ERASED) else changes
+    """The changes that may enter the history: those that were neither withdrawn nor erased."""
+    for period in tables.mark(WITHDRAWN_PERIODS) or ():
+        changes = changes.where(~captured_within(*map(datetime.fromisoformat, period)))
+    return without_erased(tables, changes)
+
+
+def _erase_from(tables: Transaction, table: str) -> tuple[int, int]:
+    """Rewrite the partitions that hold erased orders, and count those orders and their rows."""
+    keys, erased, notes = ORDER_LOG.keys, tables.read(ERASED), tables.notes(table)
+    [hot] = hot_keys(tables.read(table), keys)
+    doomed = found_in(tables.read_placed(table), erased, keys, hot)
+    orders, rows, partitions = doomed.agg(F.count_distinct(*keys), F.count("*"), F.collect_set(PARTITION)).first()
+    if rows:
+        tables.rewrite(table, partitions, missing_from(tables.read_placed(table, partitions), erased, keys, hot))
+        # Whole orders went, and for good, so the layout and the progress of loads still hold.
+        tables.note(table, notes)
+    return orders, rows
+
+
+def _holding_erased(tables: Snapshot, folders: list[str]) -> list[str]:
+    """Those of the folders in which a file has a row of an erased order."""
+    if not folders:
+        return []
+    rows = tables.spark.read.schema("order_id bigint").option("recursiveFileLookup", "true").parquet(*folders)
+    held = rows.selectExpr("order_id", "regexp_replace(_metadata.file_path, '[^/]*$', '') AS place").distinct()
+    places = found_in(held, tables.read(ERASED), ORDER_LOG.keys).select("place").distinct().collect()
+    names = {name for (place,) in places for name in place.split("/")}
+    return [folder for folder in folders if folder.rpartition("/")[2] in names]
 
 
 def _refill_stage(tables: Transaction, unseen: DataFrame) -> int:
     tables.truncate(STAGE, discard=True)
-    return tables.append(STAGE, cdc.fingerprinted(unseen, ORDER_LOG))
+    return tables.append(STAGE, cdc.fingerprinted(unseen.select(*ORDER_LOG.columns), ORDER_LOG))
 
 
 def _declare_rules(tables: Transaction, rules: Rules) -> None:

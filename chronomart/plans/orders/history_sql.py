@@ -40,9 +40,15 @@ gapless AS (
     UNION ALL
     SELECT {LOG_COLUMNS}, start, {OPEN_END} FROM distinct_log WHERE order_id IS NULL)"""
 
+
+def gapless_history_of(log: str) -> str:
+    """The gapless history of any table of changes."""
+    return f"WITH {GAPLESS.replace('order_data_changes', log)} SELECT {VERSION_COLUMNS} FROM gapless"
+
+
 ORDER_HISTORY_LOAD_SQL = f"WITH {LITERAL} SELECT {VERSION_COLUMNS} FROM literal"
 
-ORDER_HISTORY_GAPLESS_LOAD_SQL = f"WITH {GAPLESS} SELECT {VERSION_COLUMNS} FROM gapless"
+ORDER_HISTORY_GAPLESS_LOAD_SQL = gapless_history_of("order_data_changes")
 
 ORDER_CHANGE_STAGING_SQL = f"""
 SELECT DISTINCT *, {fingerprint()} AS hash FROM order_data_changes WHERE updated_dttm >= TIMESTAMP '2023-03-01'

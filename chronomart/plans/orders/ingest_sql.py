@@ -1,5 +1,8 @@
 """DuckDB SQL for the results of `ingest`."""
 
+from chronomart.plans.orders.history_sql import gapless_history_of
+from chronomart.plans.orders.model_sql import LOG_COLUMNS
+
 CHANGE_EXPORT_INGEST_SQL = r"""
 WITH split AS (
     SELECT line_id, file_nm, [nullif(field, '\N') FOR field IN string_split(line_txt, chr(9))] AS f
@@ -23,4 +26,8 @@ SELECT line_id, file_nm, reject_reason, good[1]::BIGINT AS order_id, good[2] AS
 FROM judged
 """
 
+EXPORT_HISTORY_LOAD_SQL = gapless_history_of(
+    f"(SELECT {LOG_COLUMNS} FROM ({CHANGE_EXPORT_INGEST_SQL}) WHERE reject_reason IS NULL)"
+)
+
 ORDER_DATABASE_EXTRACT_SQL = "SELECT * FROM order_data"

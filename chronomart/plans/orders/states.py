@@ -14,7 +14,7 @@ from chronomart.functions.columns import first_that_applies
 from chronomart.functions.times import seconds_between
 from chronomart.operators import cdc
 from chronomart.operators.cdc import IS_DELETE, START
-from chronomart.operators.joins import lookup
+from chronomart.operators.joins import hot_keys, lookup
 from chronomart.operators.sequence import following, group_size, opening, position, preceding, running_count
 from chronomart.plans.orders.model import DELETED, ORDER_LOG, order_state, read_log
 from chronomart.sources.tables import CHANGES, REQUESTS, read_tables
@@ -46,7 +46,7 @@ def restatements(changes: DataFrame, cuts: Sequence[date]) -> DataFrame:
     )
     change = F.struct(*ORDER_LOG.order)
     return (
-        lookup(timed, suspects, ["order_id"], "inner")
+        lookup(timed, suspects, ["order_id"], "inner", *hot_keys(changes, ["order_id"]))
         .where(f"{START} <= cut_date")
         .groupBy("cut_date", "order_id")
         .agg(F.max(change).alias("actual"), F.max(F.when(F.expr("updated_dttm <= cut_date"), change)).alias("known"))

@@ -18,8 +18,8 @@ _TIME_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3])(:[0-5][0
 
 
 def lines_of_text_files(text: DataFrame) -> DataFrame:
-    """Export lines from Spark's `text` source, batch or streaming. Plain files give their lines no id."""
-    return text.selectExpr("bigint(NULL) AS line_id", "_metadata.file_name AS file_nm", "value AS line_txt")
+    """Export lines from Spark's `text` source, batch or streaming. They have no id, and name their file by path."""
+    return text.selectExpr("bigint(NULL) AS line_id", "_metadata.file_path AS file_nm", "value AS line_txt")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import time
 from contextlib import closing
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -31,8 +33,25 @@ class Files:
         with closing(self._system.create(self._path(path), False)) as stream:
             stream.write(text.encode())
 
-    def rename(self, source: str, target: str) -> bool:
-        return self._system.rename(self._path(source), self._path(target))
+    def publish_text(self, path: str, text: str) -> bool:
+        """Create a file in a new folder of its own in one step. False if another writer got there first."""
+        folder, _, name = path.rpartition("/")
+        draft = f"{folder.rpartition('/')[0]}/_draft-{uuid4().hex}"
+        self.write_text(f"{draft}/{name}", text)
+        # A folder renamed onto an existing one never displaces its content, so the first writer wins.
+        self._system.rename(self._path(draft), self._path(folder))
+        return self.read_text(path) == text
+
+    def move(self, source: str, target: str) -> None:
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not move {source} to {target}")
+
+    def modified_at(self, path: str) -> float | None:
+        """Seconds since 1970, or None if there is no such file."""
+        return self._system.getFileStatus(self._path(path)).getModificationTime() / 1000 if self.exists(path) else None
+
+    def touch(self, path: str) -> None:
+        self._system.setTimes(self._path(path), round(time.time() * 1000), -1)
 
     def make_temporary_folder(self, path: str) -> None:
         """Create a new folder that goes away when the application ends."""

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chronomart.sources.files import Files
 
 _ORDER = "order_id bigint, status_nm string, create_dttm timestamp_ntz, update_dttm timestamp_ntz"
 _PERIOD = "effective_from_date date, effective_to_date date"
@@ -52,3 +58,14 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 def read_arrivals(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, under the declared schema of `table`."""
     return spark.readStream.schema(SCHEMAS[table]).parquet(folder)
+
+
+def version_of(rows: DataFrame) -> str:
+    """A text that changes when the rows do: their files and times if they are read as they are, else a checksum."""
+    if rows._jdf.queryExecution().analyzed().children().isEmpty() and (uris := rows.inputFiles()):
+        paths = sorted(map(unquote, uris))
+        files = Files(rows.sparkSession, paths[0])
+        return sha256(repr([(path, files.modified_at(path)) for path in paths]).encode()).hexdigest()
+    # The hash function skips nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(19,0)")
+    return rows.agg(F.concat_ws(":", F.count("*"), F.sum(row_hash))).first()[0]

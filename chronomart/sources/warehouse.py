@@ -1,37 +1,35 @@
 """A folder of Parquet tables whose changes become visible together or not at all.
 
-Parquet cannot be updated in place, and overwriting a folder that a job is reading loses it. So every
-write goes to a new folder, a *part*, and takes effect when a commit lists it:
+Overwriting a folder that a job is reading loses it. So every write goes to new folders, one for each
+partition that it has rows for, and takes effect when a commit lists them:
 
-    <root>/<table>/_part=000002-<id>/_effect=add|replace|remove/*.parquet
+    <root>/<table>/<partition>.<number of the write>.<id>/*.parquet
 
-A run that changes a few rows writes only those; reading hides their older copies with an anti-join.
+A table is its listed folders, read as plain Parquet, and nothing else. An append adds folders; a job that
+changes rows rewrites the partitions that hold them.
 """
 
 from __future__ import annotations
 
 import copy
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import timedelta
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from chronomart.functions.dates import falls_on
 from chronomart.sources.commits import Claim, Commit, Commits, Table, WarehouseBusy
 from chronomart.sources.files import Files
 from chronomart.sources.scratch import scratch_folder
 
-ADD, REPLACE, REMOVE = "add", "replace", "remove"
-
-# A table is rewritten as one part when it has this many: once a week on a ten-minute schedule.
-MAX_PARTS = 1008
-
-_OWN_COLUMNS = {"_day": "date", "_part": "string", "_effect": "string"}
+# A column in which rows may name their own partition, in letters, digits and dashes. It is not stored.
+PARTITION = "_partition"
+_WHOLE_TABLE = "all"
 
 
 class Snapshot:
@@ -46,46 +44,50 @@ class Snapshot:
     def tables(self) -> list[str]:
         return sorted(self.state.tables)
 
+    def columns(self, table: str) -> list[str]:
+        return list(self._entry(table).columns) if self.has(table) else []
+
     def mark(self, name: str) -> Any:
-        """A progress note committed together with the tables, or None."""
+        """A value committed together with the tables, or None."""
         return self.state.marks.get(name)
 
-    def folders(self, table: str) -> list[str]:
-        """The parts that the table consists of, oldest first."""
-        return [self._folder(table, part) for part in self._entry(table).parts] if self.has(table) else []
-
-    def read(
-        self, table: str, like: DataFrame | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """The table's rows. A table that was never written is empty, with the columns of `like`.
+    def notes(self, table: str) -> dict[str, Any]:
+        """What was noted about the table's rows since they last changed."""
+        return dict(self._entry(table).notes) if self.has(table) else {}
 
-        `narrow` may pick the rows of interest with a join. Spark would run that after the anti-join; here
-        it runs first, so the other rows are not shuffled for it.
-        """
-        if like is not None and not self.has(table):
-            return like.limit(0)
-        entry = self._entry(table)
-        rows = self._scan(table, entry.parts, (ADD, REPLACE))
-        if narrow:
-            rows = narrow(rows)
-        if entry.key:
-            rows = _standing(rows, self._scan(table, entry.parts, (REPLACE, REMOVE)), entry.key)
-        return rows.selectExpr(*(f"`{name}`" for name in entry.columns))
-
-    def as_added(self, table: str, like: DataFrame | None = None, days: Sequence[date] | None = None) -> DataFrame:
-        """The rows as they were added, which reads without a join. `days` selects from a dated table.
-
-        Where nothing is deleted and every upsert tells its new rows, as in a history, these are the
-        table's rows in all columns that upserts leave alone.
-        """
+    def folders(self, table: str) -> list[str]:
+        """The folders that hold exactly the table's rows and columns, oldest first."""
+        return [f"{self.root}/{table}/{name}" for name in self._entry(table).folders] if self.has(table) else []
+
+    def last_write(self, table: str) -> int:
+        """The number of the latest write of which the table holds rows. Numbers grow across all tables."""
+        return max(map(_write_number, self.folders(table)), default=0)
+
+    def partitions(self, table: str) -> set[str]:
+        return set(map(_partition, self.folders(table)))
+
+    def partitions_for(self, table: str, keys: DataFrame) -> set[str]:
+        """The partitions that may hold rows with these values of the columns by which the table is partitioned."""
+        stored = self.partitions(table)
+        if len(stored) < 2 or not (entry := self._entry(table)).partition_by:
+            return stored
+        typed = keys.select(*(column for name, column in _typed(entry).items() if name in keys.columns))
+        return stored & {label for (label,) in typed.select(_label(entry)).distinct().collect()}
+
+    def read(self, table: str, like: DataFrame | None = None, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, or those of some partitions. A table that was never written is an empty `like`."""
         if like is not None and not self.has(table):
             return like.limit(0)
-        rows = self._scan(table, self._entry(table).parts, (ADD,))
-        if days is not None:
-            # Parts written before the table was dated have no `_day`.
-            may_match = F.isnull("_day") | falls_on("_day", days)
-            rows = rows.where(may_match & falls_on(self.state.dated_by[table], days))
-        return rows.drop(*_OWN_COLUMNS)
+        return self._scan(table, [f for f in self.folders(table) if partitions is None or _partition(f) in partitions])
+
+    def read_placed(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like `read`, with each row's `PARTITION`."""
+        folder = F.substring_index(F.substring_index(F.input_file_name(), "/", -2), "/", 1)
+        return self.read(table, partitions=partitions).withColumn(PARTITION, F.substring_index(folder, ".", 1))
+
+    def read_since(self, table: str, write: int) -> DataFrame:
+        """The table's rows that were written, or rewritten, after the write with this number."""
+        return self._scan(table, [folder for folder in self.folders(table) if _write_number(folder) > write])
 
     def create_views(self) -> None:
         """Let Spark SQL read every table under its own name, as of this commit."""
@@ -97,48 +99,54 @@ class Snapshot:
             raise LookupError(f"No table {table} in {self.root}")
         return self.state.tables[table]
 
-    def _scan(self, table: str, parts: dict[str, dict[str, int]], effects: Sequence[str]) -> DataFrame:
-        columns = (self._entry(table).columns | _OWN_COLUMNS).items()
-        paths = [
-            f"{self._folder(table, part)}/_effect={effect}"
-            for part, row_counts in parts.items()
-            for effect in effects
-            if row_counts[effect]
-        ]
-        if not paths:
+    def _scan(self, table: str, folders: Sequence[str]) -> DataFrame:
+        columns = self._entry(table).columns.items()
+        if not folders:
             nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns)
             return self.spark.range(1).selectExpr(*nulls).limit(0)
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in columns)
-        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*paths)
-
-    def _folder(self, table: str, part: str) -> str:
-        return f"{self.root}/{table}/_part={part}"
+        return self.spark.read.schema(", ".join(f"`{name}` {kind}" for name, kind in columns)).parquet(*folders)
 
 
 class Transaction(Snapshot):
     """Writes that only their own transaction sees until it commits. Each returns its number of rows."""
 
-    def __init__(self, base: Snapshot):
+    def __init__(self, base: Snapshot, files: Files):
         super().__init__(base.spark, base.root, copy.deepcopy(base.state))
+        self._files = files
         self.written: set[str] = set()
         self.discarded: set[str] = set()
-        self._last_parts: dict[str, dict] = {}
 
     def set_mark(self, name: str, value: object) -> None:
-        """Note a small JSON value, such as how far a job has come."""
+        """Keep a small JSON value, such as how far a stream has come."""
         self.state.marks[name] = value
 
-    def date_by(self, table: str, time: str) -> None:
-        """From now on store the date of a timestamp column with the table's rows, so that days can be read alone.
+    def note(self, table: str, notes: dict[str, Any]) -> None:
+        """Add small JSON values that describe the table's present rows. Any change of its rows clears them all."""
+        self._entry(table).notes.update(notes)
 
-        Spark skips Parquet row groups by dates, but not by timestamps without a zone.
-        """
-        self.state.dated_by[table] = time
+    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None, order: Sequence[str] = ()) -> int:
+        """Create the table anew from `rows`, taking their schema. `partition_by` is SQL for a row's partition."""
+        self.state.tables[table] = Table(dict(rows.drop(PARTITION).dtypes), partition_by)
+        return self._write(table, rows, order)
+
+    def append(self, table: str, rows: DataFrame, partition_by: str | None = None, by_position: bool = False) -> int:
+        """Add rows, matching their columns to the table's by name or by position. A missing table is created."""
+        if not self.has(table):
+            return self.replace(table, rows, partition_by)
+        return self._write(table, rows.toDF(*self.columns(table)) if by_position else rows)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Create the table anew from `rows`, taking their schema."""
-        self.state.tables[table] = Table(dict(rows.dtypes), list(partition_by))
-        return self._write(table, rows, ADD)
+    def rewrite(self, table: str, partitions: Collection[str], rows: DataFrame, order: Sequence[str] = ()) -> int:
+        """Put `rows`, of any partitions, in the place of all that `partitions` hold."""
+        entry = self._entry(table)
+        kept = [name for name in entry.folders if _partition(name) not in partitions]
+        if kept != entry.folders:
+            entry.folders, entry.notes = kept, {}
+        return self._write(table, rows, order)
+
+    def reload(self, table: str, rows: DataFrame) -> int:
+        """Replace all rows and keep the table's schema."""
+        self.truncate(table)
+        return self.append(table, rows)
 
     def truncate(self, table: str, discard: bool = False) -> None:
         """Empty the table, if it exists.
@@ -149,80 +157,46 @@ class Transaction(Snapshot):
         if discard:
             self.discarded.update(self.folders(table))
         if self.has(table):
-            self.state.tables[table] = replace(self._entry(table), parts={}, key=[])
-
-    def reload(self, table: str, rows: DataFrame) -> int:
-        """Replace all rows and keep the table's schema."""
-        self.truncate(table)
-        return self.append(table, rows)
-
-    def append(self, table: str, rows: DataFrame, by_position: bool = False) -> int:
-        """Add rows, matching their columns to the table's by name or by position."""
-        if not self.has(table):
-            return self.replace(table, rows)
-        return self._write(table, rows.toDF(*self._entry(table).columns) if by_position else rows, ADD)
-
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], is_stored: str | None = None) -> int:
-        """Put each row, one per key, in the place of the stored rows with that key; nulls are equal.
-
-        `is_stored` may name a boolean column that is false on rows known to be new, which keeps them out
-        of the anti-join of later reads.
-        """
-        if not self.has(table):
-            return self.replace(table, rows.drop(is_stored) if is_stored else rows)
-        effect = F.when(F.col(is_stored), REPLACE).otherwise(ADD) if is_stored else REPLACE
-        return self._write(table, rows, effect, key)
-
-    def delete(self, table: str, keys: DataFrame) -> int:
-        """Remove the rows that equal a row of `keys` on its columns; nulls are equal."""
-        if not self.has(table):
-            return 0
-        others = {name: F.lit(None) for name in self._entry(table).columns.keys() - keys.columns}
-        return self._write(table, keys.distinct().withColumns(others), REMOVE, keys.columns)
+            self.state.tables[table] = replace(self._entry(table), folders=[], notes={})
 
     def drop(self, table: str) -> None:
         """Forget the table, if it exists."""
         self.state.tables.pop(table, None)
 
     def compact(self, table: str) -> int:
-        """Rewrite the table as a single part, which reads without a join."""
-        return self.reload(table, self.read(table))
-
-    def last_written(self, table: str) -> DataFrame:
-        """The rows that this transaction's latest write added to the table or replaced in it."""
-        return self._scan(table, self._last_parts.get(table, {}), (ADD, REPLACE)).drop(*_OWN_COLUMNS)
-
-    def _write(self, table: str, rows: DataFrame, effect: str | Column, key: Sequence[str] = ()) -> int:
-        entry = self._entry(table)
-        if len(entry.parts) >= MAX_PARTS or (key and entry.key and list(key) != entry.key):
-            self.compact(table)
-            entry = self._entry(table)
-        part = f"{len(entry.parts):06d}-{uuid4().hex}"
-        folder = self._folder(table, part)
-        self.written.add(folder)
-
-        row_counts = Observation()
-        rows = (
-            rows.withColumn("_effect", F.lit(effect))
-            .selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in entry.columns.items()), "_effect")
-            .observe(row_counts, *(F.expr(f"count_if(_effect = '{e}') AS `{e}`") for e in (ADD, REPLACE, REMOVE)))
-        )
-        if (time := self.state.dated_by.get(table)) in entry.columns:
-            rows = rows.withColumn("_day", F.col(time).cast("date"))
-        if isinstance(effect, str):
-            rows.drop("_effect").write.parquet(f"{folder}/_effect={effect}", partitionBy=entry.partition_by)
-        else:
-            rows.write.parquet(folder, partitionBy=["_effect", *entry.partition_by])
-
-        counts = row_counts.get
-        self._last_parts[table] = {part: counts}
-        if any(counts.values()):
-            entry.parts[part] = counts
-        else:
-            self.discarded.add(folder)
-        if counts[REPLACE] or counts[REMOVE]:
-            entry.key = list(key)
-        return sum(counts.values())
+        """Rewrite as one folder each partition that has several. No other write does this by itself."""
+        scattered = {name for name, count in Counter(map(_partition, self.folders(table))).items() if count > 1}
+        notes = self.notes(table)
+        rewritten = self.rewrite(table, scattered, self.read_placed(table, scattered))
+        self.note(table, notes)
+        return rewritten
+
+    def _write(self, table: str, rows: DataFrame, order: Sequence[str] = ()) -> int:
+        """Rows are gathered by partition, so that each gets few files, unless they come in an `order` to keep."""
+        entry, counted = self._entry(table), Observation()
+        folder, number = f"{self.root}/{table}", self.state.writes + 1
+        target = f"{_WHOLE_TABLE}.{number}.{uuid4().hex}"
+        self.written.add(f"{folder}/{target}")
+
+        rows = rows.select(*_typed(entry).values(), *({PARTITION} & set(rows.columns)))
+        if entry.partition_by:
+            rows = rows.withColumn(PARTITION, _label(entry))
+        if split_by := [PARTITION] if PARTITION in rows.columns else []:
+            rows = rows.sortWithinPartitions(PARTITION, *order) if order else rows.hint("rebalance", PARTITION)
+        rows.observe(counted, F.count("*").alias("rows")).write.parquet(f"{folder}/{target}", partitionBy=split_by)
+
+        added = [target] if counted.get["rows"] and not split_by else []
+        if not added:
+            self.discarded.add(f"{folder}/{target}")
+        # Without `name=value` in a folder's name, no reader takes the partition for a column.
+        for name in self._files.names_in(f"{folder}/{target}") if split_by else ():
+            if name.startswith(PARTITION):
+                added.append(f"{name.partition('=')[2]}.{number}.{uuid4().hex}")
+                self.written.add(f"{folder}/{added[-1]}")
+                self._files.move(f"{folder}/{target}/{name}", f"{folder}/{added[-1]}")
+        if added:
+            self.state.writes, entry.folders, entry.notes = number, entry.folders + added, {}
+        return counted.get["rows"]
 
 
 class Warehouse:
@@ -230,8 +204,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self._files = Files(spark, self.root)
-        self._commits = Commits(self._files, self.root)
+        self.files = Files(spark, self.root)
+        self._commits = Commits(self.files, self.root)
         self._claim: Claim | None = None
         self._written: set[str] = set()
 
@@ -248,19 +222,19 @@ class Warehouse:
         """The table's rows as of the newest commit."""
         return self.snapshot().read(table, like)
 
-    def publish(self, table: str, rows: DataFrame) -> DataFrame:
+    def publish(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace one table, and return its stored rows."""
         with self.transaction() as tables:
-            tables.replace(table, rows)
+            tables.replace(table, rows, partition_by)
         return tables.read(table)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's writes together when it ends. If it fails, none of them takes effect."""
         base = self.snapshot()
-        if not base.state.admits(self._claim):
+        if not self._commits.admits(base.state, self._claim):
             raise WarehouseBusy(f"Another job is working on {self.root}")
-        tables = Transaction(base)
+        tables = Transaction(base, self.files)
         tables.state.claim = self._claim
         try:
             yield tables
@@ -273,10 +247,10 @@ class Warehouse:
         self._remove(self._written & tables.discarded)
 
     @contextmanager
-    def exclusive(self, patience: timedelta = timedelta(hours=1)) -> Iterator[None]:
-        """Keep other writers out across several transactions.
+    def exclusive(self, patience: timedelta = timedelta(minutes=10)) -> Iterator[None]:
+        """Keep other writers out across several transactions, for as long as they take.
 
-        The claim of a job that died lapses once it has committed nothing for `patience`.
+        The claim of a job that died lapses after `patience`.
         """
         if self._claim:
             raise WarehouseBusy(f"This job is already working on {self.root}")
@@ -285,7 +259,8 @@ class Warehouse:
             tables.state.claim = claim
         self._claim = claim
         try:
-            yield
+            with self._commits.keeping_alive(claim):
+                yield
         finally:
             self._claim = None
             if (newest := self._commits.newest()).claim == claim:
@@ -298,7 +273,7 @@ class Warehouse:
 
     def superseded(self, table: str) -> list[str]:
         """The table's folders that the newest commit does not use: older copies and abandoned writes."""
-        found = (f"{self.root}/{table}/{name}" for name in self._files.names_in(f"{self.root}/{table}"))
+        found = (f"{self.root}/{table}/{name}" for name in self.files.names_in(f"{self.root}/{table}"))
         return sorted(set(found) - set(self.snapshot().folders(table)))
 
     def purge(self, table: str) -> list[str]:
@@ -307,22 +282,27 @@ class Warehouse:
         Files of other runs are never removed here; that is left to the site's retention process.
         """
         superseded = set(self.superseded(table))
+        foreign = sorted(superseded - self._written)
         self._remove(self._written & superseded)
-        return sorted(superseded - self._written)
+        return foreign
 
     def _remove(self, own_folders: Iterable[str]) -> None:
         for folder in own_folders:
-            self._files.remove(folder)
+            self.files.remove(folder)
+            self._written.discard(folder)
+
+
+def _partition(folder: str) -> str:
+    return folder.rpartition("/")[2].partition(".")[0]
+
+
+def _write_number(folder: str) -> int:
+    return int(folder.rsplit(".", 2)[1])
+
 
+def _typed(entry: Table) -> dict[str, Column]:
+    return {name: F.expr(f"CAST(`{name}` AS {kind}) AS `{name}`") for name, kind in entry.columns.items()}
 
-def _standing(rows: DataFrame, overrides: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key no later part replaces or removes.
 
-    Also joining on the key's hash gives this join partitions that the caller's next join on the key cannot
-    reuse. If it did, Spark could split neither of them on a hot key.
-    """
-    old, new = ([f"{side}.`{name}`" for name in key] for side in ("old", "new"))
-    same_hash = f"xxhash64({', '.join(old)}) = xxhash64({', '.join(new)})"
-    same_key = " AND ".join(f"{a} <=> {b}" for a, b in zip(old, new))
-    is_overridden = F.expr(f"{same_hash} AND {same_key} AND old._part < new._part")
-    return rows.alias("old").join(overrides.alias("new"), is_overridden, "left_anti")
+def _label(entry: Table) -> Column:
+    return F.expr(f"coalesce(string({entry.partition_by}), 'none')")

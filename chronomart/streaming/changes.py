@@ -11,10 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chronomart.functions.times import instant, micros, micros_between, slot_number, slot_start
 from chronomart.operators import cdc
-from chronomart.plans.loading import take_unseen
+from chronomart.operators.constraints import require_filled
+from chronomart.plans.loading import add_up, append_unseen_rows, key_range, month_number
 from chronomart.plans.orders.ingest import quarantine_rejects
 from chronomart.plans.orders.model import ORDER_LOG, RUN_INTERVAL, read_log
 from chronomart.sources.exports import parse_lines
+from chronomart.sources.scratch import materialize
 from chronomart.sources.tables import CHANGES, EXPORT_LINES, read_table
 from chronomart.sources.warehouse import Transaction, Warehouse
 from chronomart.streaming.replay import arriving, deliveries_by_hash, deliveries_by_time, replay_log, replay_merges
@@ -36,13 +38,14 @@ _REPORT_EVERY_SECONDS = 10
 
 def append_unseen(tables: Transaction, changes: DataFrame, table: str = NEW_CHANGES) -> DataFrame:
     """Append the changes that a table does not hold yet, once each and however late, and return them."""
-    tables.append(table, take_unseen(tables, table, changes, ORDER_LOG.captured, ORDER_LOG.required))
-    return tables.last_written(table)
+    require_filled(changes, ORDER_LOG.required)
+    partition = f"concat_ws('-', {month_number(ORDER_LOG.captured)}, {key_range(changes, 'order_id')})"
+    return append_unseen_rows(tables, table, changes, partition)
 
 
 def ingest_lines(tables: Transaction, lines: DataFrame) -> None:
     """Append the unseen changes of accepted export lines to a typed log, and quarantine the other lines."""
-    parsed = parse_lines(lines)
+    parsed = materialize(parse_lines(lines))
     append_unseen(tables, parsed.where("reject_reason IS NULL").select(*ORDER_LOG.columns), STREAMED_EXPORTS)
     quarantine_rejects(tables, parsed)
 
@@ -57,8 +60,7 @@ def count_changes(tables: Transaction, changes: DataFrame) -> None:
         .withColumn("slot", F.expr(f"explode(sequence(slot - {COUNT_WINDOW // RUN_INTERVAL - 1}, slot))"))
         .select(slot_start("slot", RUN_INTERVAL).alias("window_start_dttm"), *counts)
     )
-    windows = added.unionByName(tables.read(HOURLY_COUNTS, like=added)).groupBy("window_start_dttm")
-    tables.reload(HOURLY_COUNTS, windows.agg(*(F.sum(name).alias(name) for name in counts)))
+    add_up(tables, HOURLY_COUNTS, added, "window_start_dttm", partition_by="year(window_start_dttm)")
 
 
 def first_sightings(changes: DataFrame, horizon: timedelta) -> DataFrame:

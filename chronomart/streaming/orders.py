@@ -11,23 +11,22 @@ from pyspark.sql import functions as F
 from chronomart.functions.codes import is_true
 from chronomart.functions.times import instant
 from chronomart.operators import cdc
-from chronomart.operators.joins import found_in
-from chronomart.operators.mutations import IS_STORED
 from chronomart.operators.scd2 import VALID_FROM, VALID_TO
-from chronomart.plans.loading import keep_best, merge_feed
+from chronomart.plans.loading import keep_best, key_range, replace_keys
 from chronomart.plans.orders.history import HISTORY, ORDER_FEED, merge_changes, presented
 from chronomart.plans.orders.model import ORDER_LOG, STALL_AFTER, UNFINISHED_STATUSES, order_state
+from chronomart.plans.versions import GaplessHistory
+from chronomart.sources.scratch import materialize
 from chronomart.sources.warehouse import Transaction, Warehouse
 from chronomart.streaming.replay import replay_log
 
 REPLICA = "order_replica"
 WATCHED_VERSIONS = "stall_watch"
+COMING_ALERTS = "coming_stall_alerts"
 STALL_ALERTS = "stall_alerts"
 
 _ALERT_KEY = ["order_id", "due_dttm"]
 _CLOCK_MARK = "stall_clock"
-# The clock before the first delivery, at which nothing is due.
-_BEFORE_ALL = datetime.min + STALL_AFTER
 
 
 def replicate_orders(tables: Transaction, changes: DataFrame) -> None:
@@ -44,22 +43,23 @@ def current_orders(warehouse: Warehouse) -> DataFrame:
 def watch_for_stalls(tables: Transaction, changes: DataFrame) -> None:
     """Raise an alert for each unfinished version that lasts over two weeks, and withdraw disproved ones.
 
-    The clock is the latest capture seen. Only two kinds of version are judged: overdue ones that the
-    delivery adds or shortens, and those that fall due as the clock moves on, whichever order they are of.
+    The clock is the latest capture seen. Only the versions that the delivery adds or shortens are judged.
+    Alerts that are not due yet wait in a table of their own, which so holds about two weeks of orders.
     """
-    previous = datetime.fromisoformat(tables.mark(_CLOCK_MARK) or _BEFORE_ALL.isoformat())
+    previous = datetime.fromisoformat(tables.mark(_CLOCK_MARK) or datetime.min.isoformat())
     clock = max(previous, changes.agg(F.max(ORDER_LOG.captured)).first()[0] or previous)
     tables.set_mark(_CLOCK_MARK, clock.isoformat())
-    merge_feed(tables, WATCHED_VERSIONS, changes.where("order_id IS NOT NULL"), replace(ORDER_FEED, open_end=None))
-
-    was_due, is_due = (F.col(VALID_FROM) < instant(time - STALL_AFTER) for time in (previous, clock))
-    revised = _verdicts(tables.last_written(WATCHED_VERSIONS).where(was_due))
-    fallen_due = _verdicts(tables.read(WATCHED_VERSIONS).where(is_due & ~was_due))
-    if tables.has(STALL_ALERTS):
-        disproved = found_in(tables.read(STALL_ALERTS), revised.where("NOT is_stalled"), _ALERT_KEY)
-        tables.delete(STALL_ALERTS, disproved.select(*_ALERT_KEY))
-    alerts = revised.withColumn(IS_STORED, F.lit(True)).unionByName(fallen_due.withColumn(IS_STORED, F.lit(False)))
-    tables.upsert(STALL_ALERTS, alerts.where("is_stalled").drop("is_stalled"), _ALERT_KEY, IS_STORED)
+    watched = GaplessHistory(tables, WATCHED_VERSIONS, replace(ORDER_FEED, open_end=None))
+    _, changed = watched.load(changes.where("order_id IS NOT NULL"))
+
+    revised = _verdicts(changed)
+    waiting = tables.read(COMING_ALERTS, like=revised).join(revised, _ALERT_KEY, "left_anti")
+    verdicts, is_due = materialize(revised.unionByName(waiting)), F.col("due_dttm") < instant(clock)
+    tables.truncate(COMING_ALERTS, discard=True)
+    tables.append(COMING_ALERTS, verdicts.where(F.col("is_stalled") & ~is_due))
+    due = verdicts.where(is_due)
+    raised = due.where("is_stalled").drop("is_stalled")
+    replace_keys(tables, STALL_ALERTS, due.select(*_ALERT_KEY), raised, key_range(due, "order_id"))
 
 
 def _verdicts(versions: DataFrame) -> DataFrame:

@@ -19,12 +19,28 @@ TEST_SETTINGS = {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
     "-XX:+UseParallelGC -Xmn700m",
     "spark.buffer.pageSize": "1m",
+    # Some tests count rows in the event log, which is kept as one plain file without the text of plans.
+    "spark.eventLog.enabled": "true",
+    "spark.eventLog.compress": "false",
+    "spark.eventLog.rolling.enabled": "false",
+    "spark.eventLog.includeTaskMetricsAccumulators": "false",
+    "spark.eventLog.excludedPatterns": ",".join(
+        [
+            "SparkListenerJobStart",
+            "SparkListenerStageSubmitted",
+            "SparkListenerTaskStart",
+            "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+            "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+        ]
+    ),
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", TEST_SETTINGS)
+def spark(tmp_path_factory):
+    events = tmp_path_factory.mktemp("events").as_uri()
+    session = build_session("local[*]", {**TEST_SETTINGS, "spark.eventLog.dir": events})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

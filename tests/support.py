@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import math
+import os
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -108,6 +112,19 @@ def written_plans() -> Iterator[dict[str, list[str]]]:
         yield plans
 
 
+def rows_read(spark: SparkSession, run: Callable[[], object]) -> int:
+    """The rows that the tasks of a run read from files, by the session's event log."""
+    folder = Path(urlparse(spark.sparkContext.getConf().get("spark.eventLog.dir")).path)
+    events = spark.sparkContext._jsc.sc().listenerBus()
+    events.waitUntilEmpty()
+    with next(folder.glob("local-*")).open("rb") as log:
+        log.seek(0, os.SEEK_END)
+        run()
+        events.waitUntilEmpty()
+        ended = (json.loads(line) for line in log if line.startswith(b'{"Event":"SparkListenerTaskEnd"'))
+        return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in ended if "Task Metrics" in task)
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -174,7 +174,7 @@ def test_link_model_scores_every_candidate_and_queues_the_best(spark, warehouse,
     if data_dir == large_dir:
         auc = held_out_auc(scored, "p_same")
         assert auc >= 0.7
-        assert links.SAME_PARTY.held_out_quality(scored).auc == pytest.approx(auc, rel=1e-3)
+        assert links.SAME_PARTY.held_out_quality(scored).auc == pytest.approx(auc, rel=1e-12)
 
 
 def test_a_stored_model_scores_in_a_later_run_and_never_saw_held_out_labels(spark, warehouse):
@@ -189,6 +189,15 @@ def test_a_stored_model_scores_in_a_later_run_and_never_saw_held_out_labels(spar
     assert model.held_out_quality(scored) == Quality(examples=1000, auc=0)
 
 
+def test_the_rarest_of_thousands_of_feature_values_is_learnt_too(spark, warehouse):
+    model = Classifier("weights", {"code": "code"}, "p")
+    common = spark.range(15_000).selectExpr("id % 5000 AS code", "id % 2 = 0 AS label")
+    rare = spark.range(-2, 0).selectExpr("id AS code", "id = -1 AS label")
+    model.train(warehouse, common.union(rare).selectExpr("*", "false AS is_held_out"))
+    chance = dict(model.score(warehouse, rare).select("code", "p").collect())
+    assert chance[-2] < 0.3 and chance[-1] > 0.7
+
+
 def test_forecast_beats_the_mean_of_the_past(spark, large_dir):
     sql = """SELECT updated_dttm::DATE, operation_cd, count(*)
              FROM (SELECT DISTINCT * FROM order_data_changes) GROUP BY ALL"""
@@ -216,3 +225,18 @@ def test_forecast_uses_only_the_past_and_is_never_negative(spark, past_days):
     quiet = forecast(0)
     assert len(quiet) == 84 and min(quiet.values()) >= 0
     assert forecast(10_000) == pytest.approx(quiet)
+
+
+def test_every_past_day_counts_and_one_more_makes_no_jump(spark):
+    ahead = date(2023, 5, 1)
+
+    def mean_forecast(past_days: int, on_oldest_day: int = 0) -> float:
+        counts = {day: 3000 + 10 * day + on_oldest_day * (day == -past_days) for day in range(-past_days, 0)}
+        volumes = [(ahead + timedelta(day), "U", count) for day, count in counts.items()]
+        table = frame(spark, "capture_date date, operation_cd string, actual_count bigint", volumes)
+        rows = estimates.forecast_volumes(table, ahead - timedelta(past_days), ahead).where("operation_cd = 'U'")
+        return rows.selectExpr("avg(forecast_count)").first()[0]
+
+    assert mean_forecast(56) == pytest.approx(mean_forecast(55), rel=0.002)
+    assert mean_forecast(280) == pytest.approx(3135, rel=0.01)
+    assert mean_forecast(280) != pytest.approx(mean_forecast(280, on_oldest_day=5000), abs=0.5)

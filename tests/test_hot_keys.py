@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chronomart.operators import groups, joins
 from chronomart.operators import sequence as steps
-from chronomart.operators.joins import flag_found, found_in, lookup, missing_from, null_safe_join, screen
+from chronomart.operators.joins import flag_found, found_in, hot_keys, lookup, missing_from, null_safe_join, screen
 from chronomart.operators.mutations import assign_keys
 from chronomart.operators.sequence import sequence
 from tests.support import bag, frame, plan_of, settings
@@ -104,31 +104,31 @@ def test_a_lookup_between_two_aggregations_is_split_on_its_hot_key(spark):
         assert "skew=true" in plan_of(counted)
 
 
-def test_reading_a_patched_table_and_joining_it_are_both_split_on_a_hot_key(spark, warehouse):
-    rows = spark.range(0, 200_000, 1, 16).selectExpr("if(id % 2 = 0, 1, id % 1000) AS key", "xxhash64(id) AS value")
-    with warehouse.transaction() as tables:
-        tables.append("t", rows)
-        tables.delete("t", spark.range(2, 500).toDF("key"))
-    with settings(spark, AS_IF_LARGE):
-        joined = found_in(warehouse.read("t"), spark.range(600).toDF("key"), ["key"])
-        assert joined.toArrow().num_rows == 100_000 + 51 * 200
-        assert plan_of(joined).count("skew=true") == 2
+@pytest.mark.parametrize(
+    "key, value, tasks",
+    [("1", "0", 32), ("NULL", "0", 32), ("1", "id", 1)],
+    ids=["copies of one row", "null keys", "one key in one file"],
+)
+def test_hot_keys_are_salted_at_the_default_partitions_without_help_from_adaptive_execution(spark, key, value, tasks):
+    rows = spark.range(0, 200_000, 1, tasks).selectExpr(f"if(id % 2 = 0, {key}, id) AS key", f"{value} AS n")
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(rows, spark.range(1000).toDF("key"), ["key"], "left", *hot_keys(rows, ["key"]))
+        assert largest_task(joined) < 20_000
 
 
-@pytest.mark.parametrize("hot_key", ["1", "NULL"])
-def test_a_large_job_salts_copies_of_one_row_without_help_from_adaptive_execution(spark, hot_key):
-    rows = spark.range(0, 200_000, 1, 32).selectExpr(f"if(id % 2 = 0, {hot_key}, id) AS key", "0 AS n")
-    large = {joins.SALT_FROM_PARTITIONS_SETTING: "64", "spark.sql.shuffle.partitions": "64"}
-    with settings(spark, {**AS_IF_LARGE, **large, "spark.sql.adaptive.enabled": "false"}):
-        assert largest_task(lookup(rows, spark.range(1000).toDF("key"), ["key"])) < 20_000
+def test_one_pass_profiles_several_keys_and_building_a_join_runs_nothing(spark):
+    rows = spark.range(8000).selectExpr("id", "if(id % 2 = 0, 1, id) AS key")
+    even, skewed = hot_keys(rows, ["id"], ["key"])
+    assert (even.rows, even.ways, list(skewed.ways.values())) == (8000, {}, [4])
+    failing = rows.where(F.raise_error("was run").isNull())
+    assert "_salt" in plan_of(lookup(failing, rows.select("key"), ["key"], hot=skewed))
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = frame(spark, "key int, time int, value int", skewed_rows(3)).repartition(8, "time")
     table = frame(spark, "key bigint, name string", [(1, "a"), (1, "b"), (7, "c"), (None, "d")])
-    with settings(spark, {joins.SALT_FROM_PARTITIONS_SETTING: "1"}):
-        joined = lookup(rows, table, ["key"], how)
+    joined = lookup(rows, table, ["key"], how, *hot_keys(rows, ["key"]))
     assert "_salt" in plan_of(joined)
     assert bag(joined) == bag(rows.join(table, "key", how))
 

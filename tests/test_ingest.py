@@ -13,7 +13,7 @@ from chronomart.plans.orders import ingest
 from chronomart.sources.database import Database, embedded_database, read_in_ranges
 from chronomart.sources.exports import lines_of_text_files, parse_lines
 from chronomart.sources.tables import EXPORT_LINES, ORDERS, SCHEMAS
-from tests.support import bag, frame
+from tests.support import Stopped, bag, frame, stop
 
 TIME = "2023-01-09 08:15:02.25"
 
@@ -46,16 +46,27 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
     assert all(row[4:] == (None,) * 6 for row in parsed if row.reject_reason)
 
 
-def test_loading_a_text_file_again_adds_nothing(spark, warehouse, tmp_path):
-    def load() -> ingest.IngestReport:
-        return ingest.ingest_exports(warehouse, lines_of_text_files(spark.read.text(f"{tmp_path}/*.tsv")))
+def test_files_with_one_base_name_both_load_and_a_repeat_adds_nothing(spark, warehouse, tmp_path):
+    def deliver(site: str, *lines: str) -> ingest.IngestReport:
+        (tmp_path / site).mkdir(exist_ok=True)
+        (tmp_path / site / "monday.tsv").write_text("\n".join(lines))
+        return ingest.ingest_exports(warehouse, lines_of_text_files(spark.read.text(f"{tmp_path}/*/*.tsv")))
 
-    (tmp_path / "monday.tsv").write_text("\n".join([line(), line(), "cut short"]))
-    assert load() == ingest.IngestReport(accepted=2, rejected=1)
-    (tmp_path / "tuesday.tsv").write_text(line())
-    assert load() == ingest.IngestReport(accepted=1, rejected=0)
+    assert deliver("north", line(), line(), "cut short") == ingest.IngestReport(accepted=2, rejected=1)
+    assert deliver("south", line()) == ingest.IngestReport(accepted=1, rejected=0)
+    assert deliver("south", line()) == ingest.IngestReport(accepted=0, rejected=0)
     assert warehouse.read(ingest.IMPORTED_CHANGES).count() == 3
-    assert bag(warehouse.read(ingest.QUARANTINE)) == bag([(None, "monday.tsv", "cut short", "field_count")])
+    rejected = (None, f"file:{tmp_path}/north/monday.tsv", "cut short", "field_count")
+    assert bag(warehouse.read(ingest.QUARANTINE)) == bag([rejected])
+
+
+def test_a_run_that_stops_between_ingest_and_load_is_finished_by_the_next(spark, warehouse):
+    texts = [line(), line(captured=f"{TIME}0"), line(order_id="8"), "cut short"]
+    lines = frame(spark, EXPORT_LINES, [(number, "a.tsv", text) for number, text in enumerate(texts)])
+    with stop(ingest, "load_stored_log"), pytest.raises(Stopped):
+        ingest.load_exports(warehouse, lines)
+    assert ingest.load_exports(warehouse, lines) == ingest.ExportLoadReport(accepted=0, rejected=0, versions=2)
+    assert ingest.load_exports(warehouse, lines) == ingest.ExportLoadReport(accepted=0, rejected=0, versions=0)
 
 
 def test_a_database_table_comes_back_whole_in_even_ranges_despite_vast_keys(spark):

@@ -1,58 +1,118 @@
-"""A load skips the days that it has seen, and still finds every row that the table lacks."""
+"""A run reads what its delivery reaches, however much was stored before."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from chronomart.operators import cdc
-from chronomart.plans.loading import note_days, take_unseen
-from tests.support import Stopped, bag, frame, plan_of
-
-SCHEMA = "a int, b int, seen timestamp_ntz"
-MONDAY, TUESDAY, FRIDAY = datetime(2023, 5, 1, 23, 59, 59, 999999), datetime(2023, 5, 2), datetime(2023, 5, 5, 12)
-LOADED = [(1, None, MONDAY), (1, None, MONDAY), (2, 2, TUESDAY)]
+from chronomart.plans.customers import mart, model
+from chronomart.plans.loading import KEYS_PER_RANGE_SETTING
+from chronomart.plans.orders import cycle, edits, feeds, history
+from chronomart.sources.tables import CHANGES, CONTACTS, LINKS, ORDERS, PARTY_TYPES, REQUESTS
+from chronomart.sources.warehouse import Warehouse
+from chronomart.streaming import changes, contacts, orders
+from tests.support import bag, frame, plan_of, rows_read, settings
+
+NOW = datetime(2024, 6, 1)
+CHANGE = (7, "sent", None, NOW, "U", NOW)
+CONTACT = (7, "+70000000007", "HomePhone", "good", True, "MDMP", date(2023, 1, 1), date(2999, 12, 31))
+
+
+@pytest.fixture(autouse=True)
+def small_partitions(spark, monkeypatch):
+    monkeypatch.setattr(mart, "_CONTACTS_PER_PARTITION", 1001)
+    with settings(spark, {KEYS_PER_RANGE_SETTING: "1000"}):
+        yield
+
+
+def old_log(spark: SparkSession, times: int) -> DataFrame:
+    """So many times a thousand orders, each with so many times two changes in January 2023."""
+    return spark.range(2000 * times**2).selectExpr(
+        f"id % {1000 * times} AS order_id",
+        "'formed' AS status_nm",
+        "TIMESTAMP_NTZ '2023-01-01 00:00:00' AS create_dttm",
+        "create_dttm + INTERVAL 1 SECOND * id AS update_dttm",
+        "'U' AS operation_cd",
+        "update_dttm AS updated_dttm",
+    )
+
+
+def old_contacts(spark: SparkSession, times: int) -> DataFrame:
+    """A made-up number for each of so many times a thousand parties."""
+    same = frame(spark, CONTACTS, [CONTACT]).drop(model.PARTY, model.VALUE)
+    return same.selectExpr(f"explode(sequence(0L, {1000 * times - 1})) AS {model.PARTY}", "*").selectExpr(
+        model.PARTY, f"format_string('+7%010d', {model.PARTY}) AS {model.VALUE}", *same.columns
+    )
+
+
+def assert_cost_ignores_the_past(spark: SparkSession, prepare: Callable[[Warehouse, int], Callable]) -> None:
+    """`prepare` fills a warehouse with a past of some size, and returns the run whose reads are counted."""
+    small, large = (rows_read(spark, prepare(Warehouse.scratch(spark), times)) for times in (1, 10))
+    assert 0 < large < 1.2 * small
+
+
+@pytest.mark.parametrize("rules", list(history.Rules))
+def test_a_cycle_reads_neither_the_old_log_nor_the_closed_history(spark, rules):
+    request = frame(spark, REQUESTS, [(1, "update", 7, 2, NOW)])
+
+    def prepare(warehouse: Warehouse, times: int):
+        log = warehouse.publish(CHANGES, old_log(spark, times).where("order_id < 1000"))
+        edits.store_orders(warehouse, cdc.apply_changes(frame(spark, ORDERS, []), log, history.ORDER_LOG))
+        history.load_stored_log(warehouse, rules=rules)
+        cycle.publish_report(warehouse)
+        assert rows_read(spark, lambda: cycle.run_cycle(warehouse, request.limit(0), rules)) == 0
+        return lambda: cycle.run_cycle(warehouse, request, rules)
+
+    assert_cost_ignores_the_past(spark, prepare)
+
+
+@pytest.mark.parametrize(
+    "merge", [history.merge_changes, orders.replicate_orders, orders.watch_for_stalls, changes.append_unseen]
+)
+def test_a_delivery_of_changes_reads_only_its_own_orders(spark, merge):
+    def deliver(warehouse: Warehouse, log: DataFrame) -> None:
+        with warehouse.transaction() as tables:
+            merge(tables, log)
 
+    def prepare(warehouse: Warehouse, times: int):
+        deliver(warehouse, old_log(spark, times).union(frame(spark, CHANGES, [(8, *CHANGE[1:])])))
+        return lambda: deliver(warehouse, frame(spark, CHANGES, [CHANGE]))
 
-@pytest.fixture
-def load(spark, warehouse):
-    """Append the unseen rows to a table that holds `LOADED`, and return them."""
+    assert_cost_ignores_the_past(spark, prepare)
 
-    def append_unseen(rows: list[tuple]):
-        with warehouse.transaction() as tables:
-            tables.append("t", take_unseen(tables, "t", frame(spark, SCHEMA, rows), "seen"))
-            return bag(tables.last_written("t"))
 
-    assert append_unseen(LOADED) == bag(set(LOADED))
-    return append_unseen
+def test_a_delivery_of_events_reads_only_its_own_keys(spark):
+    def deliver(warehouse: Warehouse, events: DataFrame) -> None:
+        feeds.load_events(warehouse, "states", events, ["order_id"], "updated_dttm", ["status_nm"])
 
+    def prepare(warehouse: Warehouse, times: int):
+        deliver(warehouse, old_log(spark, times))
+        return lambda: deliver(warehouse, frame(spark, CHANGES, [CHANGE]))
 
-def test_only_days_with_news_are_compared_however_old_they_are(spark, warehouse, load):
-    grown = frame(spark, SCHEMA, [*reversed(LOADED), (3, 3, MONDAY), (4, 4, FRIDAY)])
-    with warehouse.transaction() as tables:
-        assert sorted(note_days(tables, "t", grown, "seen")) == [date(2023, 5, 1), date(2023, 5, 5)]
-        assert note_days(tables, "t", grown, "seen") == []
+    assert_cost_ignores_the_past(spark, prepare)
 
 
-@pytest.mark.parametrize("other", [(5, None, MONDAY), (None, 1, MONDAY)], ids=["another value", "null elsewhere"])
-def test_a_day_with_as_many_but_other_rows_is_compared(load, other):
-    assert load([other, other]) == bag([other])
-    assert load([*LOADED, other]) == bag([])
+def test_a_delivery_of_contacts_reads_only_its_own_customers_and_numbers(spark):
+    links, arrival = frame(spark, LINKS, []), frame(spark, CONTACTS, [CONTACT])
+    types = frame(spark, PARTY_TYPES, [(1, model.INDIVIDUAL, *CONTACT[-2:])])
 
+    def elect(warehouse: Warehouse, delivery: DataFrame) -> None:
+        with warehouse.transaction() as tables:
+            contacts.elect_main_contacts(tables, delivery, links)
 
-def test_a_load_that_stops_notes_no_day(spark, warehouse, load):
-    late = (3, 3, MONDAY)
-    with pytest.raises(Stopped), warehouse.transaction() as tables:
-        take_unseen(tables, "t", frame(spark, SCHEMA, [*LOADED, late]), "seen")
-        raise Stopped
-    assert load([*LOADED, late]) == bag([late])
-
+    def prepare(warehouse: Warehouse, times: int):
+        stored = warehouse.publish(CONTACTS, old_contacts(spark, times))
+        parties = warehouse.publish("parties", stored.selectExpr("*", "1L AS counterparty_type_cd"))
+        phones = mart.PhoneMart(links, parties, types, model.LOAD_DATE)
+        phones.rebuild(warehouse, stored)
+        elect(warehouse, stored)
+        return lambda: (phones.refresh(warehouse, arrival, "monday"), elect(warehouse, arrival))
 
-def test_a_dropped_table_is_loaded_in_full_again(warehouse, load):
-    with warehouse.transaction() as tables:
-        tables.drop("t")
-    assert load(LOADED) == bag(set(LOADED))
+    assert_cost_ignores_the_past(spark, prepare)
 
 
 def test_unseen_equals_a_set_difference_in_one_shuffle(spark):

@@ -9,7 +9,8 @@ import pytest
 
 from chronomart.functions.times import load_stamp
 from chronomart.operators import cdc
-from chronomart.plans.orders import changes, cycle, edits
+from chronomart.operators.calendar import date_dimension
+from chronomart.plans.orders import changes, cycle, edits, reports
 from chronomart.plans.orders.history import HISTORY
 from chronomart.plans.orders.model import ORDER_LOG, STEP_TIMES
 from chronomart.sources.commits import WarehouseBusy
@@ -32,7 +33,7 @@ def test_a_cycle_that_stops_is_finished_by_the_next_and_applies_no_request_twice
     warehouse.publish(ORDERS, frame(spark, ORDERS, [*untouched, (1, "sent", EARLY, EARLY)]))
     new_order = (3, "created", INSERTED, INSERTED, "I", INSERTED)
 
-    with stop(Transaction, "delete"), pytest.raises(Stopped):
+    with stop(Transaction, "rewrite"), pytest.raises(Stopped):
         cycle.run_cycle(warehouse, requests, times=STEP_TIMES)
     assert bag(warehouse.read(CHANGES)) == bag([new_order])
     assert not warehouse.snapshot().has(HISTORY)
@@ -65,6 +66,59 @@ def test_an_empty_table_starts_at_key_one_and_edits_take_the_present_time(spark,
     assert order.order_id == 1 and load_stamp() - order.create_dttm < timedelta(minutes=10)
 
 
+def test_each_edit_stores_its_result_and_rewrites_only_the_ranges_that_it_names(spark, warehouse):
+    far, untouched = 10**6, [(1, "delivered", EARLY, EARLY), (None, "sent", EARLY, EARLY)]
+    edited = [(1, "sent", EARLY, EARLY), (2, "sent", EARLY, EARLY), (far, "formed", EARLY, EARLY)]
+    edits.store_orders(warehouse, frame(spark, ORDERS, [*untouched, *edited]))
+
+    def stored_after(action: str, order_id: int | None, status_no: int | None = None):
+        request = frame(spark, REQUESTS, [(1, action, order_id, status_no, EARLY)])
+        edits.bulk_edit(warehouse, request, action, UPDATED)
+        return bag(warehouse.read(ORDERS)) - bag(untouched)
+
+    folders = set(warehouse.snapshot().folders(ORDERS))
+    delayed, new = (1, "delay", EARLY, UPDATED), ("created", UPDATED, UPDATED)
+    assert stored_after("update", 1, 5) == bag([delayed, *edited[1:]])
+    assert len(folders & set(warehouse.snapshot().folders(ORDERS))) == 2
+    assert stored_after("create", None) == bag([delayed, *edited[1:], (far + 1, *new)])
+    assert stored_after("delete", far) == bag([delayed, edited[1], (far + 1, *new)])
+    assert stored_after("delete", far + 1) == bag([delayed, edited[1]])
+    assert stored_after("create", None) == bag([delayed, edited[1], (3, *new)])
+    assert bag(warehouse.read(ORDERS)) >= bag(untouched)
+
+
+def test_a_refresh_stores_newer_updates_of_the_same_life_only(spark, warehouse):
+    orders = [(1, "created", EARLY, EARLY), (2, "created", EARLY, DELETED), (3, "created", INSERTED, INSERTED)]
+    edits.store_orders(warehouse, frame(spark, ORDERS, orders))
+    updates = [(key, "sent", EARLY, UPDATED, "U", UPDATED) for key in (1, 2, 3, 4)]
+    changes.refresh_orders(warehouse, frame(spark, CHANGES, updates))
+    assert bag(warehouse.read(ORDERS)) == bag([(1, "sent", EARLY, UPDATED), *orders[1:]])
+
+
+def test_a_dry_run_explains_each_request(spark):
+    orders = frame(spark, ORDERS, [(1, "sent", EARLY, EARLY)] * 2 + [(2, "delivered", EARLY, EARLY)])
+    cases = [
+        ("update", 1, "superseded", 0),
+        ("update", 1, "applied", 2),
+        ("update", 2, "refused", 0),
+        ("create", None, "applied", 1),
+        ("delete", 3, "applied", 1),
+        ("delete", 4, "unknown_order", 0),
+        ("DELETE", 1, "unknown_action", 0),
+    ]
+    requests = frame(spark, REQUESTS, [(number, *case[:2], 1, EARLY) for number, case in enumerate(cases)])
+    assert bag(edits.request_outcomes(orders, requests)) == bag((number, *case) for number, case in enumerate(cases))
+
+
+def test_the_calendar_shows_the_log_rows_of_each_day_and_quiet_days_too(spark):
+    friday, sunday = datetime(2023, 3, 31, 23, 59), datetime(2023, 4, 2)
+    log = [(1, "sent", None, None, *write) for write in zip("IUUD", [friday, friday, friday, sunday])]
+    days = reports.calendar_activity(date_dimension(spark, friday.date(), sunday.date()), frame(spark, CHANGES, log))
+    assert bag(days.select("date_key", "is_holiday", "fiscal_year", *cdc.COUNT_COLUMNS.values())) == bag(
+        [(20230331, False, 2023, 1, 2, 0), (20230401, True, 2024, 0, 0, 0), (20230402, True, 2024, 0, 0, 1)]
+    )
+
+
 def test_applying_the_difference_of_two_extracts_turns_one_into_the_other(spark, warehouse, awkward_dir):
     before, after = read_tables(spark, awkward_dir, INITIAL_ORDERS, ORDERS)
     assert changes.log_extract_differences(warehouse, before, after, EARLY) > 0
@@ -81,10 +135,10 @@ def test_rewriting_days_of_net_changes_leaves_the_other_days_alone(spark, wareho
 
     log = [change(1, "I", 1, 9), change(2, "I", 2, 9), change(3, "U", 3, 9)]
     changes.write_net_changes(warehouse, frame(spark, CHANGES, log))
-    first_day = sorted(Path(warehouse.root).rglob("capture_date=2023-03-01/*.parquet"))
+    first_day = sorted(Path(warehouse.root).rglob("2023-03-01.*/*.parquet"))
 
     log += [change(1, "U", 1, 10), change(2, "D", 2, 10), change(3, "D", 3, 10)]
     changes.write_net_changes(warehouse, frame(spark, CHANGES, log), days=[date(2023, 3, 2), date(2023, 3, 3)])
     stored = warehouse.read(changes.NET_CHANGES).select("order_id", "net_operation_cd", "change_count")
     assert bag(stored) == bag([(1, "I", 1), (3, "D", 2)])
-    assert first_day and sorted(Path(warehouse.root).rglob("capture_date=2023-03-01/*.parquet")) == first_day
+    assert first_day and sorted(Path(warehouse.root).rglob("2023-03-01.*/*.parquet")) == first_day

@@ -12,8 +12,8 @@ import pyarrow as pa
 import pytest
 
 from chronomart.catalog import find_queries
-from chronomart.operators.joins import SALT_FROM_PARTITIONS_SETTING
 from chronomart.operators.sequence import MIN_SLICE_ROWS_SETTING
+from chronomart.plans.loading import KEYS_PER_RANGE_SETTING
 from chronomart.sources.tables import SCHEMAS
 from tests.support import QUERY_NAME, assert_matches_sql, plan_of, settings, written_plans
 
@@ -25,7 +25,7 @@ INPUTS = {
     "sample_dir": {},
     "awkward_dir": {
         MIN_SLICE_ROWS_SETTING: "1",
-        SALT_FROM_PARTITIONS_SETTING: "1",
+        KEYS_PER_RANGE_SETTING: "100",
         "spark.sql.session.timeZone": "America/New_York",
     },
     "empty_dir": {},

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+import time
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import duckdb
 import pytest
 from pyspark.errors import AnalysisException
 
 from chronomart.sources import scratch
-from chronomart.sources import warehouse as storage
 from chronomart.sources.commits import WarehouseBusy
 from chronomart.sources.warehouse import Warehouse
 from tests.support import bag, frame
@@ -22,14 +23,17 @@ def rows(spark):
     return lambda *pairs: frame(spark, "k bigint, v string", pairs)
 
 
-def test_appends_upserts_and_deletes_apply_in_order(spark, warehouse, rows):
-    first = warehouse.publish("t", rows((1, "a"), (1, "b"), (2, "c"), (None, "d")))
+def test_a_rewrite_replaces_its_partitions_only_and_any_reader_gets_the_table(spark, warehouse, rows):
+    first = warehouse.publish("t", rows((1, "a"), (3, "b"), (2, "c"), (None, "d")), partition_by="k % 2")
+    before = set(warehouse.snapshot().folders("t"))
     with warehouse.transaction() as tables:
-        assert tables.upsert("t", rows((1, "e"), (None, "f"), (3, "g")), ["k"]) == 3
-        tables.delete("t", rows((2, ""), (3, "")).select("k"))
-        tables.append("t", rows((2, "h")))
-        assert bag(tables.last_written("t")) == bag([(2, "h")])
-    assert bag(Warehouse(spark, warehouse.root).read("t")) == bag([(1, "e"), (None, "f"), (2, "h")])
+        touched = tables.partitions_for("t", rows((5, ""), (None, "")).select("k"))
+        assert bag(tables.read("t", partitions=touched)) == bag([(1, "a"), (3, "b"), (None, "d")])
+        assert tables.rewrite("t", touched, rows((1, "e"), (4, "f"))) == 2
+    expected, folders = bag([(1, "e"), (2, "c"), (4, "f")]), tables.folders("t")
+    assert len(before & set(folders)) == 1
+    assert bag(Warehouse(spark, warehouse.root).read("t")) == bag(spark.read.parquet(*folders)) == expected
+    assert bag(duckdb.read_parquet([f"{folder}/*.parquet" for folder in folders]).fetchall()) == expected
     assert first.count() == 4
 
 
@@ -54,24 +58,16 @@ def test_rows_can_be_appended_by_position_and_a_truncated_table_keeps_its_column
     assert [row.asDict() for row in warehouse.read("t").collect()] == [{"k": 2, "v": "b"}]
 
 
-def test_narrowing_never_brings_a_replaced_row_back(warehouse, rows):
-    warehouse.publish("t", rows((1, "open"), (2, "open")))
+@pytest.mark.parametrize("write", ["append", "reload", "replace", "truncate", "rewrite"])
+def test_any_change_of_rows_clears_a_table_s_notes(warehouse, rows, write):
+    arguments = {"truncate": [], "rewrite": [["1"], rows()]}.get(write, [rows((2, "b"))])
     with warehouse.transaction() as tables:
-        tables.upsert("t", rows((1, "closed"), (3, "open")).selectExpr("*", "k = 1 AS known"), ["k"], "known")
-    assert bag(tables.read("t", narrow=lambda stored: stored.where("v = 'open'"))) == bag([(2, "open"), (3, "open")])
-    assert bag(tables.as_added("t")) == bag([(1, "open"), (2, "open"), (3, "open")])
-
-
-def test_reading_a_day_skips_the_files_of_others_and_finds_rows_from_before_the_dating(spark, warehouse):
-    hours = spark.range(0, 240, 1, 10).selectExpr("TIMESTAMP_NTZ '2023-05-01 00:00:00' + INTERVAL 1 HOUR * id AS seen")
-    with warehouse.transaction() as tables:
-        tables.append("t", hours.where("hour(seen) = 0"))
-        tables.date_by("t", "seen")
-        tables.append("t", hours)
-    day = tables.as_added("t", days=[date(2023, 5, 3)])
-    assert day.columns == ["seen"] and len(day.collect()) == 1 + 24
-    scan = day._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() == 10 + 24
+        tables.replace("t", rows((1, "a")), partition_by="k")
+        tables.note("t", {"loaded": 7})
+        tables.append("t", rows())
+        assert tables.notes("t") == {"loaded": 7}
+        getattr(tables, write)("t", *arguments)
+    assert warehouse.snapshot().notes("t") == {}
 
 
 def test_a_failed_transaction_changes_no_table_and_leaves_no_files(warehouse, rows):
@@ -104,6 +100,15 @@ def test_an_exclusive_job_keeps_others_out_until_it_ends(spark, warehouse, rows)
     assert rival.publish("t", rows()).isEmpty()
 
 
+def test_a_step_that_outlasts_the_patience_keeps_its_claim(spark, warehouse, rows):
+    with warehouse.exclusive(patience=timedelta(seconds=3)), warehouse.transaction() as tables:
+        tables.replace("t", rows((1, "slow")))
+        time.sleep(3.5)
+        with pytest.raises(WarehouseBusy), Warehouse(spark, warehouse.root).exclusive():
+            pass
+    assert bag(warehouse.read("t")) == bag([(1, "slow")])
+
+
 def test_a_lapsed_claim_can_be_taken_over_and_its_holder_cannot_write(spark, warehouse, rows):
     with warehouse.exclusive(patience=timedelta(0)):
         Warehouse(spark, warehouse.root).publish("t", rows((1, "successor")))
@@ -128,15 +133,24 @@ def test_a_new_reader_finds_the_last_of_many_commits(spark, warehouse):
         assert Warehouse(spark, warehouse.root).snapshot().mark("n") == number
 
 
-def test_a_table_is_compacted_when_it_has_many_parts_or_gets_another_key(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_PARTS", 3)
+def test_an_append_writes_only_its_own_rows_however_many_folders_there_are(warehouse, rows):
+    with warehouse.transaction() as tables:
+        tables.replace("t", rows((1, "a")))
+        # These folders do not exist, so an append that read them would fail.
+        listed = tables.state.tables["t"].folders = [f"all.1.{number}" for number in range(5000)]
+        assert tables.append("t", rows((2, "b"))) == 1
+    assert tables.state.tables["t"].folders[:-1] == listed
+    assert bag(tables.read_since("t", 1)) == bag([(2, "b")])
+
+
+def test_compacting_rewrites_only_scattered_partitions_and_keeps_the_notes(warehouse, rows):
     with warehouse.transaction() as tables:
-        for value in "abcd":
-            tables.upsert("t", rows((1, value), (ord(value), "x")), ["k"])
-        assert len(tables.folders("t")) == 2
-        assert tables.read("t").count() == 5
-        tables.delete("t", rows((0, "x")).select("v"))
-    assert bag(warehouse.read("t")) == bag([(1, "d")])
+        for pair in ((1, "a"), (2, "b"), (3, "c")):
+            tables.append("t", rows(pair).selectExpr("*", "string(k % 2) AS _partition"))
+        tables.note("t", {"loaded": 7})
+        assert tables.compact("t") == 2
+    assert len(tables.folders("t")) == 2 and tables.notes("t") == {"loaded": 7}
+    assert bag(tables.read_placed("t")) == bag([(1, "a", "1"), (2, "b", "0"), (3, "c", "1")])
 
 
 def test_purge_removes_only_what_the_same_run_wrote(spark, warehouse, rows):
