@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from chronomart.cli import customers, orders, streams, tables
 from chronomart.cli.commands import OPTIONS, Run
 from chronomart.operators.constraints import ConstraintViolation
+from chronomart.plans.customers.mart import StaleMart
 from chronomart.sources.commits import WarehouseBusy
 
 
@@ -33,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     try:
         result = run.handler(run)
-    except (ConstraintViolation, WarehouseBusy) as refusal:
+    except (ConstraintViolation, StaleMart, WarehouseBusy) as refusal:
         raise SystemExit(str(refusal)) from None
     if isinstance(result, DataFrame) and run.output:
         result.write.parquet(run.output)

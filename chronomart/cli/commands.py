@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chronomart.functions.dates import FISCAL_START_MONTH
 from chronomart.operators import calendar
 from chronomart.plans.orders import changes, edits, history, ingest
+from chronomart.plans.orders.model import ORDER_LOG
 from chronomart.session import build_session
 from chronomart.sources import tables
 from chronomart.sources.warehouse import Warehouse
@@ -26,7 +27,7 @@ OPTIONS = {
     # Where things are.
     "--warehouse": {"required": True, "dest": "root", "help": "the folder of the stored tables"},
     "--data": {"required": True, "help": "a folder with one <table>.parquet for each input table"},
-    "--log": {"required": True, "help": "the change log, as Parquet"},
+    "--log": {"required": True, "help": "the change log: a stored table's name, or a path to Parquet"},
     "--orders": {"required": True, "help": "rows of the order table, as Parquet"},
     "--before": {"required": True, "help": "the previous extract of the order table, as Parquet"},
     "--requests": {"required": True, "help": "the queued requests, as Parquet"},
@@ -41,6 +42,8 @@ OPTIONS = {
     "--ranges": {"type": int, "default": ingest.EXTRACT_RANGES, "help": "the number of parallel connections"},
     # When.
     "--at": {"type": datetime.fromisoformat, "help": "an instant in UTC; now by default"},
+    "--since": {"required": True, "type": datetime.fromisoformat, "help": "the period's first instant"},
+    "--until": {"required": True, "type": datetime.fromisoformat, "help": "the first instant after the period"},
     "--load-date": {"type": date.fromisoformat, "help": "today by default"},
     "--days": {"type": date.fromisoformat, "nargs": "+", "help": "rewrite only these days"},
     "--first": {"type": date.fromisoformat, "default": calendar.FIRST_DAY, "help": "%(default)s by default"},
@@ -53,6 +56,8 @@ OPTIONS = {
     "--rebuild": {"action": "store_true", "help": "start from an empty history"},
     "--retrain": {"action": "store_true", "help": "learn the model anew, even if one is stored"},
     "--literal-codes": {"action": "store_true", "help": "rank only lower-case codes, and put the others first"},
+    "--case-sensitive-patterns": {"action": "store_true", "help": "match NotificPhone, ATM and good in that case only"},
+    "--cleaned": {"action": "store_true", "help": "take the contacts that `clean-contacts` stored"},
     "--fraction": {"type": float, "default": changes.SAMPLE_FRACTION, "help": "%(default)s by default"},
     "--seed": {"type": int, "default": changes.SAMPLE_SEED, "help": "%(default)s by default"},
     "--keys": {"required": True, "nargs": "+", "help": "the columns that say whose state an event gives"},
@@ -72,9 +77,15 @@ class Run(Namespace):
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.root)
 
+    @property
+    def log_is_stored(self) -> bool:
+        return self.warehouse.snapshot().has(self.log)
+
     @property
     def changes(self) -> DataFrame:
         """The log that `--log` names."""
+        if self.log_is_stored:
+            return self.warehouse.read(self.log).select(*ORDER_LOG.columns)
         return self.read(self.log, tables.CHANGES)
 
     def read(self, path: str, table: str) -> DataFrame:

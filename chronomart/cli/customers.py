@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from chronomart.cli.commands import Commands, Run
 from chronomart.operators.classifier import Quality
-from chronomart.plans.customers import links, model, parties, phones, profiling
+from chronomart.plans import releases
+from chronomart.plans.customers import cleansing, links, model, parties, phones, profiling
 from chronomart.plans.customers.mart import PhoneMart
 from chronomart.sources.tables import CONTACTS, LINKS, PARTIES, PARTY_TYPES
 
 command = Commands()
 
+_MART = ("--warehouse", "--data", "--load-date", "--literal-codes", "--case-sensitive-patterns")
+
 
 @command("individuals", "--warehouse", "--data", "--load-date")
 def build_individuals(run: Run) -> None:
@@ -21,13 +25,27 @@ def build_individuals(run: Run) -> None:
     parties.rebuild_individuals(run.warehouse, *run.inputs(PARTIES, PARTY_TYPES), run.load_date)
 
 
-@command("phone-mart", "--warehouse", "--data", "--load-date", "--literal-codes")
+@command("clean-contacts", "--warehouse", "--data")
+def clean_contacts(run: Run) -> cleansing.Cleansing:
+    """Store the usable contacts in one spelling and without repeats, and quarantine the others."""
+    return cleansing.clean_contacts(run.warehouse, *run.inputs(CONTACTS, PARTIES))
+
+
+@command("phone-mart", *_MART, "--cleaned")
 def build_phone_mart(run: Run) -> None:
     """Replace the phone mart."""
-    _mart(run).rebuild(run.warehouse, *run.inputs(CONTACTS))
+    _mart(run).rebuild(run.warehouse, _contacts(run))
+
 
+@command("release", *_MART, "--cleaned", "--log")
+def release(run: Run) -> str:
+    """Bring the history, the calendar and the phone mart up to date, and publish them for any reader."""
+    published = releases.publish_release(run.warehouse, run.changes, _mart(run), _contacts(run))
+    totals = (f"{name}: {table['totals']}" for name, table in published["tables"].items())
+    return "\n".join([f"Release {published['release_no']}", *totals])
 
-@command("refresh-phone-mart", "--warehouse", "--data", "--contacts", "--load-date", "--literal-codes", "--output")
+
+@command("refresh-phone-mart", *_MART, "--contacts", "--output")
 def refresh_phone_mart(run: Run) -> DataFrame:
     """Take new contacts into the stored phone mart, once per path, and list the rows that changed."""
     return _mart(run).refresh(run.warehouse, run.read(run.contacts, CONTACTS), delivery=run.contacts.rstrip("/"))
@@ -54,5 +72,10 @@ def suggest_links(run: Run) -> DataFrame:
 
 
 def _mart(run: Run) -> PhoneMart:
-    ranking = model.LITERAL if run.literal_codes else model.INTENDED
+    codes = model.LITERAL if run.literal_codes else model.INTENDED
+    ranking = replace(codes, case_sensitive_patterns=run.case_sensitive_patterns)
     return PhoneMart.from_folder(run.spark, run.data, run.load_date, ranking)
+
+
+def _contacts(run: Run) -> DataFrame:
+    return run.warehouse.read(cleansing.CLEAN_CONTACTS) if run.cleaned else run.inputs(CONTACTS)[0]

@@ -8,7 +8,18 @@ from chronomart.cli.commands import Commands, Run
 from chronomart.functions.times import load_stamp
 from chronomart.operators import scd2
 from chronomart.operators.classifier import Quality
-from chronomart.plans.orders import changes, cycle, edits, estimates, feeds, history, ingest, reports, states
+from chronomart.plans.orders import (
+    amendments,
+    changes,
+    cycle,
+    edits,
+    estimates,
+    feeds,
+    history,
+    ingest,
+    reports,
+    states,
+)
 from chronomart.plans.orders.model import ORDER_LOG
 from chronomart.sources.database import Database
 from chronomart.sources.exports import lines_of_text_files
@@ -26,7 +37,7 @@ def run_cycle(run: Run) -> cycle.CycleReport:
 @command("import-orders", "--warehouse", "--orders")
 def import_orders(run: Run) -> None:
     """Replace the stored order table with a Parquet extract."""
-    run.warehouse.publish(ORDERS, run.read(run.orders, ORDERS))
+    edits.store_orders(run.warehouse, run.read(run.orders, ORDERS))
 
 
 @command("extract-orders", "table", "--warehouse", "--url", "--properties", "--ranges")
@@ -40,8 +51,13 @@ def extract_orders(run: Run) -> None:
 @command("ingest-exports", "--warehouse", "--inbox", "--text")
 def ingest_exports(run: Run) -> ingest.IngestReport:
     """Load the change-log dumps that were not loaded before, and quarantine their bad lines."""
-    lines = lines_of_text_files(run.spark.read.text(run.inbox)) if run.text else run.read(run.inbox, EXPORT_LINES)
-    return ingest.ingest_exports(run.warehouse, lines)
+    return ingest.ingest_exports(run.warehouse, _export_lines(run))
+
+
+@command("load-exports", "--warehouse", "--inbox", "--text")
+def load_exports(run: Run) -> ingest.ExportLoadReport:
+    """Ingest new change-log dumps, and merge their changes into the gapless order history."""
+    return ingest.load_exports(run.warehouse, _export_lines(run))
 
 
 @command("edit-orders", "action", "--warehouse", "--requests", "--at")
@@ -85,12 +101,14 @@ def sample_orders(run: Run) -> str:
 @command("load-history", "--warehouse", "--log", "--rules", "--rebuild")
 def load_history(run: Run) -> str:
     """Stage the unseen changes of a log and merge them into the order history."""
+    if run.log_is_stored:
+        return f"{history.load_stored_log(run.warehouse, run.log, run.rules, run.rebuild)} versions added"
     return f"{history.load_history(run.warehouse, run.changes, run.rules, run.rebuild)} versions added"
 
 
 @command("stage-changes", "--warehouse", "--log")
 def stage_changes(run: Run) -> str:
-    """Compare a whole log with the whole history, and put what the history lacks in the stage table."""
+    """Put the changes of a log that the history lacks in the stage table, without loading them."""
     return f"{history.stage_changes(run.warehouse, run.changes)} changes staged"
 
 
@@ -114,8 +132,24 @@ def repair_history(run: Run) -> str:
 
 @command("erase-orders", "--warehouse", "--orders")
 def erase_orders(run: Run) -> history.Erasure:
-    """Erase orders from the history for good, and list the older copies that remain to be removed."""
-    return history.erase_orders(run.warehouse, run.read(run.orders, ORDERS))
+    """Erase orders from the history for good. Fails, listing them, while older copies remain to be removed."""
+    erasure = history.erase_orders(run.warehouse, run.read(run.orders, ORDERS))
+    if not erasure.is_complete:
+        advice = f"The erasure of {erasure.versions} versions is incomplete. Remove these folders and run it again:"
+        raise SystemExit("\n".join([advice, *erasure.folders_to_remove]))
+    return erasure
+
+
+@command("reconcile-history", "--warehouse", "--orders", "--at")
+def reconcile_history(run: Run) -> amendments.Corrections:
+    """Add correcting versions where the gapless history differs from an extract taken at a given time."""
+    return amendments.reconcile_history(run.warehouse, run.read(run.orders, ORDERS), load_stamp(run.at))
+
+
+@command("roll-back-history", "--warehouse", "--since", "--until", "--output")
+def roll_back_history(run: Run) -> DataFrame:
+    """Take the changes captured in a period out of the gapless history for good, and list the effects."""
+    return amendments.roll_back(run.warehouse, load_stamp(run.since), load_stamp(run.until))
 
 
 @command("orders-as-of", "--warehouse", "--at", "--output")
@@ -181,3 +215,9 @@ def forecast(run: Run) -> DataFrame:
 def backtest_forecast(run: Run) -> estimates.ForecastError:
     """Forecast a log's last four weeks from the days before, and report the error beside that of the mean."""
     return estimates.backtest_forecast(run.warehouse, run.changes)
+
+
+def _export_lines(run: Run) -> DataFrame:
+    if run.text:
+        return lines_of_text_files(run.spark.read.text(run.inbox, recursiveFileLookup=True))
+    return run.read(run.inbox, EXPORT_LINES)

@@ -8,6 +8,7 @@ from chronomart.catalog import find_queries
 from chronomart.cli.commands import Commands, Run
 from chronomart.operators.calendar import date_dimension
 from chronomart.plans.orders.reports import CALENDAR
+from chronomart.plans.releases import newest_release
 
 command = Commands()
 
@@ -44,6 +45,12 @@ def read_stored(run: Run) -> DataFrame:
     return run.warehouse.read(run.table)
 
 
+@command("folders", "table", "--warehouse")
+def list_folders(run: Run) -> str:
+    """List the folders that hold a stored table as plain Parquet."""
+    return "\n".join(run.warehouse.snapshot().folders(run.table))
+
+
 @command("sql", "statement", "--warehouse", "--output")
 def run_sql(run: Run) -> DataFrame:
     """Run a Spark SQL query over the stored tables."""
@@ -53,19 +60,20 @@ def run_sql(run: Run) -> DataFrame:
 
 @command("compact", "table", "--warehouse")
 def compact(run: Run) -> str:
-    """Rewrite a stored table as one part, which is faster to read."""
+    """Rewrite as one folder each partition of a stored table that has several, which is faster to read."""
     with run.warehouse.transaction() as tables:
         return f"{tables.compact(run.table)} rows rewritten"
 
 
 @command("superseded", "--warehouse")
 def list_superseded(run: Run) -> str:
-    """List the folders that no table uses any more. They may be removed while no job is running."""
-    names = run.warehouse.snapshot().tables()
-    return "\n".join(folder for table in names for folder in run.warehouse.superseded(table))
+    """List the folders that neither a table nor the newest release uses. They may go while no job is running."""
+    released = {folder for table in newest_release(run.warehouse)["tables"].values() for folder in table["folders"]}
+    unused = (folder for table in run.warehouse.snapshot().tables() for folder in run.warehouse.superseded(table))
+    return "\n".join(folder for folder in unused if folder not in released)
 
 
 @command("unlock", "--warehouse")
 def unlock(run: Run) -> None:
-    """Free a warehouse whose cycle was killed, instead of waiting an hour for its claim to lapse."""
+    """Free a warehouse whose cycle was killed, instead of waiting ten minutes for its claim to lapse."""
     run.warehouse.unlock()

@@ -12,8 +12,8 @@ import pytest
 
 from chronomart.operators import scd2
 from chronomart.operators.constraints import ConstraintViolation
-from chronomart.plans.loading import merge_feed
-from chronomart.plans.orders import feeds, history, history_sql
+from chronomart.plans import versions as layout
+from chronomart.plans.orders import amendments, feeds, history, history_sql
 from chronomart.plans.orders.history import HISTORY, STAGE, Rules, load_history
 from chronomart.plans.orders.model import ORDER_LOG, read_log
 from chronomart.sources.tables import CHANGES, ORDERS, SCHEMAS
@@ -69,12 +69,11 @@ def test_runs_build_the_worked_history_and_one_without_news_alters_nothing(spark
     assert warehouse.read(STAGE).isEmpty()
 
 
-@pytest.mark.parametrize("rules", list(Rules))
-def test_versions_that_slip_through_the_screen_stay_as_they_are(spark, warehouse, monkeypatch, rules):
-    monkeypatch.setattr(scd2, "screen", lambda rows, keys, on: rows)
+def test_versions_that_slip_through_the_screen_stay_as_they_are(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(layout, "screen", lambda rows, keys, on: rows)
     for minute in (10, 20, 30):
-        load_history(warehouse, log_before(spark, minute), rules)
-    assert stored_history(warehouse) == expected_history(rules)
+        load_history(warehouse, log_before(spark, minute))
+    assert stored_history(warehouse) == expected_history(Rules.GAPLESS)
 
 
 def test_gapless_history_does_not_depend_on_arrival_order(spark, warehouse, awkward_dir):
@@ -89,7 +88,7 @@ def test_gapless_history_does_not_depend_on_arrival_order(spark, warehouse, awkw
 def test_loads_continue_from_a_backfill_also_after_a_stop(spark, warehouse):
     history.backfill_history(warehouse, log_before(spark, 20))
     before = stored_history(warehouse)
-    with stop(Transaction, "upsert"), pytest.raises(Stopped):
+    with stop(Transaction, "rewrite"), pytest.raises(Stopped):
         load_history(warehouse, log_before(spark, 30), Rules.LITERAL)
     assert stored_history(warehouse) == before
 
@@ -134,6 +133,53 @@ def test_staging_finds_versions_that_went_missing_and_the_next_load_restores_the
     assert stored_history(warehouse) == expected_history(Rules.GAPLESS)
 
 
+@pytest.mark.parametrize("rules", list(Rules))
+def test_a_plain_load_restores_a_truncated_replaced_or_partly_deleted_history(spark, warehouse, rules):
+    warehouse.publish(CHANGES, log_before(spark, 30))
+    history.load_stored_log(warehouse, rules=rules)
+    whole = stored_history(warehouse)
+    mishaps = [
+        lambda tables: tables.truncate(HISTORY),
+        lambda tables: tables.replace(HISTORY, tables.read(HISTORY).where("order_id != 2")),
+        lambda tables: tables.rewrite(HISTORY, ["past-0-202305"], tables.read(HISTORY, partitions=())),
+    ]
+    for mishap in mishaps:
+        with warehouse.transaction() as tables:
+            mishap(tables)
+        lost = len(LOG) - warehouse.read(HISTORY).count()
+        assert history.load_stored_log(warehouse, rules=rules) == lost > 0
+        # Literal ends depend on which changes come in one run.
+        compared = len(ORDER_LOG.columns) if rules == Rules.LITERAL else None
+        assert bag(row[:compared] for row in stored_history(warehouse).elements()) == bag(r[:compared] for r in whole)
+
+
+def test_corrections_fill_in_what_capture_missed_and_outlast_later_loads(spark, warehouse):
+    load_history(warehouse, log_before(spark, 10))
+    extract = frame(spark, ORDERS, [(1, "formed", at(0), at(2)), (2, "formed", at(0), at(1)), (4, "sent", None, None)])
+    assert amendments.reconcile_history(warehouse, extract, at(11)) == amendments.Corrections(1, 1, 1)
+    assert load_history(warehouse, log_before(spark, 30)) == 6
+    assert amendments.reconcile_history(warehouse, extract, at(11)) == amendments.Corrections(0, 0, 0)
+
+    periods = warehouse.read(HISTORY).select("order_id", "operation_cd", "valid_from_dttm", "valid_to_dttm")
+    corrections = [(1, "U", at(11), at(11)), (3, "D", at(11), at(12)), (4, "I", at(11), at(None))]
+    assert bag(periods.where("is_correction")) == bag(corrections)
+    assert (3, "I", at(0), at(11)) in bag(periods)
+
+
+def test_a_rolled_back_period_leaves_no_hole_and_stays_out(spark, warehouse):
+    load_history(warehouse, log_before(spark, 30))
+    effects = amendments.roll_back(warehouse, at(11), at(12)).select("order_id", "effect_cd", "new_valid_to_dttm")
+    withdrawn = [(1, "withdrawn", None), (2, "withdrawn", None)]
+    assert bag(effects) == bag([*withdrawn, (1, "extended", at(21)), (2, "reopened", at(None))])
+
+    folders = warehouse.snapshot().folders(HISTORY)
+    assert amendments.roll_back(warehouse, at(11), at(12)).isEmpty()
+    assert load_history(warehouse, log_before(spark, 30)) == 0
+    assert warehouse.snapshot().folders(HISTORY) == folders
+    audited = scd2.audit_versions(warehouse.read(HISTORY), ORDER_LOG.keys).select("version_count", "is_sound")
+    assert bag(audited) == bag([(3, True), (2, True), (3, True)])
+
+
 def test_erased_orders_leave_every_file_and_stay_out(spark, warehouse):
     load_history(warehouse, log_before(spark, 10))
     load_history(warehouse, log_before(spark, 20))
@@ -149,7 +195,8 @@ def test_erased_orders_leave_every_file_and_stay_out(spark, warehouse):
 def test_erasure_names_the_copies_that_earlier_runs_wrote(spark, warehouse):
     load_history(Warehouse(spark, warehouse.root), log_before(spark, 30))
     earlier = [*warehouse.snapshot().folders(HISTORY), *warehouse.snapshot().folders(STAGE)]
-    assert history.erase_orders(warehouse, frame(spark, "order_id bigint", [(3,)])).folders_to_remove == earlier
+    erasure = history.erase_orders(warehouse, frame(spark, "order_id bigint", [(3,)]))
+    assert not erasure.is_complete and erasure.folders_to_remove == sorted(earlier)
 
 
 def test_extracts_open_versions_only_where_something_changed(spark, warehouse):
@@ -183,5 +230,5 @@ def test_a_sequence_number_can_put_a_delete_before_an_insert_of_the_same_instant
     numbered = frame(spark, f"{SCHEMAS[CHANGES]}, serial bigint", rows)
     feed = replace(history.ORDER_FEED, columns=tuple(numbered.columns), tie_breaks=("serial",))
     with warehouse.transaction() as tables:
-        merge_feed(tables, "numbered", numbered, feed)
+        layout.GaplessHistory(tables, "numbered", feed).load(numbered)
     assert bag(scd2.valid_at(warehouse.read("numbered"), at(5)).select("operation_cd")) == bag([("I",)])

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from chronomart.plans.customers import mart_sql, model
-from chronomart.plans.customers.mart import MART, PhoneMart
-from chronomart.sources.tables import CONTACTS, LINKS, PARTIES, PARTY_TYPES, read_table
+from chronomart.plans import releases
+from chronomart.plans.customers import cleansing, mart_sql, model
+from chronomart.plans.customers.mart import MART, PhoneMart, StaleMart, ranking_changes, uncallable_winners
+from chronomart.sources.tables import CHANGES, CONTACTS, LINKS, PARTIES, PARTY_TYPES, read_table
 from chronomart.sources.warehouse import Transaction
 from chronomart.streaming.replay import deliveries_by_hash
 from tests.support import Stopped, assert_matches_sql, bag, frame, stop
@@ -67,7 +70,7 @@ def test_a_company_s_new_contact_changes_an_individual_s_flag_once(spark, wareho
     arrival = frame(spark, CONTACTS, [(3, "+70000000005", "Fax", None, None, None, date(2023, 5, 1), OPEN)])
     with pytest.raises(ValueError, match="rebuild"):
         replace(mart, load_date=LONG_AGO).refresh(warehouse, arrival, "monday")
-    with stop(Transaction, "set_mark"), pytest.raises(Stopped):
+    with stop(Transaction, "rewrite"), pytest.raises(Stopped):
         mart.refresh(warehouse, arrival, "monday")
     assert bag(warehouse.read(MART)) == before
 
@@ -86,6 +89,62 @@ def test_a_company_s_new_contact_changes_an_individual_s_flag_once(spark, wareho
     assert warehouse.snapshot().state == state
 
 
+def test_a_refresh_refuses_changed_master_data(spark, warehouse, mart, contacts, tmp_path):
+    def with_stored_links() -> PhoneMart:
+        mart.links.write.mode("append").parquet(f"{tmp_path}/the links")
+        return replace(mart, links=spark.read.parquet(f"{tmp_path}/the links"))
+
+    built = with_stored_links()
+    built.rebuild(warehouse, contacts)
+    with pytest.raises(StaleMart, match="other links;"):
+        with_stored_links().refresh(warehouse, contacts, "monday")
+    with pytest.raises(StaleMart, match="other parties;"):
+        replace(built, parties=mart.parties.where("counterparty_rk != 5")).refresh(warehouse, contacts, "monday")
+
+
+def test_who_is_affected_by_the_ranking_and_whose_winner_cannot_be_called(mart, contacts):
+    individuals = model.population(mart.parties, mart.types, model.LOAD_DATE)
+    assert bag(ranking_changes(contacts, mart.links, individuals)) == bag([(5, None, "+70000000005")])
+    uncallable = uncallable_winners(contacts, mart.links, individuals, model.LOAD_DATE)
+    assert bag(uncallable) == bag([(2, "+70000000001", "ATMPhone", "expired")])
+
+
+def test_cleaning_merges_spellings_and_changes_nothing_the_second_time(spark, warehouse, mart):
+    cases = [
+        (1, "8 (900) 000-00-01", " HomePhone", LONG_AGO, None),
+        (1, "+79000000001", "HOMEPHONE ", LONG_AGO, None),
+        (77, None, "Fax", None, "unknown_owner"),
+        (1, None, "Fax", None, "bad_period"),
+        (1, None, "Fax", LONG_AGO, "not_phone"),
+        (1, "+1 900 000 0001", "HomePhone", LONG_AGO, "bad_number"),
+        (1, "80000000000", "HomePhone", LONG_AGO, "placeholder"),
+    ]
+    dirty = frame(spark, CONTACTS, [(*case[:3], "good", True, "MDMP ", case[3], OPEN) for case in cases])
+    clean = bag([(1, "+79000000001", "homephone", "good", True, "mdmp", LONG_AGO, OPEN)])
+    assert cleansing.clean_contacts(warehouse, dirty, mart.parties) == cleansing.Cleansing(accepted=1, rejected=5)
+    reasons = warehouse.read(cleansing.CONTACT_QUARANTINE).select("contact_desc", "reject_reason")
+    assert bag(reasons) == bag((case[1], case[4]) for case in cases[2:])
+
+    again = cleansing.clean_contacts(warehouse, warehouse.read(cleansing.CLEAN_CONTACTS), mart.parties)
+    assert again.rejected == 0 and bag(warehouse.read(cleansing.CLEAN_CONTACTS).drop("copy_count")) == clean
+
+
+def test_a_plain_reader_sees_one_whole_release_also_after_a_stop(spark, warehouse, mart, contacts):
+    def newest() -> dict:
+        listed = json.loads(max(Path(warehouse.root).glob("releases/[0-9]*/release.json")).read_text())["tables"]
+        return {name: spark.read.parquet(*table["folders"]) for name, table in listed.items()}
+
+    log = [(1, "sent", None, None, "U", datetime(2023, 5, day)) for day in (1, 2)]
+    releases.publish_release(warehouse, frame(spark, CHANGES, log[:1]), mart, contacts)
+    with stop(PhoneMart, "rebuild"), pytest.raises(Stopped):
+        releases.publish_release(warehouse, frame(spark, CHANGES, log), mart, contacts)
+    assert [table.count() for table in newest().values()] == [1, 36_890, 6]
+
+    release = releases.publish_release(warehouse, frame(spark, CHANGES, log), mart, contacts)
+    assert release["tables"]["order_history"]["totals"] == {"rows": 2, "keys": 1, "open": 1, "deleted": 0}
+    assert bag(newest()["order_history"]) == bag(warehouse.read("order_history"))
+
+
 def test_refreshes_in_any_order_give_the_mart_of_all_contacts(spark, warehouse, awkward_dir):
     mart = PhoneMart.from_folder(spark, awkward_dir, model.LOAD_DATE)
     first, *later = deliveries_by_hash(read_table(spark, awkward_dir, CONTACTS), "contact_type_cd", "src_cd")
