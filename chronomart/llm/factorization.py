@@ -41,7 +41,8 @@ class Training:
 
     Few words make a text toxic, so the weights are kept sparse: a weight moves in proportion to its feature's
     log-odds ratio, less `doubt` standard errors. The factors of all features move alike, since a pair may
-    matter though neither of its features does.
+    matter though neither of its features does. A row without any known feature gets a probability of
+    `max_prior` at most, whatever share of the labels is positive.
     """
 
     rank: int = 4
@@ -52,6 +53,7 @@ class Training:
     factor_rate: float = 0.1
     factor_penalty: float = 0.002
     doubt: float = 2.0
+    max_prior: float = 0.1
     seed: int = 0
 
 
@@ -88,7 +90,7 @@ def fit_machine(rows: SparseRows, labels: np.ndarray, n_features: int, training:
     """Learn from rows with labels 0 and 1. The same rows in the same order give the same machine."""
     random = np.random.default_rng(training.seed)
     factors = random.normal(0, 0.05, (training.rank, n_features)).astype(np.float32)
-    bias = base_rate = math.log((labels.sum() + 0.1) / (len(labels) - labels.sum() + 0.9))
+    bias = highest_bias = math.log(training.max_prior / (1 - training.max_prior))
     weights = np.zeros(n_features, np.float32)
     weight_rates = training.weight_rate * _evidence(rows, labels, n_features, training.doubt)
     bias_energy, weight_energy, factor_energy = 1.0, np.ones_like(weights), np.full_like(factors, 0.1)
@@ -106,8 +108,7 @@ def fit_machine(rows: SparseRows, labels: np.ndarray, n_features: int, training:
         bias_energy += by_bias**2
         weight_energy[used] += by_weight**2
         factor_energy[:, used] += by_factor**2
-        # A row without any known feature is never likelier to be positive than the average row.
-        bias = min(bias - by_bias / math.sqrt(bias_energy), base_rate)
+        bias = min(bias - by_bias / math.sqrt(bias_energy), highest_bias)
         weights[used] -= weight_rates[used] * by_weight / np.sqrt(weight_energy[used])
         factors[:, used] -= training.factor_rate * by_factor / np.sqrt(factor_energy[:, used])
     return Machine(bias, weights, factors)
