@@ -23,7 +23,7 @@ from chronomart.llm.arrays import owners_of, ranges, runs
 from chronomart.sources.scratch import materialize_measured
 
 _HITS = "query_id long, query_hash long, vec_id long, score long"
-_ACCUMULATORS = 2**21
+_QUERIES_AT_ONCE = 128
 _RESCORED_AT_ONCE = 2**14
 # Reading stops when the bounds leave no more than this many possible members for each place in the result.
 _POSSIBLE_PER_PLACE = 24
@@ -45,7 +45,7 @@ def quantise(embeddings: DataFrame, scale: float = 64) -> DataFrame:
 
 
 def top_k(
-    queries: DataFrame, vectors: DataFrame, k: int = 20, shard_rows: int = 2**14, block_queries: int = 2**10
+    queries: DataFrame, vectors: DataFrame, k: int = 20, shard_rows: int = 2**15, block_queries: int = 2**14
 ) -> DataFrame:
     """For each query, the `k` vectors with the highest inner product: `query_id`, `rank`, `vec_id`, `score`.
 
@@ -57,19 +57,19 @@ def top_k(
     if k < 1:
         raise ValueError("k must be at least 1")
     counted = vectors.groupBy("vec_id", "vector").agg(F.least(F.count("*"), F.lit(k)).alias("copies"))
-    indexed, shards = _dealt(counted, "shard", shard_rows)
-    asked, blocks = _dealt(queries.select("vec_id", "vector").distinct(), "block", block_queries)
+    indexed, n_indexed = _stored(counted)
+    asked, n_asked = _stored(queries.select("vec_id", "vector").distinct())
+    shards = max(1, math.ceil(n_indexed / shard_rows))
+    # Every block gets a copy of all vectors, so there are no more than memory needs or idle cores can take.
+    cores_per_shard = math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / shards)
+    blocks = max(1, math.ceil(n_asked / block_queries), min(cores_per_shard, n_asked // _QUERIES_AT_ONCE))
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_cell(block, shard, k)
 
-    cell = ["shard", "block"]
-    hits = (
-        asked.withColumn("shard", _each_of(shards))
-        .groupBy(*cell)
-        .cogroup(indexed.drop("draw").withColumn("block", _each_of(blocks)).groupBy(*cell))
-        .applyInArrow(search, _HITS)
-    )
+    by_block = asked.withColumns({"shard": _each_of(shards), "block": _one_of(blocks)}).groupBy("shard", "block")
+    by_shard = indexed.withColumns({"shard": _one_of(shards), "block": _each_of(blocks)}).groupBy("shard", "block")
+    hits = by_block.cogroup(by_shard).applyInArrow(search, _HITS)
     best_first = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
     ranked = hits.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
@@ -147,11 +147,14 @@ class ImpactIndex:
         return scores
 
 
-def _dealt(rows: DataFrame, group: str, group_rows: int) -> tuple[DataFrame, int]:
-    """The rows, each with a hash `draw` and the number of its group, and the number of groups."""
+def _stored(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows, each with a hash `draw`, and their number."""
     stored, found = materialize_measured(rows.withColumn("draw", F.xxhash64("vec_id", "vector")), size=F.count("*"))
-    groups = max(1, math.ceil(found["size"] / group_rows))
-    return stored.withColumn(group, F.pmod("draw", F.lit(groups)).cast("int")), groups
+    return stored, found["size"]
+
+
+def _one_of(groups: int) -> Column:
+    return F.pmod("draw", F.lit(groups)).cast("int")
 
 
 def _each_of(groups: int) -> Column:
@@ -165,10 +168,10 @@ def _search_cell(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     index = ImpactIndex(shard["vec_id"].to_numpy(), vectors)
 
     hits = [np.empty((4, 0), np.int64)]
-    at_once = max(1, _ACCUMULATORS // max(1, len(shard)))
-    for at in range(0, len(block), at_once):
-        asked, rows, scores = index.search(query_ids[at : at + at_once], queries[at : at + at_once], k)
-        hits.append([query_ids[at + asked], draws[at + asked], index.ids[rows], scores])
+    for at in range(0, len(block), _QUERIES_AT_ONCE):
+        part = slice(at, at + _QUERIES_AT_ONCE)
+        asked, rows, scores = index.search(query_ids[part], queries[part], k)
+        hits.append([query_ids[part][asked], draws[part][asked], index.ids[rows], scores])
     return pa.table(list(np.hstack(hits)), ["query_id", "query_hash", "vec_id", "score"])
 
 
