@@ -26,7 +26,7 @@ from chronomart.llm.arrays import ranges, runs, slabs
 from chronomart.operators.joins import null_safe_join
 from chronomart.sources.scratch import materialize
 
-# At distance 4 these make 18 copies of a fingerprint, and compare one in 14,000 pairs of unrelated ones.
+# At distance 4 these make 36 copies of a fingerprint, and compare one in 14,000 pairs of unrelated ones.
 # From some billions of distinct fingerprints on, (31, 31) is cheaper: 172 copies, and one in 390,000.
 BLOCK_BITS = (23, 23, 18)
 
@@ -36,10 +36,10 @@ _CELL = ["anchor", "home_stripe", "guest_stripe"]
 
 @dataclass(frozen=True)
 class Block:
-    """The bits from `first` on, covered by a shortened Hamming code of radius 1.
+    """The bits from `first` on, covered by a Hamming code, whose radius is 1.
 
-    A word's syndrome is the exclusive or of the places, counted from 1, of its set bits; anchors have
-    syndrome zero. Where the threshold is zero every word is an anchor, and the radius is zero too.
+    A word's syndrome is the exclusive or of those of its set bits, and anchors have syndrome zero. Where the
+    threshold is zero every word is an anchor, and the radius is zero too.
     """
 
     first: int
