@@ -19,6 +19,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def full_name(self, path: str) -> str:
+        """The path with its scheme and from the root, as Spark shows the paths of files."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def names_in(self, folder: str) -> list[str]:
         if not self.exists(folder):
             return []

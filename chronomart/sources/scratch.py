@@ -16,6 +16,8 @@ from chronomart.session import is_local
 from chronomart.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Write options for a folder that nobody reads until its writer says so, which needs no _SUCCESS file.
+WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _scope: ContextVar[list[tuple[Files, str]] | None] = ContextVar("scratch_scope", default=None)
 
@@ -43,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "rows")
     if (made := _scope.get()) is not None:
         made.append((Files(spark, folder), folder))
-    rows.write.mode("append").parquet(folder)
+    rows.write.options(**WITHOUT_MARKER).mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from chronomart.sources.commits import Claim, Commit, Commits, Table, WarehouseBusy
 from chronomart.sources.files import Files
-from chronomart.sources.scratch import scratch_folder
+from chronomart.sources.scratch import WITHOUT_MARKER, scratch_folder
 
 # A column in which rows may name their own partition, in letters, digits and dashes. It is not stored.
 PARTITION = "_partition"
@@ -183,7 +183,8 @@ class Transaction(Snapshot):
             rows = rows.withColumn(PARTITION, _label(entry))
         if split_by := [PARTITION] if PARTITION in rows.columns else []:
             rows = rows.sortWithinPartitions(PARTITION, *order) if order else rows.hint("rebalance", PARTITION)
-        rows.observe(counted, F.count("*").alias("rows")).write.parquet(f"{folder}/{target}", partitionBy=split_by)
+        writer = rows.observe(counted, F.count("*").alias("rows")).write.options(**WITHOUT_MARKER)
+        writer.parquet(f"{folder}/{target}", partitionBy=split_by)
 
         added = [target] if counted.get["rows"] and not split_by else []
         if not added:
