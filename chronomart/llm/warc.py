@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.llm.texts import arrow_schema, batch_of
+from chronomart.sources.files import Files
 
 RECORD_SCHEMA = (
     "replica string, file string, offset long, length long, digest binary, is_intact boolean, "
@@ -53,8 +54,7 @@ def records_in_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFra
     listings = []
     for replica, folder in folders.items():
         reader = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.{warc,warc.gz}")
-        tail = re.sub(r"^\w+:(//[^/]*)?|^\./", "", folder).rstrip("/")
-        name = F.substring("path", F.instr("path", f"{tail}/") + len(tail) + 1, F.length("path"))
+        name = F.substr("path", F.lit(len(Files(spark, folder).full_name(folder)) + 2))
         listings.append(reader.load(folder).select(F.lit(replica), name, "_metadata.file_path"))
     return _scan(reduce(DataFrame.union, listings), _open_file)
 
