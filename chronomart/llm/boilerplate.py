@@ -11,6 +11,7 @@ with one page. So lists of links, and elements that the page itself names as fur
 from __future__ import annotations
 
 import pickle
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
@@ -30,6 +31,8 @@ from chronomart.operators.joins import null_safe_join
 from chronomart.sources.scratch import materialize
 
 _SHARD = ["host", "shard"]
+# Elements that may hold several blocks and yet are only a part of an article.
+_PARTS = set("blockquote dd dl figure li ol p pre ul".split())
 
 
 @dataclass(frozen=True)
@@ -37,8 +40,8 @@ class Extraction:
     """What counts as repeated, and how many pages are compared at once.
 
     A block is repeated on n pages if three quarters of its words lie in substrings of `min_tokens` or more
-    that n distinct pages share. Around the main element, two pages make it boilerplate. Articles quote and
-    copy each other, so inside it that takes `template_share` of the pages, and `template_pages` at least.
+    that n distinct pages share. Two pages make it boilerplate. Articles quote and copy each other, though,
+    so for the prose of the main element that takes `template_share` of the pages, and `template_pages` at least.
 
     A large host is dealt at random into shards of about `shard_pages` pages and `shard_bytes` of HTML at most.
     Each has a suffix array of its own, and finds the template because that is on most of its pages too.
@@ -106,9 +109,9 @@ def _extract_shard(table: pa.Table, settings: Extraction) -> pa.Table:
     # Where most of the main text is on most pages, they are versions of one article, which is no template.
     main_text = [(len(page.blocks[n].text), page.spreads[n]) for page in layouts for n in page.main]
     is_one_article = 4 * sum(size for size, spread in main_text if spread < quorum) < sum(size for size, _ in main_text)
-    inner_quorum = np.inf if is_one_article else max(quorum, settings.template_pages)
+    prose_quorum = np.inf if is_one_article else max(quorum, settings.template_pages)
 
-    results = pa.Table.from_pylist([layout.main_text(inner_quorum) for layout in layouts]).take(which)
+    results = pa.Table.from_pylist([layout.main_text(prose_quorum) for layout in layouts]).take(which)
     rows = pa.table([table["page_id"], table["url"], *results.columns], ["page_id", "url", *results.column_names])
     return rows.take(owners_of(table["copies"].to_numpy()))
 
@@ -139,12 +142,13 @@ class _Layout:
             0 if is_furniture else max(1, len(block.text) - block.link_chars) * (1 if spread >= quorum else 10)
             for block, spread, is_furniture in zip(blocks, spreads, self.is_furniture)
         ]
-        self.is_declared, holders = self._main_elements(weights)
+        self.is_whole, holders = self._main_elements(weights)
         self.main = {n for holder in holders for n in range(holder.first, holder.end) if weights[n]}
+        self.prose = self._prose(weights)
 
-    def main_text(self, inner_quorum: float) -> dict:
+    def main_text(self, prose_quorum: float) -> dict:
         numbers = range(len(self.blocks))
-        is_repeated = [self.spreads[n] >= (inner_quorum if n in self.main else 2) for n in numbers]
+        is_repeated = [self.spreads[n] >= (prose_quorum if n in self.prose else 2) for n in numbers]
 
         def is_unique(n: int) -> bool:
             return not (is_repeated[n] or self.is_furniture[n] or (self.is_link[n] and n not in self.main))
@@ -155,11 +159,19 @@ class _Layout:
             for run in unique_runs
             if not self.main.isdisjoint(run)
             for n in run
-            if n in self.main or not self.is_declared or self._is_title(self.blocks[n])
+            if n in self.main or not self.is_whole or self._is_title(self.blocks[n])
         ]
         text = "\n".join(self.blocks[n].text for n in kept)
         return {"text": text, "n_blocks": len(numbers), "n_repeated": sum(is_repeated), "n_kept": len(kept)}
 
+    def _prose(self, weights: list[int]) -> set[int]:
+        """The main element's blocks, but for boxes: `div` elements of another kind than most of its text is in."""
+        kinds, totals = {n: self.elements[self.blocks[n].element][:2] for n in sorted(self.main)}, Counter()
+        for n, kind in kinds.items():
+            totals[kind] += weights[n]
+        usual = max(totals, key=totals.get, default=None)
+        return {n for n, kind in kinds.items() if kind[0] != "div" or kind == usual}
+
     def _is_title(self, block: Block) -> bool:
         return self.elements[block.element].tag == "h1"
 
@@ -188,20 +200,24 @@ class _Layout:
             yield from [is_link and sum(links) >= 3] * len(links)
 
     def _main_elements(self, weights: list[int]) -> tuple[bool, list[Element]]:
-        """The heaviest declared article, or else the parent of the heaviest paragraphs, with its like siblings."""
+        """The heaviest declared article, or else the parent of the heaviest paragraphs, with its like siblings.
+
+        Also tells whether they are surely the whole article: if they are declared so, or hold its title.
+        """
         totals = _sums(self.elements, weights)
         scores = [total * element.is_article for element, total in zip(self.elements, totals)]
-        is_declared = any(scores)
-        if not is_declared:
+        if not (is_declared := any(scores)):
+            holders = [0]
+            for number, element in enumerate(self.elements[1:], 1):
+                is_part = element.end - element.first == 1 or element.tag in _PARTS
+                holders.append(holders[element.parent] if is_part else number)
             for block, weight in zip(self.blocks, weights):
-                holder = block.element
-                while holder and self.elements[holder].end - self.elements[holder].first == 1:
-                    holder = self.elements[holder].parent
-                scores[holder] += weight
+                scores[holders[block.element]] += weight
         best = self.elements[scores.index(max(scores))]
+        has_title = best.tag != "header" and any(map(self._is_title, self.blocks[best.first : best.end]))
         if best.label or best.tag in ("article", "section"):
-            return is_declared, [element for element in self.elements if element[:3] == best[:3]]
-        return is_declared, [best]
+            return is_declared or has_title, [element for element in self.elements if element[:3] == best[:3]]
+        return is_declared or has_title, [best]
 
 
 def _sums(elements: list[Element], by_block: Iterable[int]) -> list[int]:

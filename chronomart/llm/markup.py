@@ -34,6 +34,9 @@ _FURNITURE_WORDS = set(
     "modal nav navbar navigation newsletter notice pagination popup promo related replies reply share sharing "
     "sidebar social sponsor sponsored subscribe widget".split()
 )
+_ARTICLE_WORDS = set("article entry post story".split())
+# A class such as `has-sidebar` tells what lies beside an element, not what it is.
+_QUALIFIER = re.compile(r"\b(?:has|with|without|no)[-_]\w+")
 
 
 class Element(NamedTuple):
@@ -143,8 +146,8 @@ class _Reader:
         marks = words & _FURNITURE_WORDS if tag in _BLOCK_TAGS and tag not in ("html", "body", "main") else set()
         if tag in _FURNITURE_TAGS:
             marks.add(tag)
-        if self._open["article"] or self._open["main"]:
-            # There a header holds the article's own title.
+        if self._open["article"] or self._open["main"] or words & _ARTICLE_WORDS:
+            # Such a header holds the article's own title.
             marks.discard("header")
         is_hidden = "hidden" in named or "display:none" in named.get("style", "").replace(" ", "")
         is_article = tag == "article" or "article" in named.get("role", "") + named.get("itemprop", "")
@@ -152,4 +155,4 @@ class _Reader:
 
 
 def _words(value: str | None) -> list[str]:
-    return [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", value)] if value else []
+    return [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", _QUALIFIER.sub("", value))] if value else []

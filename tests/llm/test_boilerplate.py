@@ -28,6 +28,9 @@ LAYOUTS = {
     "nameless": f"""<div><ul>{MENU}</ul></div><div>{NOTICE}</div><div><h1>{{title}}</h1>{{paragraphs}}
         <p>Tell all your friends about this story</p></div><div><h3>What our readers think of it</h3>
         <div><p>{{other}}</p></div></div><div><p>{IMPRINT}</p><p>{NOTICE}</p></div>""",
+    "blog": f"""<div class="post-header"><h1>{{title}}</h1></div><div class="text with-ads">{{paragraphs}}</div>
+        <div class="widget">{{other}}</div><div>{IMPRINT}</div>""",
+    "neighbours": """<div>{other}</div><div><h1>{title}</h1>{paragraphs}</div><div><p>{other}</p></div>""",
     "table": f"""<table><tr><td>{NOTICE}<td><h2>{{title}}</h2>{{paragraphs}}<td>{IMPRINT}<br>{NOTICE}</table>""",
 }
 
@@ -90,7 +93,7 @@ def test_blocks_of_broken_html(html, texts):
     assert [block.text for block in read_blocks(html)[1]] == texts
 
 
-def test_only_the_articles_of_four_kinds_of_site_stay(spark):
+def test_only_the_articles_of_several_kinds_of_site_stay(spark):
     assert_extracted(spark, [page for n, name in enumerate(LAYOUTS) for page in site(name, range(8), 100 * n)])
 
 
@@ -108,6 +111,24 @@ def test_copies_of_an_article_are_no_template(spark):
     assert_extracted(spark, [*site("nameless", [1, 1, 1, 1, *range(2, 9)]), *site("semantic", [1] * 9, 100)])
 
 
+def test_a_line_that_articles_share_stays_beside_a_heavy_list_or_broken_paragraph(spark):
+    shapes = ["<div><p>{}</p><ul><li>{}<li>{}</ul><p>{}</p></div>", "<div><p>{}</p><p>{}<br>{}</p><p>{}</p></div>"]
+    pages = []
+    for number in range(4):
+        texts = [NOTICE, prose(number, 60), prose(10 + number, 60), prose(20 + number, 5)]
+        pages.append((number, f"https://example.org/{number}", shapes[number % 2].format(*texts), "\n".join(texts)))
+    assert_extracted(spark, pages)
+
+
+def test_unnamed_adverts_that_take_turns_inside_the_article_are_found_by_their_repeats(spark):
+    pages = []
+    for number in range(9):
+        before, advert, after = prose(number, 30), prose(100 + number % 3, 12), prose(50 + number, 30)
+        html = f"<article><p>{before}</p><div>{advert}</div><p>{after}</p></article>"
+        pages.append((number, f"https://example.org/{number}", html, f"{before}\n{after}"))
+    assert_extracted(spark, pages)
+
+
 def test_odd_rows_and_a_very_long_page(spark):
     long = [prose(number, 30) for number in range(10_000)]
     repeated = (3, "https://example.org/3", f"<p>{NOTICE}", NOTICE)
