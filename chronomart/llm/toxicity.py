@@ -6,8 +6,9 @@ the model can learn that an insult beside the name of a group is toxic where eit
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from uuid import uuid4
 
 import numpy as np
@@ -26,6 +27,8 @@ THRESHOLD = 0.3
 # Beginnings of words are terms as well, so that the inflected forms of an insult share what is learnt.
 STEM_LENGTHS = (5, 7)
 
+_PARAMETERS = "bias double, buckets array<int>, weights array<float>, factors array<float>"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -43,15 +46,16 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 20_000,
+    max_terms: int = 2**24,
     hash_bits: int = 24,
     training: Training = Training(),
 ) -> ToxicityModel:
     """Learn from `labels`, with `doc_id` and `toxic` as 0 or 1, and the whole texts of their documents.
 
-    The machine is fitted where the application runs, on the hashed terms of at most `max_rows` labelled
-    documents, drawn by a hash of their id. Null ids, null labels and labels without a document are ignored.
-    An id or a text with several labels is toxic if one says so, and equal texts count once. Without any
-    label, every text scores 0.1.
+    One task fits the machine to a sample: at most `max_rows` labelled documents, drawn by a hash of their
+    id, and of these as many as have `max_terms` distinct terms between them. Null ids, null labels and labels
+    without a document are ignored. An id or a text with several labels is toxic if one says so, and equal
+    texts count once. Without any label, every text scores 0.1.
     """
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     drawn = (
@@ -72,18 +76,15 @@ def fit_toxicity(
         .groupBy("doc_id")
         .agg(F.min_by(F.struct("text_hash", "toxic", "buckets", "values"), "text_hash").alias("example"))
         .select("example.*")
-        .toArrow()
-        .sort_by([("text_hash", "ascending"), ("toxic", "descending")])
+        .repartition(1)
+        .sortWithinPartitions("text_hash", F.desc("toxic"))
     )
-    sample = sample.take(np.unique(sample["text_hash"].to_numpy(), return_index=True)[1])
-    hashed, values = sample["buckets"].combine_chunks(), sample["values"].combine_chunks()
-    rows = SparseRows(hashed.value_lengths().to_numpy(), hashed.flatten().to_numpy(), values.flatten().to_numpy())
-
-    # A term that one text alone holds can only help to learn that text by heart.
-    seen, n_texts = np.unique(rows.features, return_counts=True)
-    buckets = pd.Index(seen[n_texts > 1])
-    machine = fit_machine(_among(rows, buckets), sample["toxic"].to_numpy(), len(buckets), training)
-    return ToxicityModel(hash_bits, buckets, machine)
+    fitted = sample.mapInArrow(partial(_fit, max_terms=max_terms, training=training), _PARAMETERS).toArrow()
+    if not fitted:
+        fitted = pa.table(next(_fit([], max_terms, training)))
+    buckets, weights, factors = (fitted[name][0].values.to_numpy() for name in ("buckets", "weights", "factors"))
+    machine = Machine(fitted["bias"][0].as_py(), weights, factors.reshape(training.rank, len(weights)))
+    return ToxicityModel(hash_bits, pd.Index(buckets), machine)
 
 
 def score_toxicity(
@@ -103,6 +104,29 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return score_toxicity(docs, model, docs.columns, score).where(F.col(score) < threshold).drop(score)
 
 
+def _fit(batches: Iterable[pa.RecordBatch], max_terms: int, training: Training) -> Iterator[pa.RecordBatch]:
+    """One row of `_PARAMETERS`, from examples that are sorted by the hash of their text and so in random order."""
+    parts = [[np.empty(0, kind) for kind in (np.int32, np.int32, np.float32, np.int32)]]
+    last_hash, room = None, max_terms
+    for batch in batches:
+        hashes, lengths = batch["text_hash"].to_numpy(), batch["buckets"].value_lengths().to_numpy()
+        is_new = np.append(hashes[0] != last_hash, hashes[1:] != hashes[:-1])
+        spent = np.cumsum(lengths * is_new)
+        taken = batch.filter(is_new & (spent <= room))
+        entries = (taken["buckets"].value_lengths(), taken["buckets"].flatten(), taken["values"].flatten())
+        parts.append([column.to_numpy() for column in (*entries, taken["toxic"])])
+        last_hash, room = hashes[-1], room - spent[-1]
+    *entries, labels = map(np.concatenate, zip(*parts))
+    rows = SparseRows(*entries)
+
+    # A term that one text alone holds can only help to learn that text by heart.
+    seen, n_texts = np.unique(rows.features, return_counts=True)
+    buckets = seen[n_texts > 1]
+    machine = fit_machine(_among(rows, pd.Index(buckets)), labels, len(buckets), training)
+    fitted = {"bias": machine.bias, "buckets": buckets, "weights": machine.weights, "factors": machine.factors.ravel()}
+    yield pa.record_batch({name: [value] for name, value in fitted.items()})
+
+
 def _hashed_terms(texts: pa.Array, hash_bits: int) -> SparseRows:
     """A row for each text, with the bucket of each distinct term and a value that grows slowly with its count."""
     terms = distinct_terms(texts, STEM_LENGTHS)

@@ -102,6 +102,7 @@ def test_the_sample_is_bounded(spark):
     examples = [(f"w{number // 2} x{number}", 0) for number in range(100)]
     assert len(fit(spark, examples).buckets) == 50
     assert len(fit(spark, examples, max_rows=10).buckets) <= 5
+    assert len(fit(spark, examples, max_terms=20).buckets) <= 5
 
 
 def test_without_labels_or_documents_nothing_is_rejected(spark):
