@@ -164,17 +164,25 @@ class Transaction(Snapshot):
         self.state.tables.pop(table, None)
 
     def compact(self, table: str) -> int:
-        """Rewrite as one folder each partition that has several. No other write does this by itself."""
-        scattered = {name for name, count in Counter(map(_partition, self.folders(table))).items() if count > 1}
-        notes = self.notes(table)
-        rewritten = self.rewrite(table, scattered, self.read_placed(table, scattered))
+        """Rewrite as one folder each partition that has several. No other write does this by itself.
+
+        The new folders take the number of the latest write among the old, so they bring `read_since` no news.
+        """
+        entry, notes = self._entry(table), self.notes(table)
+        scattered = {name for name, count in Counter(map(_partition, entry.folders)).items() if count > 1}
+        if not scattered:
+            return 0
+        rows = self.read_placed(table, scattered)
+        number = max(_write_number(name) for name in entry.folders if _partition(name) in scattered)
+        entry.folders = [name for name in entry.folders if _partition(name) not in scattered]
+        rewritten = self._write(table, rows, number=number)
         self.note(table, notes)
         return rewritten
 
-    def _write(self, table: str, rows: DataFrame, order: Sequence[str] = ()) -> int:
+    def _write(self, table: str, rows: DataFrame, order: Sequence[str] = (), number: int | None = None) -> int:
         """Rows are gathered by partition, so that each gets few files, unless they come in an `order` to keep."""
         entry, counted = self._entry(table), Observation()
-        folder, number = f"{self.root}/{table}", self.state.writes + 1
+        folder, number = f"{self.root}/{table}", number or self.state.writes + 1
         target = f"{_WHOLE_TABLE}.{number}.{uuid4().hex}"
         self.written.add(f"{folder}/{target}")
 
@@ -196,7 +204,8 @@ class Transaction(Snapshot):
                 self.written.add(f"{folder}/{added[-1]}")
                 self._files.move(f"{folder}/{target}/{name}", f"{folder}/{added[-1]}")
         if added:
-            self.state.writes, entry.folders, entry.notes = number, entry.folders + added, {}
+            self.state.writes = max(self.state.writes, number)
+            entry.folders, entry.notes = entry.folders + added, {}
         return counted.get["rows"]
 
 

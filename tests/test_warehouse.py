@@ -149,7 +149,7 @@ def test_compacting_rewrites_only_scattered_partitions_and_keeps_the_notes(wareh
             tables.append("t", rows(pair).selectExpr("*", "string(k % 2) AS _partition"))
         tables.note("t", {"loaded": 7})
         assert tables.compact("t") == 2
-    assert len(tables.folders("t")) == 2 and tables.notes("t") == {"loaded": 7}
+    assert len(tables.folders("t")) == 2 and tables.notes("t") == {"loaded": 7} and tables.last_write("t") == 3
     assert bag(tables.read_placed("t")) == bag([(1, "a", "1"), (2, "b", "0"), (3, "c", "1")])
 
 
