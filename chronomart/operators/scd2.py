@@ -8,7 +8,7 @@ then append all staged changes as open, so their result depends on how the chang
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,8 +23,6 @@ from chronomart.sources.scratch import materialize
 
 VALID_FROM = "valid_from_dttm"
 VALID_TO = "valid_to_dttm"
-# On a changed version: a struct with the end that it has in the stored history, or null if it is new.
-OLD_END = "old_end"
 # Under the literal rules: whether a later load may still close the version, or it is its key's last change.
 IS_LATEST = "is_latest"
 
@@ -83,17 +81,16 @@ def chain_versions(rows: DataFrame, feed: Feed) -> DataFrame:
     return chained.rows.withColumn(VALID_TO, end).drop("_next")
 
 
-def merge_gapless(neighbours: DataFrame, staged: DataFrame, feed: Feed) -> DataFrame:
-    """The versions that are new, or whose end moves, when a gapless history takes in distinct rows that it lacks.
+def merge_gapless(stored: DataFrame, staged: DataFrame, feed: Feed) -> DataFrame:
+    """Some `stored` versions of a gapless history and distinct rows that it lacks, all with their new periods.
 
-    `neighbours` are stored versions that have a key. They must include, for each staged row, those of its
-    key that do not end before it starts. Any others are harmless, since an end only ever moves earlier.
+    For each staged row, `stored` must include the versions of its key that do not end before it starts.
+    Any others may be there or not, since the end of a closed version only ever moves earlier.
     """
-    stored = neighbours.select(*staged.columns, F.struct(VALID_TO).alias(OLD_END))
-    old_end = F.col(OLD_END)[VALID_TO]
-    was_open = old_end.eqNullSafe(instant(feed.open_end))
-    moves = (F.col(VALID_TO) < old_end) | (was_open & ~F.col(VALID_TO).eqNullSafe(old_end))
-    return chain_versions(staged.unionByName(stored, allowMissingColumns=True), feed).where(F.isnull(OLD_END) | moves)
+    old_end = F.nullif(F.col(VALID_TO), instant(feed.open_end)).alias("_old_end")
+    rows = staged.unionByName(stored.select(*staged.columns, old_end), allowMissingColumns=True)
+    end = F.coalesce(F.least(VALID_TO, "_old_end"), instant(feed.open_end))
+    return chain_versions(rows, replace(feed, open_end=None)).withColumn(VALID_TO, end).drop("_old_end")
 
 
 def open_versions(changes: DataFrame, log: ChangeLog) -> DataFrame:

@@ -32,8 +32,8 @@ from chronomart.sources.tables import CONTACTS, LINKS, PARTIES, PARTY_TYPES, rea
 from chronomart.sources.warehouse import Snapshot, Warehouse
 
 MART = "dfct_phone"
-# A refresh looks up whose a party's contacts are, the individuals' ranked contacts by customer, and all
-# parties' contacts by number, because companies' numbers count as duplicates too.
+# A refresh looks up whose a party's contacts are, the ranked contacts by customer, and the same by number.
+# Those of other parties than individuals have no customer there; their numbers count as duplicates too.
 OWNERS = "phone_owners"
 CANDIDATES = "phone_candidates"
 HOLDINGS = "phone_holdings"
@@ -47,6 +47,7 @@ EARLIER_LOAD_DATE = date(2022, 5, 5)
 # The rules leave ties, which these columns settle, ascending with nulls last.
 _TIE_BREAKS = (VALUE, EFFECTIVE.end, "contact_type_cd", "trust_system_flg")
 _BALLOT = (*RANKS, *(term for name in _TIE_BREAKS for term in (f"{name} IS NULL", name)))
+_HOLDING = (VALUE, EFFECTIVE.start, EFFECTIVE.end, "copies", CUSTOMER)
 _MART_ORDER = (CUSTOMER, "business_start_dt")
 
 # A rebuild deals the holdings into partitions of about this many contacts, but into no more than so many.
@@ -79,14 +80,14 @@ class PhoneMart:
         """Replace the stored mart, sorted by customer and start date, and return it."""
         by_party, by_end = hot_keys(contacts, [PARTY], [VALUE, EFFECTIVE.end])
         by_number = hashed_range(VALUE, min(by_party.rows // _CONTACTS_PER_PARTITION + 1, _MOST_HOLDING_PARTITIONS))
-        with warehouse.transaction() as tables, short_lived_tables():
+        with warehouse.transaction() as tables:
             owners = model.owners(self.links, model.population(self.parties, self.types, self.load_date))
             tables.replace(OWNERS, owners, key_range(owners, PARTY))
-            candidates, holdings = self._ranked(contacts, tables.read(OWNERS), by_party)
-            by_customer = key_range(candidates, CUSTOMER)
-            tables.replace(CANDIDATES, candidates, by_customer)
-            tables.replace(HOLDINGS, holdings, by_number)
-            tables.replace(MART, self._mart_rows(candidates, holdings, by_end), by_customer, _MART_ORDER)
+            by_customer = key_range(owners, CUSTOMER)
+            tables.replace(CANDIDATES, self._candidates(contacts, tables.read(OWNERS), by_party), by_customer)
+            candidates = tables.read(CANDIDATES)
+            tables.replace(HOLDINGS, candidates.select(*_HOLDING), by_number)
+            tables.replace(MART, self._mart_rows(candidates, candidates, by_end), by_customer, _MART_ORDER)
             tables.truncate(DELIVERIES)
             tables.set_mark(MART, self._basis())
         return tables.read(MART)
@@ -108,13 +109,13 @@ class PhoneMart:
                 return bag_difference(no_rows, no_rows)
 
             owners = tables.read(OWNERS, partitions=tables.partitions_for(OWNERS, arrivals))
-            candidates, holdings = self._ranked(arrivals, owners, *hot_keys(arrivals, [PARTY]))
-            held = materialize(_stored_for(tables, HOLDINGS, holdings.select(VALUE)))
+            candidates = materialize(self._candidates(arrivals, owners, *hot_keys(arrivals, [PARTY])))
+            held = materialize(_stored_for(tables, HOLDINGS, candidates.select(VALUE)))
             [by_end] = hot_keys(held, [VALUE, EFFECTIVE.end])
             alone = flag_ends_within(held, held, VALUE, EFFECTIVE, "copies", "is_shared", by_end).where("NOT is_shared")
             affected = materialize(candidates.select(CUSTOMER).union(alone.select(CUSTOMER)).dropna().distinct())
             tables.append(CANDIDATES, candidates)
-            tables.append(HOLDINGS, holdings)
+            tables.append(HOLDINGS, candidates)
 
             theirs = materialize(_stored_for(tables, CANDIDATES, affected))
             same_numbers = tables.read(HOLDINGS, partitions=tables.partitions_for(HOLDINGS, theirs))
@@ -134,24 +135,20 @@ class PhoneMart:
         versions = {name: version_of(rows) for name, rows in master_data.items()}
         return {**versions, "settings": f"{self.load_date} with {self.ranking}"}
 
-    def _ranked(self, contacts: DataFrame, owners: DataFrame, by_party: HotKeys) -> tuple[DataFrame, DataFrame]:
-        """The `CANDIDATES` and the `HOLDINGS` among some contacts, with equal rows folded into `copies`.
-
-        A holding names its customer only if that is an individual on the load date.
-        """
-        ranked = materialize(
+    def _candidates(self, contacts: DataFrame, owners: DataFrame, by_party: HotKeys) -> DataFrame:
+        """The ranked contacts, with equal rows folded into `copies`. Only an individual's have a customer."""
+        individual = F.when(F.isnotnull("version_count"), F.col(CUSTOMER)).alias(CUSTOMER)
+        return (
             model.with_ranks(lookup(contacts, owners, [PARTY], hot=by_party), self.ranking)
-            .groupBy(CUSTOMER, "version_count", EFFECTIVE.start, *RANKS, *_TIE_BREAKS)
+            .groupBy(individual, "version_count", EFFECTIVE.start, *RANKS, *_TIE_BREAKS)
             .agg(F.expr("sum(coalesce(link_count, 1)) AS copies"))
         )
-        is_individual = F.isnotnull("version_count")
-        holder = F.when(is_individual, F.col(CUSTOMER)).alias(CUSTOMER)
-        return ranked.where(is_individual), ranked.select(VALUE, EFFECTIVE.start, EFFECTIVE.end, "copies", holder)
 
     def _mart_rows(self, candidates: DataFrame, holdings: DataFrame, by_end: HotKeys) -> DataFrame:
         """The mart rows for all candidates of some customers, given at least all holdings of their numbers."""
-        flagged = flag_ends_within(candidates, holdings, VALUE, EFFECTIVE, "copies", "duplication_flg", by_end)
-        elected = elect_main(flagged, [CUSTOMER], _BALLOT, preferred=~F.col("duplication_flg"), profile=candidates)
+        kept = candidates.where(F.isnotnull(CUSTOMER))
+        flagged = flag_ends_within(kept, holdings, VALUE, EFFECTIVE, "copies", "duplication_flg", by_end)
+        elected = elect_main(flagged, [CUSTOMER], _BALLOT, preferred=~F.col("duplication_flg"), profile=kept)
         # The first of a winner's copies is the main one, and it appears once per version of the customer.
         counted = elected.withColumn("copies", F.expr("copies * version_count"))
         is_main_copy = F.expr("copy_no <= version_count")

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from chronomart.functions.columns import first_that_applies
 from chronomart.functions.times import instant
 from chronomart.operators import cdc, scd2
-from chronomart.operators.joins import fetch
-from chronomart.operators.scd2 import OLD_END, OPEN_END, VALID_FROM, VALID_TO
+from chronomart.operators.scd2 import OPEN_END, VALID_FROM, VALID_TO
 from chronomart.plans.orders import history
 from chronomart.plans.orders.history import HISTORY, IS_CORRECTION, WITHDRAWALS, WITHDRAWN_PERIODS
 from chronomart.plans.orders.model import EXTRACT_TIME, INITIAL_EXTRACT_TIME, ORDER_LOG, read_log
@@ -26,6 +25,8 @@ logger = logging.getLogger(__name__)
 # The rollback query withdraws what was captured in this week.
 FAULTY_PERIOD = (datetime(2023, 3, 1), datetime(2023, 3, 8))
 
+_OLD_END = f"old_{VALID_TO}"
+
 
 @dataclass(frozen=True)
 class Corrections:
@@ -75,22 +76,19 @@ def roll_back(warehouse: Warehouse, begin: datetime, end: datetime) -> DataFrame
         if period in (earlier := tables.mark(WITHDRAWN_PERIODS) or []):
             return tables.read(WITHDRAWALS, partitions=())
         tables.set_mark(WITHDRAWN_PERIODS, [*earlier, period])
-        if not stored.is_laid_out:
-            stored.store(tables.read(HISTORY))
 
-        versions = tables.read(HISTORY).withColumn(OLD_END, F.struct(VALID_TO))
-        withdrawn = materialize(versions.where(is_faulty).withColumn(VALID_TO, instant(None)))
-        remaining = materialize(fetch(versions.where(~is_faulty), withdrawn, ORDER_LOG.keys))
+        partitions = stored.partitions_around(tables.read(HISTORY).where(is_faulty))
+        versions = tables.read(HISTORY, partitions=partitions).withColumnRenamed(VALID_TO, _OLD_END)
+        remaining = scd2.chain_versions(versions.where(~is_faulty), replace(stored.feed, open_end=None))
         effect = first_that_applies({"withdrawn": is_faulty, "reopened": F.isnull(VALID_TO)}, "extended")
-        new_end = F.when(~is_faulty, F.coalesce(VALID_TO, instant(OPEN_END)))
-        changed = (
-            withdrawn.unionByName(scd2.chain_versions(remaining, replace(stored.feed, open_end=None)))
-            .withColumns({"effect_cd": effect, VALID_TO: new_end})
-            .where(f"{VALID_TO} IS DISTINCT FROM {OLD_END}.{VALID_TO}")
+        judged = materialize(
+            remaining.unionByName(versions.where(is_faulty), allowMissingColumns=True).withColumns(
+                {"effect_cd": effect, VALID_TO: F.when(~is_faulty, F.coalesce(VALID_TO, instant(OPEN_END)))}
+            )
         )
-        ends = (f"{OLD_END}.{VALID_TO} AS old_{VALID_TO}", f"{VALID_TO} AS new_{VALID_TO}")
-        revised = stored.revise(changed, goes=is_faulty)
-        tables.replace(WITHDRAWALS, revised.selectExpr(*ORDER_LOG.columns, VALID_FROM, "effect_cd", *ends))
+        stored.store(judged.where(~is_faulty).select(*tables.columns(HISTORY)), partitions)
+        shown = (*ORDER_LOG.columns, VALID_FROM, "effect_cd", _OLD_END, f"{VALID_TO} AS new_{VALID_TO}")
+        tables.replace(WITHDRAWALS, judged.where(f"{VALID_TO} IS DISTINCT FROM {_OLD_END}").selectExpr(*shown))
         history.forget_latest_capture(tables)
     return tables.read(WITHDRAWALS)
 

@@ -36,8 +36,7 @@ def load_events(
     """Add a version for each new event that has a key and a time. Returns their number."""
     with warehouse.transaction() as tables, short_lived_tables():
         history = GaplessHistory(tables, table, scd2.Feed.of_events(keys, time, tracked))
-        added, _ = history.load(events.where(all_present([*keys, time])))
-    return added
+        return history.load(events.where(all_present([*keys, time])))
 
 
 def numbered_versions(history: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:

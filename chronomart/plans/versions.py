@@ -21,10 +21,9 @@ from chronomart.functions.columns import all_present
 from chronomart.functions.times import instant
 from chronomart.operators import cdc, scd2
 from chronomart.operators.constraints import require_filled
-from chronomart.operators.joins import null_safe_join, screen
-from chronomart.operators.scd2 import IS_LATEST, OLD_END, VALID_FROM, VALID_TO
+from chronomart.operators.scd2 import IS_LATEST, VALID_FROM, VALID_TO
 from chronomart.plans.loading import key_range, month_number
-from chronomart.sources.scratch import materialize, materialize_measured
+from chronomart.sources.scratch import materialize_measured
 from chronomart.sources.warehouse import PARTITION, Snapshot, Transaction
 
 _LAYOUT = "key_range"
@@ -46,16 +45,23 @@ class _StoredHistory(ABC):
     finish: Callable[[DataFrame], DataFrame] = lambda versions: versions
 
     def unseen(self, rows: DataFrame, required: Sequence[str] = ()) -> tuple[DataFrame, set[str]]:
-        """The distinct rows that the history lacks, and the partitions that merging them needs.
+        """The distinct rows that the history lacks, and the partitions that had to be compared with them.
 
         A null in one of the `required` columns is refused.
         """
-        reached = self._reach(rows, required)
+        if self._is_laid_out:
+            is_sound = dict(rows.groupBy(self._range()).agg(F.bool_and(all_present(required))).collect())
+            if not all(is_sound.values()):
+                require_filled(rows, required)
+            reached = self._reach(rows, self._partitions_of(is_sound))
+        else:
+            require_filled(rows, required)
+            reached = self.tables.partitions(self.table)
         return cdc.unseen(rows, self.tables.read(self.table, like=rows, partitions=reached)), reached
 
     def store(self, versions: DataFrame, instead_of: Collection[str] | None = None) -> int:
         """Write versions in the place of some partitions, or of all."""
-        if not self.tables.has(self.table) or instead_of is None or not self.is_laid_out:
+        if instead_of is None or not self._is_laid_out:
             notes = {_LAYOUT: key_range(versions, self.feed.keys[0])}
             written = self.tables.replace(self.table, self._placed(versions, notes[_LAYOUT]))
         else:
@@ -64,8 +70,14 @@ class _StoredHistory(ABC):
         self.tables.note(self.table, notes)
         return written
 
+    def partitions_around(self, rows: DataFrame) -> set[str]:
+        """Partitions that hold, among others, every version of the rows' keys."""
+        if not self._is_laid_out:
+            return self.tables.partitions(self.table)
+        return self._partitions_of({name for (name,) in rows.select(self._range()).distinct().collect()})
+
     @property
-    def is_laid_out(self) -> bool:
+    def _is_laid_out(self) -> bool:
         return _LAYOUT in self.tables.notes(self.table)
 
     @abstractmethod
@@ -86,74 +98,52 @@ class _StoredHistory(ABC):
         place = F.when(self._is_latest(), latest).otherwise(past)
         return self.finish(versions).withColumn(PARTITION, place).drop(IS_LATEST)
 
-    def _reach(self, rows: DataFrame, required: Sequence[str]) -> set[str]:
-        stored, keys = self.tables.partitions(self.table), self.feed.keys
-        if not self.is_laid_out:
-            require_filled(rows, required)
-            return stored
-        in_range = _range_name(self.tables.notes(self.table)[_LAYOUT]).alias("_range")
-        is_sound = dict(rows.groupBy(in_range).agg(F.bool_and(all_present(required))).collect())
-        if not all(is_sound.values()):
-            require_filled(rows, required)
-        latest = stored & {f"latest-{name}" for name in is_sound}
+    def _range(self) -> Column:
+        return _range_name(self.tables.notes(self.table)[_LAYOUT])
+
+    def _partitions_of(self, ranges: Collection[str]) -> set[str]:
+        return {name for name in self.tables.partitions(self.table) if name.split("-")[1] in ranges}
 
+    def _reach(self, rows: DataFrame, among: Collection[str]) -> set[str]:
+        """Those of some partitions that could hold one of the rows, or a version that it would shorten."""
+        keys, latest = self.feed.keys, {name for name in among if name.startswith("latest-")}
         newest = self.tables.read(self.table, partitions=latest).groupBy(*keys).agg(F.max(VALID_FROM).alias("_newest"))
         last_month = F.when(all_present(keys), F.expr(self._last_month_needed())).otherwise(F.col("_month"))
-        spans = (
+        months = dict(
             rows.groupBy(*keys, F.expr(month_number(self.feed.start)).alias("_month"))
             .agg(F.min(F.expr(self.feed.start)).alias("_start"))
-            .join(newest, list(keys), "left")
-            .withColumn("_last", last_month)
-            .where("_last IS NOT NULL")
-            .groupBy(in_range)
-            .agg(F.collect_set(F.struct("_month", "_last")))
+            .join(newest.hint("shuffle_hash"), list(keys), "left")
+            .groupBy(self._range())
+            .agg(F.collect_set(F.when(last_month.isNotNull(), F.array("_month", last_month))))
+            .collect()
         )
-        months = dict(spans.collect())
-        past = (name.split("-") for name in stored if name.startswith("past-"))
-        return latest | {
-            f"past-{name}-{month}"
-            for _, name, month in past
-            if any(first <= int(month) <= last for first, last in months.get(name, ()))
-        }
+
+        def is_reached(kind: str, in_range: str, month: str = "") -> bool:
+            spans = months.get(in_range, ())
+            return in_range in months if kind == "latest" else any(first <= int(month) <= last for first, last in spans)
+
+        return {name for name in among if is_reached(*name.split("-"))}
 
 
 class GaplessHistory(_StoredHistory):
     """Open versions are the latest, and closed ones are filed under their end."""
 
-    def load(self, rows: DataFrame) -> tuple[int, DataFrame]:
-        """Merge the rows that the history lacks. Returns their number, and the versions added or shortened."""
+    def load(self, rows: DataFrame) -> int:
+        """Merge the rows that the history lacks, and count them."""
         unseen, reached = self.unseen(rows.select(*self.feed.columns), [self.feed.recorded])
         staged, counts = materialize_measured(unseen, new=F.count("*"))
-        if not counts["new"] and self.tables.has(self.table):
-            return 0, self.tables.read(self.table).limit(0)
-        return counts["new"], self.merge(staged, reached)
+        if counts["new"] or not self.tables.has(self.table):
+            self.merge(staged, reached)
+        return counts["new"]
 
-    def merge(self, staged: DataFrame, reached: Collection[str]) -> DataFrame:
-        """Take in the result of `unseen`, and return at least the versions that this adds or shortens."""
-        if not self.is_laid_out:
+    def merge(self, staged: DataFrame, reached: Collection[str]) -> None:
+        """Take in the result of `unseen`. Partitions that only repeated rows reached stay as they are."""
+        if self._is_laid_out:
+            reached = self._reach(staged.where(all_present(self.feed.keys)), reached)
+            self.store(scd2.merge_gapless(self.tables.read(self.table, partitions=reached), staged, self.feed), reached)
+        else:
             stored = self.tables.read(self.table, like=staged).select(*staged.columns)
             self.store(scd2.chain_versions(staged.union(stored), self.feed))
-            return self.tables.read(self.table)
-        neighbours = screen(self.tables.read(self.table, partitions=reached), staged, self.feed.keys)
-        neighbours = materialize(neighbours.select(*staged.columns, VALID_TO))
-        return self.revise(scd2.merge_gapless(neighbours, staged, self.feed))
-
-    def revise(self, changed: DataFrame, goes: Column | None = None) -> DataFrame:
-        """Put versions in the place of their stored forms, or remove those for which `goes` holds. Returns them.
-
-        A version that is stored tells its end there in the struct `OLD_END`.
-        """
-        ranges = self.tables.notes(self.table)[_LAYOUT]
-        as_stored = changed.withColumns({"_end": F.col(VALID_TO), VALID_TO: F.col(OLD_END)[VALID_TO]})
-        located = self._placed(as_stored, ranges).withColumn(VALID_TO, F.col("_end")).drop("_end")
-        old_place = F.when(F.isnotnull(OLD_END), F.col(PARTITION))
-        changed, found = materialize_measured(located, old=F.collect_set(old_place))
-
-        stored = self.tables.read(self.table, partitions=found["old"])
-        outdated = changed.where(F.isnotnull(OLD_END)).select(*self.feed.columns)
-        standing = (changed if goes is None else changed.where(~goes)).select(*stored.columns)
-        self.store(null_safe_join(stored, outdated, self.feed.columns, "left_anti").union(standing), found["old"])
-        return changed.drop(PARTITION)
 
     def _is_latest(self) -> Column:
         is_open = F.isnull(VALID_TO) | (F.col(VALID_TO) >= instant(self.feed.open_end))
@@ -175,7 +165,7 @@ class LiteralHistory(_StoredHistory):
 
     def merge(self, staged: DataFrame, reached: Collection[str]) -> None:
         """Take in the result of `unseen`."""
-        latest = {name for name in reached if name.startswith("latest-") or not self.is_laid_out}
+        latest = {name for name in reached if name.startswith("latest-") or not self._is_laid_out}
         stored = self.tables.read(self.table, partitions=latest) if latest else None
         self.store(scd2.merge_literal(stored, staged, self.log), latest)
 

@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A load runs more than the default hundred pieces of generated code, and runs them again next time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes a plan anew for each of its stages, even when nobody looks, and the default form is slow.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

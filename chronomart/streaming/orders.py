@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chronomart.functions.codes import is_true
 from chronomart.functions.times import instant
 from chronomart.operators import cdc
+from chronomart.operators.joins import screen
 from chronomart.operators.scd2 import VALID_FROM, VALID_TO
 from chronomart.plans.loading import keep_best, key_range, replace_keys
 from chronomart.plans.orders.history import HISTORY, ORDER_FEED, merge_changes, presented
@@ -43,16 +44,17 @@ def current_orders(warehouse: Warehouse) -> DataFrame:
 def watch_for_stalls(tables: Transaction, changes: DataFrame) -> None:
     """Raise an alert for each unfinished version that lasts over two weeks, and withdraw disproved ones.
 
-    The clock is the latest capture seen. Only the versions that the delivery adds or shortens are judged.
+    The clock is the latest capture seen. Only the rewritten versions of the delivery's orders are judged.
     Alerts that are not due yet wait in a table of their own, which so holds about two weeks of orders.
     """
     previous = datetime.fromisoformat(tables.mark(_CLOCK_MARK) or datetime.min.isoformat())
     clock = max(previous, changes.agg(F.max(ORDER_LOG.captured)).first()[0] or previous)
     tables.set_mark(_CLOCK_MARK, clock.isoformat())
+    writes_before = tables.state.writes
     watched = GaplessHistory(tables, WATCHED_VERSIONS, replace(ORDER_FEED, open_end=None))
-    _, changed = watched.load(changes.where("order_id IS NOT NULL"))
+    watched.load(changes.where("order_id IS NOT NULL"))
 
-    revised = _verdicts(changed)
+    revised = _verdicts(screen(tables.read_since(WATCHED_VERSIONS, writes_before), changes, ORDER_LOG.keys))
     waiting = tables.read(COMING_ALERTS, like=revised).join(revised, _ALERT_KEY, "left_anti")
     verdicts, is_due = materialize(revised.unionByName(waiting)), F.col("due_dttm") < instant(clock)
     tables.truncate(COMING_ALERTS, discard=True)

@@ -33,7 +33,6 @@ TEST_SETTINGS = {
             "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
         ]
     ),
-    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -69,11 +69,21 @@ def test_runs_build_the_worked_history_and_one_without_news_alters_nothing(spark
     assert warehouse.read(STAGE).isEmpty()
 
 
-def test_versions_that_slip_through_the_screen_stay_as_they_are(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(layout, "screen", lambda rows, keys, on: rows)
-    for minute in (10, 20, 30):
-        load_history(warehouse, log_before(spark, minute))
-    assert stored_history(warehouse) == expected_history(Rules.GAPLESS)
+def test_a_late_change_rewrites_only_the_months_that_it_reaches_and_their_other_versions_stay(spark, warehouse):
+    def month(number: int) -> datetime:
+        return datetime(2023, number, 1)
+
+    starts = {1: [1, 2, 5, 6], 2: [4, 5, 8, 9]}
+    log = [(key, "sent", None, month(start), "U", month(start)) for key in starts for start in starts[key]]
+    load_history(warehouse, frame(spark, CHANGES, log))
+    before = warehouse.snapshot()
+    load_history(warehouse, frame(spark, CHANGES, [*log, (1, "delay", None, month(4), "U", month(10))]))
+
+    untouched = set(before.folders(HISTORY)) & set(warehouse.snapshot().folders(HISTORY))
+    assert sorted(Path(folder).name[:13] for folder in untouched) == [f"past-0-20230{end}" for end in (2, 8, 9)]
+    closed = warehouse.read(HISTORY).selectExpr("order_id", "month(valid_from_dttm)", "month(valid_to_dttm) AS end")
+    periods = [(1, 1, 2), (1, 2, 4), (1, 4, 5), (1, 5, 6), (2, 4, 5), (2, 5, 8), (2, 8, 9)]
+    assert bag(closed.where("end < 12")) == bag(periods)
 
 
 def test_gapless_history_does_not_depend_on_arrival_order(spark, warehouse, awkward_dir):
