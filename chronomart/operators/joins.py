@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -10,8 +11,11 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.columns import all_present
 
-# Keys are counted in this many buckets per partition, so salting adds at most a quarter to the other side.
+# Keys are counted in this many buckets per partition. One of over twice the usual size is cut into pieces of
+# that size, so salting adds at most a half to the other side.
 BUCKETS_PER_PARTITION = 4
+# Smaller buckets than this differ in size by chance alone.
+_SMALLEST_PIECE = 32
 
 # The most rows that `screen` broadcasts, each of two numbers. With a million keys about 0.1% of the other
 # rows get through, and with 10 million about 6%.
@@ -22,7 +26,7 @@ _CHEAP_TYPES = ("int", "bigint", "date", "timestamp_ntz")
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Of so many `rows`, the buckets of keys that would fill several shuffle partitions, and the `ways` of each."""
+    """Of so many `rows`, the buckets of keys that would overfill a shuffle partition, and the `ways` to split each."""
 
     rows: int
     types: tuple[str, ...]
@@ -46,8 +50,8 @@ def hot_keys(base: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
     numbers = F.array(*(F.expr(f"pmod({_hash_as(on, kinds)}, {buckets})") for on, kinds in zip(keys, types)))
     sizes = base.select(F.posexplode(numbers)).groupBy("pos", "col").count().collect()
     rows = sum(size for _, _, size in sizes) // len(keys)
-    share = rows / partitions
-    hot = [(number, bucket, round(size / share)) for number, bucket, size in sizes if size >= 1.5 * share]
+    piece = max(2 * rows / buckets, _SMALLEST_PIECE)
+    hot = [(number, bucket, math.ceil(size / piece)) for number, bucket, size in sizes if size > piece]
     return [
         HotKeys(rows, kinds, buckets, {bucket: ways for of, bucket, ways in hot if of == number})
         for number, kinds in enumerate(types)

@@ -119,7 +119,7 @@ def test_hot_keys_are_salted_at_the_default_partitions_without_help_from_adaptiv
 def test_one_pass_profiles_several_keys_and_building_a_join_runs_nothing(spark):
     rows = spark.range(8000).selectExpr("id", "if(id % 2 = 0, 1, id) AS key")
     even, skewed = hot_keys(rows, ["id"], ["key"])
-    assert (even.rows, even.ways, list(skewed.ways.values())) == (8000, {}, [4])
+    assert (even.rows, even.ways, list(skewed.ways.values())) == (8000, {}, [9])
     failing = rows.where(F.raise_error("was run").isNull())
     assert "_salt" in plan_of(lookup(failing, rows.select("key"), ["key"], hot=skewed))
 
