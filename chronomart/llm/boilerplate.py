@@ -75,8 +75,11 @@ def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) ->
     def extract(table: pa.Table) -> pa.Table:
         return _extract_shard(table, settings)
 
-    results = "text string, n_blocks long, n_repeated long, n_kept long"
-    return parsed.groupBy(*_SHARD).applyInArrow(extract, f"{rows.select('page_id', 'url').schema.toDDL()}, {results}")
+    names = rows.select("page_id", "url").schema.toDDL()
+    extracted = parsed.groupBy(*_SHARD).applyInArrow(
+        extract, f"{names}, copies long, text string, n_blocks long, n_repeated long, n_kept long"
+    )
+    return extracted.withColumn("copies", F.expr("explode(sequence(1, copies))")).drop("copies")
 
 
 def _host() -> Column:
@@ -112,8 +115,8 @@ def _extract_shard(table: pa.Table, settings: Extraction) -> pa.Table:
     prose_quorum = np.inf if is_one_article else max(quorum, settings.template_pages)
 
     results = pa.Table.from_pylist([layout.main_text(prose_quorum) for layout in layouts]).take(which)
-    rows = pa.table([table["page_id"], table["url"], *results.columns], ["page_id", "url", *results.column_names])
-    return rows.take(owners_of(table["copies"].to_numpy()))
+    rows = table.select(["page_id", "url", "copies"])
+    return pa.table([*rows.columns, *results.columns], [*rows.column_names, *results.column_names])
 
 
 def _block_spreads(pages: Sequence[list[Block]], min_tokens: int) -> list[list[int]]:

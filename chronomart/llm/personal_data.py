@@ -2,7 +2,7 @@
 
 One Aho-Corasick pass over a text finds anchors: at-signs, digits, address schemes and words that announce
 an identifier. The parser of each anchor's kind then reads outwards from it to the ends of the value, and
-validates what it read. Text without anchors is never looked at again, and no parser searches or backtracks.
+validates what it read. Text without anchors is never looked at again, and no parser searches.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ from chronomart.llm.arrays import owners_of, ranges
 from chronomart.llm.covering import BLOCK_BITS, spanning_links
 from chronomart.llm.texts import map_texts, named, other_columns, text_hash
 from chronomart.operators.graphs import connected_components
-from chronomart.operators.joins import null_safe_join
+from chronomart.operators.joins import hot_keys, lookup
 from chronomart.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -58,9 +58,9 @@ def near_duplicate_groups(
     components = connected_components(spanning_links(distinct, max_distance, block_bits))
     members = materialize(distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"))
     leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
-    linked = null_safe_join(members.drop("first"), leaders, ["component"], "inner")
+    linked = lookup(members.drop("first"), leaders, ["component"], "inner", *hot_keys(members, ["component"]))
     groups = distinct.join(linked, "fingerprint", "left").selectExpr("fingerprint", "coalesce(leader, first) AS leader")
-    return null_safe_join(signed, groups, ["fingerprint"], "inner").select(
+    return lookup(signed, groups, ["fingerprint"], "inner", *hot_keys(signed, ["fingerprint"])).select(
         *signed.columns, F.col("leader.doc_id").alias("component_id"), (rank == F.col("leader")).alias("is_first")
     )
 

@@ -57,7 +57,7 @@ def fit_toxicity(
     without a document are ignored. An id or a text with several labels is toxic if one says so, and equal
     texts count once. Without any label, every text scores 0.1.
     """
-    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("int(max(int(toxic)) > 0) AS toxic"))
     drawn = (
         known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
         .orderBy(F.xxhash64("doc_id", F.lit(training.seed)), "doc_id")
