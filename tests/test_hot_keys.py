@@ -14,6 +14,7 @@ from chronomart.operators import sequence as steps
 from chronomart.operators.joins import flag_found, found_in, hot_keys, lookup, missing_from, null_safe_join, screen
 from chronomart.operators.mutations import assign_keys
 from chronomart.operators.sequence import sequence
+from chronomart.sources.tables import CHANGES, CONTACTS, read_table
 from tests.support import bag, frame, plan_of, settings
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -116,6 +117,22 @@ def test_hot_keys_are_salted_at_the_default_partitions_without_help_from_adaptiv
         assert largest_task(joined) < 20_000
 
 
+@pytest.mark.parametrize(
+    "table, key",
+    [
+        (CHANGES, {"order_id": "1"}),
+        (CONTACTS, {"counterparty_rk": "1"}),
+        (CONTACTS, {"contact_desc": "'+70000000000'", "effective_to_date": "DATE '2999-12-31'"}),
+    ],
+    ids=["the monitoring order", "the walk-in customer", "the placeholder number"],
+)
+def test_the_hot_keys_of_the_sample_tables_are_split_at_the_default_partitions(spark, data_root, table, key):
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        [hot] = hot_keys(read_table(spark, f"{data_root}/sf0.1", table), list(key))
+    row = spark.range(1).withColumns({name: F.expr(value) for name, value in key.items()})
+    assert row.selectExpr(hot.ways_for(list(key))).first()[0] >= 8
+
+
 def test_one_pass_profiles_several_keys_and_building_a_join_runs_nothing(spark):
     rows = spark.range(8000).selectExpr("id", "if(id % 2 = 0, 1, id) AS key")
     even, skewed = hot_keys(rows, ["id"], ["key"])

@@ -31,6 +31,16 @@ INPUTS = {
     "empty_dir": {},
 }
 
+JOINING_ON_HOT_KEYS = (
+    "order_history_load",
+    "order_history_schedule_replay",
+    "order_audit_trail",
+    "order_state_restatements",
+    "phone_mart_build",
+    "contact_duplicate_counts",
+    "customer_phone_clusters",
+)
+
 ALL_PAIRS_OR_PYTHON = re.compile("Cartesian|NestedLoop|Python|Pandas")
 # The summaries of slices are few, and may be sorted together.
 SORT_IN_ONE_TASK = re.compile(r"Sort \[(?!_slice).*\n.*Exchange SinglePartition")
@@ -39,6 +49,7 @@ SORT_IN_ONE_TASK = re.compile(r"Sort \[(?!_slice).*\n.*Exchange SinglePartition"
 class Runs(NamedTuple):
     data_dir: str
     is_empty: bool
+    has_hot_keys: bool
     results: dict[str, Future[pa.Table]]
     plans: dict[str, list[str]]
 
@@ -62,7 +73,8 @@ def runs(request, spark) -> Runs:
         return result.toArrow()
 
     with settings(spark, INPUTS[request.param]), written_plans() as plans, ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
-        return Runs(data_dir, request.param == "empty_dir", {name: pool.submit(run, name) for name in names}, plans)
+        results = {name: pool.submit(run, name) for name in names}
+        return Runs(data_dir, request.param == "empty_dir", request.param == "awkward_dir", results, plans)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
@@ -85,6 +97,12 @@ def test_every_plan_is_distributed(runs, name):
     assert runs.is_empty or SORT_IN_ONE_TASK.findall(plans) == []
 
 
+@pytest.mark.parametrize("name", JOINING_ON_HOT_KEYS)
+def test_joins_on_hot_keys_are_salted(runs, name):
+    runs.results[name].result()
+    assert not runs.has_hot_keys or "_salt" in "".join(runs.plans[name])
+
+
 def test_the_plan_checks_notice_what_would_not_scale(spark):
     assert ALL_PAIRS_OR_PYTHON.search(plan_of(spark.sql("SELECT * FROM range(9), range(9)")))
     assert SORT_IN_ONE_TASK.search(plan_of(spark.sql("SELECT rank() OVER (ORDER BY id) FROM range(9)")))
