@@ -83,7 +83,6 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix(), tokens: Column | None = None)
     and empty texts do. A null source is a source of its own. Repeated rows and rows without an id are
     documents like any other. The draw depends on the rows and the seed, not on their order or partitions.
     """
-    sources = source_weights(docs, mix, tokens).withColumn("blocks", F.ceil(F.col("source_tokens") / mix.block_tokens))
     carried = other_columns(docs.columns, RESULT_COLUMNS)
     rows = docs.select(
         "source",
@@ -92,14 +91,20 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix(), tokens: Column | None = None)
         F.struct(*map(named, carried)).alias("row"),
         F.struct(*map(named, other_columns(carried, ["text"]))).cast("string").alias("tie_break"),
     )
-    placed = null_safe_join(rows, sources.select("source", "blocks"), ["source"], "inner")
-    placed = placed.withColumn("block", F.pmod("draw", "blocks")).withColumn("key", F.struct("source", "block"))
+    sizes = materialize(rows.select("source", "n_tokens", "draw"))
+    sources = source_weights(sizes, mix, F.col("n_tokens"))
+    block_counts = sources.select("source", F.ceil(F.col("source_tokens") / mix.block_tokens).alias("blocks"))
 
-    blocks = placed.groupBy("key").agg(F.sum("n_tokens").alias("block_tokens")).select("*", "key.source")
+    def in_blocks(documents: DataFrame) -> DataFrame:
+        placed = null_safe_join(documents, block_counts, ["source"], "inner")
+        return placed.withColumn("block", F.pmod("draw", "blocks")).withColumn("key", F.struct("source", "block"))
+
+    blocks = in_blocks(sizes).groupBy("key").agg(F.sum("n_tokens").alias("block_tokens")).select("*", "key.source")
     schedule = _schedule(null_safe_join(blocks, sources, ["source"], "inner"), mix.seed)
     middle = F.col("block_start") + F.col("offset") + F.col("n_tokens") / 2
     return (
-        placed.withColumn("offset", _sum_before("n_tokens", ["key"], ["draw", "tie_break"]))
+        in_blocks(rows)
+        .withColumn("offset", _sum_before("n_tokens", ["key"], ["draw", "tie_break"]))
         .join(schedule, "key")
         .where(middle < F.col("budget"))
         .withColumn("position", middle / F.col("budget"))
