@@ -76,11 +76,12 @@ def drop_near_duplicates(
     firsts = near_duplicate_groups(docs, shingle_words, max_distance).where("is_first").select(identity).distinct()
     rest = F.struct(*map(named, other_columns(docs.columns, ["text"]))).cast("string")
     rows = docs.select("doc_id", text_hash().alias("text_hash"), rest.alias("rest"), F.struct("*").alias("row"))
+    # With keys of exactly one type, down to which fields may be null, the window and the join share a shuffle.
     return (
-        rows.select(identity, "rest", "row")
+        rows.select(identity.cast(firsts.schema["identity"].dataType).alias("identity"), "rest", "row")
         .withColumn("copy", F.row_number().over(Window.partitionBy("identity").orderBy("rest")))
         .where("copy = 1")
-        .join(firsts, "identity", "left_semi")
+        .join(firsts, "identity")
         .select("row.*")
     )
 

@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 from chronomart.llm import simhash
 from chronomart.llm.covering import Block, blocks_for, spanning_links
 from tests.llm.support import ODD_ROWS, prose, table, with_clashes
-from tests.support import bag, settings
+from tests.support import bag, plan_of, settings
 
 
 def plain_simhash(text: str | None, width: int = 4) -> int:
@@ -114,6 +114,8 @@ def test_exactly_one_row_of_each_group_stays(spark, corpus):
     groups = plain_groups(corpus)
     reach = linked_classes([value for _, value, _ in groups])
     assert kept.columns == docs.columns
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Exchange" not in plan_of(kept).partition("Window [")[0]
     found = [(min(reach[plain_simhash(row.text)]), row.doc_id) for row in kept.collect()]
     assert bag(found) == bag({(min(reach[value]), first) for _, value, first in groups})
 
