@@ -20,17 +20,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from chronomart.llm.arrays import offsets_of, owners_of
+from chronomart.llm.arrays import mix, offsets_of, owners_of
 from chronomart.llm.markup import Block, Element, read_blocks
-from chronomart.llm.suffixes import stream_counts
+from chronomart.llm.suffixes import covering, substring_counts
 from chronomart.llm.texts import chunks, whole_text
 from chronomart.operators.joins import null_safe_join
 from chronomart.sources.scratch import materialize
 
 _SHARD = ["host", "shard"]
+_SIGHTING = "host string, shard long, substring long, holder long"
 # Elements that may hold several blocks and yet are only a part of an article.
 _PARTS = set("blockquote dd dl figure li ol p pre ul".split())
 
@@ -45,6 +47,7 @@ class Extraction:
 
     A large host is dealt at random into shards of about `shard_pages` pages and `shard_bytes` of HTML at most.
     Each has a suffix array of its own, and finds the template because that is on most of its pages too.
+    The blocks for which two pages are enough are also compared with those of all the host's other shards.
     """
 
     min_tokens: int = 6
@@ -68,20 +71,50 @@ def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) ->
 
     draw = F.xxhash64("page_id", "url", "html")
     shard = F.when(F.col("host") == "", draw).otherwise(F.pmod(draw, F.coalesce("shards", F.lit(1))))
-    dealt = null_safe_join(rows, large_hosts, ["host"], "left").withColumn("shard", shard).drop("shards")
+    is_split = (F.col("host") != "") & F.col("shards").isNotNull()
+    dealt = null_safe_join(rows, large_hosts, ["host"], "left")
+    dealt = dealt.withColumns({"shard": shard, "is_split": is_split}).drop("shards")
     # Pages are parsed before the shuffle, since most of their bytes are markup and scripts.
     parsed = dealt.mapInArrow(_parse, f"{dealt.drop('html').schema.toDDL()}, copies long, page binary")
 
-    def extract(table: pa.Table) -> pa.Table:
-        return _extract_shard(table, settings)
+    def extract(table: pa.Table, shared: pa.Table) -> pa.Table:
+        results = _Shard(table["page"], settings).main_texts(shared["substring"].to_numpy())
+        rows = table.select(["page_id", "url", "copies"])
+        return pa.table([*rows.columns, *results.columns], [*rows.column_names, *results.column_names])
 
     names = rows.select("page_id", "url").schema.toDDL()
-    extracted = parsed.groupBy(*_SHARD).applyInArrow(
+    # Both sides read the same shuffle of the pages, so these are parsed and moved once.
+    shards = parsed.groupBy(*_SHARD).cogroup(_shared_between_shards(parsed, settings).groupBy(*_SHARD))
+    extracted = shards.applyInArrow(
         extract, f"{names}, copies long, text string, n_blocks long, n_repeated long, n_kept long"
     )
     return extracted.withColumn("copies", F.expr("explode(sequence(1, copies))")).drop("copies")
 
 
+def _shared_between_shards(parsed: DataFrame, settings: Extraction) -> DataFrame:
+    """For each shard, the substrings that only one of its pages has, and a different page of another shard too.
+
+    A shard reports each substring once, so even the template of the largest host has one row per shard.
+    """
+
+    def report(table: pa.Table) -> pa.Table:
+        substrings = holders = pa.array([], pa.int64())
+        if table["is_split"][0].as_py():
+            substrings, holders = _Shard(table["page"], settings).sightings()
+        shard = table.select(_SHARD).take(np.zeros(len(substrings), np.int64))
+        return shard.append_column("substring", substrings).append_column("holder", holders)
+
+    on_host = Window.partitionBy("host", "substring")
+    holders_differ = F.min("holder").over(on_host) != F.max("holder").over(on_host)
+    return (
+        parsed.groupBy(*_SHARD)
+        .applyInArrow(report, _SIGHTING)
+        .withColumn("is_shared", holders_differ | F.bool_or(F.isnull("holder")).over(on_host))
+        .where("is_shared AND holder IS NOT NULL")
+        .select(*_SHARD, "substring")
+    )
+
+
 def _host() -> Column:
     host = F.regexp_extract("url", r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)", 1)
     return F.coalesce(F.regexp_replace(F.lower(host), r"^www\.", ""), F.lit(""))
@@ -98,39 +131,90 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from rows.to_batches()
 
 
-def _extract_shard(table: pa.Table, settings: Extraction) -> pa.Table:
-    unpacker, numbers = zstandard.ZstdDecompressor(), {}
-    which = [
-        numbers.setdefault(tuple(map(tuple, pickle.loads(unpacker.decompress(page)))), len(numbers))
-        for page in table["page"].to_pylist()
-    ]
-    pages = [([*map(Element._make, elements)], [*map(Block._make, blocks)]) for elements, blocks in numbers]
-    quorum = max(2.0, settings.template_share * len(pages))
-    spreads = _block_spreads([blocks for _, blocks in pages], settings.min_tokens)
-    layouts = [_Layout(*page, spread, quorum) for page, spread in zip(pages, spreads)]
-
-    # Where most of the main text is on most pages, they are versions of one article, which is no template.
-    main_text = [(len(page.blocks[n].text), page.spreads[n]) for page in layouts for n in page.main]
-    is_one_article = 4 * sum(size for size, spread in main_text if spread < quorum) < sum(size for size, _ in main_text)
-    prose_quorum = np.inf if is_one_article else max(quorum, settings.template_pages)
+class _Shard:
+    """The distinct pages among some packed ones of a host, laid out by what their suffix array shows."""
 
-    results = pa.Table.from_pylist([layout.main_text(prose_quorum) for layout in layouts]).take(which)
-    rows = table.select(["page_id", "url", "copies"])
-    return pa.table([*rows.columns, *results.columns], [*rows.column_names, *results.column_names])
-
-
-def _block_spreads(pages: Sequence[list[Block]], min_tokens: int) -> list[list[int]]:
-    """For each block of each page, the number of pages on which it is repeated, its own included."""
-    parts = pa.array([part for blocks in pages for block in blocks for part in (block.tags, block.text)], pa.string())
-    split = pc.split_pattern(parts, " ")
-    tokens, sizes = split.flatten().dictionary_encode().indices.to_numpy(), split.value_lengths().to_numpy()
-    page_offsets = offsets_of([len(blocks) for blocks in pages])
-    token_offsets = offsets_of(sizes)
-    counts = stream_counts(tokens, np.diff(token_offsets[2 * page_offsets]), min_tokens)
-
-    by_part = np.sort(owners_of(sizes) << 32 | counts) & 0xFFFFFFFF
-    quartiles = by_part[(token_offsets[:-1] + sizes // 4)[1::2]].tolist()
-    return [quartiles[first:end] for first, end in zip(page_offsets, page_offsets[1:])]
+    def __init__(self, packed: pa.ChunkedArray, settings: Extraction):
+        unpacker, numbers = zstandard.ZstdDecompressor(), {}
+        self.page_of_row = [
+            numbers.setdefault(tuple(map(tuple, pickle.loads(unpacker.decompress(page)))), len(numbers))
+            for page in packed.to_pylist()
+        ]
+        pages = [([*map(Element._make, elements)], [*map(Block._make, blocks)]) for elements, blocks in numbers]
+        self.settings, self.quorum = settings, max(2.0, settings.template_share * len(pages))
+        self.streams = _Streams([blocks for _, blocks in pages], settings.min_tokens)
+        self.layouts = [_Layout(*page, spread, self.quorum) for page, spread in zip(pages, self.streams.spreads())]
+
+    def sightings(self) -> tuple[pa.Array, pa.Array]:
+        """The distinct substrings over blocks in doubt, and a hash of the page that has each; null if several do."""
+        starts, hashes = self._substrings_in_doubt()
+        hashes, firsts = np.unique(hashes, return_index=True)
+        contents = ("\n".join(f"{block.tags} {block.text}" for block in page.blocks) for page in self.layouts)
+        holders = _hashes(contents).view(np.int64)[self.streams.pages_at(starts[firsts])]
+        return pa.array(hashes), pa.array(holders, mask=self.streams.counts[starts[firsts]] > 1)
+
+    def main_texts(self, shared: np.ndarray) -> pa.Table:
+        """The result of each row, given those of the `sightings` that pages of other shards have too."""
+        prose_quorum, spreads = self._prose_quorum(), [page.spreads for page in self.layouts]
+        if len(shared):
+            starts, hashes = self._substrings_in_doubt()
+            spreads = self.streams.spreads(shared_at=starts[np.isin(hashes, shared)])
+        results = [page.main_text(spread, prose_quorum) for page, spread in zip(self.layouts, spreads)]
+        return pa.Table.from_pylist(results).take(self.page_of_row)
+
+    def _prose_quorum(self) -> float:
+        """Where most of the main text is on most pages, they are versions of one article, which is no template."""
+        main_text = [(len(page.blocks[n].text), page.spreads[n]) for page in self.layouts for n in page.main]
+        own_text = sum(size for size, spread in main_text if spread < self.quorum)
+        is_one_article = 4 * own_text < sum(size for size, _ in main_text)
+        return np.inf if is_one_article else max(self.quorum, self.settings.template_pages)
+
+    def _substrings_in_doubt(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.streams.substrings_over([flag for page in self.layouts for flag in page.in_doubt()])
+
+
+class _Streams:
+    """The token streams of pages end to end, and for each token the `counts` of pages with the substring from it on."""
+
+    def __init__(self, pages: Sequence[list[Block]], min_tokens: int):
+        parts = [part for blocks in pages for block in blocks for part in (block.tags, block.text)]
+        split = pc.split_pattern(pa.array(parts, pa.string()), " ")
+        self.tokens, self.sizes = split.flatten().dictionary_encode(), split.value_lengths().to_numpy()
+        self.min_tokens, self.block_offsets = min_tokens, offsets_of([len(blocks) for blocks in pages])
+        self.page_offsets = offsets_of(self.sizes)[2 * self.block_offsets]
+        self.counts = substring_counts(self.tokens.indices.to_numpy(), np.diff(self.page_offsets), min_tokens)
+
+    def pages_at(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.page_offsets, places, "right") - 1
+
+    def spreads(self, shared_at: np.ndarray | None = None) -> list[list[int]]:
+        """For each block of each page, the number of pages on which it is repeated, its own included.
+
+        The substrings that start at `shared_at` are on one more page than these.
+        """
+        counts = self.counts.copy()
+        if shared_at is not None:
+            counts[shared_at] += 1
+        by_part = np.sort(owners_of(self.sizes) << 32 | covering(counts, self.min_tokens)) & 0xFFFFFFFF
+        quartiles = by_part[(offsets_of(self.sizes)[:-1] + self.sizes // 4)[1::2]].tolist()
+        return [quartiles[first:end] for first, end in zip(self.block_offsets, self.block_offsets[1:])]
+
+    def substrings_over(self, is_chosen: Sequence[bool]) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the hash of each substring of `min_tokens` that covers a word of the chosen blocks."""
+        by_part = np.zeros(len(self.sizes), bool)
+        by_part[1::2] = is_chosen
+        starts = np.flatnonzero(covering(np.repeat(by_part, self.sizes)[::-1], self.min_tokens)[::-1])
+        starts = starts[starts + self.min_tokens <= self.page_offsets[self.pages_at(starts) + 1]]
+        numbers = self.tokens.indices.to_numpy()[np.add.outer(np.arange(self.min_tokens), starts)]
+        used, places = np.unique(numbers, return_inverse=True)
+        by_token, hashes = _hashes(self.tokens.dictionary.take(used).to_pylist()), np.zeros(len(starts), np.uint64)
+        for step in places.reshape(numbers.shape):
+            hashes = mix(hashes ^ by_token[step])
+        return starts, hashes.view(np.int64)
+
+
+def _hashes(texts: Iterable[str]) -> np.ndarray:
+    return np.array([xxh3_64_intdigest(text.encode()) for text in texts], np.uint64)
 
 
 class _Layout:
@@ -149,9 +233,13 @@ class _Layout:
         self.main = {n for holder in holders for n in range(holder.first, holder.end) if weights[n]}
         self.prose = self._prose(weights)
 
-    def main_text(self, prose_quorum: float) -> dict:
+    def in_doubt(self) -> list[bool]:
+        """For each block, whether it is neither prose nor furniture, so that one repeat decides whether it stays."""
+        return [not (is_furniture or n in self.prose) for n, is_furniture in enumerate(self.is_furniture)]
+
+    def main_text(self, spreads: list[int], prose_quorum: float) -> dict:
         numbers = range(len(self.blocks))
-        is_repeated = [self.spreads[n] >= (prose_quorum if n in self.prose else 2) for n in numbers]
+        is_repeated = [spreads[n] >= (prose_quorum if n in self.prose else 2) for n in numbers]
 
         def is_unique(n: int) -> bool:
             return not (is_repeated[n] or self.is_furniture[n] or (self.is_link[n] and n not in self.main))

@@ -28,11 +28,10 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         ranks[order] = np.cumsum(is_new)
 
 
-def stream_counts(tokens: np.ndarray, lengths: np.ndarray, min_length: int) -> np.ndarray:
-    """For each token of streams laid end to end, the most streams that share a long substring around it.
+def substring_counts(tokens: np.ndarray, lengths: np.ndarray, min_length: int) -> np.ndarray:
+    """For each token of streams laid end to end, the streams that hold the `min_length` tokens from it on.
 
-    A substring is long from `min_length` tokens on. A token that no shared one covers gets 1, and repeats
-    within one stream do not count.
+    Repeats within one stream do not count, and a token too near the end of its stream gets 1.
     """
     ends = np.cumsum(lengths)
     # A separator of its own after each stream keeps matches from running on into the next.
@@ -46,8 +45,12 @@ def stream_counts(tokens: np.ndarray, lengths: np.ndarray, min_length: int) -> n
     holders = np.sort(interval << 32 | owners_of(lengths + 1)[starts])
     counts = np.ones(len(joined), np.int32)
     counts[starts] = np.bincount(holders[runs(holders)[0]] >> 32)[interval]
+    return np.delete(counts, ends + np.arange(len(lengths)))
 
-    covered = counts.copy()
-    for distance in range(1, min_length):
-        np.maximum(covered[distance:], counts[:-distance], out=covered[distance:])
-    return np.delete(covered, ends + np.arange(len(lengths)))
+
+def covering(by_start: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the greatest value among the substrings of `length` tokens that cover it."""
+    covered = by_start.copy()
+    for distance in range(1, length):
+        np.maximum(covered[distance:], by_start[:-distance], out=covered[distance:])
+    return covered

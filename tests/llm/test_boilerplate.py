@@ -9,9 +9,9 @@ import pytest
 
 from chronomart.llm.boilerplate import Extraction, extract_main_text
 from chronomart.llm.markup import read_blocks
-from chronomart.llm.suffixes import stream_counts, suffix_array
+from chronomart.llm.suffixes import covering, substring_counts, suffix_array
 from tests.llm.support import prose, table, with_clashes
-from tests.support import bag
+from tests.support import bag, plan_of
 
 NOTICE = "We store small files on your device to improve this site"
 IMPRINT = f"Published by an invented company {prose(99, 150)}"
@@ -70,7 +70,8 @@ def test_stream_counts_equal_a_search_for_every_substring():
         for at in range(len(own))
     ]
     tokens = np.array([int(token) for token in "".join(streams)])
-    assert stream_counts(tokens, np.array([len(stream) for stream in streams]), 4).tolist() == expected
+    counts = substring_counts(tokens, np.array([len(stream) for stream in streams]), 4)
+    assert covering(counts, 4).tolist() == expected
 
 
 def ends(start: int, inside: int, stream: str) -> range:
@@ -129,6 +130,31 @@ def test_unnamed_adverts_that_take_turns_inside_the_article_are_found_by_their_r
     assert_extracted(spark, pages)
 
 
+def boxed_page(number: int, story: int, box: str, is_kept: bool, host: str = "example.org") -> tuple:
+    before, after = prose(story, 30), prose(500 + story, 30)
+    html = f"<article><p>{before}</p><div>{box}</div><p>{after}</p></article>"
+    return number, f"https://{host}/{number}", html, "\n".join([before, *[box] * is_kept, after])
+
+
+@pytest.mark.parametrize("shard_pages", [1000, 8, 1])
+def test_an_advert_on_few_pages_is_found_however_the_host_is_dealt(spark, shard_pages):
+    on_two = [boxed_page(n, n, prose(1000 + n // 2, 12), False) for n in range(20)]
+    on_five = [boxed_page(n, n, prose(2000 + n // 5, 12), False) for n in range(20, 40)]
+    own_box = [boxed_page(n, n, prose(3000 + n, 12), True) for n in range(40, 45)]
+    copies = [boxed_page(n, 45, prose(4000, 12), True) for n in range(45, 55)]
+    elsewhere = [boxed_page(n, n, prose(2980 + n, 12), True, "example.com") for n in range(60, 70)]
+    empty = [(70, "https://example.org/70", None, ""), (71, "https://example.org/71", "<nav>menu</nav>", "")]
+    pages = [*on_two, *on_five, *own_box, *copies, *elsewhere, *empty]
+    assert_extracted(spark, pages, Extraction(shard_pages=shard_pages))
+
+
+def test_pages_are_parsed_and_shuffled_once(spark, tmp_path):
+    table(spark, (page[:3] for page in site("nameless", range(20))), "pages").write.parquet(f"{tmp_path}/pages")
+    extracted = extract_main_text(spark.read.parquet(f"{tmp_path}/pages"), Extraction(shard_pages=5))
+    assert len(extracted.collect()) == 20
+    assert plan_of(extracted).partition("Initial Plan")[0].count("MapInArrow") == 1
+
+
 def test_odd_rows_and_a_very_long_page(spark):
     long = [prose(number, 30) for number in range(10_000)]
     repeated = (3, "https://example.org/3", f"<p>{NOTICE}", NOTICE)
