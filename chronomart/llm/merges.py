@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Mapping
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 
 from chronomart.llm.arrays import offsets_of, ranges
 
-# A word takes one round for each of its merges, so its cost grows with the square of its length. Longer
-# words than this take the same merges, in the same order, from a heap.
+# A word takes one round for each of its merges, so its cost grows with the square of its length. Where more
+# characters than this cannot be cut apart, as in a row of dashes, they take the same merges from a heap.
 LONGEST_WORD_IN_ROUNDS = 256
 
 _NO_PAIR = -1
@@ -33,9 +34,24 @@ class MergeTable:
         ranks = np.unique(-scores[self._joined], return_inverse=True)[1]
         # The entry after the last is what `_NO_PAIR` selects.
         self._ranks = np.append(ranks, _NO_RANK).astype(np.int64) << 32
-
-    def merge(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge non-empty words, given end to end, until no pair is left. Returns them in the same form."""
+        neighbours = {ids[a] << 32 | ids[b] for piece in ids for a, b in pairwise(piece) if a in ids and b in ids}
+        self._neighbours = pd.Index(np.fromiter(neighbours, np.int64))
+
+    def merge(self, characters: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge non-empty words, given end to end, until no pair is left. Returns them in the same form.
+
+        No merge joins two characters that are neighbours in no piece, so words are first cut between those.
+        That keeps the rounds few for text without spaces, such as Chinese, numbers and encoded data.
+        """
+        word_offsets = offsets_of(lengths)
+        is_border = np.ones(len(characters) + 1, bool)
+        is_border[1:-1] = self._neighbours.get_indexer(characters[:-1].astype(np.int64) << 32 | characters[1:]) < 0
+        is_border[word_offsets] = True
+        borders = np.flatnonzero(is_border)
+        pieces, sizes = self._merge_words(characters, np.diff(borders))
+        return pieces, np.diff(offsets_of(sizes)[np.searchsorted(borders, word_offsets)])
+
+    def _merge_words(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         offsets, is_long = offsets_of(lengths), lengths > LONGEST_WORD_IN_ROUNDS
         short = np.flatnonzero(~is_long)
         finished = self._merge_in_rounds(short, lengths[short], symbols[np.repeat(~is_long, lengths)])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 from unittest import mock
@@ -42,6 +43,14 @@ def test_very_long_words_encode_exactly(model, library):
     assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_text_without_spaces_is_cut_apart_and_merged_in_rounds(model, library):
+    draw = random.Random(3)
+    chinese = "".join(chr(draw.randrange(0x4E00, 0x5800)) for _ in range(5000))
+    texts = [chinese, base64.b64encode(draw.randbytes(5000)).decode(), draw.randbytes(5000).hex()]
+    with mock.patch.object(merges.MergeTable, "_merge_from_heap", side_effect=AssertionError):
+        assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 @pytest.mark.parametrize("texts", [[], [""], ["", ""]])
 def test_chunks_without_any_text(model, texts):
     ids = model.encode(pa.array(texts, pa.string()))
