@@ -1,6 +1,7 @@
 """Following links to any depth. The number of passes grows with the logarithm of the longest path.
 
-Each pass is written to the shared folder, so losing an executor costs at most part of one pass.
+Each pass is written to the shared folder, so losing an executor costs at most part of one pass. Hubs
+grow as nodes merge, so each pass profiles its stored input anew and salts them in its joins.
 """
 
 from __future__ import annotations
@@ -8,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.operators.joins import lookup
+from chronomart.operators.joins import HotKeys, hot_keys, lookup
 from chronomart.sources.scratch import materialize, materialize_measured
 
 
@@ -24,7 +25,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     while True:
         onward = pending.unionByName(arrived).selectExpr("node AS target", "struct(target, hops, arrived) AS next")
         moved, counts = materialize_measured(
-            lookup(pending, onward, ["target"]).selectExpr(
+            lookup(pending, onward, ["target"], "left", *hot_keys(pending, ["target"])).selectExpr(
                 "node",
                 "coalesce(next.target, target) AS target",
                 "hops + coalesce(next.hops, 0) AS hops",
@@ -46,22 +47,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     fall away. Fresh hashes shrink any graph by a constant factor per pass (Bögeholz, Brand and Todor,
     "In-database connected component analysis", 2020).
     """
-    merges: list[DataFrame] = []
+    merges: list[tuple[DataFrame, HotKeys]] = []
     edges = materialize(edges.select("a", "b"))
     while True:
         candidates = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         lowest = F.min_by("neighbour", F.xxhash64(F.lit(len(merges)), "neighbour"))
         merge = materialize(candidates.groupBy("node").agg(lowest.alias("component")))
-        merges.append(merge)
+        # Only its neighbours can join a node, so the hubs are also the only large components of this pass.
+        [hubs] = hot_keys(edges.selectExpr("stack(2, a, b) AS node"), ["node"])
+        merges.append((merge, hubs))
         for end in ("a", "b"):
-            edges = lookup(edges, merge.toDF(end, f"new_{end}"), [end], "inner")
+            edges = lookup(edges, merge.toDF(end, f"new_{end}"), [end], "inner", hubs)
         remaining = edges.where("new_a != new_b").selectExpr("least(new_a, new_b) a", "greatest(new_a, new_b) b")
         edges, counts = materialize_measured(remaining.distinct(), total=F.count("*"))
         if not counts["total"]:
             break
 
-    labels = merges.pop()
-    for merge in reversed(merges):
-        later = lookup(merge, labels.toDF("component", "later"), ["component"])
+    labels, _ = merges.pop()
+    for merge, hubs in reversed(merges):
+        later = lookup(merge, labels.toDF("component", "later"), ["component"], "left", hubs)
         labels = later.selectExpr("node", "coalesce(later, component) AS component")
     return labels

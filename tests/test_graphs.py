@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from chronomart.operators.graphs import connected_components, follow_pointers
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_of
 
 
 def test_pointers_lead_to_the_root_of_a_walk_or_nowhere(spark):
@@ -32,3 +32,16 @@ def test_components_equal_repeated_merging(spark):
 
     labels = dict(connected_components(frame(spark, "a bigint, b bigint", edges)).collect())
     assert {node: {other for other in labels if labels[other] == labels[node]} for node in labels} == component
+
+
+def test_a_hub_with_a_third_of_the_edges_is_salted_and_stays_one_component(spark):
+    star = [(-1, node) for node in range(400)]
+    paths = [(first + step, first + step + 1) for first in range(1000, 2000, 5) for step in range(4)]
+    labels = connected_components(frame(spark, "a bigint, b bigint", star + paths))
+    assert "_salt" in plan_of(labels)
+    assert bag(labels.groupBy("component").count().select("count")) == bag([(401,), *[(5,)] * 200])
+
+
+def test_pointers_through_one_hub_all_reach_its_root(spark):
+    pointers = frame(spark, "node bigint, target bigint", [(0, -1), *((node, 0) for node in range(1, 400))])
+    assert bag(follow_pointers(pointers)) == bag([(0, -1, 1), *((node, -1, 2) for node in range(1, 400))])
