@@ -44,7 +44,7 @@ def link_audit(links: DataFrame, contacts: DataFrame, parties: DataFrame) -> Dat
     claims = model.master_links(links).groupBy(PARTY, MASTER).agg(F.count("*").alias("links"))
     contact_counts = contacts.groupBy(PARTY).agg(F.count("*").alias("contact_count"))
     return (
-        flag_found(claims, parties.withColumnRenamed(PARTY, MASTER), [MASTER], "is_known")
+        flag_found(claims, parties.withColumnRenamed(PARTY, MASTER), [MASTER], "is_known", *hot_keys(links, [MASTER]))
         .groupBy(PARTY)
         .agg(
             F.sum("links").alias("link_count"),

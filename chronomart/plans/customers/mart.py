@@ -199,7 +199,9 @@ def row_balance(contacts: DataFrame, links: DataFrame, parties: DataFrame, types
     after `dropped_rows` where several versions make a customer an individual.
     """
     supplied = contacts.groupBy(model.source_code(), PARTY).agg(F.count("*").alias("rows"))
-    resolved = lookup(model.with_customers(supplied, links), model.population(parties, types, day), [CUSTOMER])
+    individuals = model.population(parties, types, day)
+    [by_master] = hot_keys(links, [model.MASTER])
+    resolved = lookup(model.with_customers(supplied, links), individuals, [CUSTOMER], hot=by_master)
     outcome = resolved.groupBy("source_cd").agg(
         F.expr("sum(rows * link_count) AS resolved_rows"),
         F.expr("sum(if(version_count IS NULL, rows * link_count, 0)) AS dropped_rows"),

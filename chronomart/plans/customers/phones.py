@@ -65,7 +65,7 @@ def unreachable_individuals(
         F.bool_or(is_phone).alias("has_phone"), F.bool_or(is_phone & EFFECTIVE.covers(day)).alias("has_valid")
     )
     by_customer = (
-        model.customer_contacts(by_party, links)
+        model.with_customers(by_party, links)
         .groupBy(CUSTOMER)
         .agg(F.bool_or("has_phone").alias("has_phone"), F.bool_or("has_valid").alias("has_valid"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.codes import is_true, matches
 from chronomart.operators.classifier import Classifier, Quality, held_out
-from chronomart.operators.joins import flag_found
+from chronomart.operators.joins import flag_found, hot_keys
 from chronomart.plans.customers import model
 from chronomart.plans.customers.model import EFFECTIVE, PARTY, VALUE
 from chronomart.sources.tables import CONTACTS, PARTIES, read_table, read_tables
@@ -54,7 +54,7 @@ def quality_by_source(contacts: DataFrame, parties: DataFrame) -> DataFrame:
     }
     distinct = contacts.groupBy(*contacts.columns).agg(F.count("*").alias("copies"))
     return (
-        flag_found(distinct, parties, [PARTY], "has_owner")
+        flag_found(distinct, parties, [PARTY], "has_owner", *hot_keys(contacts, [PARTY]))
         .groupBy(model.source_code())
         .agg(
             F.sum("copies").alias("row_count"),

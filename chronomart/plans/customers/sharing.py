@@ -80,10 +80,11 @@ def clusters(contacts: DataFrame, links: DataFrame, max_holders: int = model.MAX
     edges = shared.selectExpr(f"{CUSTOMER} AS a", "first_holder AS b")
     members = materialize(connected_components(edges.where("a != b")).toDF(CUSTOMER, "component"))
     totals = members.groupBy("component").agg(F.min(CUSTOMER).alias("smallest"), F.count("*").alias("size"))
+    clustered = lookup(members, totals, ["component"], "left", *hot_keys(members, ["component"]))
     return (
         held.select(CUSTOMER)
         .distinct()
-        .join(lookup(members, totals, ["component"]), CUSTOMER, "left")
+        .join(clustered, CUSTOMER, "left")
         .selectExpr(CUSTOMER, f"coalesce(smallest, {CUSTOMER}) AS cluster_rk", "coalesce(size, 1) AS cluster_size")
     )
 

@@ -91,7 +91,7 @@ def stage_changes(warehouse: Warehouse, changes: DataFrame) -> int:
     with warehouse.transaction() as tables:
         history = _history(tables, tables.mark(_RULES_MARK) or Rules.GAPLESS)
         unseen, _ = history.unseen(_as_fed(changes, history.feed), ORDER_LOG.required)
-        return _refill_stage(tables, _admitted(tables, unseen))
+        return _refill_stage(tables, _admitted(tables, unseen, changes))
 
 
 def merge_changes(tables: Transaction, changes: DataFrame, rules: Rules = Rules.GAPLESS) -> int:
@@ -101,7 +101,7 @@ def merge_changes(tables: Transaction, changes: DataFrame, rules: Rules = Rules.
     """
     history, seen = _history(tables, rules), Observation()
     unseen, reached = history.unseen(_as_fed(changes, history.feed), ORDER_LOG.required)
-    staged_count = _refill_stage(tables, _admitted(tables, unseen).observe(seen, _last_capture()))
+    staged_count = _refill_stage(tables, _admitted(tables, unseen, changes).observe(seen, _last_capture()))
     if staged_count or not tables.has(HISTORY):
         captures = (seen.get[_LATEST_CAPTURE] if staged_count else None, latest_capture(tables))
         with short_lived_tables():
@@ -237,8 +237,12 @@ def captured_within(begin: datetime, end: datetime) -> Column:
     return (F.col(ORDER_LOG.captured) >= instant(begin)) & (F.col(ORDER_LOG.captured) < instant(end))
 
 
-def without_erased(tables: Snapshot, rows: DataFrame) -> DataFrame:
-    return missing_from(rows, tables.read(ERASED), ORDER_LOG.keys) if tables.has(ERASED) else rows
+def without_erased(tables: Snapshot, rows: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+    """The rows of orders that were not erased. If they come from a shuffle, name its input as `profile`."""
+    if not tables.has(ERASED):
+        return rows
+    [hot] = hot_keys(rows if profile is None else profile, ORDER_LOG.keys)
+    return missing_from(rows, tables.read(ERASED), ORDER_LOG.keys, hot)
 
 
 def _history(tables: Transaction, rules: Rules) -> GaplessHistory | LiteralHistory:
@@ -256,11 +260,11 @@ def _last_capture() -> Column:
     return timestamp_text(F.max(ORDER_LOG.captured)).alias(_LATEST_CAPTURE)
 
 
-def _admitted(tables: Snapshot, changes: DataFrame) -> DataFrame:
+def _admitted(tables: Snapshot, changes: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     """The changes that may enter the history: those that were neither withdrawn nor erased."""
     for period in tables.mark(WITHDRAWN_PERIODS) or ():
         changes = changes.where(~captured_within(*map(datetime.fromisoformat, period)))
-    return without_erased(tables, changes)
+    return without_erased(tables, changes, profile)
 
 
 def _erase_from(tables: Transaction, table: str) -> tuple[int, int]:

@@ -14,7 +14,10 @@ from chronomart.operators import sequence as steps
 from chronomart.operators.joins import flag_found, found_in, hot_keys, lookup, missing_from, null_safe_join, screen
 from chronomart.operators.mutations import assign_keys
 from chronomart.operators.sequence import sequence
-from chronomart.sources.tables import CHANGES, CONTACTS, read_table
+from chronomart.plans.customers.model import LOAD_DATE
+from chronomart.plans.customers.phones import unreachable_individuals
+from chronomart.plans.orders.history import ERASED, without_erased
+from chronomart.sources.tables import CHANGES, CONTACTS, LINKS, PARTIES, PARTY_TYPES, read_table, read_tables
 from tests.support import bag, frame, plan_of, settings
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -141,6 +144,20 @@ def test_one_pass_profiles_several_keys_and_building_a_join_runs_nothing(spark):
     assert "_salt" in plan_of(lookup(failing, rows.select("key"), ["key"], hot=skewed))
 
 
+def test_contacts_are_not_aggregated_a_second_time_to_profile_them(spark, sample_dir):
+    contacts, *master_data = read_tables(spark, sample_dir, CONTACTS, LINKS, PARTIES, PARTY_TYPES)
+    failing = contacts.where(F.raise_error("was run").isNull())
+    assert "reason_cd" in unreachable_individuals(failing, *master_data, LOAD_DATE).columns
+
+
+def test_erased_orders_are_kept_out_by_a_salted_join(spark, warehouse):
+    warehouse.publish(ERASED, frame(spark, "order_id bigint", [(1,), (7,)]))
+    rows = skewed_rows(4)
+    kept = without_erased(warehouse.snapshot(), frame(spark, "order_id bigint, time int, value int", rows))
+    assert "_salt" in plan_of(kept)
+    assert bag(kept) == bag(row for row in rows if row[0] not in (1, 7))
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = frame(spark, "key int, time int, value int", skewed_rows(3)).repartition(8, "time")

@@ -38,6 +38,7 @@ JOINING_ON_HOT_KEYS = (
     "order_state_restatements",
     "phone_mart_build",
     "contact_duplicate_counts",
+    "contact_quality_by_source",
     "customer_phone_clusters",
 )
 
