@@ -10,7 +10,7 @@ with one page. So lists of links, and elements that the page itself names as fur
 
 from __future__ import annotations
 
-import pickle
+import json
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -22,17 +22,22 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from chronomart.llm.arrays import mix, offsets_of, owners_of
+from chronomart.llm.arrays import mix, offsets_of, owners_of, ranges, runs
 from chronomart.llm.markup import Block, Element, read_blocks
 from chronomart.llm.suffixes import covering, substring_counts
-from chronomart.llm.texts import chunks, whole_text
+from chronomart.llm.texts import arrow_schema, batch_of, chunks, whole_text
 from chronomart.operators.joins import null_safe_join
 from chronomart.sources.scratch import materialize
 
 _SHARD = ["host", "shard"]
-_SIGHTING = "host string, shard long, substring long, holder long"
+# The last two columns are packed arrays: hashes of substrings, and the number of distinct pages that have each.
+_TALLY = "host string, shard long, bucket long, substrings binary, counts binary"
+# Stands for the substring that every page has, so that its count is the number of pages.
+_EMPTY_SUBSTRING = 0
+# The counts of a host are added up in buckets, each of which gets as many substrings as this many shards hold.
+_SHARDS_PER_BUCKET = 4
 # Elements that may hold several blocks and yet are only a part of an article.
 _PARTS = set("blockquote dd dl figure li ol p pre ul".split())
 
@@ -46,8 +51,8 @@ class Extraction:
     so for the prose of the main element that takes `template_share` of the pages, and `template_pages` at least.
 
     A large host is dealt at random into shards of about `shard_pages` pages and `shard_bytes` of HTML at most.
-    Each has a suffix array of its own, and finds the template because that is on most of its pages too.
-    The blocks for which two pages are enough are also compared with those of all the host's other shards.
+    Each has a suffix array of its own. Their counts are added up over the host, each distinct page once, before
+    anything is judged, so the size of the shards does not change any result.
     """
 
     min_tokens: int = 6
@@ -71,48 +76,101 @@ def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) ->
 
     draw = F.xxhash64("page_id", "url", "html")
     shard = F.when(F.col("host") == "", draw).otherwise(F.pmod(draw, F.coalesce("shards", F.lit(1))))
-    is_split = (F.col("host") != "") & F.col("shards").isNotNull()
+    # A host that lies in one shard has nothing to add up, and so no buckets.
+    buckets = F.when((F.col("host") != "") & (F.col("shards") > 1), F.ceil(F.col("shards") / _SHARDS_PER_BUCKET))
     dealt = null_safe_join(rows, large_hosts, ["host"], "left")
-    dealt = dealt.withColumns({"shard": shard, "is_split": is_split}).drop("shards")
+    dealt = dealt.withColumns({"shard": shard, "buckets": buckets.otherwise(0)}).drop("shards")
     # Pages are parsed before the shuffle, since most of their bytes are markup and scripts.
     parsed = dealt.mapInArrow(_parse, f"{dealt.drop('html').schema.toDDL()}, copies long, page binary")
 
-    def extract(table: pa.Table, shared: pa.Table) -> pa.Table:
-        results = _Shard(table["page"], settings).main_texts(shared["substring"].to_numpy())
+    def extract(table: pa.Table, totals: pa.Table) -> pa.Table:
+        shard = _Shard(table, totals, settings)
+        results = shard.main_texts(*shard.main_sizes())
         rows = table.select(["page_id", "url", "copies"])
         return pa.table([*rows.columns, *results.columns], [*rows.column_names, *results.column_names])
 
     names = rows.select("page_id", "url").schema.toDDL()
-    # Both sides read the same shuffle of the pages, so these are parsed and moved once.
-    shards = parsed.groupBy(*_SHARD).cogroup(_shared_between_shards(parsed, settings).groupBy(*_SHARD))
+    # Every step reads the same shuffle of the pages, so these are parsed and moved once.
+    totals = _host_counts(parsed, settings)
+    shards = parsed.groupBy(*_SHARD).cogroup(totals.groupBy(*_SHARD))
     extracted = shards.applyInArrow(
         extract, f"{names}, copies long, text string, n_blocks long, n_repeated long, n_kept long"
     )
     return extracted.withColumn("copies", F.expr("explode(sequence(1, copies))")).drop("copies")
 
 
-def _shared_between_shards(parsed: DataFrame, settings: Extraction) -> DataFrame:
-    """For each shard, the substrings that only one of its pages has, and a different page of another shard too.
+def _counted_pages(parsed: DataFrame) -> DataFrame:
+    """For each distinct page of a host with several shards, the hash of its `content` and the shard that counts it.
 
-    A shard reports each substring once, so even the template of the largest host has one row per shard.
+    Copies stay where they were dealt, since one task could not hold all those of a very common page.
     """
+    schema = "host string, shard long, content binary"
+    columns = arrow_schema(schema)
+
+    def contents(table: pa.Table) -> pa.Table:
+        found = {content for content, _ in _unpacked(table)} if _buckets(table) else ()
+        return pa.table(batch_of([(*_key(table), content) for content in found], columns))
+
+    held = parsed.groupBy(*_SHARD).applyInArrow(contents, schema)
+    return held.groupBy("host", "content").agg(F.min("shard").alias("shard")).select(*_SHARD, "content")
+
+
+def _host_counts(parsed: DataFrame, settings: Extraction) -> DataFrame:
+    """For each shard of a host with several, a `_TALLY` over the whole host of those substrings that are repeated.
+
+    A shard reports its substrings and not their places, so even the template has about one entry per shard.
+    """
+    columns = arrow_schema(_TALLY)
+
+    def report(table: pa.Table, counted: pa.Table) -> pa.Table:
+        if not _buckets(table):
+            return columns.empty_table()
+        pages, own = dict(_unpacked(table)), set(counted["content"].to_pylist())
+        (substrings, counts), (asked, _) = (
+            _Streams([_page(pages[content])[1] for content in part], settings.min_tokens).tally()
+            for part in (own, pages.keys() - own)
+        )
+        # Pages that another shard counts add nothing, but they need the totals too.
+        substrings = np.concatenate([[_EMPTY_SUBSTRING], substrings, asked])
+        counts = np.concatenate([[len(own)], counts, np.zeros_like(asked)])
+        parts = _packed_by(substrings % _buckets(table), substrings, counts)
+        host, shard = _key(table)
+        return pa.table(batch_of([(host, shard, *part) for part in parts], columns))
+
+    def add_up(reports: pa.Table) -> pa.Table:
+        substrings, counts = _entries(reports)
+        sizes = pc.binary_length(reports["substrings"]).to_numpy() // substrings.itemsize
+        numbers = np.unique(substrings, return_inverse=True)[1]
+        totals = np.bincount(numbers, counts)[numbers]
+        repeated = totals > 1
+        shards = np.repeat(reports["shard"].to_numpy(), sizes)
+        parts = _packed_by(shards[repeated], substrings[repeated], totals[repeated])
+        host, bucket = reports["host"][0].as_py(), reports["bucket"][0].as_py()
+        return pa.table(batch_of([(host, shard, bucket, *packed) for shard, *packed in parts], columns))
+
+    reported = parsed.groupBy(*_SHARD).cogroup(_counted_pages(parsed).groupBy(*_SHARD)).applyInArrow(report, _TALLY)
+    return reported.groupBy("host", "bucket").applyInArrow(add_up, _TALLY)
+
+
+def _packed_by(groups: np.ndarray, substrings: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
+    order = np.argsort(groups)
+    for start, length in zip(*runs(groups[order])):
+        part = order[start : start + length]
+        yield int(groups[part[0]]), substrings[part].tobytes(), counts[part].astype(np.uint32).tobytes()
+
+
+def _entries(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The substrings and the counts of some rows of `_TALLY`, end to end."""
+    substrings, counts = (b"".join(tallies[name].drop_null().to_pylist()) for name in ("substrings", "counts"))
+    return np.frombuffer(substrings, np.int64), np.frombuffer(counts, np.uint32)
 
-    def report(table: pa.Table) -> pa.Table:
-        substrings = holders = pa.array([], pa.int64())
-        if table["is_split"][0].as_py():
-            substrings, holders = _Shard(table["page"], settings).sightings()
-        shard = table.select(_SHARD).take(np.zeros(len(substrings), np.int64))
-        return shard.append_column("substring", substrings).append_column("holder", holders)
-
-    on_host = Window.partitionBy("host", "substring")
-    holders_differ = F.min("holder").over(on_host) != F.max("holder").over(on_host)
-    return (
-        parsed.groupBy(*_SHARD)
-        .applyInArrow(report, _SIGHTING)
-        .withColumn("is_shared", holders_differ | F.bool_or(F.isnull("holder")).over(on_host))
-        .where("is_shared AND holder IS NOT NULL")
-        .select(*_SHARD, "substring")
-    )
+
+def _key(shard: pa.Table) -> tuple:
+    return tuple(shard[name][0].as_py() for name in _SHARD)
+
+
+def _buckets(shard: pa.Table) -> int:
+    return shard["buckets"][0].as_py()
 
 
 def _host() -> Column:
@@ -125,56 +183,52 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     packer = zstandard.ZstdCompressor(level=1)
     for chunk in chunks(batches, "html", limit=2**23):
         rows = pa.table(chunk).group_by(chunk.schema.names, use_threads=False).aggregate([([], "count_all")])
-        plain = ([list(map(tuple, part)) for part in read_blocks(html)] for html in rows["html"].to_pylist())
-        packed = pa.array([packer.compress(pickle.dumps(page)) for page in plain], pa.binary())
+        # Equal pages give equal JSON, so copies can be told by its hash.
+        plain = (json.dumps(read_blocks(html), ensure_ascii=False) for html in rows["html"].to_pylist())
+        packed = pa.array([packer.compress(page.encode()) for page in plain], pa.binary())
         rows = rows.drop_columns("html").rename_columns({"count_all": "copies"}).append_column("page", packed)
         yield from rows.to_batches()
 
 
-class _Shard:
-    """The distinct pages among some packed ones of a host, laid out by what their suffix array shows."""
+def _unpacked(shard: pa.Table) -> Iterator[tuple[bytes, bytes]]:
+    """For each row, a hash of its page's content, and that content."""
+    for page in map(zstandard.ZstdDecompressor().decompress, shard["page"].to_pylist()):
+        yield xxh3_128_digest(page), page
+
+
+def _page(content: bytes) -> tuple[list[Element], list[Block]]:
+    elements, blocks = json.loads(content)
+    return [*map(Element._make, elements)], [*map(Block._make, blocks)]
 
-    def __init__(self, packed: pa.ChunkedArray, settings: Extraction):
-        unpacker, numbers = zstandard.ZstdDecompressor(), {}
-        self.page_of_row = [
-            numbers.setdefault(tuple(map(tuple, pickle.loads(unpacker.decompress(page)))), len(numbers))
-            for page in packed.to_pylist()
-        ]
-        pages = [([*map(Element._make, elements)], [*map(Block._make, blocks)]) for elements, blocks in numbers]
-        self.settings, self.quorum = settings, max(2.0, settings.template_share * len(pages))
-        self.streams = _Streams([blocks for _, blocks in pages], settings.min_tokens)
-        self.layouts = [_Layout(*page, spread, self.quorum) for page, spread in zip(pages, self.streams.spreads())]
-
-    def sightings(self) -> tuple[pa.Array, pa.Array]:
-        """The distinct substrings over blocks in doubt, and a hash of the page that has each; null if several do."""
-        starts, hashes = self._substrings_in_doubt()
-        hashes, firsts = np.unique(hashes, return_index=True)
-        contents = ("\n".join(f"{block.tags} {block.text}" for block in page.blocks) for page in self.layouts)
-        holders = _hashes(contents).view(np.int64)[self.streams.pages_at(starts[firsts])]
-        return pa.array(hashes), pa.array(holders, mask=self.streams.counts[starts[firsts]] > 1)
-
-    def main_texts(self, shared: np.ndarray) -> pa.Table:
-        """The result of each row, given those of the `sightings` that pages of other shards have too."""
-        prose_quorum, spreads = self._prose_quorum(), [page.spreads for page in self.layouts]
-        if len(shared):
-            starts, hashes = self._substrings_in_doubt()
-            spreads = self.streams.spreads(shared_at=starts[np.isin(hashes, shared)])
-        results = [page.main_text(spread, prose_quorum) for page, spread in zip(self.layouts, spreads)]
-        return pa.Table.from_pylist(results).take(self.page_of_row)
-
-    def _prose_quorum(self) -> float:
-        """Where most of the main text is on most pages, they are versions of one article, which is no template."""
-        main_text = [(len(page.blocks[n].text), page.spreads[n]) for page in self.layouts for n in page.main]
-        own_text = sum(size for size, spread in main_text if spread < self.quorum)
-        is_one_article = 4 * own_text < sum(size for size, _ in main_text)
-        return np.inf if is_one_article else max(self.quorum, self.settings.template_pages)
-
-    def _substrings_in_doubt(self) -> tuple[np.ndarray, np.ndarray]:
-        return self.streams.substrings_over([flag for page in self.layouts for flag in page.in_doubt()])
+
+class _Shard:
+    """The distinct pages among some rows of a host, laid out by what is repeated on the whole host."""
+
+    def __init__(self, rows: pa.Table, totals: pa.Table, settings: Extraction):
+        numbers = {}
+        self.page_of_row = [numbers.setdefault(page, len(numbers)) for _, page in _unpacked(rows)]
+        pages = [*map(_page, numbers)]
+        streams = _Streams([blocks for _, blocks in pages], settings.min_tokens)
+        n_pages, counts = streams.counts_in(*_entries(totals)) if _buckets(rows) else (len(pages), streams.counts())
+        self.settings, self.quorum = settings, max(2.0, settings.template_share * n_pages)
+        self.layouts = [_Layout(*page, spread, self.quorum) for page, spread in zip(pages, streams.spreads(counts))]
+
+    def main_sizes(self) -> tuple[int, int]:
+        """The characters in the main elements that are not on most pages of the host, and all of them."""
+        blocks = [(len(page.blocks[n].text), page.spreads[n]) for page in self.layouts for n in page.main]
+        return sum(size for size, spread in blocks if spread < self.quorum), sum(size for size, _ in blocks)
+
+    def main_texts(self, own_chars: int, main_chars: int) -> pa.Table:
+        """The result of each row, given the `main_sizes`.
+
+        Where most of the main text is on most pages, they are versions of one article, which is no template.
+        """
+        prose_quorum = np.inf if 4 * own_chars < main_chars else max(self.quorum, self.settings.template_pages)
+        return pa.Table.from_pylist([page.main_text(prose_quorum) for page in self.layouts]).take(self.page_of_row)
 
 
 class _Streams:
-    """The token streams of pages end to end, and for each token the `counts` of pages with the substring from it on."""
+    """The token streams of pages end to end."""
 
     def __init__(self, pages: Sequence[list[Block]], min_tokens: int):
         parts = [part for blocks in pages for block in blocks for part in (block.tags, block.text)]
@@ -182,35 +236,41 @@ class _Streams:
         self.tokens, self.sizes = split.flatten().dictionary_encode(), split.value_lengths().to_numpy()
         self.min_tokens, self.block_offsets = min_tokens, offsets_of([len(blocks) for blocks in pages])
         self.page_offsets = offsets_of(self.sizes)[2 * self.block_offsets]
-        self.counts = substring_counts(self.tokens.indices.to_numpy(), np.diff(self.page_offsets), min_tokens)
-
-    def pages_at(self, places: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.page_offsets, places, "right") - 1
 
-    def spreads(self, shared_at: np.ndarray | None = None) -> list[list[int]]:
-        """For each block of each page, the number of pages on which it is repeated, its own included.
-
-        The substrings that start at `shared_at` are on one more page than these.
-        """
-        counts = self.counts.copy()
-        if shared_at is not None:
-            counts[shared_at] += 1
+    def counts(self) -> np.ndarray:
+        """For each token, the number of these pages that have the substring from it on."""
+        return substring_counts(self.tokens.indices.to_numpy(), np.diff(self.page_offsets), self.min_tokens)
+
+    def tally(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each distinct substring, and the number of these pages that have it."""
+        starts, hashes = self._substrings()
+        order = np.argsort(hashes)
+        firsts = order[runs(hashes[order])[0]]
+        return hashes[firsts], self.counts()[starts[firsts]]
+
+    def counts_in(self, repeated: np.ndarray, totals: np.ndarray) -> tuple[int, np.ndarray]:
+        """The number of pages and the `counts` for a whole host, given the `totals` of its `repeated` substrings."""
+        starts, hashes = self._substrings()
+        places = pc.index_in(np.append(hashes, _EMPTY_SUBSTRING), pa.array(repeated))
+        found = pa.array(totals).take(places).fill_null(1).to_numpy()
+        counts = np.ones(len(self.tokens), np.uint32)
+        counts[starts] = found[:-1]
+        return int(found[-1]), counts
+
+    def spreads(self, counts: np.ndarray) -> list[list[int]]:
+        """For each block of each page, the number of pages on which it is repeated, its own included."""
         by_part = np.sort(owners_of(self.sizes) << 32 | covering(counts, self.min_tokens)) & 0xFFFFFFFF
         quartiles = by_part[(offsets_of(self.sizes)[:-1] + self.sizes // 4)[1::2]].tolist()
         return [quartiles[first:end] for first, end in zip(self.block_offsets, self.block_offsets[1:])]
 
-    def substrings_over(self, is_chosen: Sequence[bool]) -> tuple[np.ndarray, np.ndarray]:
-        """The start and the hash of each substring of `min_tokens` that covers a word of the chosen blocks."""
-        by_part = np.zeros(len(self.sizes), bool)
-        by_part[1::2] = is_chosen
-        starts = np.flatnonzero(covering(np.repeat(by_part, self.sizes)[::-1], self.min_tokens)[::-1])
-        starts = starts[starts + self.min_tokens <= self.page_offsets[self.pages_at(starts) + 1]]
-        numbers = self.tokens.indices.to_numpy()[np.add.outer(np.arange(self.min_tokens), starts)]
-        used, places = np.unique(numbers, return_inverse=True)
-        by_token, hashes = _hashes(self.tokens.dictionary.take(used).to_pylist()), np.zeros(len(starts), np.uint64)
-        for step in places.reshape(numbers.shape):
-            hashes = mix(hashes ^ by_token[step])
-        return starts, hashes.view(np.int64)
+    def _substrings(self) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the hash of each substring of `min_tokens` that lies within one page."""
+        starts = ranges(self.page_offsets[:-1], np.maximum(np.diff(self.page_offsets) - self.min_tokens + 1, 0))
+        by_token = _hashes(self.tokens.dictionary.to_pylist())[self.tokens.indices.to_numpy()]
+        hashes = np.zeros(max(len(by_token) - self.min_tokens + 1, 0), np.uint64)
+        for step in range(self.min_tokens):
+            hashes = mix(hashes ^ by_token[step : step + len(hashes)])
+        return starts, hashes[starts].view(np.int64)
 
 
 def _hashes(texts: Iterable[str]) -> np.ndarray:
@@ -233,13 +293,9 @@ class _Layout:
         self.main = {n for holder in holders for n in range(holder.first, holder.end) if weights[n]}
         self.prose = self._prose(weights)
 
-    def in_doubt(self) -> list[bool]:
-        """For each block, whether it is neither prose nor furniture, so that one repeat decides whether it stays."""
-        return [not (is_furniture or n in self.prose) for n, is_furniture in enumerate(self.is_furniture)]
-
-    def main_text(self, spreads: list[int], prose_quorum: float) -> dict:
+    def main_text(self, prose_quorum: float) -> dict:
         numbers = range(len(self.blocks))
-        is_repeated = [spreads[n] >= (prose_quorum if n in self.prose else 2) for n in numbers]
+        is_repeated = [self.spreads[n] >= (prose_quorum if n in self.prose else 2) for n in numbers]
 
         def is_unique(n: int) -> bool:
             return not (is_repeated[n] or self.is_furniture[n] or (self.is_link[n] and n not in self.main))

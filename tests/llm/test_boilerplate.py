@@ -148,6 +148,20 @@ def test_an_advert_on_few_pages_is_found_however_the_host_is_dealt(spark, shard_
     assert_extracted(spark, pages, Extraction(shard_pages=shard_pages))
 
 
+def page_with_notice(number: int, has_notice: bool, is_kept: bool, host: str = "example.org") -> tuple:
+    story = prose(number, 60)
+    html = f"<article><p>{story}</p>{f'<p>{NOTICE}</p>' * has_notice}</article>"
+    return number, f"https://{host}/{number}", html, "\n".join([story, *[NOTICE] * (has_notice and is_kept)])
+
+
+def test_thousands_of_copies_of_one_page_change_no_text(spark):
+    pages = [page_with_notice(number, number > 0, False) for number in range(40)]
+    _, url, html, text = pages[0]
+    # Half of the copies differ in a script, which gives no text.
+    copies = [(n, f"{url}?{n}", f"{html}<script>{n * (n % 2)}</script>", text) for n in range(100, 4100)]
+    assert_extracted(spark, [*pages, *copies])
+
+
 def test_pages_are_parsed_and_shuffled_once(spark, tmp_path):
     table(spark, (page[:3] for page in site("nameless", range(20))), "pages").write.parquet(f"{tmp_path}/pages")
     extracted = extract_main_text(spark.read.parquet(f"{tmp_path}/pages"), Extraction(shard_pages=5))
