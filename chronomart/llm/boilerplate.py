@@ -32,6 +32,7 @@ from chronomart.operators.joins import null_safe_join
 from chronomart.sources.scratch import materialize
 
 _SHARD = ["host", "shard"]
+_SIZES = ["own_chars", "main_chars"]
 # The last two columns are packed arrays: hashes of substrings, and the number of distinct pages that have each.
 _TALLY = "host string, shard long, bucket long, substrings binary, counts binary"
 # Stands for the substring that every page has, so that its count is the number of pages.
@@ -85,13 +86,15 @@ def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) ->
 
     def extract(table: pa.Table, totals: pa.Table) -> pa.Table:
         shard = _Shard(table, totals, settings)
-        results = shard.main_texts(*shard.main_sizes())
+        sizes = [pc.max(totals[name]).as_py() for name in _SIZES] if _buckets(table) else shard.main_sizes()
+        results = shard.main_texts(*sizes)
         rows = table.select(["page_id", "url", "copies"])
         return pa.table([*rows.columns, *results.columns], [*rows.column_names, *results.column_names])
 
     names = rows.select("page_id", "url").schema.toDDL()
     # Every step reads the same shuffle of the pages, so these are parsed and moved once.
-    totals = _host_counts(parsed, settings)
+    counts = _host_counts(parsed, settings)
+    totals = counts.unionByName(_host_sizes(parsed, counts, settings), allowMissingColumns=True)
     shards = parsed.groupBy(*_SHARD).cogroup(totals.groupBy(*_SHARD))
     extracted = shards.applyInArrow(
         extract, f"{names}, copies long, text string, n_blocks long, n_repeated long, n_kept long"
@@ -152,6 +155,22 @@ def _host_counts(parsed: DataFrame, settings: Extraction) -> DataFrame:
     return reported.groupBy("host", "bucket").applyInArrow(add_up, _TALLY)
 
 
+def _host_sizes(parsed: DataFrame, counts: DataFrame, settings: Extraction) -> DataFrame:
+    """For each shard of a host with several, the `_Shard.main_sizes` of all the host's distinct pages."""
+    schema = "host string, shard long, own_chars long, main_chars long"
+    columns = arrow_schema(schema)
+
+    def measure(table: pa.Table, known: pa.Table) -> pa.Table:
+        if not _buckets(table):
+            return columns.empty_table()
+        sizes = _Shard(table, known, settings).main_sizes(set(known["content"].drop_null().to_pylist()))
+        return pa.table(batch_of([(*_key(table), *sizes)], columns))
+
+    known = counts.unionByName(_counted_pages(parsed), allowMissingColumns=True)
+    measured = parsed.groupBy(*_SHARD).cogroup(known.groupBy(*_SHARD)).applyInArrow(measure, schema)
+    return measured.withColumns({name: F.sum(name).over(Window.partitionBy("host")) for name in _SIZES})
+
+
 def _packed_by(groups: np.ndarray, substrings: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
     order = np.argsort(groups)
     for start, length in zip(*runs(groups[order])):
@@ -206,20 +225,24 @@ class _Shard:
 
     def __init__(self, rows: pa.Table, totals: pa.Table, settings: Extraction):
         numbers = {}
-        self.page_of_row = [numbers.setdefault(page, len(numbers)) for _, page in _unpacked(rows)]
-        pages = [*map(_page, numbers)]
+        self.page_of_row = [numbers.setdefault(page, len(numbers)) for page in _unpacked(rows)]
+        self.contents, pages = [content for content, _ in numbers], [_page(page) for _, page in numbers]
         streams = _Streams([blocks for _, blocks in pages], settings.min_tokens)
         n_pages, counts = streams.counts_in(*_entries(totals)) if _buckets(rows) else (len(pages), streams.counts())
         self.settings, self.quorum = settings, max(2.0, settings.template_share * n_pages)
         self.layouts = [_Layout(*page, spread, self.quorum) for page, spread in zip(pages, streams.spreads(counts))]
 
-    def main_sizes(self) -> tuple[int, int]:
-        """The characters in the main elements that are not on most pages of the host, and all of them."""
-        blocks = [(len(page.blocks[n].text), page.spreads[n]) for page in self.layouts for n in page.main]
+    def main_sizes(self, counted: set[bytes] | None = None) -> tuple[int, int]:
+        """The characters in the main elements that are not on most pages of the host, and all of them.
+
+        With `counted`, only the pages with these hashes take part.
+        """
+        pages = [page for page, content in zip(self.layouts, self.contents) if counted is None or content in counted]
+        blocks = [(len(page.blocks[n].text), page.spreads[n]) for page in pages for n in page.main]
         return sum(size for size, spread in blocks if spread < self.quorum), sum(size for size, _ in blocks)
 
     def main_texts(self, own_chars: int, main_chars: int) -> pa.Table:
-        """The result of each row, given the `main_sizes`.
+        """The result of each row, given the `main_sizes` of the whole host.
 
         Where most of the main text is on most pages, they are versions of one article, which is no template.
         """

@@ -162,6 +162,22 @@ def test_thousands_of_copies_of_one_page_change_no_text(spark):
     assert_extracted(spark, [*pages, *copies])
 
 
+@pytest.mark.parametrize("shard_pages", [1000, 8, 1])
+def test_prose_is_judged_by_its_share_of_the_whole_host(spark, shard_pages):
+    above = [page_with_notice(n, n < 41, False) for n in range(50)]
+    below = [page_with_notice(n, n < 139, True, "example.com") for n in range(100, 150)]
+    texts = [[prose(7, 200), prose(n, 5)] if n < 218 else [prose(n, 300)] for n in range(200, 220)]
+    versions = [(n, f"https://example.net/{n}", "<p>".join(text), "\n".join(text)) for n, text in enumerate(texts, 200)]
+    assert_extracted(spark, [*above, *below, *versions], Extraction(shard_pages=shard_pages))
+
+
+def test_shards_change_neither_quoted_prose_nor_the_counts_of_blocks(spark):
+    quoting = [boxed_page(n, n, prose(n + 1, 12), False) for n in range(100, 112)]
+    aside = [(n, f"https://example.com/{n}", f"<p>{prose(n, 30)}<aside>{prose(n // 2, 9)}") for n in range(200, 212)]
+    rows = table(spark, (page[:3] for page in [*site("nameless", range(12)), *quoting, *aside]), "pages")
+    assert bag(extract_main_text(rows, Extraction(shard_pages=2))) == bag(extract_main_text(rows))
+
+
 def test_pages_are_parsed_and_shuffled_once(spark, tmp_path):
     table(spark, (page[:3] for page in site("nameless", range(20))), "pages").write.parquet(f"{tmp_path}/pages")
     extracted = extract_main_text(spark.read.parquet(f"{tmp_path}/pages"), Extraction(shard_pages=5))
