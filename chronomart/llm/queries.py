@@ -77,7 +77,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents drawn for a nearly even mix of sources, once for each draw, with their place in it."""
-    return mixing.mix_sources(read_corpus_table(spark, data_dir, "documents"))
+    return mixing.mix_sources(read_corpus_table(spark, data_dir, "documents"), mixing.Mix(budget=1.0))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

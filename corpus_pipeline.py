@@ -38,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as a nearly even mix of the sources draws it, which may be never."""
-    return mixing.mix_sources(docs.select(*COLUMNS)).select(*COLUMNS)
+    return mixing.mix_sources(docs.select(*COLUMNS), mixing.Mix(budget=1.0)).select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
+from chronomart.llm.queries import temperature_mix
 from chronomart.llm.tables import read_corpus_table
 from chronomart.sources.scratch import materialize
 from tests.llm.support import ODD_ROWS, prose, table, with_clashes
@@ -69,6 +70,13 @@ def test_the_mix_repeats_the_smaller_source_and_thins_the_larger(results):
     assert {source for source, _ in before - after} == {"common"}
 
 
+def test_even_sources_lose_no_document_to_the_mix(spark, tmp_path):
+    docs = table(spark, [(n, prose(n, 9), None, f"source {n % 4}", 53) for n in range(200)], "documents")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for drawn in (corpus_pipeline.mix_sources(spark, docs, str(tmp_path)), temperature_mix(spark, str(tmp_path))):
+        assert bag(drawn.select("doc_id")) == bag(zip(range(200)))
+
+
 def test_a_whole_run_encodes_every_draw_without_loss(spark, folder, results):
     encoded = corpus_pipeline.run(spark, folder).collect()
     assert bag((row.doc_id,) for row in encoded) == bag(results["source_mixing"].select("doc_id"))

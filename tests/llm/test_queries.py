@@ -80,7 +80,7 @@ def test_temperature_mix_spends_its_budget(spark, sample_dir):
     tokens = {doc_id: len(text.split()) + 1 for doc_id, text in read_rows(sample_dir, "documents", "doc_id", "text")}
     drawn = queries.temperature_mix(spark, sample_dir).collect()
     assert all(row.n_tokens == tokens[row.doc_id] for row in drawn)
-    assert 0.85 < sum(row.n_tokens for row in drawn) / sum(tokens.values()) < 0.95
+    assert 0.95 < sum(row.n_tokens for row in drawn) / sum(tokens.values()) < 1.05
 
 
 def test_nearest_vectors(spark, sample_dir):
