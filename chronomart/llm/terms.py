@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,10 +16,15 @@ TERM_BITS = 48
 
 _BASE = 0x9E3779B97F4A7C15
 
-# For each UTF-16 unit its lower case, or zero if it separates terms.
-_FOLDED = np.array(
-    [ord(unit.lower()[0]) * (unicodedata.category(unit)[0] in "LNM") for unit in map(chr, range(2**16))], np.uint16
-)
+
+def _fold(points: Iterable[int]) -> np.ndarray:
+    """For each code point its lower case, or zero if it separates terms."""
+    folded = [ord(char.lower()[0]) * (unicodedata.category(char)[0] in "LNM") for char in map(chr, points)]
+    return np.array(folded, np.uint32)
+
+
+# Every task carries this table, so the rare code points above it are folded as they occur.
+_FOLDED = _fold(range(2**16))
 
 
 class Terms(NamedTuple):
@@ -32,11 +37,11 @@ class Terms(NamedTuple):
 
 def distinct_terms(texts: pa.Array, stem_lengths: Sequence[int] = ()) -> Terms:
     """Split and hash a whole chunk of texts at once. A word's beginnings of `stem_lengths` count as terms too."""
-    encoded = [f"{text} ".encode("utf-16-le") for text in texts.to_pylist()]
-    units = _FOLDED.take(np.frombuffer(b"".join(encoded), np.uint16))
+    encoded = [f"{text} ".encode("utf-32-le") for text in texts.to_pylist()]
+    units = _folded(np.frombuffer(b"".join(encoded), np.uint32))
     borders = np.flatnonzero(np.diff(units != 0, prepend=False))
     starts, ends = borders[::2], borders[1::2]
-    rows = owners_of(np.diff(np.searchsorted(starts, offsets_of([len(text) // 2 for text in encoded]))))
+    rows = owners_of(np.diff(np.searchsorted(starts, offsets_of([len(text) // 4 for text in encoded]))))
 
     spans = [(rows, starts, ends)]
     for length in stem_lengths:
@@ -50,6 +55,13 @@ def distinct_terms(texts: pa.Array, stem_lengths: Sequence[int] = ()) -> Terms:
     return Terms((keys >> TERM_BITS).astype(np.int64), keys & (2**TERM_BITS - 1), counts)
 
 
+def _folded(points: np.ndarray) -> np.ndarray:
+    folded, above = _FOLDED.take(points, mode="clip"), np.flatnonzero(points >= len(_FOLDED))
+    rare, numbers = np.unique(points[above], return_inverse=True)
+    folded[above] = _fold(rare.tolist())[numbers]
+    return folded
+
+
 def _span_hashes(units: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hashes modulo 2**64, as differences of one running sum that are shifted back to place zero."""
     size = len(units)

@@ -52,6 +52,15 @@ def test_terms_are_those_of_a_plain_split_wherever_a_text_lies_in_its_chunk():
         assert len(set(alone)) == len(words)
 
 
+def test_letters_above_the_basic_plane_make_terms():
+    adlam, han, bold = "\U0001e900\U0001e901\U0001e902", "\U00020000\U00020001", "\U0001d41a"
+    texts = [f"{adlam}😀{adlam.lower()}", f"{han} {han[::-1]}", f"a{bold}b", "😀", adlam[:2]]
+    terms = distinct_terms(pa.array(texts))
+    assert (terms.rows.tolist(), terms.counts.tolist()) == ([0, 1, 1, 2, 4], [2, 1, 1, 1, 1])
+    assert len(set(terms.hashes)) == 5
+    assert terms.hashes[-1] in distinct_terms(pa.array([adlam]), stem_lengths=[2]).hashes
+
+
 def test_task_functions_run_where_the_package_is_not_installed(tmp_path):
     script = "import pickle, sys, pyarrow; print(*pickle.load(sys.stdin.buffer)(pyarrow.array(['a b a'])).counts)"
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
