@@ -6,12 +6,14 @@ vector can still gain or lose is bounded by the length of its unread part times
 bounds prove that only a few vectors can be among the best k, reading stops and those are rescored exactly.
 
 Vectors are hashed into shards and queries into blocks. Each task indexes one shard and searches it for one
-block, and the best k of every shard are merged for each query.
+block, and the best k of every shard are merged for each query. Vectors too long for 64-bit accumulators are
+scored beside the index, in integers of any size.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -34,14 +36,14 @@ _LARGEST_SQUARED_LENGTH = 2.0**61
 def quantise(embeddings: DataFrame, scale: float = 64) -> DataFrame:
     """Turn `vec_id` and `embedding` into `vec_id` and a `vector` of floor(`scale` * x).
 
-    Rows go that have a null id, a null embedding, a null or non-finite component, or a vector so long that
-    its scores might not fit into 64 bits.
+    Rows go that have a null id, a null embedding, or a component that is null or, once scaled, not finite. The
+    whole numbers are kept as doubles, which hold the floor of any double exactly.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    # This sum is null, infinite or NaN if any component is, and Spark orders NaN above all numbers.
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) * (F.abs(x) + 1))
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < _LARGEST_SQUARED_LENGTH))
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+    # Spark orders NaN above all numbers.
+    usable = embeddings.where(F.col("vec_id").isNotNull() & F.forall(scaled, lambda x: F.abs(x) < math.inf))
+    floors = F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**52, F.floor(x).cast("double")).otherwise(x))
+    return usable.select(F.col("vec_id").cast("long"), floors.alias("vector"))
 
 
 def top_k(
@@ -52,7 +54,7 @@ def top_k(
     Both inputs are results of `quantise`. Ties go to the smaller id, and a query never finds rows with its
     own id. With fewer candidates all are returned, and with none nothing. A shorter vector counts as filled
     up with zeros. Each repeat of a row takes a rank. A repeated query is answered once, and different
-    queries with one id are answered each for itself.
+    queries with one id are answered each for itself. A pair whose score does not fit 64 bits is left out.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -165,19 +167,48 @@ def _search_cell(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     shard = shard.take(owners_of(shard["copies"].to_numpy())).sort_by("vec_id")
     queries, vectors = np.split(_matrix([*block["vector"].chunks, *shard["vector"].chunks]), [len(block)])
     query_ids, draws = block["vec_id"].to_numpy(), block["draw"].to_numpy()
-    index = ImpactIndex(shard["vec_id"].to_numpy(), vectors)
+    ids = shard["vec_id"].to_numpy()
 
     hits = [np.empty((4, 0), np.int64)]
-    for at in range(0, len(block), _QUERIES_AT_ONCE):
-        part = slice(at, at + _QUERIES_AT_ONCE)
-        asked, rows, scores = index.search(query_ids[part], queries[part], k)
-        hits.append([query_ids[part][asked], draws[part][asked], index.ids[rows], scores])
+    for asked, rows, scores in _candidates(query_ids, queries, ids, vectors, k):
+        hits.append([query_ids[asked], draws[asked], ids[rows], scores])
     return pa.table(list(np.hstack(hits)), ["query_id", "query_hash", "vec_id", "score"])
 
 
+def _candidates(
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Query numbers, rows and scores: each query's best `k` from the index, and its best `k` from outside it."""
+    (short_queries, long_queries), (short_rows, long_rows) = _by_length(queries), _by_length(vectors)
+    index = ImpactIndex(ids[short_rows], vectors[short_rows].astype(np.int64))
+    for at in range(0, len(short_queries), _QUERIES_AT_ONCE):
+        part = short_queries[at : at + _QUERIES_AT_ONCE]
+        asked, rows, scores = index.search(query_ids[part], queries[part].astype(np.int64), k)
+        yield part[asked], short_rows[rows], scores
+
+    unbounded = np.frompyfunc(int, 1, 1)
+    for asked, rows in ((short_queries, long_rows), (long_queries, np.arange(len(ids)))):
+        if not (len(asked) and len(rows)):
+            continue
+        others = unbounded(vectors[rows])
+        for number in asked:
+            scores = others.dot(unbounded(queries[number]))
+            fitting = np.flatnonzero((scores >= -(2**63)) & (scores < 2**63) & (ids[rows] != query_ids[number]))
+            best = fitting[np.argsort(-scores[fitting], kind="stable")[:k]]
+            yield np.full(len(best), number), rows[best], scores[best].astype(np.int64)
+
+
+def _by_length(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that are short enough for the index, and the others."""
+    with np.errstate(over="ignore"):
+        is_short = np.square(vectors, dtype=np.float64).sum(axis=1) < _LARGEST_SQUARED_LENGTH
+    return np.flatnonzero(is_short), np.flatnonzero(~is_short)
+
+
 def _matrix(parts: list[pa.ListArray]) -> np.ndarray:
     """The vectors as rows, filled up with zeros to the longest."""
     lengths = np.concatenate([part.value_lengths().to_numpy() for part in parts])
-    matrix = np.zeros((len(lengths), lengths.max(initial=0)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = np.concatenate([part.flatten() for part in parts])
+    components = np.concatenate([part.flatten() for part in parts])
+    matrix = np.zeros((len(lengths), lengths.max(initial=0)), components.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = components
     return matrix

@@ -28,6 +28,7 @@ def plain_top_k(queries, vectors, k):
     found = []
     for query_id, query in queries:
         scored = sorted((-sum(a * b for a, b in zip(query, vector)), i) for i, vector in vectors if i != query_id)
+        scored = [(score, i) for score, i in scored if -(2**63) <= -score < 2**63]
         found += [(query_id, rank, i, -score) for rank, (score, i) in enumerate(scored[:k], 1)]
     return found
 
@@ -68,13 +69,24 @@ def test_shards_and_blocks_do_not_change_the_result(spark, shard_rows, block_que
 
 def test_odd_vectors(spark):
     usable = [(0, [0.5, -0.01]), (1, [1.0, 1.0]), (1, [1.0, 1.0]), (2, []), (3, [-1.0]), (-4, [0.0, 0.0, 9.0])]
-    unusable = [(5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf]), (None, [1.0]), (9, [1e300])]
+    unusable = [(5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf]), (None, [1.0])]
+    usable.append((9, [1e300]))
     vectors = quantise(with_clashes(table(spark, usable + unusable, "embeddings"), "vector", "score", "shard"))
     rows = [(i, tuple(math.floor(64 * x) for x in vector)) for i, vector in usable]
     assert rows[0] == (0, (32, -1))
     assert bag(top_k(vectors, vectors)) == bag(plain_top_k(set(rows), rows, 20))
 
 
+@pytest.mark.parametrize("k, shard_rows", [(1, 100), (20, 2)])
+def test_long_vectors_take_part_wherever_their_scores_fit(spark, k, shard_rows):
+    embeddings = [[1.0, 1.0], [0.5, 0.25], [3e7, 0.02], [1e9, 1e9], [1e30, -1e30], [-(2.0**57)], [2.0**57], [1 / 64]]
+    vectors = quantise(table(spark, enumerate(embeddings), "embeddings"))
+    rows = [(i, [math.floor(64 * x) for x in vector]) for i, vector in enumerate(embeddings)]
+    expected = plain_top_k(rows, rows, k)
+    assert (0, 1, 3, 2 * 64 * 64 * 10**9) in expected
+    assert bag(top_k(vectors, vectors, k, shard_rows)) == bag(expected)
+
+
 def test_without_queries_or_candidates_nothing_is_found(spark):
     one, none = (quantise(table(spark, rows, "embeddings")) for rows in ([(0, [1.0])], []))
     assert [top_k(*sides).count() for sides in ((one, none), (none, one), (one, one), (none, none))] == [0] * 4
