@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chronomart.functions.columns import first_that_applies
 from chronomart.operators.periods import RESULT, Period
 from chronomart.operators.sequence import position, running_count, sequence, total_count
+from chronomart.operators.tasks import gather
 
 # Added to day numbers, so that those before 1970 are positive too.
 _DAY_OFFSET = 2**31
@@ -52,14 +53,21 @@ def deciding_rule(rows: DataFrame, keys: Sequence[str], rules: Mapping[str, str]
 
 
 def elect_over_time(
-    rows: DataFrame, keys: Sequence[str], period: Period, rules: Sequence[str], value: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    period: Period,
+    rules: Sequence[str],
+    value: str,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """Hold the election for every day, and return each key's runs of days with the same winning `value`.
 
     `value` must not be null; it also breaks ties. No row is repeated per day or compared with every other
-    row of its key, and a key's share of a task is bounded by its number of distinct dates.
+    row of its key, and a key's share of a task is bounded by its number of distinct dates. The rows are counted
+    to size the tasks: if that is costly, name a cheaper `profile` with about as many.
     """
-    contenders = _contending_stretches(rows.where(period.has_days), keys, period, [*rules, value])
+    size = (rows if profile is None else profile).count()
+    contenders = _contending_stretches(rows.where(period.has_days), keys, period, [*rules, value], size)
     winners = _winners_from_each_border(contenders, keys).select(*keys, "_day", f"_ballot.{value}")
     in_order = Window.partitionBy(*keys).orderBy("_day")
     return (
@@ -77,7 +85,7 @@ def elect_over_time(
 
 
 def _contending_stretches(
-    rows: DataFrame, keys: Sequence[str], period: Period, ballot: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], period: Period, ballot: Sequence[str], size: int
 ) -> DataFrame:
     """Reduce periods to stretches `[_from, _until)` of which few cover any one day, keeping every winner.
 
@@ -102,7 +110,7 @@ def _contending_stretches(
     )
     inwards = Window.partitionBy(*keys, "_pivot", F.expr("_reach > 0")).orderBy(F.abs("_reach").desc())
     return (
-        arms.repartition(*keys)
+        gather(arms, keys, 2 * size)
         .withColumns({"_ballot": F.min("_ballot").over(inwards), "_next": F.lead("_reach", 1, 0).over(inwards)})
         .selectExpr(
             *keys, "_ballot", "_pivot + least(_reach, _next) AS _from", "_pivot + greatest(_reach, _next) AS _until"

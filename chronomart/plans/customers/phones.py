@@ -85,8 +85,9 @@ def current_main_phone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_phone_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of each customer's main number, as if the election were held every day."""
-    phones = ranked_phones(*read_tables(spark, data_dir, CONTACTS, LINKS)).withColumnRenamed(VALUE, "phone_num")
-    return elect_over_time(phones, [CUSTOMER], EFFECTIVE, RANKS, "phone_num")
+    contacts, links = read_tables(spark, data_dir, CONTACTS, LINKS)
+    phones = ranked_phones(contacts, links).withColumnRenamed(VALUE, "phone_num")
+    return elect_over_time(phones, [CUSTOMER], EFFECTIVE, RANKS, "phone_num", profile=contacts)
 
 
 def main_phone_deciding_rule(spark: SparkSession, data_dir: str) -> DataFrame:

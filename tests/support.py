@@ -113,7 +113,12 @@ def written_plans() -> Iterator[dict[str, list[str]]]:
 
 
 def rows_read(spark: SparkSession, run: Callable[[], object]) -> int:
-    """The rows that the tasks of a run read from files, by the session's event log."""
+    """The rows that the tasks of a run read from files."""
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, run))
+
+
+def task_metrics(spark: SparkSession, run: Callable[[], object]) -> list[dict]:
+    """The metrics of each task of a run, by the session's event log."""
     folder = Path(urlparse(spark.sparkContext.getConf().get("spark.eventLog.dir")).path)
     events = spark.sparkContext._jsc.sc().listenerBus()
     events.waitUntilEmpty()
@@ -122,7 +127,7 @@ def rows_read(spark: SparkSession, run: Callable[[], object]) -> int:
         run()
         events.waitUntilEmpty()
         ended = (json.loads(line) for line in log if line.startswith(b'{"Event":"SparkListenerTaskEnd"'))
-        return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in ended if "Task Metrics" in task)
+        return [task["Task Metrics"] for task in ended if "Task Metrics" in task]
 
 
 class Stopped(Exception):
