@@ -6,7 +6,7 @@ next value or a running total, comes from a summary of one row per slice.
 
 A count of the keys shows whether any can be hot; if none can, the plan is an ordinary window. Otherwise a
 sample chooses the hot keys and their cuts. It decides only how the work is spread: any cuts give the
-same result.
+same result. The same count sets the number of tasks, so these do not grow with the table.
 
     sequence(changes, ["order_id"], ["start"]).add(end=following("start"), n=position()).rows
 """
@@ -23,6 +23,7 @@ from pyspark.sql.types import ArrayType
 
 from chronomart.functions.columns import ColumnOrName, column
 from chronomart.operators.joins import null_safe_join
+from chronomart.operators.tasks import gather, rows_per_task, task_count
 
 MIN_SLICE_ROWS_SETTING = "spark.chronomart.minSliceRows"
 MIN_SLICE_ROWS = 10_000
@@ -160,7 +161,8 @@ class Sequenced:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     is_hot: Column | None = None
-    with_repeats: DataFrame | None = None
+    unshuffled: DataFrame | None = None
+    drops_repeats: bool = False
 
     @property
     def rows(self) -> DataFrame:
@@ -172,7 +174,7 @@ class Sequenced:
 
     def where(self, condition: Column | str) -> Sequenced:
         """Keep some rows, so that later steps see only those."""
-        return replace(self, sliced=self.sliced.where(condition), with_repeats=None)
+        return replace(self, sliced=self.sliced.where(condition), unshuffled=None)
 
     def add(self, **steps: Step) -> Sequenced:
         """Add one column per step."""
@@ -185,12 +187,12 @@ class Sequenced:
             rows = null_safe_join(rows, F.broadcast(self._carried(steps)), self.partition, "left")
         merged = {name: step.merge(F.col(f"_near_{name}"), far[name]) for name, step in steps.items()}
         helpers = (f"_{side}_{name}" for name in steps for side in ("near", "far"))
-        return replace(self, sliced=rows.withColumns(merged).drop(*helpers), with_repeats=None)
+        return replace(self, sliced=rows.withColumns(merged).drop(*helpers), unshuffled=None)
 
     def _carried(self, steps: dict[str, Step]) -> DataFrame:
         """One row per slice of a hot key, so about `MAX_SLICES` rows at most."""
-        repeats_matter = self.with_repeats is None or any(step.counts_rows for step in steps.values())
-        rows = self.sliced if repeats_matter else self.with_repeats
+        repeats_matter = self.drops_repeats and any(step.counts_rows for step in steps.values())
+        rows = self.sliced if self.unshuffled is None or repeats_matter else self.unshuffled
         place = _tuple_of(self.order)
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         far = {f"_far_{name}": step for name, step in steps.items()}
@@ -216,7 +218,8 @@ def sequence(
     The input is read more than once: if that is costly, materialize it or name a cheaper `profile` in
     which the keys and the sort values are spread alike.
     """
-    cuts = _find_cuts(rows if profile is None else profile, keys, order)
+    profile = rows if profile is None else profile
+    size, cuts = _find_cuts(profile, keys, order)
     if distinct and len(set(cuts)) < len(cuts):
         # Copies of one row fill a slice, so thin them out before they meet in one task.
         rows = rows.distinct()
@@ -224,10 +227,12 @@ def sequence(
     if cuts:
         is_hot = F.expr(_key_hash(keys)).isin(*{cut.key_hash for cut in cuts})
         ordered = replace(ordered, sliced=_with_slices(rows, is_hot, _point(keys, order), cuts), is_hot=is_hot)
+    gathered = ordered.sliced
+    if ordered.partition and (distinct or size > rows_per_task(rows.sparkSession)):
+        gathered = gather(gathered, ordered.partition, size)
     if distinct:
-        gathered = ordered.sliced.repartition(*ordered.partition) if ordered.partition else ordered.sliced
-        ordered = replace(ordered, sliced=gathered.distinct(), with_repeats=ordered.sliced)
-    return ordered
+        gathered = gathered.distinct()
+    return replace(ordered, sliced=gathered, unshuffled=ordered.sliced, drops_repeats=distinct)
 
 
 class _Cut(NamedTuple):
@@ -256,15 +261,16 @@ def _measure(rows: DataFrame, keys: Sequence[str], buckets: int) -> tuple[int, i
     return sum(count for _, count in counts), max((count for _, count in counts), default=0)
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[_Cut]:
-    """Evenly spaced rows from a sample of each hot key, in the order of their points."""
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[int, list[_Cut]]:
+    """The number of rows, and evenly spaced ones from a sample of each hot key, in the order of their points."""
     settings = rows.sparkSession.conf
     slices = min(int(settings.get("spark.sql.shuffle.partitions")) * SLICES_PER_PARTITION, MAX_SLICES)
     least_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))) if keys else 1
     total, fullest = _measure(rows, keys, buckets=slices)
+    slices = min(max(slices, task_count(rows.sparkSession, total) * SLICES_PER_PARTITION), MAX_SLICES)
     slice_rows = max(total // slices, least_rows)
     if fullest < slice_rows * SLICES_PER_PARTITION:
-        return []
+        return total, []
     stride = min(SAMPLE_ROWS_PER_SLICE, slice_rows)
     in_order = Window.partitionBy("point._0").orderBy("point")
     chosen = (
@@ -274,7 +280,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> li
         .where(f"rank % {stride} = 0 AND size >= {stride * SLICES_PER_PARTITION}")
         .select("point._0", "rank", F.to_json("point", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}))
     )
-    return [_Cut(key_hash, point) for key_hash, _, point in sorted(chosen.collect())]
+    return total, [_Cut(key_hash, point) for key_hash, _, point in sorted(chosen.collect())]
 
 
 def _with_slices(rows: DataFrame, is_hot: Column, point: Column, cuts: list[_Cut]) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from chronomart.plans.customers import phones
+from chronomart.plans.orders import states
 from chronomart.sources.tables import CHANGES, CONTACTS, REQUESTS
 from tests.awkward_tables import write_tables
 from tests.support import bag, settings, task_metrics
@@ -40,3 +41,7 @@ def assert_tasks_follow_the_rows(spark, query, data_dir: str) -> None:
 
 def test_the_phone_timeline_is_elected_in_bounded_tasks(spark, data_dir):
     assert_tasks_follow_the_rows(spark, phones.main_phone_timeline, data_dir)
+
+
+def test_moves_between_statuses_are_found_in_bounded_tasks(spark, data_dir):
+    assert_tasks_follow_the_rows(spark, states.order_status_transitions, data_dir)
