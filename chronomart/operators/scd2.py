@@ -73,15 +73,18 @@ def valid_at(history: DataFrame, at: datetime) -> DataFrame:
     return history.where((F.col(VALID_FROM) <= instant(at)) & (instant(at) < F.col(VALID_TO)))
 
 
-def chain_versions(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Give distinct rows gapless periods. A row without a key belongs to no chain and stays open."""
-    started = rows.withColumn(VALID_FROM, F.expr(feed.start))
-    chained = sequence(started, feed.keys, [VALID_FROM, *feed.tie_breaks]).add(_next=following(VALID_FROM))
+def chain_versions(rows: DataFrame, feed: Feed, ranges: str | None = None) -> DataFrame:
+    """Give distinct rows gapless periods. A row without a key belongs to no chain and stays open.
+
+    Here and in the merges, `ranges` is as for `sequence`.
+    """
+    start = F.expr(feed.start)
+    chained = sequence(rows, feed.keys, [feed.start, *feed.tie_breaks], ranges=ranges).add(_next=following(start))
     end = F.coalesce(F.when(all_present(feed.keys), F.col("_next")), instant(feed.open_end))
-    return chained.rows.withColumn(VALID_TO, end).drop("_next")
+    return chained.rows.withColumns({VALID_FROM: start, VALID_TO: end}).drop("_next")
 
 
-def merge_gapless(stored: DataFrame, staged: DataFrame, feed: Feed) -> DataFrame:
+def merge_gapless(stored: DataFrame, staged: DataFrame, feed: Feed, ranges: str | None = None) -> DataFrame:
     """Some `stored` versions of a gapless history and distinct rows that it lacks, all with their new periods.
 
     For each staged row, `stored` must include the versions of its key that do not end before it starts.
@@ -90,7 +93,7 @@ def merge_gapless(stored: DataFrame, staged: DataFrame, feed: Feed) -> DataFrame
     old_end = F.nullif(F.col(VALID_TO), instant(feed.open_end)).alias("_old_end")
     rows = staged.unionByName(stored.select(*staged.columns, old_end), allowMissingColumns=True)
     end = F.coalesce(F.least(VALID_TO, "_old_end"), instant(feed.open_end))
-    return chain_versions(rows, replace(feed, open_end=None)).withColumn(VALID_TO, end).drop("_old_end")
+    return chain_versions(rows, replace(feed, open_end=None), ranges).withColumn(VALID_TO, end).drop("_old_end")
 
 
 def open_versions(changes: DataFrame, log: ChangeLog) -> DataFrame:

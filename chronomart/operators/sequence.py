@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType
 
 from chronomart.functions.columns import ColumnOrName, column
 from chronomart.operators.joins import null_safe_join
-from chronomart.operators.tasks import gather, rows_per_task, task_count
+from chronomart.operators.tasks import TASK, gather, gather_ranges, rows_per_task, task_count
 
 MIN_SLICE_ROWS_SETTING = "spark.chronomart.minSliceRows"
 MIN_SLICE_ROWS = 10_000
@@ -163,10 +163,11 @@ class Sequenced:
     is_hot: Column | None = None
     unshuffled: DataFrame | None = None
     drops_repeats: bool = False
+    dealt_by: tuple[str, ...] = ()
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(_SLICE, *self.dealt_by)
 
     @property
     def partition(self) -> tuple[str, ...]:
@@ -178,7 +179,7 @@ class Sequenced:
 
     def add(self, **steps: Step) -> Sequenced:
         """Add one column per step."""
-        window = Window.partitionBy(*self.partition).orderBy(*map(F.expr, self.order))
+        window = Window.partitionBy(*self.partition, *self.dealt_by).orderBy(*map(F.expr, self.order))
         rows = self.sliced.withColumns({f"_near_{name}": step.within(window) for name, step in steps.items()})
         if self.is_hot is None:
             far = {name: F.lit(None) for name in steps}
@@ -210,13 +211,15 @@ def sequence(
     order: Sequence[str],
     distinct: bool = False,
     profile: DataFrame | None = None,
+    ranges: str | None = None,
 ) -> Sequenced:
     """Put the rows of each key in order. Null keys form a group; no keys make one group of all rows.
 
     `order` holds SQL expressions, ascending with nulls first. Rows that tie on all of them stay in one
     slice, so it should tell distinct rows apart. `distinct` drops repeated rows within the same shuffle.
     The input is read more than once: if that is costly, materialize it or name a cheaper `profile` in
-    which the keys and the sort values are spread alike.
+    which the keys and the sort values are spread alike. With `ranges`, as for `gather_ranges`, the result can
+    be written by range without another shuffle.
     """
     profile = rows if profile is None else profile
     size, cuts = _find_cuts(profile, keys, order)
@@ -228,7 +231,10 @@ def sequence(
         is_hot = F.expr(_key_hash(keys)).isin(*{cut.key_hash for cut in cuts})
         ordered = replace(ordered, sliced=_with_slices(rows, is_hot, _point(keys, order), cuts), is_hot=is_hot)
     gathered = ordered.sliced
-    if ordered.partition and (distinct or size > rows_per_task(rows.sparkSession)):
+    if ranges:
+        [gathered] = gather_ranges([gathered], ordered.partition, ranges, profile)
+        ordered = replace(ordered, dealt_by=(TASK,))
+    elif ordered.partition and (distinct or size > rows_per_task(rows.sparkSession)):
         gathered = gather(gathered, ordered.partition, size)
     if distinct:
         gathered = gathered.distinct()

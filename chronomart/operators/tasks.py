@@ -7,9 +7,11 @@ many times those bytes in each sort and aggregation that its task runs.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK_SETTING = "spark.chronomart.rowsPerTask"
 ROWS_PER_TASK = 250_000
@@ -18,6 +20,8 @@ MAX_TASKS = 32_768
 # A task's rows are split at most this many ways to keep idle cores busy.
 _MOST_SPLITS = 5
 
+TASK = "_task"
+
 
 def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
@@ -34,3 +38,23 @@ def gather(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     if size <= rows_per_task(rows.sparkSession):
         return rows.repartition(*keys)
     return rows.repartition(task_count(rows.sparkSession, size), *keys)
+
+
+def gather_ranges(tables: Sequence[DataFrame], keys: Sequence[str], ranges: str, profile: DataFrame) -> list[DataFrame]:
+    """Gather some tables alike, with each range of keys in as few tasks as its size in `profile` allows.
+
+    `ranges` is SQL for a small number from 0, or null, that follows from the keys. The ranges lie end to end
+    on a line that is cut into equal tasks, and a key's hash gives its place within its range. A window or join
+    that has the added column `TASK` among its keys needs no further shuffle, and neither does a write by range.
+    """
+    number = f"int(coalesce({ranges} + 1, 0))"
+    counted = dict(profile.groupBy(F.expr(number)).count().collect())
+    sizes = [counted.get(index, 1) for index in range(max(counted, default=0) + 1)]
+    tasks = task_count(profile.sparkSession, sum(counted.values()))
+
+    def of_range(values: Iterable[int]) -> str:
+        return f"get(array({', '.join(f'{value}L' for value in values)}), {number})"
+
+    place = f"{of_range(accumulate(sizes, initial=0))} + pmod(xxhash64({', '.join(keys)}), {of_range(sizes)})"
+    task = F.expr(f"int(coalesce({place}, 0) div {math.ceil(sum(sizes) / tasks)})")
+    return [rows.withColumn(TASK, task).repartitionById(tasks, F.col(TASK)) for rows in tables]

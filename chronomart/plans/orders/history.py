@@ -11,7 +11,6 @@ import logging
 from dataclasses import dataclass, replace
 from datetime import datetime
 from enum import StrEnum
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -56,7 +55,7 @@ LOAD_CUTS = (datetime(2023, 1, 1), datetime(2023, 3, 1))
 
 _RULES_MARK = "history_rules"
 _LATEST_CAPTURE = "latest_capture"
-_mark_deletes = partial(scd2.mark_deletes, log=ORDER_LOG)
+_COLUMNS = (*ORDER_LOG.columns, cdc.HASH, VALID_FROM, VALID_TO, "deleted_flg", "deleted_dttm")
 
 
 class Rules(StrEnum):
@@ -83,7 +82,7 @@ def gapless_history(tables: Transaction) -> GaplessHistory:
     """The stored order history, which must not follow the literal rules."""
     _declare_rules(tables, Rules.GAPLESS)
     feed = CORRECTED_FEED if IS_CORRECTION in tables.columns(HISTORY) else ORDER_FEED
-    return GaplessHistory(tables, HISTORY, feed, _mark_deletes)
+    return GaplessHistory(tables, HISTORY, feed, _finished)
 
 
 def stage_changes(warehouse: Warehouse, changes: DataFrame) -> int:
@@ -105,7 +104,7 @@ def merge_changes(tables: Transaction, changes: DataFrame, rules: Rules = Rules.
     if staged_count or not tables.has(HISTORY):
         captures = (seen.get[_LATEST_CAPTURE] if staged_count else None, latest_capture(tables))
         with short_lived_tables():
-            history.merge(_as_fed(tables.read(STAGE), history.feed, cdc.HASH), reached)
+            history.merge(_as_fed(tables.read(STAGE), history.feed), reached)
         tables.note(HISTORY, {_LATEST_CAPTURE: max(filter(None, captures), default=None)})
     return staged_count
 
@@ -249,11 +248,17 @@ def _history(tables: Transaction, rules: Rules) -> GaplessHistory | LiteralHisto
     if rules == Rules.GAPLESS:
         return gapless_history(tables)
     _declare_rules(tables, rules)
-    return LiteralHistory(tables, HISTORY, _LITERAL_FEED, _mark_deletes, log=ORDER_LOG)
+    return LiteralHistory(tables, HISTORY, _LITERAL_FEED, _finished, log=ORDER_LOG)
 
 
-def _as_fed(changes: DataFrame, feed: scd2.Feed, *more: str) -> DataFrame:
-    return changes.withColumn(IS_CORRECTION, F.lit(False)).select(*feed.columns, *more)
+def _finished(versions: DataFrame) -> DataFrame:
+    """Add tombstones and fingerprints. The latter do not compress, so they are computed anew rather than shuffled."""
+    marked = scd2.mark_deletes(cdc.fingerprinted(versions, ORDER_LOG), ORDER_LOG)
+    return marked.select(*_COLUMNS, *(name for name in marked.columns if name not in _COLUMNS))
+
+
+def _as_fed(changes: DataFrame, feed: scd2.Feed) -> DataFrame:
+    return changes.withColumn(IS_CORRECTION, F.lit(False)).select(*feed.columns)
 
 
 def _last_capture() -> Column:

@@ -37,7 +37,10 @@ def latest_versions(tables: Snapshot, table: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class _StoredHistory(ABC):
-    """A history table within a transaction. `finish` adds the columns that follow from a version's others."""
+    """A history table within a transaction.
+
+    `finish` adds the columns that follow from a version's others, after the last shuffle so that none carries them.
+    """
 
     tables: Transaction
     table: str
@@ -59,17 +62,23 @@ class _StoredHistory(ABC):
             reached = self.tables.partitions(self.table)
         return cdc.unseen(rows, self.tables.read(self.table, like=rows, partitions=reached)), reached
 
-    def store(self, versions: DataFrame, instead_of: Collection[str] | None = None) -> int:
-        """Write versions in the place of some partitions, or of all."""
+    def store(self, versions: DataFrame, instead_of: Collection[str] | None = None, gathered: bool = False) -> int:
+        """Write versions in the place of some partitions, or of all. Those `gathered` by `ranges` are not shuffled."""
+        order = (*self.feed.keys, VALID_FROM)
         if instead_of is None or not self._is_laid_out:
             notes = {_LAYOUT: key_range(versions, self.feed.keys[0])}
-            written = self.tables.replace(self.table, self._placed(versions, notes[_LAYOUT]))
+            written = self.tables.replace(self.table, self._placed(versions, notes[_LAYOUT], gathered), order=order)
         else:
             notes = self.tables.notes(self.table)
-            written = self.tables.rewrite(self.table, instead_of, self._placed(versions, notes[_LAYOUT]))
+            placed = self._placed(versions, notes[_LAYOUT], gathered)
+            written = self.tables.rewrite(self.table, instead_of, placed, order)
         self.tables.note(self.table, notes)
         return written
 
+    def ranges(self, rows: DataFrame) -> str:
+        """SQL for the range of keys under which a row is stored."""
+        return self.tables.notes(self.table)[_LAYOUT] if self._is_laid_out else key_range(rows, self.feed.keys[0])
+
     def partitions_around(self, rows: DataFrame) -> set[str]:
         """Partitions that hold, among others, every version of the rows' keys."""
         if not self._is_laid_out:
@@ -92,11 +101,11 @@ class _StoredHistory(ABC):
     def _last_month_needed(self) -> str:
         """SQL for the last past month that a `_start` in `_month` needs, given its key's `_newest`; null if none."""
 
-    def _placed(self, versions: DataFrame, ranges: str) -> DataFrame:
+    def _placed(self, versions: DataFrame, ranges: str, gathered: bool) -> DataFrame:
         latest = F.concat_ws("-", F.lit("latest"), _range_name(ranges))
         past = F.concat_ws("-", F.lit("past"), _range_name(ranges), F.expr(month_number(self._filed_under())))
-        place = F.when(self._is_latest(), latest).otherwise(past)
-        return self.finish(versions).withColumn(PARTITION, place).drop(IS_LATEST)
+        placed = versions.withColumn(PARTITION, F.when(self._is_latest(), latest).otherwise(past)).drop(IS_LATEST)
+        return self.finish(placed if gathered else placed.hint("rebalance", PARTITION))
 
     def _range(self) -> Column:
         return _range_name(self.tables.notes(self.table)[_LAYOUT])
@@ -140,10 +149,11 @@ class GaplessHistory(_StoredHistory):
         """Take in the result of `unseen`. Partitions that only repeated rows reached stay as they are."""
         if self._is_laid_out:
             reached = self._reach(staged.where(all_present(self.feed.keys)), reached)
-            self.store(scd2.merge_gapless(self.tables.read(self.table, partitions=reached), staged, self.feed), reached)
+            stored = self.tables.read(self.table, partitions=reached)
+            self.store(scd2.merge_gapless(stored, staged, self.feed, self.ranges(staged)), reached, gathered=True)
         else:
             stored = self.tables.read(self.table, like=staged).select(*staged.columns)
-            self.store(scd2.chain_versions(staged.union(stored), self.feed))
+            self.store(scd2.chain_versions(staged.union(stored), self.feed, self.ranges(staged)), gathered=True)
 
     def _is_latest(self) -> Column:
         is_open = F.isnull(VALID_TO) | (F.col(VALID_TO) >= instant(self.feed.open_end))

@@ -192,7 +192,7 @@ class Transaction(Snapshot):
         if split_by := [PARTITION] if PARTITION in rows.columns else []:
             rows = rows.sortWithinPartitions(PARTITION, *order) if order else rows.hint("rebalance", PARTITION)
         writer = rows.observe(counted, F.count("*").alias("rows")).write.options(**WITHOUT_MARKER)
-        writer.parquet(f"{folder}/{target}", partitionBy=split_by)
+        writer.parquet(f"{folder}/{target}", partitionBy=split_by, compression="zstd")
 
         added = [target] if counted.get["rows"] and not split_by else []
         if not added:
