@@ -45,18 +45,15 @@ def reconcile_history(warehouse: Warehouse, extract: DataFrame, at: datetime) ->
     reconciliation adds to the history. Later loads chain their changes around it; erased orders stay out.
     """
     with warehouse.transaction() as tables, short_lived_tables():
-        stored = history.gapless_history(tables)
-        if IS_CORRECTION not in tables.columns(HISTORY):
-            stored.store(tables.read(HISTORY).withColumn(IS_CORRECTION, F.lit(False)))
-            stored = history.gapless_history(tables)
-
+        stored = history.gapless_history(tables, for_corrections=True)
         in_force = (F.col(VALID_FROM) < instant(at)) & (instant(at) <= F.col(VALID_TO))
         live = tables.read(HISTORY).where(in_force & ~F.expr(ORDER_LOG.is_delete))
         differences = cdc.diff_extracts(live, history.without_erased(tables, extract), ORDER_LOG, at)
-        unseen, reached = stored.unseen(materialize(differences.withColumn(IS_CORRECTION, F.lit(True))))
+        proposed = materialize(differences.withColumn(IS_CORRECTION, F.lit(True)))
+        unseen, reached = stored.unseen(proposed, kind=IS_CORRECTION)
         counts = dict(zip(cdc.COUNT_COLUMNS.values(), cdc.operation_counts(ORDER_LOG)))
-        staged, added = materialize_measured(cdc.fingerprinted(unseen, ORDER_LOG), **counts)
-        if any(added.values()):
+        staged, added = materialize_measured(unseen, **counts)
+        if any(added.values()) or IS_CORRECTION not in tables.columns(HISTORY):
             stored.merge(staged, reached)
             history.forget_latest_capture(tables)
     corrections = Corrections(**added)

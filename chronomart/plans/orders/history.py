@@ -78,11 +78,12 @@ class Erasure:
         return not self.folders_to_remove
 
 
-def gapless_history(tables: Transaction) -> GaplessHistory:
+def gapless_history(tables: Transaction, for_corrections: bool = False) -> GaplessHistory:
     """The stored order history, which must not follow the literal rules."""
     _declare_rules(tables, Rules.GAPLESS)
-    feed = CORRECTED_FEED if IS_CORRECTION in tables.columns(HISTORY) else ORDER_FEED
-    return GaplessHistory(tables, HISTORY, feed, _finished)
+    if for_corrections or IS_CORRECTION in tables.columns(HISTORY):
+        return GaplessHistory(tables, HISTORY, CORRECTED_FEED, _finished, {IS_CORRECTION: False})
+    return GaplessHistory(tables, HISTORY, ORDER_FEED, _finished)
 
 
 def stage_changes(warehouse: Warehouse, changes: DataFrame) -> int:

@@ -11,8 +11,8 @@ whole table and lays it out again.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,17 +40,20 @@ class _StoredHistory(ABC):
     """A history table within a transaction.
 
     `finish` adds the columns that follow from a version's others, after the last shuffle so that none carries them.
+    `defaults` are the values of columns of the feed that the table may still lack; the next merge stores them.
     """
 
     tables: Transaction
     table: str
     feed: scd2.Feed
     finish: Callable[[DataFrame], DataFrame] = lambda versions: versions
+    defaults: Mapping[str, object] = field(default_factory=dict)
 
-    def unseen(self, rows: DataFrame, required: Sequence[str] = ()) -> tuple[DataFrame, set[str]]:
+    def unseen(self, rows: DataFrame, required: Sequence[str] = (), kind: str = "true") -> tuple[DataFrame, set[str]]:
         """The distinct rows that the history lacks, and the partitions that had to be compared with them.
 
-        A null in one of the `required` columns is refused.
+        A null in one of the `required` columns is refused. `kind` is SQL that holds for all the rows, which spares
+        the comparison with versions for which it does not.
         """
         if self._is_laid_out:
             is_sound = dict(rows.groupBy(self._range()).agg(F.bool_and(all_present(required))).collect())
@@ -60,7 +63,7 @@ class _StoredHistory(ABC):
         else:
             require_filled(rows, required)
             reached = self.tables.partitions(self.table)
-        return cdc.unseen(rows, self.tables.read(self.table, like=rows, partitions=reached)), reached
+        return cdc.unseen(rows, self._read(rows, reached).where(kind)), reached
 
     def store(self, versions: DataFrame, instead_of: Collection[str] | None = None, gathered: bool = False) -> int:
         """Write versions in the place of some partitions, or of all. Those `gathered` by `ranges` are not shuffled."""
@@ -87,7 +90,12 @@ class _StoredHistory(ABC):
 
     @property
     def _is_laid_out(self) -> bool:
-        return _LAYOUT in self.tables.notes(self.table)
+        return _LAYOUT in self.tables.notes(self.table) and set(self.defaults) <= set(self.tables.columns(self.table))
+
+    def _read(self, like: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+        stored = self.tables.read(self.table, like, partitions)
+        lacking = (F.lit(value).alias(name) for name, value in self.defaults.items() if name not in stored.columns)
+        return stored.select("*", *lacking)
 
     @abstractmethod
     def _is_latest(self) -> Column:
@@ -152,7 +160,7 @@ class GaplessHistory(_StoredHistory):
             stored = self.tables.read(self.table, partitions=reached)
             self.store(scd2.merge_gapless(stored, staged, self.feed, self.ranges(staged)), reached, gathered=True)
         else:
-            stored = self.tables.read(self.table, like=staged).select(*staged.columns)
+            stored = self._read(staged).select(*staged.columns)
             self.store(scd2.chain_versions(staged.union(stored), self.feed, self.ranges(staged)), gathered=True)
 
     def _is_latest(self) -> Column:

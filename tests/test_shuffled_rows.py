@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from chronomart.operators.sequence import MIN_SLICE_ROWS_SETTING, following, sequence
-from chronomart.plans.orders import history
+from chronomart.plans.orders import amendments, history
 from tests.support import bag, settings, task_metrics
 
 VERSIONS, ORDERS = 20_000, 20
@@ -52,3 +53,10 @@ def test_a_load_shuffles_its_changes_once_to_stage_and_once_to_store(spark, ware
     assert shuffled_per_version(spark, lambda: history.load_history(warehouse, log)) < 2.1
     staged = warehouse.read(history.STAGE)
     assert bag(warehouse.read(history.HISTORY).select(*staged.columns)) == bag(staged)
+
+
+def test_the_first_reconciliation_moves_the_history_once(spark, warehouse, log):
+    history.load_history(warehouse, log)
+    extract, at = log.limit(ORDERS).select(*history.ORDER_LOG.row_columns), datetime(2022, 12, 15)
+    assert shuffled_per_version(spark, lambda: amendments.reconcile_history(warehouse, extract, at)) < 1.1
+    assert bag(warehouse.read(history.HISTORY).select(history.IS_CORRECTION)) == {(False,): VERSIONS, (True,): ORDERS}
