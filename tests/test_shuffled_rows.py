@@ -60,3 +60,11 @@ def test_the_first_reconciliation_moves_the_history_once(spark, warehouse, log):
     extract, at = log.limit(ORDERS).select(*history.ORDER_LOG.row_columns), datetime(2022, 12, 15)
     assert shuffled_per_version(spark, lambda: amendments.reconcile_history(warehouse, extract, at)) < 1.1
     assert bag(warehouse.read(history.HISTORY).select(history.IS_CORRECTION)) == {(False,): VERSIONS, (True,): ORDERS}
+
+
+def test_a_late_delivery_moves_the_versions_that_it_reaches_once_to_compare_and_once_to_store(spark, warehouse, log):
+    history.load_history(warehouse, log.where("second(updated_dttm) > 0"))
+    with warehouse.transaction() as tables:
+        late = log.where("second(updated_dttm) = 0")
+        assert shuffled_per_version(spark, lambda: history.merge_changes(tables, late)) < 2.1
+    assert warehouse.read(history.HISTORY).count() == VERSIONS
