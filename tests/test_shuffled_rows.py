@@ -68,3 +68,9 @@ def test_a_late_delivery_moves_the_versions_that_it_reaches_once_to_compare_and_
         late = log.where("second(updated_dttm) = 0")
         assert shuffled_per_version(spark, lambda: history.merge_changes(tables, late)) < 2.1
     assert warehouse.read(history.HISTORY).count() == VERSIONS
+
+
+def test_a_load_of_a_grown_log_moves_the_new_versions_once_after_comparing(spark, warehouse, log):
+    history.load_history(warehouse, log.where("year(updated_dttm) < 2023"))
+    assert shuffled_per_version(spark, lambda: history.load_history(warehouse, log)) < 2.1
+    assert warehouse.read(history.HISTORY).count() == VERSIONS
