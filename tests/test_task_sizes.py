@@ -45,3 +45,7 @@ def test_the_phone_timeline_is_elected_in_bounded_tasks(spark, data_dir):
 
 def test_moves_between_statuses_are_found_in_bounded_tasks(spark, data_dir):
     assert_tasks_follow_the_rows(spark, states.order_status_transitions, data_dir)
+
+
+def test_requests_meet_their_versions_in_bounded_tasks(spark, data_dir):
+    assert_tasks_follow_the_rows(spark, states.request_status_lookup, data_dir)
