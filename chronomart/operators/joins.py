@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.columns import all_present
+from chronomart.operators.tasks import TASK, gather_ranges
 
 # Keys are counted in this many buckets per partition. One of over twice the usual size is cut into pieces of
 # that size, so salting adds at most a half to the other side.
@@ -59,23 +60,39 @@ def hot_keys(base: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", hot: HotKeys | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    hot: HotKeys | None = None,
+    ranges: str | None = None,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to `table` on equally named columns, keeping the key columns of `rows`. A null matches nothing.
 
     `how` is 'left', 'inner', 'left_semi' or 'left_anti'. Spark broadcasts `table` if it measures it as
     small, and else splits the partitions of hot keys. It finds those by their compressed size, though,
     which hides copies of one row. So the keys that `hot` names are salted, in jobs of every size.
+
+    With `ranges`, as for `gather_ranges`, the result can be written by range without another shuffle. They
+    are measured in `rows`, or in a cheaper `profile`.
     """
     table = table.where(all_present(on))
-    if not (hot and hot.ways):
-        return null_safe_join(rows, table, on, how)
+    salt = ["_salt"] if hot and hot.ways else []
+    if salt:
+        rows, table = _salted(rows, table, on, hot)
+    if not ranges:
+        return null_safe_join(rows, table, [*on, *salt], how).drop(*salt)
+    rows, table = gather_ranges([rows, table], [*on, *salt], ranges, rows if profile is None else profile)
+    return rows.join(table, [*on, *salt, TASK], how).drop(*salt, TASK)
+
+
+def _salted(rows: DataFrame, table: DataFrame, on: Sequence[str], hot: HotKeys) -> tuple[DataFrame, DataFrame]:
     ways = F.expr(hot.ways_for(on))
     # Tasks and values spread the rows. Their order does not, as it may differ when a lost task runs again.
     varying = [name for name, kind in rows.dtypes if kind in _CHEAP_TYPES]
     salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *varying), ways))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return null_safe_join(salted, copied, [*on, "_salt"], how).drop("_salt")
+    return salted, table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
 
 
 def null_safe_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -130,10 +130,13 @@ def merge_literal(latest: DataFrame | None, staged: DataFrame, log: ChangeLog) -
     )
 
 
-def flag_latest(versions: DataFrame, changes: DataFrame, log: ChangeLog, hot: HotKeys) -> DataFrame:
+def flag_latest(
+    versions: DataFrame, changes: DataFrame, log: ChangeLog, hot: HotKeys, ranges: str | None = None
+) -> DataFrame:
     """Add `IS_LATEST` to the literal versions of some changes."""
     by_key = changes.groupBy(*log.keys).agg(*_latest_times(log))
-    return lookup(versions, by_key, log.keys, hot=hot).select(*versions.columns, _is_latest(log))
+    flagged = lookup(versions, by_key, log.keys, hot=hot, ranges=ranges, profile=changes)
+    return flagged.select(*versions.columns, _is_latest(log))
 
 
 def _latest_times(log: ChangeLog) -> list[Column]:

@@ -169,11 +169,11 @@ def backfill_history(warehouse: Warehouse, changes: DataFrame, run: Column | Non
     by_order, by_start = hot_keys(changes, ORDER_LOG.keys, [*ORDER_LOG.keys, ORDER_LOG.modified])
     with warehouse.transaction() as tables:
         tables.drop(HISTORY)
-        changes = _admitted(tables, changes.select(*ORDER_LOG.columns))
+        history, changes = _history(tables, Rules.LITERAL), _admitted(tables, changes.select(*ORDER_LOG.columns))
         versions = scd2.replay_literal(changes, ORDER_LOG, run, by_start)
-        versions = scd2.flag_latest(versions, changes, ORDER_LOG, by_order)
-        columns = (*ORDER_LOG.columns, cdc.HASH, VALID_FROM, VALID_TO, scd2.IS_LATEST)
-        return _history(tables, Rules.LITERAL).store(cdc.fingerprinted(versions, ORDER_LOG).select(*columns))
+        versions = scd2.flag_latest(versions, changes, ORDER_LOG, by_order, history.ranges(changes))
+        columns = (*ORDER_LOG.columns, VALID_FROM, VALID_TO, scd2.IS_LATEST)
+        return history.store(versions.select(*columns), gathered=True)
 
 
 def repair_history(warehouse: Warehouse) -> int:
@@ -186,10 +186,10 @@ def repair_history(warehouse: Warehouse) -> int:
     with warehouse.transaction() as tables, short_lived_tables():
         tables.set_mark(_RULES_MARK, Rules.GAPLESS)
         history = gapless_history(tables)
-        stored = tables.read(HISTORY).drop("deleted_flg", "deleted_dttm").withColumnsRenamed(old)
-        repaired = materialize(scd2.chain_versions(stored, history.feed))
+        stored = tables.read(HISTORY).drop(cdc.HASH, "deleted_flg", "deleted_dttm").withColumnsRenamed(old)
+        repaired = materialize(scd2.chain_versions(stored, history.feed, history.ranges(stored)))
         corrections = repaired.where(" OR ".join(f"{was} IS DISTINCT FROM {name}" for name, was in old.items()))
-        history.store(repaired.drop(*old.values()))
+        history.store(repaired.drop(*old.values()), gathered=True)
         new = (f"{name} AS new_{name}" for name in old)
         corrected = tables.replace(CORRECTIONS, corrections.selectExpr(*ORDER_LOG.columns, *old.values(), *new))
     logger.info("History repair corrected %d versions", corrected)

@@ -74,3 +74,10 @@ def test_a_load_of_a_grown_log_moves_the_new_versions_once_after_comparing(spark
     history.load_history(warehouse, log.where("year(updated_dttm) < 2023"))
     assert shuffled_per_version(spark, lambda: history.load_history(warehouse, log)) < 2.1
     assert warehouse.read(history.HISTORY).count() == VERSIONS
+
+
+def test_a_repair_moves_the_history_once(spark, warehouse, log):
+    history.backfill_history(warehouse, log)
+    before = bag(warehouse.read(history.HISTORY).select(*log.columns, "hash"))
+    assert shuffled_per_version(spark, lambda: history.repair_history(warehouse)) < 1.1
+    assert bag(warehouse.read(history.HISTORY).select(*log.columns, "hash")) == before
