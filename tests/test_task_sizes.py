@@ -49,3 +49,7 @@ def test_moves_between_statuses_are_found_in_bounded_tasks(spark, data_dir):
 
 def test_requests_meet_their_versions_in_bounded_tasks(spark, data_dir):
     assert_tasks_follow_the_rows(spark, states.request_status_lookup, data_dir)
+
+
+def test_lives_are_told_apart_in_bounded_tasks(spark, data_dir):
+    assert_tasks_follow_the_rows(spark, states.order_lifecycle_facts, data_dir)
