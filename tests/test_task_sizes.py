@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from chronomart.plans.customers import phones
-from chronomart.plans.orders import states
+from chronomart.plans.orders import audits, states
 from chronomart.sources.tables import CHANGES, CONTACTS, REQUESTS
 from tests.awkward_tables import write_tables
 from tests.support import bag, settings, task_metrics
@@ -53,3 +53,7 @@ def test_requests_meet_their_versions_in_bounded_tasks(spark, data_dir):
 
 def test_lives_are_told_apart_in_bounded_tasks(spark, data_dir):
     assert_tasks_follow_the_rows(spark, states.order_lifecycle_facts, data_dir)
+
+
+def test_sequences_are_audited_in_bounded_tasks(spark, data_dir):
+    assert_tasks_follow_the_rows(spark, audits.change_sequence_audit, data_dir)
