@@ -105,7 +105,7 @@ def _closes(log: ChangeLog) -> Column:
     return F.col(log.operation).isin(UPDATE, DELETE)
 
 
-def merge_literal(latest: DataFrame | None, staged: DataFrame, log: ChangeLog) -> DataFrame:
+def merge_literal(latest: DataFrame | None, staged: DataFrame, log: ChangeLog, ranges: str | None = None) -> DataFrame:
     """The `latest` stored versions and the staged ones after a load under the literal rules, with `IS_LATEST`.
 
     All stored versions that share a key's latest start end at its earliest staged update or delete,
@@ -122,7 +122,7 @@ def merge_literal(latest: DataFrame | None, staged: DataFrame, log: ChangeLog) -
         *_latest_times(log),
     )
     is_closed = F.expr(f"_is_stored AND _closes AND {VALID_FROM} = _closed_start")
-    return lookup(versions, by_key, log.keys, "left", *hot_keys(versions, log.keys)).select(
+    return lookup(versions, by_key, log.keys, "left", *hot_keys(versions, log.keys), ranges=ranges).select(
         *staged.columns,
         VALID_FROM,
         F.when(is_closed, F.col("_end")).otherwise(F.col(VALID_TO)).alias(VALID_TO),

@@ -185,7 +185,7 @@ class LiteralHistory(_StoredHistory):
         """Take in the result of `unseen`."""
         latest = {name for name in reached if name.startswith("latest-") or not self._is_laid_out}
         stored = self.tables.read(self.table, partitions=latest) if latest else None
-        self.store(scd2.merge_literal(stored, staged, self.log), latest)
+        self.store(scd2.merge_literal(stored, staged, self.log, self.ranges(staged)), latest, gathered=True)
 
     def _is_latest(self) -> Column:
         return F.col(IS_LATEST)

@@ -81,3 +81,9 @@ def test_a_repair_moves_the_history_once(spark, warehouse, log):
     before = bag(warehouse.read(history.HISTORY).select(*log.columns, "hash"))
     assert shuffled_per_version(spark, lambda: history.repair_history(warehouse)) < 1.1
     assert bag(warehouse.read(history.HISTORY).select(*log.columns, "hash")) == before
+
+
+def test_a_literal_load_of_a_stored_log_shuffles_once_to_stage_and_once_to_store(spark, warehouse, log):
+    warehouse.publish("log", log)
+    assert shuffled_per_version(spark, lambda: history.load_stored_log(warehouse, "log", history.Rules.LITERAL)) < 2.1
+    assert warehouse.read(history.HISTORY).count() == VERSIONS
