@@ -87,3 +87,9 @@ def test_a_literal_load_of_a_stored_log_shuffles_once_to_stage_and_once_to_store
     warehouse.publish("log", log)
     assert shuffled_per_version(spark, lambda: history.load_stored_log(warehouse, "log", history.Rules.LITERAL)) < 2.1
     assert warehouse.read(history.HISTORY).count() == VERSIONS
+
+
+def test_a_literal_load_of_a_grown_log_closes_versions_in_the_shuffle_that_stores_them(spark, warehouse, log):
+    history.load_history(warehouse, log.where("year(updated_dttm) < 2023"), history.Rules.LITERAL)
+    assert shuffled_per_version(spark, lambda: history.load_history(warehouse, log, history.Rules.LITERAL)) < 2.1
+    assert warehouse.read(history.HISTORY).where("year(valid_to_dttm) = 2023").count() == ORDERS
