@@ -57,3 +57,7 @@ def test_lives_are_told_apart_in_bounded_tasks(spark, data_dir):
 
 def test_sequences_are_audited_in_bounded_tasks(spark, data_dir):
     assert_tasks_follow_the_rows(spark, audits.change_sequence_audit, data_dir)
+
+
+def test_moves_towards_outcomes_are_counted_in_bounded_tasks(spark, data_dir):
+    assert_tasks_follow_the_rows(spark, states.order_outcome_probabilities, data_dir)
