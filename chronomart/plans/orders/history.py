@@ -280,7 +280,9 @@ def _erase_from(tables: Transaction, table: str) -> tuple[int, int]:
     doomed = found_in(tables.read_placed(table), erased, keys, hot)
     orders, rows, partitions = doomed.agg(F.count_distinct(*keys), F.count("*"), F.collect_set(PARTITION)).first()
     if rows:
-        tables.rewrite(table, partitions, missing_from(tables.read_placed(table, partitions), erased, keys, hot))
+        kept = missing_from(tables.read_placed(table, partitions).drop(cdc.HASH), erased, keys, hot)
+        placed = cdc.fingerprinted(kept.hint("rebalance", PARTITION), ORDER_LOG)
+        tables.rewrite(table, partitions, placed, (*keys, VALID_FROM))
         # Whole orders went, and for good, so the layout and the progress of loads still hold.
         tables.note(table, notes)
     return orders, rows

@@ -93,3 +93,11 @@ def test_a_literal_load_of_a_grown_log_closes_versions_in_the_shuffle_that_store
     history.load_history(warehouse, log.where("year(updated_dttm) < 2023"), history.Rules.LITERAL)
     assert shuffled_per_version(spark, lambda: history.load_history(warehouse, log, history.Rules.LITERAL)) < 2.1
     assert warehouse.read(history.HISTORY).where("year(valid_to_dttm) = 2023").count() == ORDERS
+
+
+def test_an_erasure_keeps_the_fingerprints_without_shuffling_them(spark, warehouse, log):
+    history.load_history(warehouse, log)
+    kept, gone = bag(warehouse.read(history.HISTORY).where("order_id > 0")), spark.range(1).toDF("order_id")
+    # Fingerprints alone would take 32 bytes in each of the two shuffles.
+    assert shuffled_per_version(spark, lambda: history.erase_orders(warehouse, gone), "Bytes") < 2 * 32
+    assert bag(warehouse.read(history.HISTORY)) == kept
