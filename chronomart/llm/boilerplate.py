@@ -14,7 +14,7 @@ import json
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate, chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,23 +22,28 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
 from chronomart.llm.arrays import mix, offsets_of, owners_of, ranges, runs
 from chronomart.llm.markup import Block, Element, read_blocks
+from chronomart.llm.packing import compress_apart, pack, pack_sorted, unpack, unpack_sorted
 from chronomart.llm.suffixes import covering, substring_counts
-from chronomart.llm.texts import arrow_schema, batch_of, chunks, whole_text
+from chronomart.llm.texts import arrow_schema, batch_of, chunks, cut_bytes, flat_bytes, whole_text
 from chronomart.operators.joins import null_safe_join
 from chronomart.sources.scratch import materialize
 
 _SHARD = ["host", "shard"]
+_BUCKET = ["host", "bucket"]
 _SIZES = ["own_chars", "main_chars"]
-# The last two columns are packed arrays: hashes of substrings, and the number of distinct pages that have each.
-_TALLY = "host string, shard long, bucket long, substrings binary, counts binary"
-# Stands for the substring that every page has, so that its count is the number of pages.
-_EMPTY_SUBSTRING = 0
-# The counts of a host are added up in buckets, each of which gets as many substrings as this many shards hold.
-_SHARDS_PER_BUCKET = 4
+# What a shard and a bucket tell each other. A bucket is a range of hashes, and the binary columns are packed arrays
+# that follow the shard's distinct substrings in that range, sorted by hash. A reply names some by their `places`.
+_MESSAGE = "host string, shard long, bucket long"
+_HEADS = f"{_MESSAGE}, tail_bits long, heads binary, counts binary"
+_MATCHES = f"{_MESSAGE}, places binary"
+_TAILS = f"{_MESSAGE}, tails binary"
+_TOTALS = f"{_MESSAGE}, places binary, counts binary"
+# Stands for the substring that every page has, so that its count is the number of pages. It sorts first.
+_EMPTY_SUBSTRING = np.uint64(0)
 # Elements that may hold several blocks and yet are only a part of an article.
 _PARTS = set("blockquote dd dl figure li ol p pre ul".split())
 
@@ -72,15 +77,20 @@ def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) ->
     its result, ids may be null, and other columns are ignored.
     """
     rows = pages.select("page_id", "url", _host().alias("host"), whole_text("html").alias("html"))
-    needed = F.greatest(F.count("*") / settings.shard_pages, F.sum(F.octet_length("html")) / settings.shard_bytes)
-    large_hosts = materialize(rows.groupBy("host").agg(F.ceil(needed).alias("shards")).where("shards > 1"))
+    size = F.sum(F.octet_length("html"))
+    hosts = rows.groupBy("host").agg(
+        F.ceil(F.greatest(F.count("*") / settings.shard_pages, size / settings.shard_bytes)).alias("shards"),
+        F.ceil((size + 1) / settings.shard_bytes).alias("buckets"),
+        # That leaves four to eight heads for each byte of HTML, so few substrings share one by chance.
+        (62 - F.ceil(F.log2(size + 1))).alias("tail_bits"),
+    )
+    large_hosts = materialize(hosts.where("shards > 1 AND host != ''"))
 
     draw = F.xxhash64("page_id", "url", "html")
     shard = F.when(F.col("host") == "", draw).otherwise(F.pmod(draw, F.coalesce("shards", F.lit(1))))
-    # A host that lies in one shard has nothing to add up, and so no buckets.
-    buckets = F.when((F.col("host") != "") & (F.col("shards") > 1), F.ceil(F.col("shards") / _SHARDS_PER_BUCKET))
     dealt = null_safe_join(rows, large_hosts, ["host"], "left")
-    dealt = dealt.withColumns({"shard": shard, "buckets": buckets.otherwise(0)}).drop("shards")
+    # A host that lies in one shard has nothing to add up, and so no buckets.
+    dealt = dealt.withColumn("shard", shard).fillna(0, ["buckets", "tail_bits"]).drop("shards")
     # Pages are parsed before the shuffle, since most of their bytes are markup and scripts.
     parsed = dealt.mapInArrow(_parse, f"{dealt.drop('html').schema.toDDL()}, copies long, page binary")
 
@@ -119,40 +129,53 @@ def _counted_pages(parsed: DataFrame) -> DataFrame:
 
 
 def _host_counts(parsed: DataFrame, settings: Extraction) -> DataFrame:
-    """For each shard of a host with several, a `_TALLY` over the whole host of those substrings that are repeated.
+    """For each shard of a host with several, the `_TOTALS` over the whole host of its repeated substrings.
 
     A shard reports its substrings and not their places, so even the template has about one entry per shard.
+    Most are in no other shard, which the first bits of a hash, its head, are enough to show. The other bits, its
+    tail, follow only where heads match (Sanders, Schlag and Müller, 2013). The totals are those of whole hashes.
     """
-    columns = arrow_schema(_TALLY)
+    head_columns, tail_columns = arrow_schema(_HEADS), arrow_schema(_TAILS)
 
-    def report(table: pa.Table, counted: pa.Table) -> pa.Table:
+    def report_heads(table: pa.Table, counted: pa.Table) -> pa.Table:
         if not _buckets(table):
-            return columns.empty_table()
+            return head_columns.empty_table()
         pages, own = dict(_unpacked(table)), set(counted["content"].to_pylist())
-        (substrings, counts), (asked, _) = (
-            _Streams([_page(pages[content])[1] for content in part], settings.min_tokens).tally()
-            for part in (own, pages.keys() - own)
-        )
         # Pages that another shard counts add nothing, but they need the totals too.
-        substrings = np.concatenate([[_EMPTY_SUBSTRING], substrings, asked])
-        counts = np.concatenate([[len(own)], counts, np.zeros_like(asked)])
-        parts = _packed_by(substrings % _buckets(table), substrings, counts)
-        host, shard = _key(table)
-        return pa.table(batch_of([(host, shard, *part) for part in parts], columns))
-
-    def add_up(reports: pa.Table) -> pa.Table:
-        substrings, counts = _entries(reports)
-        sizes = pc.binary_length(reports["substrings"]).to_numpy() // substrings.itemsize
-        numbers = np.unique(substrings, return_inverse=True)[1]
-        totals = np.bincount(numbers, counts)[numbers]
-        repeated = totals > 1
-        shards = np.repeat(reports["shard"].to_numpy(), sizes)
-        parts = _packed_by(shards[repeated], substrings[repeated], totals[repeated])
-        host, bucket = reports["host"][0].as_py(), reports["bucket"][0].as_py()
-        return pa.table(batch_of([(host, shard, bucket, *packed) for shard, *packed in parts], columns))
-
-    reported = parsed.groupBy(*_SHARD).cogroup(_counted_pages(parsed).groupBy(*_SHARD)).applyInArrow(report, _TALLY)
-    return reported.groupBy("host", "bucket").applyInArrow(add_up, _TALLY)
+        streams = _Streams([pages[content] for content in (*own, *pages.keys() - own)], settings.min_tokens)
+        (substrings, counts), key, bits = streams.tally(len(own)), _key(table), _tail_bits(table)
+        reports = [
+            (*key, bucket, bits, pack_sorted(substrings[part] >> bits), pack(counts[part]))
+            for bucket, part in _by_bucket(substrings, _buckets(table))
+        ]
+        return pa.table(batch_of(reports, head_columns))
+
+    def match(reports: pa.Table) -> pa.Table:
+        heads, cuts = _heads(reports)
+        return _replies(reports, cuts, _is_matched(heads))
+
+    def report_tails(table: pa.Table, matches: pa.Table) -> pa.Table:
+        if not _buckets(table):
+            return tail_columns.empty_table()
+        _, hashes = _Streams([*dict(_unpacked(table)).values()], settings.min_tokens).substrings()
+        key, mask = _key(table), 2 ** _tail_bits(table) - 1
+        reports = [(*key, bucket, pack(found & mask)) for bucket, found in _named(matches, hashes, _buckets(table))]
+        return pa.table(batch_of(reports, tail_columns))
+
+    def add_up(reports: pa.Table, tails: pa.Table) -> pa.Table:
+        reports = reports.sort_by("shard")
+        (heads, cuts), counts = _heads(reports), _joined(reports, "counts", "shard")
+        is_matched = _is_matched(heads)
+        substrings = heads[is_matched] << _tail_bits(reports) | _joined(tails, "tails", "shard")
+        numbers = pa.array(substrings).dictionary_encode().indices.to_numpy()
+        counts[is_matched] = np.bincount(numbers, counts[is_matched])[numbers]
+        totals = pa.array([pack(part[part > 1]) for part in np.split(counts, cuts)])
+        return _replies(reports, cuts, counts > 1).append_column("counts", totals)
+
+    heads = parsed.groupBy(*_SHARD).cogroup(_counted_pages(parsed).groupBy(*_SHARD)).applyInArrow(report_heads, _HEADS)
+    matches = heads.groupBy(*_BUCKET).applyInArrow(match, _MATCHES)
+    tails = parsed.groupBy(*_SHARD).cogroup(matches.groupBy(*_SHARD)).applyInArrow(report_tails, _TAILS)
+    return heads.groupBy(*_BUCKET).cogroup(tails.groupBy(*_BUCKET)).applyInArrow(add_up, _TOTALS)
 
 
 def _host_sizes(parsed: DataFrame, counts: DataFrame, settings: Extraction) -> DataFrame:
@@ -171,17 +194,47 @@ def _host_sizes(parsed: DataFrame, counts: DataFrame, settings: Extraction) -> D
     return measured.withColumns({name: F.sum(name).over(Window.partitionBy("host")) for name in _SIZES})
 
 
-def _packed_by(groups: np.ndarray, substrings: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
-    order = np.argsort(groups)
-    for start, length in zip(*runs(groups[order])):
-        part = order[start : start + length]
-        yield int(groups[part[0]]), substrings[part].tobytes(), counts[part].astype(np.uint32).tobytes()
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    """The hashes of substrings, and of the empty one, sorted and without repeats."""
+    ordered = np.sort(np.append(hashes, _EMPTY_SUBSTRING))
+    return ordered[runs(ordered)[0]]
+
+
+def _by_bucket(substrings: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
+    """The part of some sorted hashes that lies in each of so many equal ranges, if any does."""
+    numbers = (substrings >> 32) * buckets >> 32
+    for start, length in zip(*runs(numbers)):
+        yield int(numbers[start]), slice(start, start + length)
+
+
+def _heads(reports: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The heads in some rows of `_HEADS` end to end, and the cuts between the rows."""
+    heads = [*map(unpack_sorted, reports["heads"].to_pylist())]
+    return np.concatenate(heads), offsets_of([*map(len, heads)])[1:-1]
+
+
+def _is_matched(heads: np.ndarray) -> np.ndarray:
+    ordered = np.sort(heads)
+    repeats = ordered[1:][ordered[1:] == ordered[:-1]]
+    return pc.is_in(heads, pa.array(repeats)).to_numpy(zero_copy_only=False)
+
 
+def _replies(reports: pa.Table, cuts: np.ndarray, is_named: np.ndarray) -> pa.Table:
+    """Tell each report the `places` of those of its substrings for which `is_named` holds."""
+    places = pa.array([pack_sorted(np.flatnonzero(part)) for part in np.split(is_named, cuts)])
+    return reports.select([*_SHARD, "bucket"]).append_column("places", places)
 
-def _entries(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The substrings and the counts of some rows of `_TALLY`, end to end."""
-    substrings, counts = (b"".join(tallies[name].drop_null().to_pylist()) for name in ("substrings", "counts"))
-    return np.frombuffer(substrings, np.int64), np.frombuffer(counts, np.uint32)
+
+def _named(replies: pa.Table, hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each bucket in order, those among the `hashes` of a shard that its reply names."""
+    substrings, places = _distinct(hashes), dict(zip(replies["bucket"].to_pylist(), replies["places"].to_pylist()))
+    for bucket, part in _by_bucket(substrings, buckets):
+        yield bucket, substrings[part][unpack_sorted(places[bucket])]
+
+
+def _joined(messages: pa.Table, name: str, order: str) -> np.ndarray:
+    """The numbers of a packed column end to end, with the rows sorted by the column `order`."""
+    return np.concatenate([*map(unpack, messages.sort_by(order)[name].drop_null().to_pylist())])
 
 
 def _key(shard: pa.Table) -> tuple:
@@ -192,6 +245,10 @@ def _buckets(shard: pa.Table) -> int:
     return shard["buckets"][0].as_py()
 
 
+def _tail_bits(rows: pa.Table) -> int:
+    return rows["tail_bits"][0].as_py()
+
+
 def _host() -> Column:
     host = F.regexp_extract("url", r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)", 1)
     return F.coalesce(F.regexp_replace(F.lower(host), r"^www\.", ""), F.lit(""))
@@ -199,12 +256,10 @@ def _host() -> Column:
 
 def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each page's HTML by its packed elements and blocks. Repeats of a row travel as one, with a count."""
-    packer = zstandard.ZstdCompressor(level=1)
+    packer = zstandard.ZstdCompressor(level=6)
     for chunk in chunks(batches, "html", limit=2**23):
         rows = pa.table(chunk).group_by(chunk.schema.names, use_threads=False).aggregate([([], "count_all")])
-        # Equal pages give equal JSON, so copies can be told by its hash.
-        plain = (json.dumps(read_blocks(html), ensure_ascii=False) for html in rows["html"].to_pylist())
-        packed = pa.array([packer.compress(page.encode()) for page in plain], pa.binary())
+        packed = pa.array([compress_apart(packer, _content(html)) for html in rows["html"].to_pylist()], pa.binary())
         rows = rows.drop_columns("html").rename_columns({"count_all": "copies"}).append_column("page", packed)
         yield from rows.to_batches()
 
@@ -215,9 +270,20 @@ def _unpacked(shard: pa.Table) -> Iterator[tuple[bytes, bytes]]:
         yield xxh3_128_digest(page), page
 
 
+def _content(html: str) -> tuple[bytes, bytes]:
+    """A page's structure as a line of JSON, and the tags and the text of each block on a line each.
+
+    Equal pages give equal bytes, so copies can be told by their hash.
+    """
+    elements, blocks = read_blocks(html)
+    structure = json.dumps([[*zip(*elements)], [*zip(*blocks)][2:]], separators=(",", ":"))
+    return f"{structure}\n".encode(), "".join(f"{block.tags}\n{block.text}\n" for block in blocks).encode()
+
+
 def _page(content: bytes) -> tuple[list[Element], list[Block]]:
-    elements, blocks = json.loads(content)
-    return [*map(Element._make, elements)], [*map(Block._make, blocks)]
+    structure, *parts, _ = content.decode().split("\n")
+    elements, blocks = json.loads(structure)
+    return [*map(Element._make, zip(*elements))], [*map(Block._make, zip(parts[1::2], parts[::2], *blocks))]
 
 
 class _Shard:
@@ -226,11 +292,15 @@ class _Shard:
     def __init__(self, rows: pa.Table, totals: pa.Table, settings: Extraction):
         numbers = {}
         self.page_of_row = [numbers.setdefault(page, len(numbers)) for page in _unpacked(rows)]
-        self.contents, pages = [content for content, _ in numbers], [_page(page) for _, page in numbers]
-        streams = _Streams([blocks for _, blocks in pages], settings.min_tokens)
-        n_pages, counts = streams.counts_in(*_entries(totals)) if _buckets(rows) else (len(pages), streams.counts())
+        self.contents, pages = zip(*numbers)
+        streams = _Streams(pages, settings.min_tokens)
+        if _buckets(rows):
+            n_pages, counts = streams.counts_in(totals, _buckets(rows))
+        else:
+            n_pages, counts = len(pages), streams.counts(len(pages))
         self.settings, self.quorum = settings, max(2.0, settings.template_share * n_pages)
-        self.layouts = [_Layout(*page, spread, self.quorum) for page, spread in zip(pages, streams.spreads(counts))]
+        spreads = streams.spreads(counts)
+        self.layouts = [_Layout(*_page(page), spread, self.quorum) for page, spread in zip(pages, spreads)]
 
     def main_sizes(self, counted: set[bytes] | None = None) -> tuple[int, int]:
         """The characters in the main elements that are not on most pages of the host, and all of them.
@@ -251,31 +321,39 @@ class _Shard:
 
 
 class _Streams:
-    """The token streams of pages end to end."""
-
-    def __init__(self, pages: Sequence[list[Block]], min_tokens: int):
-        parts = [part for blocks in pages for block in blocks for part in (block.tags, block.text)]
-        split = pc.split_pattern(pa.array(parts, pa.string()), " ")
-        self.tokens, self.sizes = split.flatten().dictionary_encode(), split.value_lengths().to_numpy()
-        self.min_tokens, self.block_offsets = min_tokens, offsets_of([len(blocks) for blocks in pages])
+    """The token streams of pages end to end, given the `_content` of each."""
+
+    def __init__(self, pages: Sequence[bytes], min_tokens: int):
+        streams = [page.partition(b"\n")[2] for page in pages]
+        lines = b"".join(streams)
+        # Each token takes in the space after it.
+        spaced = np.frombuffer(lines.replace(b"\n", b" "), np.uint8)
+        ends = np.flatnonzero(spaced == ord(" "))
+        self.tokens = cut_bytes(spaced, np.append(0, ends + 1))
+        self.sizes = np.diff(np.flatnonzero(np.frombuffer(lines, np.uint8)[ends] == ord("\n")), prepend=-1)
+        self.min_tokens, self.block_offsets = min_tokens, offsets_of([stream.count(b"\n") // 2 for stream in streams])
         self.page_offsets = offsets_of(self.sizes)[2 * self.block_offsets]
 
-    def counts(self) -> np.ndarray:
-        """For each token, the number of these pages that have the substring from it on."""
-        return substring_counts(self.tokens.indices.to_numpy(), np.diff(self.page_offsets), self.min_tokens)
-
-    def tally(self) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of each distinct substring, and the number of these pages that have it."""
-        starts, hashes = self._substrings()
-        order = np.argsort(hashes)
-        firsts = order[runs(hashes[order])[0]]
-        return hashes[firsts], self.counts()[starts[firsts]]
-
-    def counts_in(self, repeated: np.ndarray, totals: np.ndarray) -> tuple[int, np.ndarray]:
-        """The number of pages and the `counts` for a whole host, given the `totals` of its `repeated` substrings."""
-        starts, hashes = self._substrings()
+    def counts(self, n_pages: int) -> np.ndarray:
+        """For each token of the first `n_pages`, the number of those that have the substring from it on."""
+        tokens = self.tokens[: self.page_offsets[n_pages]].dictionary_encode()
+        return substring_counts(tokens.indices.to_numpy(), np.diff(self.page_offsets)[:n_pages], self.min_tokens)
+
+    def tally(self, n_pages: int) -> tuple[np.ndarray, np.ndarray]:
+        """The `_distinct` substrings, and the number of the first `n_pages` that have each."""
+        starts, hashes = self.substrings()
+        distinct, is_counted = _distinct(hashes), starts < self.page_offsets[n_pages]
+        counts = np.zeros(len(distinct), np.int64)
+        counts[pc.index_in(hashes[is_counted], pa.array(distinct))] = self.counts(n_pages)[starts[is_counted]]
+        counts[0] = n_pages
+        return distinct, counts
+
+    def counts_in(self, totals: pa.Table, buckets: int) -> tuple[int, np.ndarray]:
+        """The number of pages and the `counts` for a whole host, given the `_TOTALS` for the shard of these pages."""
+        starts, hashes = self.substrings()
+        repeated = np.concatenate([part for _, part in _named(totals, hashes, buckets)])
         places = pc.index_in(np.append(hashes, _EMPTY_SUBSTRING), pa.array(repeated))
-        found = pa.array(totals).take(places).fill_null(1).to_numpy()
+        found = pa.array(_joined(totals, "counts", "bucket")).take(places).fill_null(1).to_numpy()
         counts = np.ones(len(self.tokens), np.uint32)
         counts[starts] = found[:-1]
         return int(found[-1]), counts
@@ -286,18 +364,26 @@ class _Streams:
         quartiles = by_part[(offsets_of(self.sizes)[:-1] + self.sizes // 4)[1::2]].tolist()
         return [quartiles[first:end] for first, end in zip(self.block_offsets, self.block_offsets[1:])]
 
-    def _substrings(self) -> tuple[np.ndarray, np.ndarray]:
+    def substrings(self) -> tuple[np.ndarray, np.ndarray]:
         """The start and the hash of each substring of `min_tokens` that lies within one page."""
         starts = ranges(self.page_offsets[:-1], np.maximum(np.diff(self.page_offsets) - self.min_tokens + 1, 0))
-        by_token = _hashes(self.tokens.dictionary.to_pylist())[self.tokens.indices.to_numpy()]
+        by_token = _hashes(self.tokens)
         hashes = np.zeros(max(len(by_token) - self.min_tokens + 1, 0), np.uint64)
         for step in range(self.min_tokens):
             hashes = mix(hashes ^ by_token[step : step + len(hashes)])
-        return starts, hashes[starts].view(np.int64)
-
-
-def _hashes(texts: Iterable[str]) -> np.ndarray:
-    return np.array([xxh3_64_intdigest(text.encode()) for text in texts], np.uint64)
+        return starts, hashes[starts]
+
+
+def _hashes(tokens: pa.Array) -> np.ndarray:
+    """A hash of each token, none of them empty: the sum over its pieces of eight bytes, each mixed with its place."""
+    data, offsets = flat_bytes(tokens)
+    n_pieces = (np.diff(offsets) + 7) // 8
+    starts = np.repeat(offsets[:-1], n_pieces) + 8 * ranges(0, n_pieces)
+    left = (np.repeat(offsets[1:], n_pieces) - starts).view(np.uint64)
+    from_each_byte = np.ndarray(len(data), "<u8", np.pad(data, (0, 7)), strides=1)
+    # The shift drops the bytes that lie beyond the token's end.
+    pieces = from_each_byte[starts] << 64 - 8 * np.minimum(left, 8)
+    return np.add.reduceat(mix(pieces ^ mix(left)), offsets_of(n_pieces)[:-1])
 
 
 class _Layout:

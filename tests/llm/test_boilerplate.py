@@ -9,9 +9,10 @@ import pytest
 
 from chronomart.llm.boilerplate import Extraction, extract_main_text
 from chronomart.llm.markup import read_blocks
+from chronomart.llm.packing import pack, unpack
 from chronomart.llm.suffixes import covering, substring_counts, suffix_array
 from tests.llm.support import prose, table, with_clashes
-from tests.support import bag, plan_of
+from tests.support import bag, plan_of, task_metrics
 
 NOTICE = "We store small files on your device to improve this site"
 IMPRINT = f"Published by an invented company {prose(99, 150)}"
@@ -185,6 +186,29 @@ def test_pages_are_parsed_and_shuffled_once(spark, tmp_path):
     assert plan_of(extracted).partition("Initial Plan")[0].count("MapInArrow") == 1
 
 
+def test_adding_up_a_host_shuffles_far_less_than_a_hash_for_each_substring(spark):
+    n_pages, n_words = 64, 2000
+    rows = table(spark, ((n, f"https://example.org/{n}", prose(n, n_words)) for n in range(n_pages)), "pages")
+
+    def shuffled(shard_pages: int) -> int:
+        tasks = task_metrics(spark, extract_main_text(rows, Extraction(shard_pages=shard_pages)).collect)
+        return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+    assert shuffled(8) - shuffled(n_pages) < 3 * n_pages * n_words
+
+
+def test_substrings_whose_hashes_only_begin_alike_are_not_repeats(spark):
+    # Any one false repeat among the substrings around a box of one word would remove it.
+    own = [boxed_page(n, n, f"the-same-long-beginning-{n}", True) for n in range(300)]
+    on_two = [boxed_page(n, n, prose(1000 + n // 2, 12), False) for n in range(300, 340)]
+    assert_extracted(spark, [*own, *on_two], Extraction(shard_bytes=2**13))
+
+
+@pytest.mark.parametrize("numbers", [[], [0], [255, 256, 1], [2**64 - 1, 0, 2**63], [*range(200_000)]], ids=len)
+def test_packed_numbers_come_back(numbers):
+    assert unpack(pack(np.array(numbers, np.uint64))).tolist() == numbers
+
+
 def test_odd_rows_and_a_very_long_page(spark):
     long = [prose(number, 30) for number in range(10_000)]
     repeated = (3, "https://example.org/3", f"<p>{NOTICE}", NOTICE)
